@@ -1,0 +1,42 @@
+"""Small text files and folder listings on any file system that Spark can write to."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The Hadoop file system that holds ``root``. Nothing here overwrites or removes a file."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """The names of a folder's entries."""
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
+
+    def read_text(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, folder: str, name: str, text: str) -> None:
+        """Make a new file appear whole or not at all, by writing it under a hidden name first."""
+        unfinished = self._path(f"{folder}/.{uuid.uuid4().hex}")
+        stream = self._system.create(unfinished, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        target = f"{folder}/{name}"
+        if self.exists(target) or not self._system.rename(unfinished, self._path(target)):
+            raise FileExistsError(target)
