@@ -7,15 +7,16 @@ from tickframe.functions.text import or_null
 
 # One field as RFC 4180 defines it: in double quotes with inner quotes doubled, or free of quotes and commas.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_FIELD_CONTENT = r'(?:"([^"]*+(?:""[^"]*+)*+)"|([^",]*+))'
 
 
-def has_field_count(line: Column, count: int) -> Column:
-    """Whether the line consists of exactly ``count`` well-formed fields."""
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
+def split_fields(line: Column) -> Column:
+    """The fields of a line as they are written, or null if a quote is misplaced or left open."""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, with_quotes)
 
 
-def field_at(line: Column, position: int) -> Column:
-    """The field at a zero-based position of a well-formed line: unquoted, untrimmed, null if empty."""
-    content = F.regexp_replace(line, rf"(?s)\A(?:{_FIELD},){{{position}}}{_FIELD_CONTENT}.*", "$1$2")
-    return or_null(F.replace(content, F.lit('""'), F.lit('"')))
+def field_value(field: Column) -> Column:
+    """The text of a field from ``split_fields``: unquoted, untrimmed, and null if empty."""
+    unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return or_null(F.when(field.startswith('"'), unquoted).otherwise(field))

@@ -1,6 +1,6 @@
 """Strict date and time parsing, and calendar buckets. Nothing here depends on the session time zone."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +27,11 @@ def iso_timestamp(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DATE} \d\d:\d\d:\d\d(\.\d+)?\z"), text.try_cast("timestamp_ntz"))
 
 
+def utc_now() -> datetime:
+    """The current UTC clock time without a zone, as all timestamps in the tables are."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def moment_literal(moment: datetime) -> Column:
     """A clock time as a zoneless timestamp; ``lit`` would shift it by the machine's time zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickframe.functions.once import given
+
 
 def whole_json(text: Column, data_type: str, single_quotes: bool = False) -> Column:
     """Parse text that is exactly one well-formed JSON value of the given type; anything else gives null.
@@ -15,8 +17,7 @@ def whole_json(text: Column, data_type: str, single_quotes: bool = False) -> Col
         f"body array<{data_type}>, complete boolean",
         {"allowSingleQuotes": str(single_quotes), "allowNonNumericNumbers": "false"},
     )
-    # Going through a lambda parses the text once, however the optimizer inlines the result.
-    return F.transform(F.array(envelope), lambda e: F.when(e.complete & (F.size(e.body) == 1), e.body[0]))[0]
+    return given(envelope, lambda parsed: F.when(parsed.complete & (F.size(parsed.body) == 1), parsed.body[0]))
 
 
 def object_names(cell: Column) -> Column:
@@ -24,9 +25,9 @@ def object_names(cell: Column) -> Column:
 
     Elements without such a name are passed over, and a cell that is no list gives an empty array.
     """
-    elements = whole_json(cell, "array<string>", single_quotes=True)
-    objects = F.filter(elements, lambda element: element.startswith("{"))
-    names = F.transform(objects, lambda element: F.from_json(element, "name variant")["name"])
+    only_objects = whole_json(cell, "array<struct<name: variant>>", single_quotes=True)
+    mixed = whole_json(cell, "array<variant>", single_quotes=True)
+    names = F.coalesce(only_objects["name"], F.transform(mixed, lambda item: F.try_variant_get(item, "$.name", "variant")))
     texts = F.transform(names, lambda name: F.when(F.schema_of_variant(name) == "STRING", name.cast("string")))
     return F.coalesce(F.filter(texts, lambda text: text != ""), F.array().cast("array<string>"))
 
@@ -36,12 +37,11 @@ def entries_by_falling_key(members: Column) -> Column:
 
     ``from_json`` keeps every occurrence of a repeated key; here only the last one stays.
     """
-    numbered = F.transform(
-        F.map_entries(members),
-        lambda entry, place: F.struct(entry.key.alias("key"), place.alias("place"), entry.value.alias("value")),
-    )
+
+    def numbered(entry: Column, place: Column) -> Column:
+        return F.struct(entry.key.alias("key"), place.alias("place"), entry.value.alias("value"))
 
     def last_occurrences(ordered: Column) -> Column:
         return F.filter(ordered, lambda entry, place: ~entry.key.eqNullSafe(F.get(ordered, place - 1).key))
 
-    return F.transform(F.array(F.sort_array(numbered, asc=False)), last_occurrences)[0]
+    return given(F.sort_array(F.transform(F.map_entries(members), numbered), asc=False), last_occurrences)

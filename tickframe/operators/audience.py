@@ -35,11 +35,14 @@ def weekly_users(sessions: DataFrame) -> DataFrame:
 
 def monthly_channel_traffic(sessions: DataFrame) -> DataFrame:
     """Per month and channel: sessions, users and the channel's share of the month's sessions."""
-    traffic = sessions.groupBy(month_start(F.col("ts")).alias("month_start"), "channel").agg(
-        F.count("*").alias("session_count"), F.count_distinct("user_id").alias("user_count")
+    visits = sessions.groupBy(month_start(F.col("ts")).alias("month_start"), "channel", "user_id").count()
+    traffic = visits.groupBy("month_start", "channel").agg(
+        F.sum("count").alias("session_count"), F.count("*").alias("user_count")
     )
-    month_total = F.sum("session_count").over(Window.partitionBy("month_start"))
-    return traffic.withColumn("session_share", F.col("session_count") / month_total)
+    # One row per calendar month, whereas channels are free text and a month may have any number of them.
+    months = F.broadcast(visits.groupBy("month_start").agg(F.sum("count").alias("month_total")))
+    share = (F.col("session_count") / F.col("month_total")).alias("session_share")
+    return traffic.join(months, "month_start").select(*traffic.columns, share)
 
 
 def attribution(sessions: DataFrame) -> DataFrame:
@@ -100,12 +103,11 @@ def heavy_users(rows: DataFrame, min_share: float = 0.005) -> DataFrame:
     A frequent-items summary of fixed size names every user who can reach that share, and only those are
     counted, so the long tail of users is never shuffled.
     """
-    users = rows.select("user_id")
-    candidates = users.freqItems(["user_id"], min_share / 2).first()[0]
-    counts = users.groupBy(F.when(F.col("user_id").isin(candidates), F.col("user_id")).alias("user_id")).count()
-    totals = counts.agg(F.collect_list(F.struct("user_id", "count")).alias("counts"), F.sum("count").alias("total"))
+    candidates = rows.freqItems(["user_id"], min_share / 2).select(F.explode("user_id_freqItems").alias("user_id"))
+    total = rows.agg(F.count("*")).scalar()
     return (
-        totals.select(F.inline("counts"), "total")
-        .where(F.col("user_id").isNotNull() & (F.col("count") / F.col("total") >= min_share))
-        .select("user_id", F.col("count").alias("estimated_rows"))
+        rows.join(F.broadcast(candidates), "user_id", "left_semi")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("estimated_rows"))
+        .where(F.col("estimated_rows") / total >= min_share)
     )

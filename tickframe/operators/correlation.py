@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickframe.functions.once import as_fixed_column
 from tickframe.operators.blocks import as_vectors, map_blocks, meet_within, products
 from tickframe.operators.indicators import with_changes
 from tickframe.session import materialize
@@ -112,4 +113,5 @@ def _scored(pairs: DataFrame, series: DataFrame) -> DataFrame:
         pairs = pairs.join(series.select(F.col("symbol").alias(f"symbol_{side}"), vector), f"symbol_{side}")
     per_day = F.map_zip_with("a.returns", "b.returns", lambda _, a, b: F.coalesce(a * b, F.lit(0.0)))
     dot = F.aggregate(F.map_values(per_day), F.lit(0.0), lambda total, product: total + product)
-    return pairs.select("symbol_a", "symbol_b", (dot / (F.col("a.norm") * F.col("b.norm"))).alias("similarity"))
+    similarity = as_fixed_column(dot / (F.col("a.norm") * F.col("b.norm")))
+    return pairs.select("symbol_a", "symbol_b", similarity.alias("similarity"))

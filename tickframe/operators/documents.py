@@ -72,6 +72,12 @@ def last_per_document(rows: DataFrame, *columns: str) -> DataFrame:
     return latest_per_key(rows.select("doc_id", "row_no", *columns), ["doc_id"], ["row_no"])
 
 
+def latest_documents(catalog: DataFrame) -> DataFrame:
+    """One document per id, from its last row that has content. Only those rows' lists are parsed."""
+    rows = last_per_document(documents(catalog), "overview", "genres", "keywords", *METADATA_COLUMNS)
+    return rows.select("doc_id", "row_no", document_text().alias("doc_text"), *METADATA_COLUMNS)
+
+
 def to_export(docs: DataFrame) -> DataFrame:
     """Documents in their exchange form: ``id``, ``text`` and ``metadata`` as JSON."""
     metadata = F.to_json(F.struct(*METADATA_COLUMNS)).alias("metadata")

@@ -23,7 +23,7 @@ from tickframe.operators.cells import MAX_CELLS_PER_SPLIT, is_sampled, seed_cent
 from tickframe.operators.keys import top_per_key
 from tickframe.session import materialize
 
-LEAF_SIZE = 128
+MAX_LEAF_SIZE = 1024
 RECALL = 0.98
 
 # Vectors that need a wider beam than this have too little structure for an index, and are searched exactly.
@@ -52,7 +52,7 @@ def build_index(
     vectors: DataFrame,
     max_hits: int = search.HITS,
     recall: float = RECALL,
-    leaf_size: int = LEAF_SIZE,
+    max_leaf_size: int = MAX_LEAF_SIZE,
     fan_out: int = MAX_CELLS_PER_SPLIT,
 ) -> VectorIndex:
     """Index one usable ``embedding`` per ``doc_id``, aiming to find the share ``recall`` of the true hits."""
@@ -63,6 +63,8 @@ def build_index(
     placed = materialize(contenders.select("doc_id", "embedding"))
     total = placed.count()
 
+    # Around the square root, choosing leaves and scoring their members cost about the same.
+    leaf_size = min(max(2 * math.sqrt(total), 8 * max_hits), max_leaf_size)
     leaves = max(total / leaf_size, 1)
     depth = max(1, math.ceil(math.log(leaves, fan_out)))
     centres = None

@@ -24,34 +24,40 @@ ENTRY_KEYS = {
 }
 RECENT_DATES = 90
 
+_ENTRY_TYPE = "struct<" + ", ".join(f"`{key}`: string" for key in ENTRY_KEYS.values()) + ">"
 
-def _answer() -> Column:
-    """The payload as a struct, or null if it is no well-formed JSON object. Its series is still JSON text."""
-    return whole_json(F.col("payload"), f"struct<`{SERIES_KEY}`: string>")
 
+def _answer(series_type: str) -> Column:
+    """The payload as a struct, or null if it is no well-formed JSON object."""
+    return whole_json(F.col("payload"), f"struct<`{SERIES_KEY}`: {series_type}>")
 
-def _newest_first(answer: Column) -> Column:
-    """The series as an array of (key, value). Values stay text, so a faulty one cannot spoil the others."""
-    return entries_by_falling_key(F.from_json(answer[SERIES_KEY], "map<string, string>"))
 
-
-def _fields(entry: Column) -> Column:
-    return F.from_json(entry["value"], ", ".join(f"`{key}` string" for key in ENTRY_KEYS.values()))
+def _newest_first() -> Column:
+    """The payload's series as an array of (key, value), or null if it has none."""
+    at_once = _answer(f"map<string, {_ENTRY_TYPE}>")[SERIES_KEY]
+    # An entry that is no object spoils the one-pass reading, so such a series is read entry by entry.
+    as_texts = F.from_json(_answer("string")[SERIES_KEY], "map<string, string>")
+    one_by_one = F.transform_values(as_texts, lambda _, entry: F.from_json(entry, _ENTRY_TYPE))
+    return entries_by_falling_key(F.coalesce(at_once, one_by_one))
 
 
 def _typed(name: str, text: Column, price_type: str = "double") -> Column:
     return (plain_digits(text, VOLUME) if name == "volume" else plain_decimal(text, price_type)).alias(name)
 
 
+def _bar(entry: Column) -> Column:
+    measures = (_typed(name, entry.value[key]) for name, key in ENTRY_KEYS.items())
+    return F.struct(iso_date(entry.key).alias("bar_date"), *measures)
+
+
 def entry_texts(responses: DataFrame) -> DataFrame:
     """One row per response and ``date_key``, with its ``recency`` from 1 and its five fields as text."""
-    unnested = responses.select("response_id", "symbol", F.posexplode(_newest_first(_answer())).alias("place", "entry"))
-    return unnested.withColumn("fields", _fields(F.col("entry"))).select(
+    return responses.select("*", F.posexplode(_newest_first()).alias("place", "entry")).select(
         "response_id",
         F.col("entry.key").alias("date_key"),
         "symbol",
         (F.col("place") + 1).alias("recency"),
-        *(F.col("fields")[key].alias(name) for name, key in ENTRY_KEYS.items()),
+        *(F.col("entry.value")[key].alias(name) for name, key in ENTRY_KEYS.items()),
     )
 
 
@@ -67,27 +73,21 @@ def entries(responses: DataFrame, price_type: str = "double") -> DataFrame:
     )
 
 
-def _bar(date_key: Column, fields: Column) -> Column:
-    return F.struct(iso_date(date_key).alias("bar_date"), *(_typed(name, fields[key]) for name, key in ENTRY_KEYS.items()))
-
-
 def validate(responses: DataFrame, dates: int = RECENT_DATES) -> DataFrame:
     """One row per response: the ``bars`` of its newest dates, and its ``problem``, null if it can be loaded."""
-    answer, newest = F.col("answer"), F.col("newest")
-    bars = F.zip_with(newest["key"], F.transform(newest, _fields), _bar)
 
-    def any_bar_lacks(*names: str) -> Column:
-        return F.exists("bars", lambda bar: F.array_contains(F.array(*(bar[name].isNull() for name in names)), True))
+    def any_null(name: str) -> Column:
+        return F.exists(F.col("bars")[name], F.isnull)
 
     problem = first_that_applies(
-        {"bad_json": answer.isNull(), "bad_date": any_bar_lacks("bar_date"), "bad_value": any_bar_lacks(*ENTRY_KEYS)}
-    )
-    return (
-        responses.withColumn("answer", _answer())
-        .withColumn("newest", F.slice(_newest_first(answer), 1, dates))
-        .withColumn("bars", bars)
-        .select("response_id", "symbol", problem.alias("problem"), "bars")
+        {
+            "bad_json": F.col("bars").isNull() & _answer("string").isNull(),
+            "bad_date": any_null("bar_date"),
+            **{f"bad_{name}": any_null(name) for name in ENTRY_KEYS},
+        }
     )
+    typed = responses.withColumn("bars", F.transform(F.slice(_newest_first(), 1, dates), _bar))
+    return typed.select("response_id", "symbol", problem.alias("problem"), "bars")
 
 
 def newest_loadable_bars(validated: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.functions.csv_text import field_at, has_field_count
+from tickframe.functions.csv_text import field_value, split_fields
 from tickframe.functions.dates import iso_timestamp
 from tickframe.functions.labels import first_that_applies
 from tickframe.functions.numbers import plain_integer
+from tickframe.functions.once import as_fixed_column
 
 # The fields of each kind of file, by position.
 FILE_FIELDS = {"channels": ("user_id", "session_id", "channel"), "times": ("session_id", "ts")}
@@ -21,35 +22,30 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") != 1)
 
 
+def _by_kind(values: dict[str, Column]) -> Column:
+    return F.coalesce(*(F.when(F.col("file_kind") == kind, value) for kind, value in values.items()))
+
+
 def _field_text(name: str) -> Column:
-    by_kind = (
-        F.when(F.col("file_kind") == kind, field_at(F.col("line_text"), fields.index(name)))
-        for kind, fields in FILE_FIELDS.items()
-        if name in fields
-    )
-    return F.coalesce(*by_kind)
+    places = {kind: F.lit(fields.index(name)) for kind, fields in FILE_FIELDS.items() if name in fields}
+    return field_value(F.get("fields", _by_kind(places)))
 
 
 def parse(lines: DataFrame) -> DataFrame:
     """Add the typed fields of both kinds of file, and the ``reason`` why a line is bad, null for a good one."""
-    well_shaped = F.coalesce(
-        *(
-            F.when(F.col("file_kind") == kind, has_field_count(F.col("line_text"), len(fields)))
-            for kind, fields in FILE_FIELDS.items()
-        ),
-        F.lit(False),
-    )
-    texts = lines.withColumns({name: _field_text(name) for name in ("user_id", "session_id", "channel", "ts")})
+    split = lines.withColumn("fields", as_fixed_column(split_fields(F.col("line_text"))))
+    texts = split.withColumns({name: _field_text(name) for name in ("user_id", "session_id", "channel", "ts")})
+    has_all_fields = _by_kind({kind: F.size("fields") == len(fields) for kind, fields in FILE_FIELDS.items()})
     user_id, ts = plain_integer(F.col("user_id")), iso_timestamp(F.col("ts"))
     reason = first_that_applies(
         {
-            "bad_shape": ~well_shaped,
+            "bad_shape": ~has_all_fields.eqNullSafe(True),
             "bad_user_id": (F.col("file_kind") == "channels") & user_id.isNull(),
             "too_long": F.greatest(F.length("session_id"), F.length("channel")) > MAX_TEXT_LENGTH,
-            "bad_ts": ts.isNull() & F.col("ts").isNotNull(),
+            "bad_ts": F.col("ts").isNotNull() & ts.isNull(),
         }
     )
-    return texts.withColumns({"user_id": user_id, "ts": ts, "reason": reason})
+    return texts.withColumns({"user_id": user_id, "ts": ts, "reason": reason}).drop("fields")
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:

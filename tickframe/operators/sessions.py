@@ -52,7 +52,14 @@ def stacked(channels: DataFrame, times: DataFrame) -> DataFrame:
 def unstacked(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The inverse of ``stacked``."""
     is_channel = F.col("found_in") == "session_channels"
-    return rows.where(is_channel).select("user_id", "session_id", "channel"), rows.where(~is_channel).select("session_id", "ts")
+    channels = rows.where(is_channel).select("user_id", "session_id", "channel")
+    return channels, rows.where(~is_channel).select("session_id", "ts")
+
+
+def added_pairs(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that ``new`` stacked rows add to the summary of the ``earlier`` ones."""
+    (old_channels, old_times), (new_channels, new_times) = unstacked(earlier), unstacked(new)
+    return summary(new_channels, old_times.union(new_times)).union(summary(old_channels, new_times))
 
 
 def set_aside(channels: DataFrame, times: DataFrame, disputed: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe import tables
+from tickframe.functions.dates import utc_now
 from tickframe.operators import bars, indicators
 from tickframe.operators.checks import CheckFailed, NotNull, Unique, run_checks, stack_reports
 from tickframe.plans.bar_history import open_history, snapshot_bars
@@ -18,7 +19,7 @@ from tickframe.schemas import BAR_KEY
 from tickframe.session import small_table
 from tickframe.sinks.loads import publish_view, stage, upsert
 from tickframe.sinks.warehouse import Table, Warehouse
-from tickframe.sources.inputs import read_input
+from tickframe.sources.inputs import read_input, read_named_input
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +61,7 @@ def check_then_snapshot(models: Models, history: Table, at: datetime | None = No
     for result in failed:
         log.warning("Check %s failed %d times on %s.", result.check_name, result.failures, result.relation_name)
     if not failed:
-        snapshot_bars(history, models.staged, at or datetime.now(UTC).replace(tzinfo=None))
+        snapshot_bars(history, models.staged, at or utc_now())
     return results
 
 
@@ -82,7 +83,7 @@ def job_price_models(
     Returns the checks' results, with whether the snapshot was taken and the history's size afterwards.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    models = publish_models(publish_view(read_input(spark, input_dir, "daily_bars"), "source_bars"))
+    models = publish_models(read_named_input(spark, input_dir, "daily_bars"))
     results = check_then_snapshot(models, open_history(warehouse, input_dir), at)
     outcome = not any(result.failures for result in results), open_history(warehouse, input_dir).rows().count()
     return small_table(

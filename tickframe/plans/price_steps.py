@@ -13,7 +13,7 @@ from tickframe.operators import bars, cleaning, extract, forecast, frames, indic
 from tickframe.plans import bar_history, forecasts
 from tickframe.schemas import BAR_KEY, MEASURES, TRACKED
 from tickframe.sinks.loads import publish_view
-from tickframe.sources.inputs import read_input
+from tickframe.sources.inputs import read_for_parsing, read_input
 
 
 def parse_symbol_list(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -100,12 +100,12 @@ def rsi_14(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def source_quote_json(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every entry of every quote answer, with its fields still as the text that the service sent."""
-    return quotes.entry_texts(read_input(spark, input_dir, "quote_payloads"))
+    return quotes.entry_texts(read_for_parsing(spark, input_dir, "quote_payloads"))
 
 
 def latest_90_bars(spark: SparkSession, input_dir: str) -> DataFrame:
     """The typed entries under the newest 90 dates of every quote answer."""
-    entries = quotes.entries(read_input(spark, input_dir, "quote_payloads"))
+    entries = quotes.entries(read_for_parsing(spark, input_dir, "quote_payloads"))
     return entries.where(F.col("recency") <= quotes.RECENT_DATES)
 
 

@@ -13,14 +13,14 @@ from tickframe.schemas import BAR_KEY
 from tickframe.session import materialize, side_by_side
 from tickframe.sinks.specs import TableSpec
 from tickframe.sinks.warehouse import Warehouse
-from tickframe.sources.inputs import read_input
+from tickframe.sources.inputs import read_for_parsing
 
 log = logging.getLogger(__name__)
 
 
 def quote_entries(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every entry of every answer as a typed row. Faulty values show as nulls instead of failing."""
-    return quotes.entries(read_input(spark, input_dir, "quote_payloads"))
+    return quotes.entries(read_for_parsing(spark, input_dir, "quote_payloads"))
 
 
 def job_recent_quotes(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -29,7 +29,7 @@ def job_recent_quotes(spark: SparkSession, input_dir: str, warehouse_dir: str |
     Answers that cannot be loaded are listed, with their problem, in the table ``unloadable_quotes``.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    answers = materialize(quotes.validate(read_input(spark, input_dir, "quote_payloads")))
+    answers = materialize(quotes.validate(read_for_parsing(spark, input_dir, "quote_payloads")))
     unloadable = answers.where(F.col("problem").isNotNull()).drop("bars")
     recent, refused = side_by_side(
         spark,

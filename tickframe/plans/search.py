@@ -17,7 +17,7 @@ from tickframe.session import materialize, small_table
 from tickframe.sinks.loads import refresh, refresh_together
 from tickframe.sinks.specs import TableSpec
 from tickframe.sinks.warehouse import Warehouse
-from tickframe.sources.inputs import read_input
+from tickframe.sources.inputs import read_for_parsing, read_input
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +42,7 @@ def export_documents(warehouse: Warehouse, docs: DataFrame) -> DataFrame:
 
 def job_search_documents(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Turn the catalog into labelled search texts with metadata, and export them as CSV."""
-    catalog = read_input(spark, input_dir, "movie_catalog")
+    catalog = read_for_parsing(spark, input_dir, "movie_catalog")
     if log.isEnabledFor(logging.INFO):
         log.info("The catalog has %d rows.", catalog.count())
     return export_documents(Warehouse(spark, warehouse_dir), documents.documents(catalog))
@@ -50,13 +50,13 @@ def job_search_documents(spark: SparkSession, input_dir: str, warehouse_dir: str
 
 def catalog_tags(spark: SparkSession, input_dir: str) -> DataFrame:
     """All genres and keywords of the catalog as one tag table, for facets and filters."""
-    return documents.tags(read_input(spark, input_dir, "movie_catalog"))
+    return documents.tags(read_for_parsing(spark, input_dir, "movie_catalog"))
 
 
 def embed_text(spark: SparkSession, input_dir: str, encoder: Encoder = DEFAULT_ENCODER) -> DataFrame:
     """Unit vectors for all overviews and saved queries that hold a word, from one encoder."""
     texts = {
-        "document": read_input(spark, input_dir, "movie_catalog").select("row_no", "overview"),
+        "document": read_for_parsing(spark, input_dir, "movie_catalog").select("row_no", "overview"),
         "query": read_input(spark, input_dir, "search_queries").select("query_id", "query_text"),
     }
     stacked = checks.stack_reports({kind: rows.toDF("text_id", "text") for kind, rows in texts.items()}, "text_kind")
@@ -72,8 +72,7 @@ def job_semantic_search(
     The old collection stays live until the new one is complete.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    every_row = documents.documents(read_input(spark, input_dir, "movie_catalog"))
-    docs = export_documents(warehouse, documents.last_per_document(every_row, "doc_text", *documents.METADATA_COLUMNS))
+    docs = export_documents(warehouse, documents.latest_documents(read_input(spark, input_dir, "movie_catalog")))
     encoded = docs.withColumn("unit_vector", encoder.encode(F.col("doc_text"))).drop("doc_text")
     stored = refresh(warehouse, tables.TEXT_COLLECTION, encoded)
 

@@ -54,8 +54,7 @@ def compose_labelled_text(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def build_search_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """The documents that are encoded: each id's last row that has content."""
-    every_row = documents.documents(read_input(spark, input_dir, "movie_catalog"))
-    return documents.last_per_document(every_row, "doc_text", *documents.METADATA_COLUMNS)
+    return documents.latest_documents(read_input(spark, input_dir, "movie_catalog"))
 
 
 def normalize_vectors(spark: SparkSession, input_dir: str) -> DataFrame:

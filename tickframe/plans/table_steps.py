@@ -12,22 +12,16 @@ from tickframe.schemas import BAR_KEY, INPUT_SCHEMAS, MEASURES
 from tickframe.sinks import loads
 from tickframe.sinks.specs import TableSpec
 from tickframe.sinks.warehouse import Warehouse
-from tickframe.sources.inputs import read_input
+from tickframe.sources.inputs import read_input, read_named_input
 
 LOADS_BY_SOURCE = """SELECT source_name, CAST(load_ts AS DATE) AS load_date, count(*) AS row_count,
     min(bar_date) AS first_date, max(bar_date) AS last_date
 FROM daily_bars GROUP BY ALL"""
 
 
-def register_inputs(spark: SparkSession, input_dir: str) -> None:
-    """Make every input table available to Spark SQL under its name."""
-    for name in INPUT_SCHEMAS:
-        scan_named_table(spark, input_dir, name)
-
-
 def scan_named_table(spark: SparkSession, input_dir: str, name: str = "daily_bars") -> DataFrame:
     """An input table, registered and read under its name."""
-    return loads.publish_view(read_input(spark, input_dir, name), name)
+    return read_named_input(spark, input_dir, name)
 
 
 def table_row_count(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -64,7 +58,9 @@ def ctas_replace(
     query: str = LOADS_BY_SOURCE,
 ) -> DataFrame:
     """Store the result of any Spark SQL query over the input tables, replacing the table of that name."""
-    register_inputs(spark, input_dir)
+    for table in INPUT_SCHEMAS:
+        if table in query.lower():
+            read_named_input(spark, input_dir, table)
     return loads.refresh(Warehouse(spark, warehouse_dir), TableSpec(name), spark.sql(query))
 
 

@@ -19,9 +19,9 @@ log = logging.getLogger(__name__)
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Give a query a name that SQL in this session can use. No rows are stored."""
+    """Give a query a name that SQL in this session can use, and return it. No rows are stored."""
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows
 
 
 def create_if_absent(warehouse: Warehouse, spec: TableSpec) -> Table:
@@ -49,6 +49,12 @@ def refresh_together(warehouse: Warehouse, queries: Mapping[str, DataFrame]) ->
     warehouse.publish(*side_by_side(warehouse.spark, *writes))
 
 
+def compact(warehouse: Warehouse, spec: TableSpec) -> None:
+    """Rewrite a table that many appends have left in small files. Its rows stay the same."""
+    table = warehouse.open(spec)
+    warehouse.publish(table.rewrite(table.partitions, lambda rows: rows.hint("rebalance")))
+
+
 def stage(table: Table, batch: DataFrame, check_key: bool = True) -> Table:
     """Write a batch in the table's schema and layout, ready for ``upsert``.
 

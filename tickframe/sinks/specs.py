@@ -38,6 +38,11 @@ class Field:
         return value.alias(self.name)
 
 
+def fields(**data_types: str) -> tuple[Field, ...]:
+    """Columns without constraints or defaults, given as ``name="type"``."""
+    return tuple(Field(name, data_type) for name, data_type in data_types.items())
+
+
 @dataclass(frozen=True)
 class FileFormat:
     """A Spark data source and the options for reading and writing it."""

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickframe.files import Files
 from tickframe.session import scratch_folder
-from tickframe.sinks.files import Files
 from tickframe.sinks.specs import TableSpec
 
 _PARTITION = "part"
@@ -116,8 +116,7 @@ class Table:
             # Rebalancing gives each partition few, evenly sized files and splits a large one over many tasks.
             labelled = rows.withColumn(_PARTITION, F.expr(self.spec.partition_by)).hint("rebalance", _PARTITION)
             labelled.write.options(**file_format.options).save(path, file_format.name, partitionBy=_PARTITION)
-            names = self.warehouse.files.names(path)
-            written = sorted(f"{folder}/{name}" for name in names if name.startswith(f"{_PARTITION}="))
+            written = self.warehouse.partition_folders(folder)
         return dataclasses.replace(self, schema=rows.schema, folders=(*keep, *written), starts_as=None)
 
 
@@ -156,6 +155,21 @@ class Warehouse:
     def table_names(self) -> list[str]:
         return sorted(self._latest()[1])
 
+    def retired_folders(self) -> list[str]:
+        """The folders that no live table uses. They can be deleted once no job or reader is running."""
+        tables = self._latest()[1]
+        live = {folder for entry in tables.values() for folder in entry["folders"]}
+        partly_live = {folder.rpartition("/")[0] for folder in live if _partition_of(folder)}
+        names = (name for name in self.files.names(self.root) if name in tables)
+        written = {f"{name}/{folder}" for name in names for folder in self.files.names(f"{self.root}/{name}")}
+        parts = {part for folder in partly_live for part in self.partition_folders(folder)}
+        return sorted(f"{self.root}/{folder}" for folder in (written | parts) - partly_live - live)
+
+    def partition_folders(self, folder: str) -> list[str]:
+        """The partitions that one write left in a folder; all names are relative to the root."""
+        names = self.files.names(f"{self.root}/{folder}")
+        return sorted(f"{folder}/{name}" for name in names if name.startswith(f"{_PARTITION}="))
+
     def publish(self, *drafts: Table) -> None:
         """Make the drafts live, all of them or none."""
         if any(draft.starts_as is not None for draft in drafts):

@@ -2,12 +2,39 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickframe.files import Files
 from tickframe.schemas import INPUT_SCHEMAS
 
+_PARSED_BYTES_PER_TASK = 256 * 1024
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
+
+def input_path(input_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{input_dir}/{name}.parquet"
+
 
 def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, so that planning opens no file."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{input_dir}/{name}.parquet")
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(input_dir, name))
+
+
+def read_named_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """Register an input table as a view, so that SQL can use it too, and read it by that name."""
+    read_input(spark, input_dir, name).createOrReplaceTempView(name)
+    return spark.table(name)
+
+
+def read_for_parsing(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """Read an input table whose rows are costly to process, such as JSON or long texts.
+
+    Text compresses so well that one modest file, which Spark reads in a single task, can hold minutes of
+    work. Such a file is spread over the cores. A larger table is split by the scan and is not shuffled.
+    """
+    rows = read_input(spark, input_dir, name)
+    size = Files(spark, input_dir).file_size(input_path(input_dir, name))
+    tasks = min(size // _PARSED_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 and size <= _ROW_GROUP_BYTES else rows
 
 
 def stream_input(spark: SparkSession, input_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -16,4 +43,4 @@ def stream_input(spark: SparkSession, input_dir: str, name: str, files_per_batch
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses a plain path to a single file, but takes a pattern that matches file or folder.
-    return reader.parquet(f"{input_dir}/{{{name}.parquet}}")
+    return reader.parquet(input_path(input_dir, f"{{{name}}}"))

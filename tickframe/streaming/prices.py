@@ -10,33 +10,60 @@ from tickframe.operators import cleaning, indicators
 from tickframe.operators.cleaning import FETCH_ORDER
 from tickframe.operators.keys import latest_per_key
 from tickframe.schemas import BAR_KEY, MEASURE_TYPES, MEASURES
-from tickframe.sinks.specs import Field, TableSpec
+from tickframe.sinks.specs import TableSpec, fields
 from tickframe.sinks.warehouse import Table, Warehouse
 from tickframe.sources.inputs import stream_input
-from tickframe.streaming.runner import CATCH_UP, Pace, absorb, maintain, run_stream
+from tickframe.streaming.runner import CATCH_UP, Pace, absorb, derived, derived_rows, maintain, run_stream
 from tickframe.tables import BY_BAR_MONTH
 
+_BAR = fields(symbol="string", bar_date="date")
+_FETCH = "struct<fetched_at:timestamp_ntz,record_id:bigint>"
+
 LIVE_BARS = TableSpec(
     "live_bars",
-    (
-        Field("symbol", "string"),
-        Field("bar_date", "date"),
-        *(Field(name, MEASURE_TYPES[name]) for name in MEASURES),
-        Field("record_id", "bigint"),
-        Field("load_ts", "timestamp_ntz"),
-    ),
+    _BAR + fields(**MEASURE_TYPES, record_id="bigint", load_ts="timestamp_ntz"),
     key=BAR_KEY,
     partition_by=BY_BAR_MONTH,
 )
-RECENT_CLOSES = TableSpec("recent_closes", key=BAR_KEY)
-REPORTED_CLOSES = TableSpec("reported_closes", key=("record_id",), partition_by=BY_BAR_MONTH)
-SEEN_RECORDS = TableSpec("seen_records", key=("hour_start", "word_no"), partition_by="trunc(date(hour_start), 'week')")
+RECENT_CLOSES = TableSpec(
+    "recent_closes", _BAR + fields(close_price="double", fetched_at="timestamp_ntz", record_id="bigint"), key=BAR_KEY
+)
+REPORTED_CLOSES = TableSpec(
+    "reported_closes",
+    _BAR + fields(close_price="double", records="bigint", first=_FETCH, latest=_FETCH),
+    key=(*BAR_KEY, "close_price"),
+    partition_by=BY_BAR_MONTH,
+)
+
+# A record is remembered as one bit in a word of 64 neighbouring ids. Setting a bit twice changes nothing, so
+# copies count once, and since ids follow the landing order these tables are a small fraction of the feed.
+_WORD_KEY = ("hour_start", "word_no")
+_WORD = fields(hour_start="timestamp_ntz", word_no="bigint", seen="bigint")
+_BY_FETCH_WEEK = "trunc(date(hour_start), 'week')"
+COUNTED_RECORDS = TableSpec("counted_records", _WORD, key=_WORD_KEY, partition_by=_BY_FETCH_WEEK)
+JUDGED_RECORDS = TableSpec(
+    "judged_records", _WORD + fields(valid="bigint", bar_date="date"), key=_WORD_KEY, partition_by=_BY_FETCH_WEEK
+)
 
 
 def _records(spark: SparkSession, input_dir: str, pace: Pace) -> DataFrame:
     return stream_input(spark, input_dir, "raw_bars", pace.files_per_batch)
 
 
+def _fetched_closes(spark: SparkSession, input_dir: str, pace: Pace) -> DataFrame:
+    return cleaning.clean(_records(spark, input_dir, pace)).select(*BAR_KEY, "close_price", *FETCH_ORDER)
+
+
+def _with_bit(records: DataFrame) -> DataFrame:
+    return records.withColumns(
+        {
+            "hour_start": hour_start(F.col("fetched_at")),
+            "word_no": F.shiftright("record_id", 6),
+            "seen": F.expr("shiftleft(1L, int(record_id & 63))"),
+        }
+    )
+
+
 def stream_bar_upsert(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -71,48 +98,65 @@ def stream_price_metrics(
     def board(closes: DataFrame) -> DataFrame:
         return indicators.newest_metrics(cleaning.with_stored_types(closes)).drop("bar_count")
 
-    fetches = cleaning.clean(_records(spark, input_dir, pace)).select(*BAR_KEY, "close_price", *FETCH_ORDER)
+    fetches = _fetched_closes(spark, input_dir, pace)
     return maintain(fetches, Warehouse(spark, warehouse_dir), RECENT_CLOSES, newest_closes, "price_board", board, pace)
 
 
+def _merge_reports(reports: DataFrame) -> DataFrame:
+    return reports.groupBy(*REPORTED_CLOSES.key).agg(
+        F.sum("records").alias("records"), F.min("first").alias("first"), F.max("latest").alias("latest")
+    )
+
+
+def _corrections(reports: DataFrame) -> DataFrame:
+    return (
+        cleaning.with_stored_types(reports)
+        .groupBy(*BAR_KEY)
+        .agg(
+            F.sum("records").alias("record_count"),
+            F.count_distinct("close_price").alias("distinct_closes"),
+            F.min_by("close_price", "first").alias("first_close"),
+            F.max_by("close_price", "latest").alias("latest_close"),
+        )
+        .where(F.col("distinct_closes") > 1)
+    )
+
+
 def stream_close_corrections(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep a table of the bars whose close was reported differently by different fetches."""
+    """Keep a table of the bars whose close was reported differently by different fetches.
 
-    def corrections(reports: DataFrame) -> DataFrame:
-        order = F.struct(*FETCH_ORDER)
-        per_value = reports.groupBy(*BAR_KEY, "close_price").agg(
-            F.count("*").alias("records"), F.min(order).alias("first"), F.max(order).alias("latest")
-        )
-        per_bar = (
-            cleaning.with_stored_types(per_value)
-            .groupBy(*BAR_KEY)
-            .agg(
-                F.sum("records").alias("record_count"),
-                F.count_distinct("close_price").alias("distinct_closes"),
-                F.min_by("close_price", "first").alias("first_close"),
-                F.max_by("close_price", "latest").alias("latest_close"),
-            )
-        )
-        return per_bar.where(F.col("distinct_closes") > 1)
+    The state has one row per bar and reported close, however often a bar is fetched. Its counts are published
+    together with the records they include, so a record that comes again is not counted again.
+    """
+    warehouse, name = Warehouse(spark, warehouse_dir), "close_corrections"
 
-    fetches = cleaning.clean(_records(spark, input_dir, pace)).select(*BAR_KEY, "close_price", *FETCH_ORDER)
-    warehouse = Warehouse(spark, warehouse_dir)
-    return maintain(fetches, warehouse, REPORTED_CLOSES, DataFrame.distinct, "close_corrections", corrections, pace)
+    def merge_words(words: DataFrame) -> DataFrame:
+        return words.groupBy(*_WORD_KEY).agg(F.bit_or("seen").alias("seen"))
+
+    def apply(batch: DataFrame) -> list[Table]:
+        counted_before = warehouse.open(COUNTED_RECORDS)
+        counted, weeks = absorb(counted_before, _with_bit(batch), merge_words)
+        known = counted_before.rows(weeks).withColumnRenamed("seen", "known")
+        is_new = F.col("known").isNull() | (F.col("known").bitwiseAND(F.col("seen")) == 0)
+        new = _with_bit(batch.distinct()).join(known, list(_WORD_KEY), "left").where(is_new)
+        fetch = F.struct(*FETCH_ORDER)
+        reports = new.withColumns({"records": F.lit(1), "first": fetch, "latest": fetch})
+        reported, months = absorb(warehouse.open(REPORTED_CLOSES), reports, _merge_reports)
+        return [counted, reported, derived(reported, months, name, _corrections)]
+
+    run_stream(_fetched_closes(spark, input_dir, pace), warehouse, name, apply, pace)
+    return derived_rows(warehouse, REPORTED_CLOSES, name, _corrections)
 
 
 def stream_feed_health(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep counts of valid and rejected records, and the newest trading day, for each hour of fetching.
-
-    A record is remembered as one bit in a word of 64 neighbouring ids. Setting a bit twice changes nothing,
-    so copies count once, and since ids follow the landing order the state is a fraction of the feed.
-    """
+    """Keep counts of valid and rejected records, and the newest trading day, for each hour of fetching."""
 
     def merge_words(words: DataFrame) -> DataFrame:
-        return words.groupBy(*SEEN_RECORDS.key).agg(
+        return words.groupBy(*_WORD_KEY).agg(
             F.bit_or("seen").alias("seen"), F.bit_or("valid").alias("valid"), F.max("bar_date").alias("bar_date")
         )
 
@@ -125,11 +169,10 @@ def stream_feed_health(
             F.max("bar_date").alias("newest_bar_date"),
         )
 
-    bits = _records(spark, input_dir, pace).select(
-        hour_start(F.col("fetched_at")).alias("hour_start"),
-        F.shiftright("record_id", 6).alias("word_no"),
-        F.expr("shiftleft(1L, int(record_id & 63))").alias("seen"),
-        F.when(cleaning.is_valid(), trading_date(F.col("bar_time"))).alias("bar_date"),
+    words = (
+        _with_bit(_records(spark, input_dir, pace))
+        .withColumn("bar_date", F.when(cleaning.is_valid(), trading_date(F.col("bar_time"))))
+        .withColumn("valid", F.when(F.col("bar_date").isNotNull(), F.col("seen")).otherwise(0))
+        .select(*_WORD_KEY, "seen", "valid", "bar_date")
     )
-    words = bits.withColumn("valid", F.when(F.col("bar_date").isNotNull(), F.col("seen")).otherwise(0))
-    return maintain(words, Warehouse(spark, warehouse_dir), SEEN_RECORDS, merge_words, "feed_health", health, pace)
+    return maintain(words, Warehouse(spark, warehouse_dir), JUDGED_RECORDS, merge_words, "feed_health", health, pace)

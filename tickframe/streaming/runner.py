@@ -48,30 +48,28 @@ def absorb(table: Table, batch: DataFrame, combine: Transform) -> tuple[Table, f
     return table.rewrite(touched, lambda stored: combine(stored.unionByName(staged.rows()))), touched
 
 
-def maintain(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    state: TableSpec,
-    combine: Transform,
-    result_name: str,
-    derive: Transform,
-    pace: Pace,
-) -> DataFrame:
-    """Absorb a stream into a state table, keep a table derived from it up to date, and return that one.
+def derived(state: Table, touched: frozenset[str], name: str, derive: Transform) -> Table:
+    """A draft of the table ``name`` in which the touched partitions are derived anew from a state table.
 
     ``derive`` must treat the state's partitions independently and keep the columns they are made from.
     """
-    result = TableSpec(result_name, partition_by=state.partition_by)
+    table = state.warehouse.open(TableSpec(name, partition_by=state.spec.partition_by))
+    return table.without(touched).append(derive(state.rows(touched)))
 
-    def apply(batch: DataFrame) -> list[Table]:
-        merged, touched = absorb(warehouse.open(state), batch, combine)
-        return [merged, warehouse.open(result).without(touched).append(derive(merged.rows(touched)))]
 
-    run_stream(stream, warehouse, result_name, apply, pace)
-    return stored_or_empty(warehouse, result, stream, lambda nothing: derive(combine(nothing)))
+def derived_rows(warehouse: Warehouse, state: TableSpec, name: str, derive: Transform) -> DataFrame:
+    """The rows of a derived table; none, with the right columns, if no batch has come yet."""
+    return warehouse.read(name) if name in warehouse.table_names() else derive(warehouse.open(state).rows())
+
 
+def maintain(
+    stream: DataFrame, warehouse: Warehouse, state: TableSpec, combine: Transform, name: str, derive: Transform, pace: Pace
+) -> DataFrame:
+    """Absorb a stream into a state table, keep the table ``name`` derived from it up to date, and return that."""
+
+    def apply(batch: DataFrame) -> list[Table]:
+        merged, touched = absorb(warehouse.open(state), batch, combine)
+        return [merged, derived(merged, touched, name, derive)]
 
-def stored_or_empty(warehouse: Warehouse, spec: TableSpec, stream: DataFrame, shape: Transform) -> DataFrame:
-    """A stream's table or, if no batch has come yet, an empty one with the columns that ``shape`` gives."""
-    table = warehouse.open(spec)
-    return table.rows() if table.exists else shape(warehouse.spark.createDataFrame([], stream.schema))
+    run_stream(stream, warehouse, name, apply, pace)
+    return derived_rows(warehouse, state, name, derive)

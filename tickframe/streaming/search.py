@@ -7,30 +7,42 @@ from pyspark.sql import functions as F
 
 from tickframe.operators import collection, search
 from tickframe.plans.search import saved_queries
-from tickframe.sinks.loads import stage, upsert
-from tickframe.sinks.specs import Field, TableSpec
+from tickframe.sinks.specs import TableSpec, fields
 from tickframe.sinks.warehouse import Table, Warehouse
 from tickframe.sources.inputs import stream_input
 from tickframe.streaming.runner import CATCH_UP, Pace, run_stream
 
-LIVE_COLLECTION = TableSpec(
-    "live_collection",
-    (Field("doc_id", "string"), Field("vector_id", "bigint"), Field("unit_vector", "array<double>")),
-    key=("doc_id",),
-)
+# Re-encoded documents are scattered over the whole collection, so replacing them in place would rewrite all
+# of it for every batch. Instead new vectors are appended and the ids of those they replace are listed.
+LIVE_VECTORS = TableSpec("live_vectors", fields(doc_id="string", vector_id="bigint", unit_vector="array<double>"))
+REPLACED_VECTORS = TableSpec("replaced_vectors", fields(vector_id="bigint"))
+MAX_REPLACED_SHARE = 0.2
+
 STANDING_HITS = TableSpec(
     "standing_hits",
-    (
-        Field("query_id", "bigint"),
-        Field("hit_rank", "int"),
-        Field("doc_id", "string"),
-        Field("vector_id", "bigint"),
-        Field("score", "double"),
-    ),
+    fields(query_id="bigint", hit_rank="int", doc_id="string", vector_id="bigint", score="double"),
     key=("query_id", "hit_rank"),
 )
 
 
+def current_vectors(vectors: Table, replaced: Table) -> DataFrame:
+    """The collection: one unit vector per document."""
+    return vectors.rows().join(replaced.rows(), "vector_id", "left_anti")
+
+
+def _upsert(vectors: Table, replaced: Table, staged: Table) -> tuple[Table, Table]:
+    """Add staged vectors, and drop the replaced ones for good once they are a sizeable part of the table."""
+    replaced = replaced.append(vectors.rows().join(staged.rows(), "doc_id", "left_semi"))
+    vectors = vectors.including(staged)
+    if replaced.rows().count() <= MAX_REPLACED_SHARE * vectors.rows().count():
+        return vectors, replaced
+    return vectors.replace(current_vectors(vectors, replaced)), replaced.like(replaced)
+
+
+def _best(vectors: DataFrame, queries: DataFrame) -> DataFrame:
+    return search.top_matches(collection.searchable(vectors, "vector_id"), queries).drop("cosine")
+
+
 def stream_standing_searches(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -42,21 +54,21 @@ def stream_standing_searches(
     warehouse = Warehouse(spark, warehouse_dir)
     queries = saved_queries(spark, input_dir)
 
-    def best(vectors: Table, asking: DataFrame) -> DataFrame:
-        return search.top_matches(collection.searchable(vectors.rows(), "vector_id"), asking).drop("cosine")
-
     def apply(batch: DataFrame) -> list[Table]:
-        vectors, hits = warehouse.open(LIVE_COLLECTION), warehouse.open(STANDING_HITS)
+        vectors, replaced, hits = map(warehouse.open, (LIVE_VECTORS, REPLACED_VECTORS, STANDING_HITS))
         winners = collection.newer_than_stored(collection.newest_usable(batch), vectors.rows())
-        staged = stage(vectors, collection.with_unit_vector(winners), check_key=False)
-        if not vectors.folders:
-            return [staged, hits.replace(best(staged, queries))]
-        updated = upsert(vectors, staged)
+        staged = vectors.replace(collection.with_unit_vector(winners))
+        batch_hits = _best(staged.rows(), queries)
+        if not vectors.exists:
+            return [staged, replaced, hits.replace(batch_hits)]
+
+        vectors, replaced = _upsert(vectors, replaced, staged)
         kept = hits.rows().join(staged.rows(), "doc_id", "left_anti")
         intact = kept.groupBy("query_id").count().where(F.col("count") == search.HITS)
-        merged = search.ranked(kept.unionByName(best(staged, queries))).join(intact, "query_id", "left_semi")
-        searched_again = best(updated, queries.join(intact, "query_id", "left_anti"))
-        return [updated, hits.replace(merged.unionByName(searched_again))]
+        merged = search.ranked(kept.unionByName(batch_hits)).join(intact, "query_id", "left_semi")
+        searched_again = _best(current_vectors(vectors, replaced), queries.join(intact, "query_id", "left_anti"))
+        return [vectors, replaced, hits.replace(merged.unionByName(searched_again))]
 
-    run_stream(stream_input(spark, input_dir, "movie_vectors", pace.files_per_batch), warehouse, STANDING_HITS.name, apply, pace)
+    landing = stream_input(spark, input_dir, "movie_vectors", pace.files_per_batch)
+    run_stream(landing, warehouse, STANDING_HITS.name, apply, pace)
     return warehouse.open(STANDING_HITS).rows()

@@ -11,26 +11,29 @@ from tickframe.functions.dates import hour_start
 from tickframe.operators import session_files, sessions
 from tickframe.operators.session_files import LINE_KEY
 from tickframe.session import materialize, side_by_side
-from tickframe.sinks.specs import Field, TableSpec
+from tickframe.sinks.specs import TableSpec, fields
 from tickframe.sinks.warehouse import Table, Warehouse
 from tickframe.sources.inputs import stream_input
 from tickframe.streaming.runner import CATCH_UP, Pace, maintain, run_stream
 from tickframe.tables import SESSION_TABLES
 
+_ORIGIN = fields(delivery_id="bigint", file_kind="string", line_no="bigint")
+LOADED_LINES = {
+    kind: TableSpec(f"live_{spec.name}", _ORIGIN + spec.fields, key=LINE_KEY) for kind, spec in SESSION_TABLES.items()
+}
+BAD_LINES = TableSpec("bad_session_lines", _ORIGIN + fields(line_text="string", reason="string"), key=LINE_KEY)
 
-def _line_table(name: str, fields: tuple[Field, ...]) -> TableSpec:
-    origin = (Field("delivery_id", "bigint"), Field("file_kind", "string"), Field("line_no", "bigint"))
-    return TableSpec(name, (*origin, *fields), key=LINE_KEY)
-
-
-LOADED_LINES = {kind: _line_table(f"live_{spec.name}", spec.fields) for kind, spec in SESSION_TABLES.items()}
-BAD_LINES = _line_table("bad_session_lines", (Field("line_text", "string"), Field("reason", "string")))
 LIVE_SUMMARY = TableSpec(
-    "live_session_summary",
-    (Field("user_id", "bigint"), Field("session_id", "string"), Field("channel", "string"), Field("ts", "timestamp_ntz")),
+    "live_session_summary", fields(user_id="bigint", session_id="string", channel="string", ts="timestamp_ntz")
+)
+SEEN_SESSION_ROWS = TableSpec("seen_session_rows", fields(found_in="string") + LIVE_SUMMARY.fields)
+
+SESSION_HOURS = TableSpec(
+    "session_hours",
+    fields(hour_start="timestamp_ntz", session_id="string", first_ts="timestamp_ntz", last_ts="timestamp_ntz"),
+    key=("hour_start", "session_id"),
+    partition_by="trunc(date(hour_start), 'month')",
 )
-SEEN_SESSION_ROWS = TableSpec("seen_session_rows", (Field("found_in", "string"), *LIVE_SUMMARY.fields))
-SESSION_HOURS = TableSpec("session_hours", key=("hour_start", "session_id"), partition_by="trunc(date(hour_start), 'month')")
 
 
 def stream_session_load(
@@ -67,22 +70,19 @@ def stream_session_summary(
 ) -> DataFrame:
     """Join the streams of channels and times, appending each pair once, however far apart its rows arrive.
 
-    A batch adds its new channels joined with all times, and the earlier channels joined with its new times.
-    Unlike a stream-to-stream join, this collapses copies before the shuffle and can split a hot id.
+    Unlike a stream-to-stream join, this collapses copies before the shuffle and can split a hot id. The price
+    is one scan of the rows seen so far in every batch, so it suits large batches at long intervals.
     """
     warehouse = Warehouse(spark, warehouse_dir)
 
     def apply(batch: DataFrame) -> list[Table]:
-        seen = warehouse.open(SEEN_SESSION_ROWS)
+        seen, summary = warehouse.open(SEEN_SESSION_ROWS), warehouse.open(LIVE_SUMMARY)
         arrived = seen.replace(batch.distinct())
-        if not seen.folders:
-            return [arrived, warehouse.open(LIVE_SUMMARY).append(sessions.summary(*sessions.unstacked(arrived.rows())))]
-        related = materialize(seen.rows().join(arrived.rows(), "session_id", "left_semi").select(*seen.schema.names))
-        fresh = seen.replace(arrived.rows().subtract(related))
-        new_channels, new_times = sessions.unstacked(fresh.rows())
-        old_channels, old_times = sessions.unstacked(related)
-        pairs = sessions.summary(new_channels, old_times.union(new_times)).union(sessions.summary(old_channels, new_times))
-        return [seen.including(fresh), warehouse.open(LIVE_SUMMARY).append(pairs)]
+        if not seen.exists:
+            return [arrived, summary.append(sessions.summary(*sessions.unstacked(arrived.rows())))]
+        earlier = materialize(seen.rows().join(arrived.rows(), "session_id", "left_semi").select(*seen.schema.names))
+        fresh = seen.replace(arrived.rows().subtract(earlier))
+        return [seen.including(fresh), summary.append(sessions.added_pairs(earlier, fresh.rows()))]
 
     sides = (stream_input(spark, input_dir, spec.name, pace.files_per_batch) for spec in SESSION_TABLES.values())
     rows = sessions.stacked(*sides).where(F.col("session_id").isNotNull())
@@ -105,4 +105,5 @@ def stream_hourly_sessions(
     ts = F.col("ts")
     times = stream_input(spark, input_dir, "session_times", pace.files_per_batch).dropna()
     starts = times.select(hour_start(ts).alias("hour_start"), "session_id", ts.alias("first_ts"), ts.alias("last_ts"))
-    return maintain(starts, Warehouse(spark, warehouse_dir), SESSION_HOURS, per_session, "hourly_sessions", per_hour, pace)
+    warehouse = Warehouse(spark, warehouse_dir)
+    return maintain(starts, warehouse, SESSION_HOURS, per_session, "hourly_sessions", per_hour, pace)
