@@ -35,6 +35,11 @@ def odd_dir(spark, tmp_path_factory):
     return InputFolder(tmp_path_factory.mktemp("odd")).land(**odd_rows.TABLES)
 
 
+@pytest.fixture(params=["odd_dir", "sample_dir"])
+def either_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def inputs(spark, tmp_path):
     return InputFolder(tmp_path / "inputs")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe import tables
-from tickframe.functions.dates import utc_now
+from tickframe.functions.dates import moment_literal, utc_now
 from tickframe.operators import bars, indicators
 from tickframe.operators.checks import CheckFailed, NotNull, Unique, run_checks, stack_reports
 from tickframe.plans.bar_history import open_history, snapshot_bars
@@ -111,22 +111,25 @@ def job_price_indicators(
 
 
 def metrics_incremental_refresh(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Bring the stored indicator table up to date with the latest load, and return the rows rewritten.
+    """Bring the stored indicator table up to date with the latest day's loads, and return the rows rewritten.
 
-    Only symbols in that load are computed, and only the months it reaches are written. A table that does
-    not exist yet starts from the earlier loads.
+    Only symbols in those loads are computed, and only the months they reach are written. Loads that no refresh
+    followed are included. A table that does not exist yet starts from the earlier loads.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    stored = read_input(spark, input_dir, "daily_bars")
-    load_date = stored.agg(F.max("load_ts").cast("date")).first()[0]
-    in_latest_load = F.col("load_ts") >= F.lit(load_date).cast("timestamp_ntz")
-
-    latest_load = stored.where(in_latest_load)
-    series = bars.latest_loads(stored.join(latest_load, "symbol", "left_semi"), ["close_price", "load_ts"])
-    lost = bars.latest_loads(latest_load, ["close_price"]).where(F.col("close_price").isNull())
-
-    earlier = indicators.metrics(bars.current(stored.where(~in_latest_load)))
-    table = warehouse.open(tables.STORED_METRICS, starts_as=earlier)
-    staged = stage(table, indicators.metrics_within_reach(series, in_latest_load), check_key=False)
-    warehouse.publish(upsert(table, staged, removed=lost))
+    stored, load_ts = read_input(spark, input_dir, "daily_bars"), F.col("load_ts")
+    newest = stored.agg(F.max(load_ts)).first()[0] or datetime.min
+    progress = warehouse.open(tables.METRICS_PROGRESS)
+    is_new = load_ts >= moment_literal(datetime.combine(newest, time.min))
+    if progress.exists:
+        is_new |= load_ts > moment_literal(progress.rows().first().load_ts)
+
+    new_loads = stored.where(is_new)
+    series = bars.latest_loads(stored, ["close_price", "load_ts"]).join(new_loads.select("symbol").distinct(), "symbol")
+    lost = bars.latest_loads(new_loads, ["close_price"]).where(F.col("close_price").isNull())
+
+    table = warehouse.open(tables.STORED_METRICS, starts_as=indicators.metrics(bars.current(stored.where(~is_new))))
+    staged = stage(table, indicators.metrics_within_reach(series, is_new), check_key=False)
+    reached = progress.replace(small_table(spark, [(newest,)], progress.spec.ddl))
+    warehouse.publish(upsert(table, staged, removed=lost), reached)
     return staged.rows()

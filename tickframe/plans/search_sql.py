@@ -33,7 +33,7 @@ STORE = f"""usable AS MATERIALIZED (
 units AS (
     SELECT doc_id, vector_id, norm, [x / norm FOR x IN vector] AS unit_vector
     FROM (SELECT *, sqrt(list_dot_product(vector, vector)) AS norm FROM usable)),
-store AS (FROM units QUALIFY vector_id = max(vector_id) OVER (PARTITION BY doc_id)),
+store AS (FROM units QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY vector_id DESC) = 1),
 queries AS MATERIALIZED (FROM search_queries WHERE {_IS_USABLE}),
 scores AS (
     SELECT query_id, doc_id, vector_id, list_cosine_similarity(embedding::DOUBLE[], unit_vector) AS cosine,

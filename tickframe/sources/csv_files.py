@@ -35,7 +35,10 @@ def read_by_header(spark: SparkSession, path: str) -> DataFrame:
 
     All files must have the same header; one that does not fails the job instead of mixing up columns.
     """
-    return spark.read.options(**DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    # Left to detect the line ending itself, the parser also rewrites the line breaks inside cells.
+    header = spark.read.text(path, lineSep="\n").first()
+    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
+    return spark.read.options(**DIALECT, multiLine=True, lineSep=line_end, enforceSchema=False).csv(path)
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:

@@ -73,8 +73,9 @@ def fetch_payloads(symbols: DataFrame, client: Callable[[str], str | None]) -> D
 def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
     """Read saved answers of the quote service, one per file named ``<symbol>.json``."""
     saved_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return spark.read.text(path, wholetext=True).select(
-        F.url_decode(F.regexp_replace("_metadata.file_name", r"\.json\z", "")).alias("symbol"),
+        F.regexp_replace(file_name, r"\.json\z", "").alias("symbol"),
         F.convert_timezone(None, F.lit("UTC"), saved_at).alias("fetched_at"),
         F.col("value").alias("payload"),
     )

@@ -2,7 +2,7 @@
 
 from tickframe.operators.session_files import MAX_TEXT_LENGTH
 from tickframe.schemas import BAR_KEY, MEASURE_TYPES, MEASURES, PRICES, TRACKED, VOLUME
-from tickframe.sinks.specs import CSV, Field, TableSpec
+from tickframe.sinks.specs import CSV, Field, TableSpec, fields
 
 # Loads and corrections concern recent days, so partitions by month leave the bulk of a table alone.
 BY_BAR_MONTH = "trunc(bar_date, 'month')"
@@ -46,6 +46,7 @@ LOAD_LEDGER = TableSpec(
 )
 
 STORED_METRICS = TableSpec("stored_metrics", key=BAR_KEY, partition_by=BY_BAR_MONTH)
+METRICS_PROGRESS = TableSpec("stored_metrics_progress", fields(load_ts="timestamp_ntz"))
 
 PRICE_HISTORY = TableSpec(
     "price_history",
