@@ -4,7 +4,7 @@ import pytest
 
 from tests import odd_rows
 from tests.inputs import InputFolder
-from tickframe.session import build_session
+from tickframe.session import build_session, single_machine
 from tickframe.sinks.warehouse import Warehouse
 
 
@@ -13,12 +13,10 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
         # No result may depend on the session's time zone, so the tests use one with daylight saving time.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    session = build_session(single_machine(cores=8, memory_gb=4) | settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -50,7 +50,8 @@ def test_object_names(check):
     without = ['{"name":"A"}', "oops", "[]", None, "5", "[{'id':None,'name':'A'}]", '[{"name":"A"}]]']
     repeated_key = ('[{"name":"A","name":"B"}]', ["B"])
     apostrophe = ("""[{'name': "it's"}]""", ["it's"])
-    check(json_text.object_names, [(c, ["A"]) for c in with_a] + [(c, []) for c in without] + [repeated_key, apostrophe])
+    cases = [(cell, ["A"]) for cell in with_a] + [(cell, []) for cell in without]
+    check(json_text.object_names, [*cases, repeated_key, apostrophe])
 
 
 def test_csv_fields(check):

@@ -24,17 +24,16 @@ def test_only_heavy_keys_are_hot(versions):
 
 
 @pytest.mark.parametrize(
-    "operator",
+    ("operator", "arguments"),
     [
-        lambda rows, **limit: history.corrections(rows, ["k"], ["value"], **limit),
-        lambda rows, **limit: history.broken_links(rows, ["k"], **limit),
-        lambda rows, **limit: history.versions_from_observations(rows, ["k"], ["value"], "valid_from", "valid_to", **limit),
+        (history.corrections, (["k"], ["value"])),
+        (history.broken_links, (["k"],)),
+        (history.versions_from_observations, (["k"], ["value"], "valid_from", "valid_to")),
     ],
-    ids=["corrections", "broken_links", "versions_from_observations"],
 )
-@pytest.mark.parametrize("rows_per_window", [2, 50])
-def test_sliced_timelines_equal_plain_windows(versions, operator, rows_per_window):
-    assert_same_rows(operator(versions, rows_per_window=rows_per_window), operator(versions))
+@pytest.mark.parametrize("limit", [2, 50])
+def test_sliced_timelines_equal_plain_windows(versions, operator, arguments, limit):
+    assert_same_rows(operator(versions, *arguments, rows_per_window=limit), operator(versions, *arguments))
 
 
 def test_a_key_that_is_hot_on_both_sides_is_joined_whole_in_small_tiles(spark):

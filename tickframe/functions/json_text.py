@@ -27,7 +27,8 @@ def object_names(cell: Column) -> Column:
     """
     only_objects = whole_json(cell, "array<struct<name: variant>>", single_quotes=True)
     mixed = whole_json(cell, "array<variant>", single_quotes=True)
-    names = F.coalesce(only_objects["name"], F.transform(mixed, lambda item: F.try_variant_get(item, "$.name", "variant")))
+    mixed_names = F.transform(mixed, lambda item: F.try_variant_get(item, "$.name", "variant"))
+    names = F.coalesce(only_objects["name"], mixed_names)
     texts = F.transform(names, lambda name: F.when(F.schema_of_variant(name) == "STRING", name.cast("string")))
     return F.coalesce(F.filter(texts, lambda text: text != ""), F.array().cast("array<string>"))
 

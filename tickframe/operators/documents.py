@@ -93,7 +93,8 @@ def from_export(exported: DataFrame) -> DataFrame:
 
 def tags(catalog: DataFrame) -> DataFrame:
     """One row per genre and keyword of every catalog row, numbered from 1 within its cell."""
-    cells = catalog.unpivot("row_no", [F.col("genres").alias("genre"), F.col("keywords").alias("keyword")], "tag_kind", "cell")
+    kinds = [F.col("genres").alias("genre"), F.col("keywords").alias("keyword")]
+    cells = catalog.unpivot("row_no", kinds, "tag_kind", "cell")
     names = cells.select("row_no", "tag_kind", F.posexplode(object_names(F.col("cell"))).alias("place", "tag"))
     return names.select("row_no", "tag_kind", (F.col("place") + 1).alias("tag_no"), "tag")
 

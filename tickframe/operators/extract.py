@@ -40,7 +40,8 @@ def requested_bars(runs: DataFrame, bars: DataFrame) -> DataFrame:
 def bars_in_demand(runs: DataFrame, bars: DataFrame) -> DataFrame:
     """The bars that any run asks for. A symbol's requests of one day are merged into the longest first."""
     longest = requests(runs).groupBy(F.col("symbol").alias("asked"), "as_of").agg(F.max("lookback_days").alias("days"))
-    return bars.join(longest, (F.col("symbol") == F.col("asked")) & is_within(F.col("as_of"), F.col("days")), "left_semi")
+    is_asked = (F.col("symbol") == F.col("asked")) & is_within(F.col("as_of"), F.col("days"))
+    return bars.join(longest, is_asked, "left_semi")
 
 
 def coverage(runs: DataFrame, records: DataFrame) -> DataFrame:

@@ -95,7 +95,8 @@ def fit(points: DataFrame) -> DataFrame:
 def _prediction(days_ahead: Column, level: float) -> list[Column]:
     expected = F.col("last_close") + days_ahead * F.col("drift")
     margin = normal_bound(level) * F.sqrt(F.col("variance") * days_ahead * (1 + days_ahead / F.col("span")))
-    return [expected.alias("forecast"), (expected - margin).alias("lower_bound"), (expected + margin).alias("upper_bound")]
+    columns = {"forecast": expected, "lower_bound": expected - margin, "upper_bound": expected + margin}
+    return [value.alias(name) for name, value in columns.items()]
 
 
 def predict(model: DataFrame, horizon: int = HORIZON, level: float = LEVEL) -> DataFrame:
@@ -147,7 +148,9 @@ def error_metrics(predictions: DataFrame) -> DataFrame:
     )
 
 
-def rolling_backtest(history: DataFrame, horizon: int = HORIZON, first_origin: int = MIN_POINTS_TO_EVALUATE) -> DataFrame:
+def rolling_backtest(
+    history: DataFrame, horizon: int = HORIZON, first_origin: int = MIN_POINTS_TO_EVALUATE
+) -> DataFrame:
     """Errors per symbol and number of points ahead, forecasting from every point from ``first_origin`` on."""
     close, date = F.col("close_price"), F.col("bar_date")
     targets = (

@@ -51,7 +51,8 @@ def train(training: DataFrame) -> DataFrame:
         moments[i, j] = moments[j, i] = total or 0.0
     penalty = _PRIOR_BARS * _TYPICAL_RETURN**2 * np.eye(len(FEATURES))
     weights = np.linalg.solve(moments[:-1, :-1] + penalty, moments[:-1, -1]).round(7)
-    return small_table(training.sparkSession, zip(FEATURES, weights.tolist(), strict=True), "feature string, weight double")
+    model = zip(FEATURES, weights.tolist(), strict=True)
+    return small_table(training.sparkSession, model, "feature string, weight double")
 
 
 def score(rows: DataFrame, model: DataFrame) -> DataFrame:

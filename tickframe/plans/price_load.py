@@ -99,7 +99,8 @@ def price_load_catch_up(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     records = read_input(spark, input_dir, "raw_bars").withColumn("load_date", F.col("fetched_at").cast("date"))
-    pending = records.select("load_date").distinct().join(warehouse.open(tables.LOAD_LEDGER).rows(), "load_date", "anti")
+    done = warehouse.open(tables.LOAD_LEDGER).rows()
+    pending = records.select("load_date").distinct().join(done, "load_date", "left_anti")
     dates = sorted(row.load_date for row in pending.collect())
 
     def apply(step: Sequence[date]) -> None:

@@ -84,7 +84,8 @@ def job_semantic_search(
 
 def vector_store_build(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the store of unit vectors, one per document, and return it."""
-    return refresh(Warehouse(spark, warehouse_dir), tables.VECTOR_STORE, collection.with_unit_vector(_vectors(spark, input_dir)))
+    unit_vectors = collection.with_unit_vector(_vectors(spark, input_dir))
+    return refresh(Warehouse(spark, warehouse_dir), tables.VECTOR_STORE, unit_vectors)
 
 
 def vector_store_sync(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -122,9 +123,13 @@ def filtered_search(spark: SparkSession, input_dir: str, released_from: date = D
 
 def store_index(warehouse: Warehouse, built: index.VectorIndex, name: str = "vector_index") -> None:
     """Publish an index as three tables. Members are sorted by cell, so a search reads only the cells it visits."""
-    settings = small_table(warehouse.spark, [(built.depth, built.max_hits, built.beam)], "depth int, max_hits int, beam int")
-    members = built.members.hint("rebalance", "cell").sortWithinPartitions("cell")
-    refresh_together(warehouse, {f"{name}_centres": built.centres, f"{name}_members": members, f"{name}_settings": settings})
+    settings = [(built.depth, built.max_hits, built.beam)]
+    parts = {
+        f"{name}_settings": small_table(warehouse.spark, settings, "depth int, max_hits int, beam int"),
+        f"{name}_centres": built.centres,
+        f"{name}_members": built.members.hint("rebalance", "cell").sortWithinPartitions("cell"),
+    }
+    refresh_together(warehouse, parts)
 
 
 def load_index(warehouse: Warehouse, name: str = "vector_index") -> index.VectorIndex:

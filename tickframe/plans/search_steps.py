@@ -44,7 +44,8 @@ def extract_json_names(spark: SparkSession, input_dir: str) -> DataFrame:
 def join_first_names(spark: SparkSession, input_dir: str) -> DataFrame:
     """The genres and keywords that go into every row's text."""
     parts = documents.text_parts()
-    return _tidied(spark, input_dir).select("row_no", parts["Genres"].alias("genres"), parts["Keywords"].alias("keywords"))
+    names = parts["Genres"].alias("genres"), parts["Keywords"].alias("keywords")
+    return _tidied(spark, input_dir).select("row_no", *names)
 
 
 def compose_labelled_text(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -21,17 +21,33 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
+    # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A flow generates more than the default 100 classes, and a stream needs the same ones in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Bars compress to a few bytes each, so the default of 1 MB would leave cores idle on a day's load.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 T = TypeVar("T")
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The library also works in any session that the caller already has."""
-    builder = SparkSession.builder.appName("tickframe").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return SparkSession.builder.appName("tickframe").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def single_machine(cores: int, memory_gb: int) -> dict[str, str]:
+    """Settings for ``build_session`` that run everything in one JVM, tuned for throughput."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.driver.memory": f"{memory_gb}g",
+        "spark.driver.extraJavaOptions": (
+            f"-Xms{memory_gb * 512}m -XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+        ),
+    }
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

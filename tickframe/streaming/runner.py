@@ -63,7 +63,13 @@ def derived_rows(warehouse: Warehouse, state: TableSpec, name: str, derive: Tran
 
 
 def maintain(
-    stream: DataFrame, warehouse: Warehouse, state: TableSpec, combine: Transform, name: str, derive: Transform, pace: Pace
+    stream: DataFrame,
+    warehouse: Warehouse,
+    state: TableSpec,
+    combine: Transform,
+    name: str,
+    derive: Transform,
+    pace: Pace,
 ) -> DataFrame:
     """Absorb a stream into a state table, keep the table ``name`` derived from it up to date, and return that."""
 
