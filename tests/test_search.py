@@ -1,5 +1,6 @@
 import re
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -97,19 +98,18 @@ def test_a_deep_index_with_a_third_of_the_vectors_equal(spark):
 
 
 def test_vectors_without_structure_are_searched_exactly(spark):
-    vectors = clustered(600, spread=100, dimension=200)
-    built = index.build_index(as_table(spark, vectors), max_leaf_size=2)
-    assert built.beam is None or built.beam > 20
+    vectors = clustered(2000, spread=100, dimension=200)
+    built = index.build_index(as_table(spark, vectors), max_leaf_size=8)
+    assert built.beam is None
     hits = index.search_index(built, as_table(spark, vectors, "query_id")).select(*jobs.HIT_COLUMNS)
-    assert recall(hits, vectors, vectors) >= 0.95
+    assert recall(hits, vectors, vectors) == 1
 
 
-def test_a_query_whose_leaves_are_too_small_still_gets_five_hits(spark):
-    vectors = clustered(60)
-    built = index.build_index(as_table(spark, vectors), max_leaf_size=2)
-    narrow = index.VectorIndex(built.centres, built.members, built.depth, built.max_hits, beam=1)
+def test_a_single_leaf_is_enough_for_five_hits(spark):
+    vectors = clustered(200, clusters=40)
+    narrow = replace(index.build_index(as_table(spark, vectors), max_leaf_size=2), beam=1)
     hits = index.search_index(narrow, as_table(spark, vectors, "query_id")).select(*jobs.HIT_COLUMNS)
-    assert recall(hits, vectors, vectors) > 0.7
+    assert narrow.centres.count() > 1 and recall(hits, vectors, vectors) > 0.7
 
 
 def assert_stable_cells(assignment, vectors):

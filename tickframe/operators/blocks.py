@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from tickframe.operators.skew import tile_hot_keys
 
@@ -21,7 +21,8 @@ from tickframe.operators.skew import tile_hot_keys
 MAX_BROADCAST_ROWS = 4096
 ROWS_PER_TILE = 16_384
 
-_SCORES_AT_ONCE = 2_000_000
+_SCORES_AT_ONCE = 500_000
+_PACKED_TYPE = "<f4"
 
 Comparison = Callable[[pa.Table, pa.Table], dict[str, pa.ChunkedArray | np.ndarray]]
 """Takes two non-empty blocks and returns result columns by name."""
@@ -33,9 +34,13 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)[:, None]
 
 
-def as_matrix(block: pa.Table, column: str = "embedding") -> np.ndarray:
-    """A column of equally long vectors as a matrix of doubles."""
-    values = block[column].combine_chunks().flatten().to_numpy()
+def as_matrix(block: pa.Table) -> np.ndarray:
+    """The equally long vectors in ``embedding``, arrays or packed, as a matrix of doubles."""
+    vectors = block["embedding"].combine_chunks()
+    if pa.types.is_list(vectors.type):
+        values = vectors.flatten().to_numpy()
+    else:
+        values = np.frombuffer(b"".join(vectors.to_pylist()), _PACKED_TYPE)
     return values.astype(np.float64, copy=False).reshape(len(block), -1)
 
 
@@ -46,7 +51,7 @@ def as_vectors(matrix: np.ndarray) -> pa.ListArray:
 
 def products(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """The dot products of all left and right rows, a few left rows at a time, with the first one's index."""
-    step = max(1, _SCORES_AT_ONCE // len(right))
+    step = max(64, _SCORES_AT_ONCE // len(right))
     for start in range(0, len(left), step):
         yield start, left[start : start + step] @ right.T
 
@@ -62,6 +67,22 @@ def map_blocks(rows: DataFrame, work: Callable[[pa.Table], dict], schema: Struct
     return rows.mapInArrow(over_batches, schema)
 
 
+def packed(rows: DataFrame) -> DataFrame:
+    """The rows with ``embedding`` as the bytes of its single-precision values.
+
+    Spark converts an array element by element whenever it is stored or passed to Python, but copies bytes in
+    one piece. That pays for vectors that are read several times.
+    """
+    if rows.schema["embedding"].dataType == BinaryType():
+        return rows
+
+    def pack(block: pa.Table) -> dict:
+        vectors = [vector.tobytes() for vector in as_matrix(block).astype(_PACKED_TYPE)]
+        return {name: block[name] for name in block.column_names} | {"embedding": vectors}
+
+    return map_blocks(rows, pack, rows.withColumn("embedding", F.lit(None).cast("binary")).schema)
+
+
 def meet_broadcast(rows: DataFrame, few: pa.Table, compare: Comparison, schema: StructType) -> DataFrame:
     """Compare every block of ``rows``, where it lies, with a table of bounded size."""
     shared = rows.sparkSession.sparkContext.broadcast(few)

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickframe.operators.blocks import as_matrix, as_vectors, map_blocks, products, unit_rows
-from tickframe.session import small_table
+from tickframe.operators.blocks import as_matrix, as_vectors, map_blocks, packed, products, unit_rows
+from tickframe.session import materialize, small_table
 
 CELLS = 16
 MAX_CELLS_PER_SPLIT = 1024
@@ -28,18 +28,21 @@ def is_sampled(id_column: str, wanted: Column | int, total: Column | int, seed:
     return F.pmod(F.xxhash64(id_column, F.lit(seed)), F.greatest(F.lit(total), F.lit(1))) < wanted
 
 
-def seed_centres(rows: DataFrame, samples_per_cell: int, attempts: int = 1) -> DataFrame:
+def seed_centres(rows: DataFrame, samples_per_cell: int, attempts: int = 1, min_members: int = 1) -> DataFrame:
     """Centres that split each ``parent`` group of ``parent_size`` rows into up to ``wanted_cells`` cells.
 
     A task sees only a sample in proportion to the cells wanted. Gives ``parent``, a ``cell`` number that is
     unique across parents, and the centre as ``embedding``. Of several attempts the most even one is kept.
+    A centre that attracts fewer than ``min_members`` of the sample is left out, unless that leaves none.
     """
 
     def split(sample: pa.Table) -> pa.Table:
         parent, wanted = sample["parent"][0].as_py(), sample["wanted_cells"][0].as_py()
-        points = unit_rows(as_matrix(sample.sort_by("doc_id"))).astype(np.float32)
-        tried = (_k_means(points, wanted, np.random.default_rng(attempt)) for attempt in range(attempts))
-        centres, _ = min(tried, key=lambda outcome: outcome[1].max())
+        points = unit_rows(as_matrix(sample.sort_by("doc_id")))
+        tried = [_k_means(points.astype(np.float32), wanted, seed) for seed in range(attempts)]
+        counted = ((centres, np.bincount(_nearest(points, centres), minlength=len(centres))) for centres in tried)
+        centres, sizes = min(counted, key=lambda attempt: attempt[1].max())
+        centres = centres[sizes >= min_members] if sizes.max() >= min_members else centres[:1]
         cells = parent * MAX_CELLS_PER_SPLIT + np.arange(len(centres))
         return pa.table({"parent": np.full_like(cells, parent), "cell": cells, "embedding": as_vectors(centres)})
 
@@ -52,15 +55,13 @@ def seed_centres(rows: DataFrame, samples_per_cell: int, attempts: int = 1) -> D
     )
 
 
-def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Centres and cell sizes. Starting from random distinct points gives dense regions more of the cells."""
-    shuffled = random.permutation(points)
-    first_seen = np.unique((shuffled * random.standard_normal(points.shape[1])).sum(axis=1), return_index=True)[1]
-    centres = shuffled[np.sort(first_seen)[:count]]
+def _k_means(points: np.ndarray, count: int, seed: int) -> np.ndarray:
+    """Up to ``count`` centres. Starting from random distinct points gives dense regions more of them."""
+    distinct = {point.tobytes(): point for point in np.random.default_rng(seed).permutation(points)}
+    centres = np.stack(list(distinct.values())[:count])
     for _ in range(_SEEDING_PASSES):
-        _, sizes, sums = _sum_by(_nearest(points, centres), points)
-        centres = unit_rows(sums)
-    return centres, sizes
+        centres = unit_rows(_sum_by(_nearest(points, centres), points)[2])
+    return centres
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -68,6 +69,7 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _sum_by(labels: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The labels that occur, how often each does, and the sum of its points."""
     order = np.argsort(labels, kind="stable")
     found, starts, sizes = np.unique(labels[order], return_index=True, return_counts=True)
     return found, sizes, np.stack([group.sum(axis=0) for group in np.split(points[order], starts[1:])])
@@ -124,11 +126,12 @@ def stable_cells(vectors: DataFrame, count: int = CELLS, tolerance: float = 0.01
     """Split vectors into at most ``count`` cells, refined until at most ``tolerance`` of them would move.
 
     Returns the centres (``cell_no``, ``cell_size``, ``centre``) and the assignment (``doc_id``, ``cell_no``,
-    ``cell_size``, ``centre_score``). The input is scanned once per pass, so it should be a stored table.
+    ``cell_size``, ``centre_score``). A sample only seeds the centres; every pass scans all vectors.
     """
     spark = vectors.sparkSession
     centres_ddl = "cell_no int, cell_size bigint, centre array<double>"
     assignment_ddl = "doc_id string, cell_no int, cell_size bigint, centre_score double"
+    vectors = materialize(packed(vectors.select("doc_id", "embedding")))
     total = vectors.count()
     if not total:
         return small_table(spark, [], centres_ddl), small_table(spark, [], assignment_ddl)
@@ -151,5 +154,5 @@ def stable_cells(vectors: DataFrame, count: int = CELLS, tolerance: float = 0.01
         return {"doc_id": block["doc_id"], "cell_no": cell, "cell_size": split.sizes[cell], "centre_score": score}
 
     centres = zip(range(len(split.sizes)), split.sizes.tolist(), split.means.tolist(), strict=True)
-    assignment = map_blocks(vectors.select("doc_id", "embedding"), assign, StructType.fromDDL(assignment_ddl))
+    assignment = map_blocks(vectors, assign, StructType.fromDDL(assignment_ddl))
     return small_table(spark, centres, centres_ddl), assignment

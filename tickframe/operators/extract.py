@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.functions.id_bits import bit_of, word_of
 from tickframe.functions.labels import all_that_apply, first_that_applies
 from tickframe.functions.sketches import distinct_sketch, estimate
 from tickframe.functions.text import list_items
@@ -46,8 +47,12 @@ def bars_in_demand(runs: DataFrame, bars: DataFrame) -> DataFrame:
 
 def coverage(runs: DataFrame, records: DataFrame) -> DataFrame:
     """Per run and requested symbol: the records that landed, the columns they lack, and a ``status``."""
-    answers = records.groupBy("run_id", "symbol").agg(
-        F.count_distinct("record_id").alias("record_count"),
+    record_id = F.col("record_id")
+    words = records.groupBy("run_id", "symbol", "header_line", word_of(record_id)).agg(
+        F.bit_or(bit_of(record_id)).alias("seen")
+    )
+    answers = words.groupBy("run_id", "symbol").agg(
+        F.sum(F.bit_count("seen")).alias("record_count"),
         all_that_apply({name: F.bool_or(lacks_column(name)) for name in FEED_COLUMNS}).alias("missing_columns"),
     )
     status = first_that_applies(

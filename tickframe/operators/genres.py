@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickframe.operators.blocks import MAX_BROADCAST_ROWS, as_matrix, meet_all, products, unit_rows
+from tickframe.operators.blocks import MAX_BROADCAST_ROWS, as_matrix, meet_all, packed, products, unit_rows
 from tickframe.operators.cells import unit_sums
 from tickframe.operators.keys import top_per_key
+from tickframe.session import materialize
 
 # Below every cosine: the closeness to a genre that has no other member to learn from.
 _NO_EVIDENCE = -2.0
@@ -19,8 +20,9 @@ def predict_genres(documents: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS
     """``doc_id``, ``known_genre`` and ``predicted_genre`` for rows with an ``embedding`` and a genre or null.
 
     A centre is a sum, so taking a document's own vector out of it gives exactly the model trained without
-    that document. Every prediction is thus a held-out one, at the cost of two scans of the input.
+    that document. Every prediction is thus a held-out one, at the cost of two scans.
     """
+    documents = materialize(packed(documents.select("doc_id", "known_genre", "embedding")))
     labelled = documents.where(F.col("known_genre").isNotNull()).select("known_genre", "embedding")
     if labelled.isEmpty():
         return documents.select("doc_id", "known_genre", F.col("known_genre").alias("predicted_genre"))

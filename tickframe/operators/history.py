@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -78,18 +78,23 @@ def versions_from_observations(
     tracked: Sequence[str],
     seen_at: str,
     tie_break: str,
+    as_stored: Callable[[DataFrame], DataFrame] | None = None,
     rows_per_window: int = ROWS_PER_WINDOW,
 ) -> DataFrame:
     """The history that a snapshot after every observation would have left.
 
-    Of a key's observations at the same moment, the one with the greatest ``tie_break`` counts.
+    Of a key's observations at the same moment, the one with the greatest ``tie_break`` counts. ``as_stored``
+    rounds the tracked values before they are compared; plain repeats, the bulk of a feed, are spared it.
     """
+    values = F.struct(*tracked)
 
     def build(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        values = F.struct(*tracked)
-        moments = latest_per_key(rows, [*key, seen_at], [tie_break])
-        changes = timeline.link(moments, values).where(~values.eqNullSafe(F.col("before")))
-        versions = timeline.link(changes.select(*key, *tracked, seen_at), F.col(seen_at))
+        def changes(moments: DataFrame) -> DataFrame:
+            linked = timeline.link(moments, values)
+            return linked.where(~values.eqNullSafe(F.col("before"))).select(*key, *tracked, seen_at)
+
+        starts = changes(timeline.one_per_moment(rows, tie_break))
+        versions = timeline.link(changes(as_stored(starts)) if as_stored else starts, F.col(seen_at))
         return versions.select(*key, *tracked, F.col(seen_at).alias("valid_from"), F.col("after").alias("valid_to"))
 
     needed = observations.select(*key, *tracked, seen_at, tie_break)

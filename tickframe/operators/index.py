@@ -1,35 +1,34 @@
 """Approximate search in a tree of k-means cells (Muja and Lowe, 2014).
 
-The tree grows a level for every thousandfold growth of the collection, so its leaves keep about the same
-size and the work per query stays nearly flat. A search visits a query's ``beam`` nearest leaves and scores
-their members exactly. The beam is not guessed but measured against exact search on a sample.
+The tree grows a level for every thousandfold growth of the collection, so its leaves stay bounded and the work
+per query stays nearly flat. A search visits a query's ``beam`` nearest leaves and scores their members exactly.
+The beam is not guessed but measured against exact search on a sample.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructType
+from pyspark.sql.types import StructType
 
 from tickframe.operators import search
-from tickframe.operators.blocks import as_matrix, meet_broadcast, meet_within, products, unit_rows
+from tickframe.operators.blocks import as_matrix, as_vectors, meet_broadcast, meet_within, packed, products, unit_rows
 from tickframe.operators.cells import MAX_CELLS_PER_SPLIT, is_sampled, seed_centres
 from tickframe.operators.keys import top_per_key
 from tickframe.session import materialize
 
 MAX_LEAF_SIZE = 1024
-RECALL = 0.98
 
 # Vectors that need a wider beam than this have too little structure for an index, and are searched exactly.
 _MAX_BEAM = 64
 _TRIAL_QUERIES = 256
-_SAMPLES_PER_CELL = 48
+_SAMPLES_PER_CELL = 64
 _MAX_CELLS_IN_FILTER = 4096
 
 
@@ -37,8 +36,8 @@ _MAX_CELLS_IN_FILTER = 4096
 class VectorIndex:
     """An index that can give up to ``max_hits`` hits per query.
 
-    ``centres`` has ``level``, ``parent``, ``cell`` and ``embedding``; ``members`` has ``doc_id``, ``embedding``
-    and the leaf ``cell``. A ``beam`` of None stands for exact search.
+    ``centres`` has ``level``, ``parent``, ``cell`` and ``embedding``; ``members`` has ``doc_id``, the packed
+    ``embedding`` and the leaf ``cell``. A ``beam`` of None stands for exact search.
     """
 
     centres: DataFrame
@@ -51,36 +50,33 @@ class VectorIndex:
 def build_index(
     vectors: DataFrame,
     max_hits: int = search.HITS,
-    recall: float = RECALL,
+    recall: float = 0.98,
     max_leaf_size: int = MAX_LEAF_SIZE,
     fan_out: int = MAX_CELLS_PER_SPLIT,
 ) -> VectorIndex:
     """Index one usable ``embedding`` per ``doc_id``, aiming to find the share ``recall`` of the true hits."""
-    # Equal vectors tie for every query, so only those with the smallest ids can ever be hits. Leaving the
-    # others out keeps a large group of copies from becoming one leaf that no split can reduce.
-    fingerprinted = vectors.select("doc_id", "embedding", F.xxhash64("embedding").alias("fingerprint"))
-    contenders = top_per_key(fingerprinted, ["fingerprint"], [F.col("doc_id")], max_hits, "copy_no")
-    placed = materialize(contenders.select("doc_id", "embedding"))
-    total = placed.count()
-
+    members = materialize(_without_surplus_copies(packed(vectors.select("doc_id", "embedding")), max_hits))
+    total = members.count()
     # Around the square root, choosing leaves and scoring their members cost about the same.
     leaf_size = min(max(2 * math.sqrt(total), 8 * max_hits), max_leaf_size)
     leaves = max(total / leaf_size, 1)
     depth = max(1, math.ceil(math.log(leaves, fan_out)))
-    centres = None
+
+    levels = []
     for level in range(depth):
         if level == 0:
-            parents = placed.withColumns({"parent": F.lit(0), "parent_size": F.lit(total)})
+            parents = members.withColumns({"parent": F.lit(0), "parent_size": F.lit(total)})
         else:
-            sizes = materialize(placed.groupBy("cell").agg(F.count("*").alias("parent_size")))
-            parents = placed.join(sizes, "cell").withColumnRenamed("cell", "parent")
+            sizes = materialize(members.groupBy("cell").agg(F.count("*").alias("parent_size")))
+            parents = members.join(sizes, "cell").withColumnRenamed("cell", "parent")
         cell_size = leaf_size * leaves ** ((depth - 1 - level) / depth)
-        wanted = parents.withColumn("wanted_cells", F.ceil(F.col("parent_size") / cell_size))
-        found = materialize(seed_centres(wanted, _SAMPLES_PER_CELL).withColumn("level", F.lit(level)))
-        placed = materialize(_step_down(placed, found, level, beam=1).drop("closeness"))
-        centres = found if centres is None else centres.unionByName(found)
+        parents = parents.withColumn("wanted_cells", F.ceil(F.col("parent_size") / cell_size))
+        centres = seed_centres(parents, _SAMPLES_PER_CELL, min_members=max_hits)
+        levels.append(materialize(centres.withColumn("level", F.lit(level))))
+        placed = _closest_children(members, levels[level], level, 1, keep=["doc_id", "embedding"])
+        members = materialize(placed.select("doc_id", "embedding", F.col("cells")[0].alias("cell")))
 
-    index = VectorIndex(centres, placed, depth, max_hits, beam=None)
+    index = VectorIndex(reduce(DataFrame.unionByName, levels), members, depth, max_hits, beam=None)
     return replace(index, beam=_narrowest_beam(index, total, recall))
 
 
@@ -92,68 +88,70 @@ def search_index(index: VectorIndex, queries: DataFrame, count: int = search.HIT
     documents = index.members.drop("cell")
     if index.beam is None:
         return search.top_matches(documents, queries, count)
-
-    visits = materialize(_route(index, queries, index.beam).drop("closeness"))
+    visits = _visits(materialize(_route(index, queries, index.beam)))
     compare = partial(search.best_in_block, count=count)
     schema = search.hit_schema(documents, queries)
-    hits = materialize(search.ranked(meet_within(_visited(index, visits), visits, ["cell"], compare, schema), count))
-
-    # A query whose leaves are too small to fill its list is answered exactly.
-    unfilled = queries.join(hits.where(F.col("hit_rank") == count), "query_id", "left_anti")
-    if unfilled.isEmpty():
-        return hits
-    return hits.join(unfilled, "query_id", "left_anti").unionByName(search.top_matches(documents, unfilled, count))
+    return search.ranked(meet_within(_visited(index, visits), visits, ["cell"], compare, schema), count)
 
 
-def nearest_neighbours(vectors: DataFrame, count: int = search.HITS, **index_options) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, count: int = search.HITS, recall: float = 0.93) -> DataFrame:
     """For every document, its most similar other documents as ``neighbour_id``, with ``score`` and ``hit_rank``."""
-    index = build_index(vectors, max_hits=count + 1, **index_options)
+    vectors = materialize(packed(vectors.select("doc_id", "embedding")))
+    index = build_index(vectors, count + 1, recall)
     hits = search_index(index, vectors.withColumnRenamed("doc_id", "query_id"), count + 1)
     others = search.ranked(hits.where(F.col("doc_id") != F.col("query_id")), count)
     return others.select(F.col("query_id").alias("doc_id"), "hit_rank", F.col("doc_id").alias("neighbour_id"), "score")
 
 
+def _without_surplus_copies(vectors: DataFrame, max_hits: int) -> DataFrame:
+    """Equal vectors tie for every query, so only those with the smallest ids can ever be hits.
+
+    Leaving the others out keeps a large group of copies from becoming one leaf that no split can reduce.
+    """
+    fingerprinted = vectors.withColumn("fingerprint", F.md5("embedding"))
+    return top_per_key(fingerprinted, ["fingerprint"], [F.col("doc_id")], max_hits, "copy_no").select(*vectors.columns)
+
+
+def _visits(routes: DataFrame) -> DataFrame:
+    return routes.select("query_id", "embedding", F.explode("cells").alias("cell"))
+
+
 def _visited(index: VectorIndex, visits: DataFrame) -> DataFrame:
     """The members of the visited leaves. Few leaves become a filter that the scan can skip data with."""
     cells = visits.select("cell").distinct()
     head = cells.limit(_MAX_CELLS_IN_FILTER + 1).toArrow()["cell"].to_pylist()
     if len(head) > _MAX_CELLS_IN_FILTER:
-        return index.members.join(cells, "cell", "left_semi")
+        return index.members.join(materialize(cells), "cell", "left_semi")
     return index.members.where(f"cell IN ({', '.join(map(str, head)) or 'NULL'})")
 
 
 def _route(index: VectorIndex, queries: DataFrame, beam: int) -> DataFrame:
-    """One row per query and leaf ``cell`` to visit, keeping the ``beam`` closest cells at every level."""
-    visits = queries
-    for level in range(index.depth):
-        centres = index.centres.where(F.col("level") == level)
-        if level == 0:
-            visits = _step_down(visits, centres, level, beam)
-        else:
-            candidates = _step_down(materialize(visits), centres, level, beam, keep_vectors=False)
-            closest = top_per_key(candidates, ["query_id"], [F.desc("closeness"), F.col("cell")], beam, "visit_no")
-            visits = closest.drop("visit_no").join(queries, "query_id")
-    return visits
-
-
-def _step_down(rows: DataFrame, centres: DataFrame, level: int, beam: int, keep_vectors: bool = True) -> DataFrame:
-    """Send each row from its ``cell`` to the ``beam`` closest of that cell's children, with their ``closeness``."""
-    replaced = {"cell", "closeness"} if keep_vectors else {"cell", "closeness", "embedding"}
-    carried = [field for field in rows.schema if field.name not in replaced]
-    names = [field.name for field in carried]
-    schema = StructType(carried).add("cell", LongType()).add("closeness", DoubleType())
+    """Add each query's nearest leaves as ``cells``, closest first, keeping ``beam`` cells at every level."""
+    centres = [index.centres.where(F.col("level") == level) for level in range(index.depth)]
+    routes = _closest_children(queries, centres[0], 0, beam, keep=["query_id", "embedding"]).drop("distances")
+    for level in range(1, index.depth):
+        children = _closest_children(_visits(materialize(routes)), centres[level], level, beam, keep=["query_id"])
+        # At most beam times beam candidates per query.
+        candidates = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("distances", "cells"))))
+        closest = children.groupBy("query_id").agg(F.slice(candidates["cells"], 1, beam).alias("cells"))
+        routes = queries.join(closest, "query_id")
+    return routes
+
+
+def _closest_children(rows: DataFrame, centres: DataFrame, level: int, count: int, keep: list[str]) -> DataFrame:
+    """For each row, the ``count`` closest children of its ``cell`` as ``cells``, and their ``distances``."""
+    found_fields = StructType.fromDDL("cells array<bigint>, distances array<double>")
+    schema = StructType([*(rows.schema[name] for name in keep), *found_fields])
 
     def closest(block: pa.Table, children: pa.Table) -> dict:
-        children, width = children.sort_by("cell"), min(beam, len(children))
-        picks, closeness = [], []
+        children = children.sort_by("cell")
+        cells, distances = [], []
         for _, cosines in products(unit_rows(as_matrix(block)), as_matrix(children)):
-            picks.append(np.argpartition(-cosines, width - 1, axis=1)[:, :width].copy())
-            closeness.append(np.take_along_axis(cosines, picks[-1], axis=1))
-        repeated = np.repeat(np.arange(len(block)), width)
-        return {name: block[name].take(repeated) for name in names} | {
-            "cell": children["cell"].take(np.concatenate(picks).ravel()),
-            "closeness": np.concatenate(closeness).ravel(),
-        }
+            picks = cosines.argmax(axis=1)[:, None] if count == 1 else np.argsort(-cosines, axis=1)[:, :count]
+            cells.append(children["cell"].to_numpy()[picks])
+            distances.append(1 - np.take_along_axis(cosines, picks, axis=1))
+        found = {"cells": as_vectors(np.concatenate(cells)), "distances": as_vectors(np.concatenate(distances))}
+        return {name: block[name] for name in keep} | found
 
     if level == 0:
         # The root has at most MAX_CELLS_PER_SPLIT children.
@@ -165,11 +163,9 @@ def _narrowest_beam(index: VectorIndex, total: int, recall: float) -> int | None
     """The fewest leaves to visit for sampled members to find the share ``recall`` of their true neighbours."""
     sampled = index.members.where(is_sampled("doc_id", _TRIAL_QUERIES, total, seed=2))
     trial = sampled.select(F.col("doc_id").alias("query_id"), "embedding")
-    truth = search.top_matches(index.members, trial, index.max_hits + 1).where(F.col("doc_id") != F.col("query_id"))
-    routes = _route(index, trial, _MAX_BEAM).select("query_id", "cell", "closeness")
-    visits = top_per_key(routes, ["query_id"], [F.desc("closeness"), F.col("cell")], _MAX_BEAM, "visit_no")
-    needed = truth.join(visits, ["query_id", "cell"], "left").select(F.coalesce("visit_no", F.lit(_MAX_BEAM + 1)))
-    beams = needed.toArrow()[0].to_numpy()
-    beam = int(np.quantile(beams, recall, method="higher")) if len(beams) else 1
+    routed = _route(index, trial, _MAX_BEAM)
+    truth = search.top_matches(index.members, routed, index.max_hits + 1).where(F.col("doc_id") != F.col("query_id"))
+    places = truth.select(F.expr("array_position(cells, cell)")).toArrow()[0].to_numpy()
+    needed = np.quantile(np.where(places > 0, places, _MAX_BEAM + 1), recall, method="higher") if len(places) else 1
     # One leaf more than measured allows for queries that lie between the cells more often than members do.
-    return beam + 1 if beam <= _MAX_BEAM else None
+    return int(needed) + 1 if needed <= _MAX_BEAM else None

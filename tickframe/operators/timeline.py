@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.operators.keys import latest_per_key
 from tickframe.operators.skew import hot_keys
 
 ROWS_PER_WINDOW = 200_000
@@ -25,6 +26,10 @@ class Timeline:
     key: Sequence[str]
     order: str
 
+    def one_per_moment(self, rows: DataFrame, tie_break: str) -> DataFrame:
+        """Make ``order`` unique by keeping the greatest ``tie_break``, in the shuffle that ``link`` needs anyway."""
+        return latest_per_key(rows.repartition(*self.key), [*self.key, self.order], [tie_break])
+
     def link(self, rows: DataFrame, value: Column) -> DataFrame:
         """Add ``position`` (from 1), and ``before`` and ``after``: ``value`` in the neighbouring rows."""
         window = Window.partitionBy(*self.key).orderBy(self.order)
@@ -40,6 +45,9 @@ class Timeline:
 class SlicedTimeline(Timeline):
     """The same result as ``Timeline``, at the cost of more shuffles, with no key gathered in one task."""
 
+    def one_per_moment(self, rows: DataFrame, tie_break: str) -> DataFrame:
+        return latest_per_key(rows, [*self.key, self.order], [tie_break])
+
     def link(self, rows: DataFrame, value: Column) -> DataFrame:
         sliced = rows.repartitionByRange(*self.key, self.order).withColumn("slice", F.spark_partition_id())
         in_slice = Window.partitionBy(*self.key, "slice").orderBy(self.order)

@@ -55,8 +55,10 @@ def snapshot_changes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def bar_history_backfill(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build, as a table of its own, the history that a snapshot after every landed fetch would have left."""
-    fetched = cleaning.with_stored_types(cleaning.clean(read_input(spark, input_dir, "raw_bars")))
-    versions = history.versions_from_observations(fetched, BAR_KEY, TRACKED, *cleaning.FETCH_ORDER)
+    fetched = cleaning.clean(read_input(spark, input_dir, "raw_bars"))
+    versions = history.versions_from_observations(
+        fetched, BAR_KEY, TRACKED, *cleaning.FETCH_ORDER, as_stored=cleaning.with_stored_types
+    )
     return refresh(Warehouse(spark, warehouse_dir), tables.FETCH_HISTORY, versions)
 
 

@@ -13,7 +13,7 @@ from tickframe.functions.dates import iso_date
 from tickframe.functions.text import has_word, hit_line, strip
 from tickframe.operators import cells, checks, collection, documents, genres, index, search
 from tickframe.operators.encoding import Encoder, word_hashing
-from tickframe.session import materialize, small_table
+from tickframe.session import small_table
 from tickframe.sinks.loads import refresh, refresh_together
 from tickframe.sinks.specs import TableSpec
 from tickframe.sinks.warehouse import Warehouse
@@ -147,14 +147,14 @@ def approx_vector_search(spark: SparkSession, input_dir: str, warehouse_dir: str
 
 def similar_movies(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store and return a "more like this" table: every movie's five most similar others."""
-    neighbours = index.nearest_neighbours(materialize(_vectors(spark, input_dir)))
+    neighbours = index.nearest_neighbours(_vectors(spark, input_dir))
     return refresh(Warehouse(spark, warehouse_dir), TableSpec("similar_movies"), neighbours)
 
 
 def vector_index_cells(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Split the collection into 16 stable cells, store centres and assignment, and return the assignment."""
     warehouse = Warehouse(spark, warehouse_dir)
-    centres, assignment = cells.stable_cells(materialize(_vectors(spark, input_dir)))
+    centres, assignment = cells.stable_cells(_vectors(spark, input_dir))
     refresh_together(warehouse, {"cell_centres": centres, "cell_members": assignment})
     return warehouse.read("cell_members")
 
@@ -162,4 +162,4 @@ def vector_index_cells(spark: SparkSession, input_dir: str, warehouse_dir: str |
 def genre_from_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each movie's main genre as predicted from its vector, to fill gaps in the catalog and question it."""
     known = documents.main_genres(read_input(spark, input_dir, "movie_catalog"))
-    return genres.predict_genres(materialize(_vectors(spark, input_dir).join(known, "doc_id", "left")))
+    return genres.predict_genres(_vectors(spark, input_dir).join(known, "doc_id", "left"))

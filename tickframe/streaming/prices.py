@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.functions.dates import hour_start, trading_date
+from tickframe.functions.id_bits import bit_of, word_of
 from tickframe.operators import cleaning, indicators
 from tickframe.operators.cleaning import FETCH_ORDER
 from tickframe.operators.keys import latest_per_key
@@ -35,8 +36,8 @@ REPORTED_CLOSES = TableSpec(
     partition_by=BY_BAR_MONTH,
 )
 
-# A record is remembered as one bit in a word of 64 neighbouring ids. Setting a bit twice changes nothing, so
-# copies count once, and since ids follow the landing order these tables are a small fraction of the feed.
+# To count copies once, each record is remembered as one bit. Ids follow the landing order, so these tables
+# are a small fraction of the feed.
 _WORD_KEY = ("hour_start", "word_no")
 _WORD = fields(hour_start="timestamp_ntz", word_no="bigint", seen="bigint")
 _BY_FETCH_WEEK = "trunc(date(hour_start), 'week')"
@@ -58,8 +59,8 @@ def _with_bit(records: DataFrame) -> DataFrame:
     return records.withColumns(
         {
             "hour_start": hour_start(F.col("fetched_at")),
-            "word_no": F.shiftright("record_id", 6),
-            "seen": F.expr("shiftleft(1L, int(record_id & 63))"),
+            "word_no": word_of(F.col("record_id")),
+            "seen": bit_of(F.col("record_id")),
         }
     )
 
