@@ -52,6 +52,20 @@ def test_catching_up_keeps_the_loads_before_a_faulty_one_and_resumes_there(spark
     assert warehouse.open(tables.BARS).version == done
 
 
+def test_a_load_that_lands_late_does_not_undo_a_later_one(spark, inputs, warehouse):
+    folder = inputs.land(daily_bars=[], raw_bars=[record(1, "A", 1, 5.0, 402), record(2, "A", 1, 9.0, 403)])
+    price_load.price_load_catch_up(spark, folder, warehouse.root, before=day(403))
+    inputs.land(raw_bars=[record(3, "A", 1, 4.0, 401), record(4, "A", 2, 6.0, 401)])
+    assert price_load.price_load_catch_up(spark, folder, warehouse.root, before=day(403)).count() == 2
+    assert sorted(row.close_price for row in warehouse.read("bars").collect()) == [5, 6]
+
+
+def test_a_load_can_skip_older_fetches(spark, inputs):
+    folder = inputs.land(daily_bars=[], raw_bars=[record(1, "OLD", 1, 5.0, 401), record(2, "NEW", 1, 5.0, 402)])
+    loaded = price_load.job_price_load(spark, folder, fetched_from=moment(402))
+    assert [row.symbol for row in loaded.collect()] == ["NEW"]
+
+
 def test_the_checks_guard_the_snapshot(spark, inputs, warehouse):
     bars = [stored_bar("A", 1, 10), stored_bar("A", 2, 11), stored_bar("A", 3, 12)]
     folder = inputs.land(daily_bars=bars, bar_versions=[version("A", number, 10, moment(5)) for number in (1, 2)])

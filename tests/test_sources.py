@@ -1,14 +1,16 @@
 import csv
 import json
+import random
 
 import pandas as pd
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from tests.compare import assert_same_rows
 from tests.inputs import day, moment
 from tickframe.operators import extract
-from tickframe.plans import csv_loads, forecasts, price_load, quotes
+from tickframe.plans import csv_loads, forecasts, price_load, quotes, search
 from tickframe.session import small_table
 from tickframe.sources import feeds
 from tickframe.sources.inputs import read_input
@@ -27,6 +29,14 @@ def test_a_catalog_written_by_another_tool_is_read_exactly(spark, tmp_path, line
     assert sorted(catalog.select("movie_id", "title", "overview").collect()) == expected
 
 
+def test_any_text_survives_the_document_export(spark, warehouse):
+    draw = random.Random(2)
+    texts = ["".join(draw.choices('a ,"\\\n\r\t#\0\ufeff\u2028', k=draw.randint(1, 6))) for _ in range(3000)]
+    ddl = "doc_id string, doc_text string, title string, release_date string, movie_id string"
+    documents = small_table(spark, [(text, text, text, "", text) for text in texts], ddl)
+    assert_same_rows(search.export_documents(warehouse, documents), documents)
+
+
 def test_bulk_load_takes_each_file_once_and_all_tables_or_none(spark, tmp_path, warehouse):
     locations = {name: tmp_path / name for name in ("session_channels", "session_times")}
     for folder in locations.values():

@@ -19,13 +19,6 @@ def newest_usable(vectors: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     return latest_per_key(usable(vectors, dimension), ["doc_id"], ["vector_id"])
 
 
-def newer_than_stored(vectors: DataFrame, stored: DataFrame) -> DataFrame:
-    """The vectors whose document is not stored, or is stored only with a lower ``vector_id``."""
-    stored_ids = stored.groupBy("doc_id").agg(F.max("vector_id").alias("stored_id"))
-    is_newer = F.col("stored_id").isNull() | (F.col("vector_id") > F.col("stored_id"))
-    return vectors.join(stored_ids, "doc_id", "left").where(is_newer).drop("stored_id")
-
-
 def with_unit_vector(rows: DataFrame) -> DataFrame:
     """Replace ``embedding`` by its ``norm`` and its ``unit_vector``, in double precision."""
     measured = rows.withColumn("norm", length(F.col("embedding")))

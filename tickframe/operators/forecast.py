@@ -21,9 +21,15 @@ MIN_POINTS = 3
 MIN_POINTS_TO_EVALUATE = 30
 
 
-def training_columns(history: DataFrame) -> DataFrame:
-    """Time, target and series: all that the forecaster sees."""
-    return history.select("bar_date", "close_price", "symbol")
+def training_columns(
+    rows: DataFrame, time: str = "bar_date", target: str = "close_price", series: str = "symbol"
+) -> DataFrame:
+    """Any table's time, target and series columns under the names that the forecaster expects."""
+    return rows.select(
+        F.col(time).cast("date").alias("bar_date"),
+        F.col(target).cast("double").alias("close_price"),
+        F.col(series).alias("symbol"),
+    )
 
 
 def trainable_points(history: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:

@@ -16,6 +16,13 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return winners.select(*key, "winner.*")
 
 
+def newer_than(rows: DataFrame, stored: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """The rows whose key is not stored, or is stored only with a smaller value in the column ``order``."""
+    newest = stored.groupBy(*key).agg(F.max(order).alias("newest_stored"))
+    is_newer = F.col("newest_stored").isNull() | (F.col(order) > F.col("newest_stored"))
+    return rows.join(newest, list(key), "left").where(is_newer).drop("newest_stored")
+
+
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:
     """Keep each key's first ``count`` rows in ``order``, numbered from 1 in the column ``rank``.
 

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Iterator, Sequence
+from datetime import date, datetime
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe import tables
+from tickframe.functions.dates import moment_literal
 from tickframe.operators import bars, cleaning, extract
-from tickframe.operators.keys import latest_per_key
+from tickframe.operators.keys import latest_per_key, newer_than
 from tickframe.schemas import BAR_KEY, MEASURES, PRICES
 from tickframe.session import materialize, side_by_side, small_table
 from tickframe.sinks.loads import refresh, stage, upsert
@@ -81,60 +82,88 @@ def load_prices(prices: Table, records: DataFrame) -> int:
     return staged_rows
 
 
-def job_price_load(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The daily price load. Returns the price table after it; running it again changes nothing."""
+def job_price_load(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, fetched_from: datetime | None = None
+) -> DataFrame:
+    """The daily price load. Returns the price table after it; running it again changes nothing.
+
+    With ``fetched_from``, records fetched earlier are skipped in the scan.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    load_prices(open_prices(warehouse, input_dir), read_input(spark, input_dir, "raw_bars"))
+    records = read_input(spark, input_dir, "raw_bars")
+    if fetched_from:
+        records = records.where(F.col("fetched_at") >= moment_literal(fetched_from))
+    load_prices(open_prices(warehouse, input_dir), records)
     return warehouse.read(tables.BARS.name)
 
 
 def price_load_catch_up(
-    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, loads_per_step: int = 31
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None = None,
+    before: date = date.max,
+    loads_per_step: int = 31,
 ) -> DataFrame:
     """Apply the daily loads that the ledger lacks, in date order, and return the ledger.
 
+    A day in the ledger is never loaded again, so pass today as ``before`` while records are still landing.
+
     Several loads are applied in one step, which gives the same table and ledger as one at a time but
     rewrites the table once. A step that meets a bad value is halved until the faulty load stands alone, so
     all loads before it are kept and a restart begins with it.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     records = read_input(spark, input_dir, "raw_bars").withColumn("load_date", F.col("fetched_at").cast("date"))
-    done = warehouse.open(tables.LOAD_LEDGER).rows()
-    pending = records.select("load_date").distinct().join(done, "load_date", "left_anti")
-    dates = sorted(row.load_date for row in pending.collect())
+    done = _load_dates(warehouse.open(tables.LOAD_LEDGER).rows())
+    pending = sorted(load_date for load_date in _load_dates(records) - done if load_date < before)
 
     def apply(step: Sequence[date]) -> None:
         try:
-            _apply_loads(open_prices(warehouse, input_dir), records, step)
+            _apply_loads(open_prices(warehouse, input_dir), records, step, any(day > step[0] for day in done))
         except PySparkException:
             if len(step) == 1:
                 raise
             apply(step[: len(step) // 2])
             apply(step[len(step) // 2 :])
 
-    for start in range(0, len(dates), loads_per_step):
-        apply(dates[start : start + loads_per_step])
+    for start in range(0, len(pending), loads_per_step):
+        apply(pending[start : start + loads_per_step])
     return warehouse.open(tables.LOAD_LEDGER).rows()
 
 
-def _apply_loads(prices: Table, records: DataFrame, dates: Sequence[date]) -> None:
-    """Upsert the loads of the given dates and publish the table together with their ledger rows."""
+def _load_dates(rows: DataFrame) -> set[date]:
+    return {row.load_date for row in rows.select("load_date").distinct().collect()}
+
+
+def _apply_loads(prices: Table, records: DataFrame, dates: Sequence[date], landed_late: bool) -> None:
+    """Upsert the loads of the given dates and publish the table together with their ledger rows.
+
+    Loads that landed after later ones were applied leave the bars of those later ones alone.
+    """
     warehouse = prices.warehouse
-    valid = cleaning.clean(records.where(F.col("load_date").isin(*dates)))
+    load_date = F.col("load_date")
+    valid = cleaning.clean(records.where(load_date.between(dates[0], dates[-1]) & load_date.isin(*dates)))
     needed = valid.select(*BAR_KEY, "load_date", *MEASURES, *cleaning.FETCH_ORDER)
     per_load = latest_per_key(needed, [*BAR_KEY, "load_date"], cleaning.FETCH_ORDER)
     batches = materialize(prices.spec.conform(per_load.withColumnRenamed("fetched_at", "load_ts")))
 
-    def merge() -> Table:
-        return upsert(prices, stage(prices, latest_per_key(batches, BAR_KEY, ["load_ts"]), check_key=False))
+    winners = latest_per_key(batches, BAR_KEY, ["load_ts"])
+    if landed_late:
+        winners = newer_than(winners, prices.rows(), BAR_KEY, "load_ts")
+    merged, counts = side_by_side(
+        warehouse.spark,
+        lambda: upsert(prices, stage(prices, winners, check_key=False)),
+        bars.load_counts(batches, prices.rows()).collect,
+    )
+    ledger = warehouse.open(tables.LOAD_LEDGER)
+    entries = small_table(warehouse.spark, _ledger_rows(dates, counts, merged.rows().count()), ledger.spec.ddl)
+    warehouse.publish(merged, ledger.append(entries))
 
-    merged, counts = side_by_side(warehouse.spark, merge, bars.load_counts(batches, prices.rows()).collect)
+
+def _ledger_rows(dates: Sequence[date], counts: list[Row], final_size: int) -> Iterator[tuple]:
     by_date = {row.load_date: (row.staged_rows, row.inserted_rows) for row in counts}
-    table_rows = merged.rows().count() - sum(row.inserted_rows for row in counts)
-    entries = []
+    table_rows = final_size - sum(row.inserted_rows for row in counts)
     for load_date in dates:
         staged, inserted = by_date.get(load_date, (0, 0))
         table_rows += inserted
-        entries.append((load_date, staged, inserted, staged - inserted, table_rows))
-    ledger = warehouse.open(tables.LOAD_LEDGER)
-    warehouse.publish(merged, ledger.append(small_table(warehouse.spark, entries, ledger.spec.ddl)))
+        yield load_date, staged, inserted, staged - inserted, table_rows

@@ -14,7 +14,7 @@ from tickframe.functions.dates import moment_literal, utc_now
 from tickframe.operators import bars, indicators
 from tickframe.operators.checks import CheckFailed, NotNull, Unique, run_checks, stack_reports
 from tickframe.plans.bar_history import open_history, snapshot_bars
-from tickframe.plans.price_load import load_prices, open_prices
+from tickframe.plans.price_load import job_price_load
 from tickframe.schemas import BAR_KEY
 from tickframe.session import small_table
 from tickframe.sinks.loads import publish_view, stage, upsert
@@ -95,15 +95,18 @@ def job_price_models(
 
 
 def job_price_indicators(
-    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, at: datetime | None = None
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None = None,
+    at: datetime | None = None,
+    fetched_from: datetime | None = None,
 ) -> DataFrame:
     """The whole price flow: load the landed bars, build and check the models, and record the changes.
 
     Returns the indicators. Each step can be repeated, so after a stop the job is simply run again.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    load_prices(open_prices(warehouse, input_dir), read_input(spark, input_dir, "raw_bars"))
-    models = publish_models(warehouse.read(tables.BARS.name))
+    models = publish_models(job_price_load(spark, input_dir, warehouse.root, fetched_from))
     results = check_then_snapshot(models, open_history(warehouse, input_dir), at)
     if any(result.failures for result in results):
         raise CheckFailed(f"No snapshot was taken: {[result for result in results if result.failures]}")

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators.documents import padded
 
-# Spark's defaults escape with a backslash and trim on writing, both of which change the text of a cell.
+# Spark's defaults treat backslash and NUL as escapes and trim on writing, all of which change a cell's text.
 DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",

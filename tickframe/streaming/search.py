@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators import collection, search
+from tickframe.operators.keys import newer_than
 from tickframe.plans.search import saved_queries
 from tickframe.sinks.specs import TableSpec, fields
 from tickframe.sinks.warehouse import Table, Warehouse
@@ -56,7 +57,7 @@ def stream_standing_searches(
 
     def apply(batch: DataFrame) -> list[Table]:
         vectors, replaced, hits = map(warehouse.open, (LIVE_VECTORS, REPLACED_VECTORS, STANDING_HITS))
-        winners = collection.newer_than_stored(collection.newest_usable(batch), vectors.rows())
+        winners = newer_than(collection.newest_usable(batch), vectors.rows(), ["doc_id"], "vector_id")
         staged = vectors.replace(collection.with_unit_vector(winners))
         batch_hits = _best(staged.rows(), queries)
         if not vectors.exists:
