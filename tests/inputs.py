@@ -28,7 +28,8 @@ class InputFolder:
             folder = self.root / f"{name}.parquet"
             folder.mkdir(parents=True, exist_ok=True)
             self.files += 1
-            pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{self.files:03d}.parquet")
+            pq.write_table(pa.Table.from_pylist(records, schema), folder / ".landing")
+            (folder / ".landing").rename(folder / f"{self.files:03d}.parquet")
         return str(self.root)
 
 

@@ -94,6 +94,10 @@ def test_snapshots_version_changes_and_keep_vanished_bars_open(spark, inputs, wa
         ("A-2024-01-04", 14, second, None),
     ]
 
+    inputs.land(daily_bars=[stored_bar("A", 4, 15, loaded=402)])
+    with pytest.raises(PySparkException, match="needs a later time"):
+        bar_history.bar_snapshot(spark, folder, warehouse.root, second)
+
 
 def test_incremental_refreshes_keep_the_table_equal_to_a_full_rebuild(spark, inputs, warehouse):
     folder = inputs.land(daily_bars=odd_rows.TABLES["daily_bars"])

@@ -35,6 +35,7 @@ def test_any_text_survives_the_document_export(spark, warehouse):
     ddl = "doc_id string, doc_text string, title string, release_date string, movie_id string"
     documents = small_table(spark, [(text, text, text, "", text) for text in texts], ddl)
     assert_same_rows(search.export_documents(warehouse, documents), documents)
+    assert warehouse.read("search_documents").count() == len(texts)
 
 
 def test_bulk_load_takes_each_file_once_and_all_tables_or_none(spark, tmp_path, warehouse):

@@ -1,6 +1,8 @@
 """Final tables must not depend on arrival order, batching, repeats or restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import odd_rows
 from tests.compare import assert_matches_sql
+from tests.inputs import record
 from tests.sql_cases import EXPECTED_SQL
 from tickframe.sinks.warehouse import Warehouse
 from tickframe.streaming import prices, search, sessions
@@ -59,6 +62,22 @@ def test_a_stream_without_files_gives_an_empty_table(spark, inputs, job):
     assert job(spark, folder).collect() == []
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, inputs, warehouse):
+    folder = inputs.land(raw_bars=[record(1, "A", 1, 1.0)])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(prices.stream_bar_upsert, spark, folder, warehouse.root, Pace(every="100 milliseconds"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for stream in spark.streams.active:
+            try:
+                stream.processAllAvailable()
+                inputs.land(raw_bars=[record(2, "A", 1, 2.0)])
+                stream.processAllAvailable()
+            finally:
+                stream.stop()
+    assert [row.close_price for row in running.result().collect()] == [2]
+
+
 def test_a_replaced_hit_makes_room_for_a_document_of_an_earlier_batch(spark, sample_dir, inputs, warehouse):
     tables = {name: pq.read_table(f"{sample_dir}/{name}.parquet") for name in ("movie_vectors", "search_queries")}
     folder = inputs.land(**{name: table.to_pylist() for name, table in tables.items()})

@@ -90,6 +90,21 @@ def test_defaults_fill_absent_columns_but_not_nulls(spark):
     assert tables.SESSION_CHANNELS.conform(spark.sql("SELECT 1 AS user_id, NULL AS channel")).first().channel is None
 
 
+def test_a_collection_upserts_by_document_and_refuses_another_dimension(spark, warehouse):
+    spec = tables.vector_collection("vectors", 2, "float")
+
+    def upsert(*rows):
+        collection = warehouse.open(spec)
+        batch = small_table(spark, rows, spec.ddl)
+        warehouse.publish(loads.upsert(collection, loads.stage(collection, batch)))
+
+    upsert(("a", [1.0, 0.0]), ("b", [1.0, 0.0]))
+    upsert(("b", [0.0, 1.0]))
+    with pytest.raises(PySparkException, match="must have 2 values"):
+        upsert(("a", [1.0]))
+    assert sorted(warehouse.read("vectors").collect()) == [("a", [1, 0]), ("b", [0, 1])]
+
+
 def test_creating_a_table_that_exists_keeps_its_rows(spark, warehouse):
     assert loads.create_if_absent(warehouse, tables.BARS).rows().count() == 0
     load(warehouse, closes(spark, ("A", day(1), 10.0)))

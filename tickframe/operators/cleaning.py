@@ -33,6 +33,14 @@ def lacks_column(name: str) -> Column:
     return F.find_in_set(F.lit(name), "header_line") == 0
 
 
+def has_all_columns() -> Column:
+    """Whether a record's header line names every required column."""
+    # Nearly all answers use one of two column orders, and comparing with those spares seven searches.
+    first, *others = FEED_COLUMNS
+    is_usual = F.col("header_line").isin(",".join(FEED_COLUMNS), ",".join([first, *sorted(others)]))
+    return is_usual | ~reduce(operator.or_, map(lacks_column, FEED_COLUMNS))
+
+
 def requirements() -> dict[str, Column]:
     """What a landed record must satisfy, in the order of testing, by the reason given when it does not.
 
@@ -40,7 +48,7 @@ def requirements() -> dict[str, Column]:
     """
     low, high, volume = F.col("low_price"), F.col("high_price"), F.col("volume")
     return {
-        "missing_columns": ~reduce(operator.or_, map(lacks_column, FEED_COLUMNS)),
+        "missing_columns": has_all_columns(),
         "bad_date": trading_date(F.col("bar_time")).isNotNull(),
         "no_close": is_finite(F.col("close_price")),
         "bad_range": is_finite(low) & is_finite(high) & (low <= high),

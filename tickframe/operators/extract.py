@@ -1,5 +1,7 @@
 """What the extract runs asked for, and what the feed gave them."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +14,24 @@ from tickframe.operators.skew import skew_join
 
 DEFAULT_LOOKBACK_DAYS = 180
 
+_FIRST_UNIX_DATE = (date.min - date(1970, 1, 1)).days
+
+
+def _as_of() -> Column:
+    return F.col("run_ts").cast("date")
+
+
+def _lookback_days() -> Column:
+    return F.coalesce("lookback_days", F.lit(DEFAULT_LOOKBACK_DAYS))
+
 
 def requests(runs: DataFrame) -> DataFrame:
     """One row per run and symbol that it names, with the run's date ``as_of`` and its ``lookback_days``."""
     return runs.select(
         "run_id",
         F.explode(list_items(F.col("symbol_list"))).alias("symbol"),
-        F.col("run_ts").cast("date").alias("as_of"),
-        F.coalesce("lookback_days", F.lit(DEFAULT_LOOKBACK_DAYS)).alias("lookback_days"),
+        _as_of().alias("as_of"),
+        _lookback_days().alias("lookback_days"),
     )
 
 
@@ -29,12 +41,20 @@ def is_within(as_of: Column, lookback_days: Column) -> Column:
     return (age >= 0) & (age < lookback_days)
 
 
+def _within_reach(runs: DataFrame, bars: DataFrame) -> DataFrame:
+    """Leave out the bars that are older than every lookback; the scan can then skip most of a long history."""
+    reach = F.min(F.unix_date(_as_of()).cast("bigint") - _lookback_days())
+    earliest = F.date_from_unix_date(F.greatest(reach, F.lit(_FIRST_UNIX_DATE)).try_cast("int"))
+    return bars.where(F.col("bar_date") >= runs.agg(earliest).scalar())
+
+
 def requested_bars(runs: DataFrame, bars: DataFrame) -> DataFrame:
     """For each run, the bars of its symbols within its lookback. ``bars`` has one row per symbol and date.
 
     Nearly every run names the same index fund, so the requests for a hot symbol are spread over many tasks.
     """
-    matches = skew_join(requests(runs), bars, ["symbol"], right_is_even=True)
+    # The optimizer sizes the requests as if each run named one symbol, so it must not choose to broadcast them.
+    matches = skew_join(requests(runs).hint("merge"), _within_reach(runs, bars), ["symbol"], right_is_even=True)
     return matches.where(is_within(F.col("as_of"), F.col("lookback_days"))).select("run_id", *bars.columns)
 
 
@@ -42,7 +62,7 @@ def bars_in_demand(runs: DataFrame, bars: DataFrame) -> DataFrame:
     """The bars that any run asks for. A symbol's requests of one day are merged into the longest first."""
     longest = requests(runs).groupBy(F.col("symbol").alias("asked"), "as_of").agg(F.max("lookback_days").alias("days"))
     is_asked = (F.col("symbol") == F.col("asked")) & is_within(F.col("as_of"), F.col("days"))
-    return bars.join(longest, is_asked, "left_semi")
+    return _within_reach(runs, bars).join(longest, is_asked, "left_semi")
 
 
 def coverage(runs: DataFrame, records: DataFrame) -> DataFrame:

@@ -53,12 +53,21 @@ def compare(rows: DataFrame, versions: DataFrame, key: Sequence[str], tracked: S
 def new_versions(
     rows: DataFrame, versions: DataFrame, key: Sequence[str], tracked: Sequence[str], at: datetime
 ) -> DataFrame:
-    """The versions that a snapshot at ``at`` opens: one for each row that is new or changed."""
+    """The versions that a snapshot at ``at`` opens: one for each row that is new or changed.
+
+    A row that changed since a snapshot at the very same time raises, as it would get two versions from then.
+    """
+    start = moment_literal(at)
+    clash = F.raise_error(f"Rows changed since the snapshot at {at}; the next one needs a later time.")
     return (
         compare(rows, versions, key, tracked)
         .where(F.col("new").isNotNull() & (F.col("status") != "unchanged"))
-        .select(*key, "new.*")
-        .withColumns({"valid_from": moment_literal(at), "valid_to": F.lit(None).cast("timestamp_ntz")})
+        .select(
+            *key,
+            "new.*",
+            F.when(F.col("old.valid_from") == start, clash).otherwise(start).alias("valid_from"),
+            F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+        )
     )
 
 

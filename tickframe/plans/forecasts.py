@@ -13,7 +13,7 @@ from tickframe.operators import bars, forecast, frames, pooled_model, smoothing
 from tickframe.session import side_by_side
 from tickframe.sinks.loads import publish_view, refresh
 from tickframe.sinks.specs import TableSpec
-from tickframe.sinks.warehouse import Warehouse
+from tickframe.sinks.warehouse import Table, Warehouse
 from tickframe.sources.inputs import read_input
 
 log = logging.getLogger(__name__)
@@ -45,9 +45,10 @@ def job_forecast(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     history = job_history_refresh(spark, input_dir, warehouse.root)
-    training = publish_view(forecast.training_columns(history), TRAINING_VIEW)
+    # A symbol's rows all come from one frame, so they can be gathered without reducing them first.
+    training = publish_view(forecast.training_columns(history), TRAINING_VIEW).repartition("symbol")
 
-    def train_and_predict() -> list:
+    def train_and_predict() -> list[Table]:
         model = warehouse.open(TableSpec(model_name)).replace(forecast.fit(forecast.trainable_points(training)))
         forecasts = warehouse.open(TableSpec("forecasts")).replace(forecast.predict(model.rows()))
         combined = forecast.with_actuals(history, forecasts.rows())

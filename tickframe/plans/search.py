@@ -74,7 +74,8 @@ def job_semantic_search(
     warehouse = Warehouse(spark, warehouse_dir)
     docs = export_documents(warehouse, documents.latest_documents(read_input(spark, input_dir, "movie_catalog")))
     encoded = docs.withColumn("unit_vector", encoder.encode(F.col("doc_text"))).drop("doc_text")
-    stored = refresh(warehouse, tables.TEXT_COLLECTION, encoded)
+    spec = tables.vector_collection("text_collection", encoder.dimension, "float", **tables.MOVIE_METADATA)
+    stored = refresh(warehouse, spec, encoded)
 
     text = F.col("query_text")
     asked = read_input(spark, input_dir, "search_queries").where(strip(text) != "")
@@ -106,9 +107,14 @@ def job_vector_search(spark: SparkSession, input_dir: str, warehouse_dir: str |
 
 
 def similarity_join(spark: SparkSession, input_dir: str, min_score: float = 0.5) -> DataFrame:
-    """All pairs of a saved query and a document that are at least ``min_score`` alike."""
-    pairs = search.matches_above(_vectors(spark, input_dir), saved_queries(spark, input_dir), min_score)
-    return pairs.select("query_id", "doc_id", "score")
+    """All pairs of a saved query and a document that are at least ``min_score`` alike.
+
+    Superseded encodings are scored too and dropped afterwards, so that only ids are shuffled, never vectors.
+    """
+    encodings = collection.usable(read_input(spark, input_dir, "movie_vectors"))
+    newest = encodings.groupBy("doc_id").agg(F.max("vector_id").alias("vector_id"))
+    pairs = search.matches_above(encodings, saved_queries(spark, input_dir), min_score)
+    return pairs.join(newest, "vector_id", "left_semi").select("query_id", "doc_id", "score")
 
 
 def filtered_search(spark: SparkSession, input_dir: str, released_from: date = DEFAULT_RELEASED_FROM) -> DataFrame:

@@ -42,6 +42,7 @@ def single_machine(cores: int, memory_gb: int) -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
+        # With one class loader for all sessions, a stream reuses the code that was generated before it.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": f"{memory_gb}g",
         "spark.driver.extraJavaOptions": (

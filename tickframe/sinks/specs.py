@@ -20,6 +20,7 @@ class Field:
     data_type: str
     required: bool = False
     max_length: int | None = None
+    dimension: int | None = None
     default: str = "NULL"
 
     def value_from(self, given_type: str | None) -> Column:
@@ -33,6 +34,9 @@ class Field:
         if self.max_length is not None:
             too_long = F.concat(F.lit(f"{self.name} has more than {self.max_length} characters: "), value)
             value = F.when(F.length(value) > self.max_length, F.raise_error(too_long)).otherwise(value)
+        if self.dimension is not None:
+            wrong_size = f"{self.name} must have {self.dimension} values"
+            value = F.when(F.array_size(value) != self.dimension, F.raise_error(wrong_size)).otherwise(value)
         if self.required:
             value = F.coalesce(value, F.raise_error(f"{self.name} must not be null"))
         return value.alias(self.name)

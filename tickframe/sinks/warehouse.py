@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tickframe.files import Files
 from tickframe.session import scratch_folder
-from tickframe.sinks.specs import TableSpec
+from tickframe.sinks.specs import FileFormat, TableSpec
 
 _PARTITION = "part"
 _publishing = threading.Lock()
@@ -141,8 +141,10 @@ class Warehouse:
         """
         entry = self._latest()[1].get(spec.name)
         if entry:
-            schema = StructType.fromJson(entry["schema"])
-            return Table(self, spec, schema, tuple(entry["folders"]), entry["version"])
+            # The layout on disk counts, so that a changed declaration cannot make an upsert miss stored rows.
+            file_format = FileFormat(**entry["file_format"])
+            spec = dataclasses.replace(spec, partition_by=entry["partition_by"], file_format=file_format)
+            return Table(self, spec, StructType.fromJson(entry["schema"]), tuple(entry["folders"]), entry["version"])
         if starts_as is not None:
             starts_as = starts_as.select(*([field.name for field in spec.fields] or ["*"]))
             return Table(self, spec, starts_as.schema, starts_as=starts_as)
@@ -179,8 +181,13 @@ class Warehouse:
             for draft in drafts:
                 if tables.get(draft.spec.name, {}).get("version", 0) != draft.version:
                     raise ConcurrentChange(f"{draft.spec.name} changed after it was opened.")
-                entry = {"version": version + 1, "schema": draft.schema.jsonValue(), "folders": draft.folders}
-                tables[draft.spec.name] = entry
+                tables[draft.spec.name] = {
+                    "version": version + 1,
+                    "schema": draft.schema.jsonValue(),
+                    "partition_by": draft.spec.partition_by,
+                    "file_format": dataclasses.asdict(draft.spec.file_format),
+                    "folders": draft.folders,
+                }
             self.files.create_text(self._listings, f"{version + 1}.json", json.dumps(tables))
 
     def _latest(self) -> tuple[int, dict]:

@@ -1,5 +1,7 @@
 """The stored tables that the jobs maintain."""
 
+from tickframe.operators.collection import DIMENSION
+from tickframe.operators.documents import METADATA_COLUMNS
 from tickframe.operators.session_files import MAX_TEXT_LENGTH
 from tickframe.schemas import BAR_KEY, MEASURE_TYPES, MEASURES, PRICES, TRACKED, VOLUME
 from tickframe.sinks.specs import CSV, Field, TableSpec, fields
@@ -48,10 +50,7 @@ LOAD_LEDGER = TableSpec(
 STORED_METRICS = TableSpec("stored_metrics", key=BAR_KEY, partition_by=BY_BAR_MONTH)
 METRICS_PROGRESS = TableSpec("stored_metrics_progress", fields(load_ts="timestamp_ntz"))
 
-PRICE_HISTORY = TableSpec(
-    "price_history",
-    (Field("symbol", "string"), Field("bar_date", "date"), *(Field(name, "double") for name in TRACKED)),
-)
+PRICE_HISTORY = TableSpec("price_history", fields(symbol="string", bar_date="date", **dict.fromkeys(TRACKED, "double")))
 
 RECENT_QUOTES = TableSpec(
     "recent_quotes",
@@ -81,27 +80,26 @@ SESSION_TABLES = {"channels": SESSION_CHANNELS, "times": SESSION_TIMES}
 
 SESSION_FILES = TableSpec(
     "session_files",
-    (
-        Field("delivery_id", "bigint"),
-        Field("file_kind", "string"),
-        Field("accepted", "boolean"),
-        Field("first_fault", "struct<file_kind:string,line_no:bigint,reason:string>"),
+    fields(
+        delivery_id="bigint",
+        file_kind="string",
+        accepted="boolean",
+        first_fault="struct<file_kind:string,line_no:bigint,reason:string>",
     ),
 )
 
 SEARCH_DOCUMENTS = TableSpec("search_documents", file_format=CSV)
 
-# Unit vectors in single precision would move about one score in a thousand by a step of the sixth place.
-# So the collections that are searched keep doubles, and the one for export to other systems keeps floats.
-VECTOR_COLLECTION = TableSpec("vector_collection", key=("doc_id",))
-TEXT_COLLECTION = TableSpec("text_collection", key=("doc_id",))
-VECTOR_STORE = TableSpec(
-    "vector_store",
-    (
-        Field("doc_id", "string", required=True),
-        Field("vector_id", "bigint"),
-        Field("norm", "double"),
-        Field("unit_vector", "array<float>"),
-    ),
-    key=("doc_id",),
-)
+
+def vector_collection(name: str, dimension: int, precision: str, **metadata: str) -> TableSpec:
+    """One unit vector of a fixed dimension per document, with metadata. Its metric is the dot product."""
+    vector = Field("unit_vector", f"array<{precision}>", required=True, dimension=dimension)
+    return TableSpec(name, (Field("doc_id", "string", required=True), *fields(**metadata), vector), key=("doc_id",))
+
+
+MOVIE_METADATA = dict.fromkeys(METADATA_COLUMNS, "string")
+
+# Rounding an outside encoder's unit vectors to floats would move about one score in a thousand by a step of the
+# sixth place. So the collection that is searched keeps doubles, and the store for other systems keeps floats.
+VECTOR_COLLECTION = vector_collection("vector_collection", DIMENSION, "double", vector_id="bigint", **MOVIE_METADATA)
+VECTOR_STORE = vector_collection("vector_store", DIMENSION, "float", vector_id="bigint", norm="double")
