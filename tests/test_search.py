@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows, run_sql
 from tickframe.operators import cells, genres, index, search
 from tickframe.operators.encoding import Encoder, word_hashing
 from tickframe.plans import search as jobs
-from tickframe.plans import search_sql, search_steps_sql
+from tickframe.plans import search_sql, search_steps, search_steps_sql
 from tickframe.session import small_table
 
 
@@ -149,6 +149,11 @@ def test_genres_are_predicted_well(spark, sample_dir):
     assert np.mean([row.predicted_genre == row.known_genre for row in rows if row.known_genre]) >= 0.85
 
 
+def test_a_single_known_genre_is_given_to_every_document(spark, odd_dir):
+    rows = jobs.genre_from_vectors(spark, odd_dir).collect()
+    assert sorted(rows) == [(doc, {"movie-7": "War"}.get(doc), "War") for doc in sorted(stored_vectors(odd_dir))]
+
+
 @pytest.mark.parametrize("max_broadcast", [1, 100])
 def test_a_documents_own_label_does_not_decide_its_genre(spark, max_broadcast):
     labelled = [
@@ -193,6 +198,19 @@ def test_embedded_queries_find_overviews_with_their_words(spark, sample_dir):
     assert matrix.shape[1] == 384 and np.mean([bool(words) for words in shared]) >= 0.9
 
 
+def test_only_texts_with_a_word_are_embedded(spark, odd_dir):
+    vectors = {row[:2]: row.embedding for row in jobs.embed_text(spark, odd_dir).collect()}
+    assert sorted(vectors) == [*(("document", row_no) for row_no in (1, 2, 6, 7)), ("query", 1), ("query", 2)]
+    assert vectors["query", 1] == vectors["query", 2] != vectors["document", 6] == vectors["document", 7]
+
+
+def test_semantic_hits_share_a_word_with_their_query(spark, sample_dir):
+    texts = {row.doc_id: row.doc_text for row in search_steps.build_search_documents(spark, sample_dir).collect()}
+    text_of = query_texts(sample_dir)
+    hits = jobs.job_semantic_search(spark, sample_dir).collect()
+    assert np.mean([bool(long_words(text_of[hit.query_id]) & long_words(texts[hit.doc_id])) for hit in hits]) >= 0.9
+
+
 def test_another_encoder_can_be_plugged_in(spark, odd_dir):
     def load():
         return lambda texts: [[3.0, 4.0]] * len(texts)

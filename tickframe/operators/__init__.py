@@ -1 +1 @@
-"""DataFrame-to-DataFrame operators. They know nothing about where tables are stored."""
+"""DataFrame-to-DataFrame operators. They publish nothing; a few keep intermediate results in scratch space."""

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -112,12 +111,6 @@ def run_checks(rows: DataFrame, not_null: Sequence[NotNull], unique: Unique | No
     return counted.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
-def stack_reports(reports: dict[str, DataFrame], label: str) -> DataFrame:
-    """Put the reports on several tables under each other, with each table's name in the column ``label``."""
-    named = (report.select(F.lit(name).alias(label), "*") for name, report in reports.items())
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)
-
-
 def preview(rows: DataFrame, key: Sequence[str], count: int = 5) -> DataFrame:
     """The first rows in key order, for a look at a table after a load."""
     return rows.orderBy(*key).limit(count)

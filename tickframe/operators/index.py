@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from tickframe.operators import search
 from tickframe.operators.blocks import as_matrix, as_vectors, meet_broadcast, meet_within, packed, products, unit_rows
 from tickframe.operators.cells import MAX_CELLS_PER_SPLIT, is_sampled, seed_centres
 from tickframe.operators.keys import top_per_key
+from tickframe.operators.unions import stack
 from tickframe.session import materialize
 
 MAX_LEAF_SIZE = 1024
@@ -76,7 +77,7 @@ def build_index(
         placed = _closest_children(members, levels[level], level, 1, keep=["doc_id", "embedding"])
         members = materialize(placed.select("doc_id", "embedding", F.col("cells")[0].alias("cell")))
 
-    index = VectorIndex(reduce(DataFrame.unionByName, levels), members, depth, max_hits, beam=None)
+    index = VectorIndex(stack(levels), members, depth, max_hits, beam=None)
     return replace(index, beam=_narrowest_beam(index, total, recall))
 
 

@@ -8,6 +8,7 @@ partitioning and order, so any mix of indicators costs one shuffle and one sort.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -56,7 +57,9 @@ def moving_average(running_total: Column, row_no: Column, rows: int) -> Column:
     the same sum at a cost that does not grow with the frame.
     """
     frame_total = running_total - F.lag(running_total, rows, 0).over(by_date())
-    return F.round(frame_total / F.least(row_no, F.lit(rows)), 2).cast(AVERAGE)
+    # Digits after the third place cannot change the rounding, so a fast whole-number division is exact.
+    thousandths = F.call_function("div", (frame_total * 1000).cast("bigint"), F.least(row_no, F.lit(rows)))
+    return (thousandths.cast("decimal(15,0)") * Decimal("0.001")).cast(AVERAGE)
 
 
 def strength(gains: Column, losses: Column) -> Column:

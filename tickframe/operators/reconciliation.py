@@ -1,7 +1,6 @@
 """Comparing the closes of the three independent price sources."""
 
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from tickframe.functions.numbers import finite_or_null
 from tickframe.operators import frames, quotes
 from tickframe.operators.keys import latest_per_key
+from tickframe.operators.unions import stack
 from tickframe.schemas import BAR_KEY, PRICE
 
 
@@ -33,7 +33,7 @@ def disagreements(
     }
     spread = F.greatest(*closes) - F.least(*closes)
     return (
-        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sources)
+        stack(sources)
         .groupBy(*BAR_KEY)
         .agg(*(value.alias(name) for name, value in closes.items()))
         .withColumn("spread", spread)

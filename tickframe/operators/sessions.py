@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickframe.operators.checks import key_summary
 from tickframe.operators.skew import skew_join
+from tickframe.operators.unions import stack_named
 
 SUMMARY_COLUMNS = ("user_id", "session_id", "channel", "ts")
 
@@ -44,9 +45,7 @@ def disputed_ids(channels: DataFrame, times: DataFrame) -> DataFrame:
 
 def stacked(channels: DataFrame, times: DataFrame) -> DataFrame:
     """The rows of both tables under each other, with the table's name in ``found_in``."""
-    return channels.withColumn("found_in", F.lit("session_channels")).unionByName(
-        times.withColumn("found_in", F.lit("session_times")), allowMissingColumns=True
-    )
+    return stack_named({"session_channels": channels, "session_times": times}, "found_in")
 
 
 def unstacked(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

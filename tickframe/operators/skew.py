@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.operators.unions import stack
+
 # The hot keys are broadcast, so only this many of the heaviest are split. Any other key holds less than
 # one part in this many of the rows, and is handled exactly in the ordinary way.
 MAX_HOT_KEYS = 50_000
@@ -33,7 +34,7 @@ def hot_keys(tables: Sequence[DataFrame], key: Sequence[str], rows_per_piece: in
         for number in range(len(tables))
     )
     heaviest = (
-        reduce(DataFrame.unionByName, samples)
+        stack(samples)
         .dropna(subset=list(key))
         .groupBy(*key)
         .agg(F.array(*pieces).alias("pieces"))

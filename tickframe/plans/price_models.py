@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tickframe import tables
 from tickframe.functions.dates import moment_literal, utc_now
 from tickframe.operators import bars, indicators
-from tickframe.operators.checks import CheckFailed, NotNull, Unique, run_checks, stack_reports
+from tickframe.operators.checks import CheckFailed, NotNull, Unique, run_checks
+from tickframe.operators.unions import stack_named
 from tickframe.plans.bar_history import open_history, snapshot_bars
 from tickframe.plans.price_load import job_price_load
 from tickframe.schemas import BAR_KEY
@@ -45,7 +46,7 @@ class Models:
             "staged": run_checks(self.staged, KEY_IS_FILLED, KEY_IS_UNIQUE),
             "metrics": run_checks(self.metrics, KEY_IS_FILLED, KEY_IS_UNIQUE),
         }
-        return stack_reports(reports, "relation_name")
+        return stack_named(reports, "relation_name")
 
 
 def publish_models(source: DataFrame) -> Models:

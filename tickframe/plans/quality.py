@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators import bars, checks, reconciliation
+from tickframe.operators.unions import stack_named
 from tickframe.schemas import BAR_KEY
 from tickframe.sources.inputs import read_input
 
@@ -26,7 +27,7 @@ def check_null_counts(spark: SparkSession, input_dir: str) -> DataFrame:
         name: checks.null_counts(read_input(spark, input_dir, name), required)
         for name, required in REQUIRED_COLUMNS.items()
     }
-    return checks.stack_reports(reports, "table_name")
+    return stack_named(reports, "table_name")
 
 
 def missing_trading_days(spark: SparkSession, input_dir: str) -> DataFrame:

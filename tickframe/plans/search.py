@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tickframe import tables
 from tickframe.functions.dates import iso_date
 from tickframe.functions.text import has_word, hit_line, strip
-from tickframe.operators import cells, checks, collection, documents, genres, index, search
+from tickframe.operators import cells, collection, documents, genres, index, search
 from tickframe.operators.encoding import Encoder, word_hashing
+from tickframe.operators.unions import stack_named
 from tickframe.session import small_table
 from tickframe.sinks.loads import refresh, refresh_together
 from tickframe.sinks.specs import TableSpec
@@ -59,7 +60,7 @@ def embed_text(spark: SparkSession, input_dir: str, encoder: Encoder = DEFAULT_E
         "document": read_for_parsing(spark, input_dir, "movie_catalog").select("row_no", "overview"),
         "query": read_input(spark, input_dir, "search_queries").select("query_id", "query_text"),
     }
-    stacked = checks.stack_reports({kind: rows.toDF("text_id", "text") for kind, rows in texts.items()}, "text_kind")
+    stacked = stack_named({kind: rows.toDF("text_id", "text") for kind, rows in texts.items()}, "text_kind")
     text = F.col("text")
     return stacked.where(has_word(text)).select("text_kind", "text_id", encoder.encode(text).alias("embedding"))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickframe import tables
 from tickframe.operators import audience, checks, session_files, sessions
 from tickframe.operators.session_files import FILE_KEY
+from tickframe.operators.unions import stack_named
 from tickframe.session import materialize, side_by_side
 from tickframe.sinks.loads import audited_swap, refresh
 from tickframe.sinks.specs import TableSpec
@@ -59,7 +60,7 @@ def job_session_load(spark: SparkSession, input_dir: str, warehouse_dir: str | N
         for kind, spec in tables.SESSION_TABLES.items()
     }
     stored = load_deliveries(warehouse, read_input(spark, input_dir, "session_lines"), targets)
-    return checks.stack_reports(stored, "file_kind")
+    return stack_named(stored, "file_kind")
 
 
 def job_sessions(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:

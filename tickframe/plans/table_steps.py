@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickframe import tables
 from tickframe.operators import bars, checks
+from tickframe.operators.unions import stack_named
 from tickframe.plans import price_load, price_models
 from tickframe.schemas import BAR_KEY, INPUT_SCHEMAS, MEASURES
 from tickframe.sinks import loads
@@ -27,7 +28,7 @@ def scan_named_table(spark: SparkSession, input_dir: str, name: str = "daily_bar
 def table_row_count(spark: SparkSession, input_dir: str) -> DataFrame:
     """The size of every input table, from file metadata alone."""
     counts = {name: read_input(spark, input_dir, name).agg(F.count("*").alias("row_count")) for name in INPUT_SCHEMAS}
-    return checks.stack_reports(counts, "table_name")
+    return stack_named(counts, "table_name")
 
 
 def table_preview(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -80,7 +80,8 @@ def stream_session_summary(
         arrived = seen.replace(batch.distinct())
         if not seen.exists:
             return [arrived, summary.append(sessions.summary(*sessions.unstacked(arrived.rows())))]
-        earlier = materialize(seen.rows().join(arrived.rows(), "session_id", "left_semi").select(*seen.schema.names))
+        ids = materialize(arrived.rows().select("session_id").distinct())
+        earlier = materialize(seen.rows().join(ids, "session_id", "left_semi").select(*seen.schema.names))
         fresh = seen.replace(arrived.rows().subtract(earlier))
         return [seen.including(fresh), summary.append(sessions.added_pairs(earlier, fresh.rows()))]
 
