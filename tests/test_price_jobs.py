@@ -5,6 +5,7 @@ from tests import odd_rows
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.inputs import InputFolder, day, moment, record, stored_bar, version
 from tickframe import tables
+from tickframe.operators.checks import CheckFailed
 from tickframe.plans import bar_history, price_load, price_load_sql, price_models, price_models_sql
 from tickframe.sources.inputs import read_input
 
@@ -25,6 +26,25 @@ def test_daily_runs_add_up_and_a_rerun_changes_nothing(spark, inputs, warehouse)
     assert staged.subtract(history.where("valid_to IS NULL").select(*staged.columns)).isEmpty()
 
 
+def test_months_loaded_before_a_stop_are_still_snapshotted(spark, inputs, warehouse):
+    folder = inputs.land(daily_bars=[], bar_versions=[], raw_bars=[record(1, "A", 1, 1.0), record(2, "A", 70, 7.0)])
+    price_models.job_price_indicators(spark, folder, warehouse.root, at=moment(420))
+    inputs.land(raw_bars=[record(3, "A", 1, 2.0, fetched=402)])
+    price_load.job_price_load(spark, folder, warehouse.root, fetched_from=moment(402))
+    inputs.land(raw_bars=[record(4, "A", 40, 3.0, fetched=403)])
+    price_models.job_price_indicators(spark, folder, warehouse.root, at=moment(421), fetched_from=moment(403))
+    versions = warehouse.read("bar_history").select("close_price", "valid_to")
+    assert dict(versions.collect()) == {1: moment(421), 2: None, 3: None, 7: None}
+
+
+def test_a_corrupted_price_table_stops_the_flow_before_the_snapshot(spark, inputs, warehouse):
+    folder = inputs.land(daily_bars=[stored_bar("A", 1, 1)] * 2, bar_versions=[], raw_bars=[])
+    warehouse.publish(warehouse.open(tables.BARS).append(read_input(spark, folder, "daily_bars")))
+    with pytest.raises(CheckFailed, match="unique_symbol_date on staged"):
+        price_models.job_price_indicators(spark, folder, warehouse.root)
+    assert warehouse.table_names() == ["bars"]
+
+
 def test_an_empty_batch_reports_zero_and_publishes_nothing(spark, inputs, warehouse):
     folder = inputs.land(daily_bars=[stored_bar("A", 1, 1)], raw_bars=[record(1, "A", 1, None)])
     price_load.job_price_load(spark, folder, warehouse.root)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,19 +31,20 @@ def open_history(warehouse: Warehouse, input_dir: str) -> Table:
     return warehouse.open(tables.BAR_HISTORY, starts_as=with_key_text(earlier))
 
 
-def snapshot_bars(table: Table, current_bars: DataFrame, at: datetime) -> DataFrame:
-    """Record new and changed bars in the history, all or nothing, and return the whole history."""
-    updated = snapshot(table, with_key_text(current_bars), BAR_KEY, TRACKED, at)
-    table.warehouse.publish(updated)
-    return updated.rows()
+def snapshot_bars(table: Table, current: DataFrame, at: datetime, months: Collection[str] | None = None) -> Table:
+    """A draft of the history in which the new and changed ones of the ``current`` bars are recorded."""
+    return snapshot(table, with_key_text(current), BAR_KEY, TRACKED, at, months)
 
 
 def bar_snapshot(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, at: datetime = DEFAULT_SNAPSHOT_TIME
 ) -> DataFrame:
     """Take a snapshot of the stored bars at the time ``at``. A second one of the same bars adds nothing."""
-    table = open_history(Warehouse(spark, warehouse_dir), input_dir)
-    return snapshot_bars(table, bars.current(read_input(spark, input_dir, "daily_bars")), at)
+    warehouse = Warehouse(spark, warehouse_dir)
+    current = bars.current(read_input(spark, input_dir, "daily_bars"))
+    updated = snapshot_bars(open_history(warehouse, input_dir), current, at)
+    warehouse.publish(updated)
+    return updated.rows()
 
 
 def snapshot_changes(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 from datetime import datetime, time
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -19,7 +18,7 @@ from tickframe.plans.price_load import job_price_load
 from tickframe.schemas import BAR_KEY
 from tickframe.session import small_table
 from tickframe.sinks.loads import publish_view, stage, upsert
-from tickframe.sinks.warehouse import Table, Warehouse
+from tickframe.sinks.warehouse import Warehouse
 from tickframe.sources.inputs import read_input, read_named_input
 
 log = logging.getLogger(__name__)
@@ -31,44 +30,30 @@ KEY_IS_FILLED = (NotNull("symbol_not_null", "symbol"), NotNull("date_not_null",
 KEY_IS_UNIQUE = Unique("unique_symbol_date", BAR_KEY)
 
 
-@dataclass(frozen=True)
-class Models:
-    """A price table and the two models over it."""
-
-    source: DataFrame
-    staged: DataFrame
-    metrics: DataFrame
-
-    def check_report(self) -> DataFrame:
-        """The eight declared checks, each with its relation's ``row_count`` and its ``failures``."""
-        reports = {
-            "source": run_checks(self.source, KEY_IS_FILLED),
-            "staged": run_checks(self.staged, KEY_IS_FILLED, KEY_IS_UNIQUE),
-            "metrics": run_checks(self.metrics, KEY_IS_FILLED, KEY_IS_UNIQUE),
-        }
-        return stack_named(reports, "relation_name")
+def publish_models(source: DataFrame) -> DataFrame:
+    """Define the views ``staged_bars`` and ``price_metrics`` over a price table, and return the second."""
+    staged = publish_view(bars.staged(source), STAGED_VIEW)
+    return publish_view(indicators.metrics(staged), METRICS_VIEW)
 
 
-def publish_models(source: DataFrame) -> Models:
-    """Define the staging and indicator models as the views ``staged_bars`` and ``price_metrics``."""
-    staged = publish_view(bars.staged(source), STAGED_VIEW)
-    return Models(source, staged, publish_view(indicators.metrics(staged), METRICS_VIEW))
+def check_models(source: DataFrame) -> DataFrame:
+    """The eight checks on a price table and its models, each with its relation's ``row_count`` and ``failures``."""
+    staged = bars.staged(source)
+    reports = {
+        "source": run_checks(source, KEY_IS_FILLED),
+        "staged": run_checks(staged, KEY_IS_FILLED, KEY_IS_UNIQUE),
+        "metrics": run_checks(indicators.metrics(staged), KEY_IS_FILLED, KEY_IS_UNIQUE),
+    }
+    return stack_named(reports, "relation_name")
 
 
-def check_then_snapshot(models: Models, history: Table, at: datetime | None = None) -> list[Row]:
-    """Run all checks, and snapshot the staged bars only if none fails. Returns the checks' results."""
-    results = models.check_report().collect()
-    failed = [result for result in results if result.failures]
-    for result in failed:
-        log.warning("Check %s failed %d times on %s.", result.check_name, result.failures, result.relation_name)
-    if not failed:
-        snapshot_bars(history, models.staged, at or utc_now())
-    return results
+def _failures(results: list[Row]) -> list[str]:
+    return [f"{row.check_name} on {row.relation_name} ({row.failures} times)" for row in results if row.failures]
 
 
 def price_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     """Moving averages, daily return and RSI for every stored bar, also published as named views."""
-    return publish_models(bars.latest_loads(read_input(spark, input_dir, "daily_bars"))).metrics
+    return publish_models(bars.latest_loads(read_input(spark, input_dir, "daily_bars")))
 
 
 def sorted_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -84,12 +69,19 @@ def job_price_models(
     Returns the checks' results, with whether the snapshot was taken and the history's size afterwards.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    models = publish_models(read_named_input(spark, input_dir, "daily_bars"))
-    results = check_then_snapshot(models, open_history(warehouse, input_dir), at)
-    outcome = not any(result.failures for result in results), open_history(warehouse, input_dir).rows().count()
+    source = read_named_input(spark, input_dir, "daily_bars")
+    publish_models(source)
+    results = check_models(source).collect()
+    history = open_history(warehouse, input_dir)
+    if failed := _failures(results):
+        log.warning("No snapshot was taken, because checks failed: %s", failed)
+    else:
+        history = snapshot_bars(history, bars.staged(source), at or utc_now())
+        warehouse.publish(history)
+    history_rows = history.rows().count()
     return small_table(
         spark,
-        [(*result, *outcome) for result in results],
+        [(*result, not failed, history_rows) for result in results],
         "relation_name string, check_name string, row_count bigint, failures bigint, "
         "snapshot_taken boolean, history_rows bigint",
     )
@@ -104,14 +96,20 @@ def job_price_indicators(
 ) -> DataFrame:
     """The whole price flow: load the landed bars, build and check the models, and record the changes.
 
-    Returns the indicators. Each step can be repeated, so after a stop the job is simply run again.
+    Returns the indicators. Only the months written since the last snapshot are checked and compared, so a
+    daily run does not grow with the history. After a stop, the job is simply run again.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    models = publish_models(job_price_load(spark, input_dir, warehouse.root, fetched_from))
-    results = check_then_snapshot(models, open_history(warehouse, input_dir), at)
-    if any(result.failures for result in results):
-        raise CheckFailed(f"No snapshot was taken: {[result for result in results if result.failures]}")
-    return models.metrics
+    metrics = publish_models(job_price_load(spark, input_dir, warehouse.root, fetched_from))
+
+    prices, checked = warehouse.open(tables.BARS), warehouse.open(tables.CHECKED_BARS)
+    months = prices.changed_since(checked)
+    changed = prices.rows(months)
+    if failed := _failures(check_models(changed).collect()):
+        raise CheckFailed(f"No snapshot was taken, because checks failed: {failed}")
+    history = snapshot_bars(open_history(warehouse, input_dir), bars.staged(changed), at or utc_now(), months)
+    warehouse.publish(history, checked.holding(prices))
+    return metrics
 
 
 def metrics_incremental_refresh(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:

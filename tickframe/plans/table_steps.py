@@ -87,4 +87,4 @@ def check_duplicate_key_count(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def check_suite(spark: SparkSession, input_dir: str) -> DataFrame:
     """The eight checks of the model run, without the snapshot that follows them."""
-    return price_models.publish_models(read_input(spark, input_dir, "daily_bars")).check_report()
+    return price_models.check_models(read_input(spark, input_dir, "daily_bars"))

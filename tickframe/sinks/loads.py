@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -81,9 +81,19 @@ def upsert(table: Table, staged: Table, removed: DataFrame | None = None) -> Tab
     return table.rewrite(touched, lambda rows: rows.join(outgoing, key, "left_anti")).including(staged)
 
 
-def snapshot(table: Table, rows: DataFrame, key: Sequence[str], tracked: Sequence[str], at: datetime) -> Table:
-    """A draft of a history table with a new version, valid from ``at``, for each new or changed row."""
-    opened = table.replace(history.new_versions(rows, table.rows(), key, tracked, at))
+def snapshot(
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
+    tracked: Sequence[str],
+    at: datetime,
+    partitions: Collection[str] | None = None,
+) -> Table:
+    """A draft of a history table with a new version, valid from ``at``, for each new or changed row.
+
+    If all rows fall into known ``partitions``, only those of the history are compared with them.
+    """
+    opened = table.replace(history.new_versions(rows, table.rows(partitions), key, tracked, at))
     if not opened.folders:
         return table.including(opened)
     closed = table.rewrite(opened.partitions, lambda old: history.close_versions(old, opened.rows(), key))

@@ -52,6 +52,10 @@ class Table:
     def partitions(self) -> frozenset[str]:
         return frozenset(map(_partition_of, self.folders))
 
+    def changed_since(self, earlier: Table) -> frozenset[str]:
+        """The partitions that were written after an earlier state of this table."""
+        return frozenset(map(_partition_of, set(self.folders) - set(earlier.folders)))
+
     def partitions_of(self, rows: DataFrame) -> frozenset[str]:
         """The partitions of this table that the given rows would fall into."""
         labels = rows.select(F.expr(self.spec.partition_by or "''").cast("string")).distinct()

@@ -1,5 +1,7 @@
 """The stored tables that the jobs maintain."""
 
+from dataclasses import replace
+
 from tickframe.operators.collection import DIMENSION
 from tickframe.operators.documents import METADATA_COLUMNS
 from tickframe.operators.session_files import MAX_TEXT_LENGTH
@@ -22,6 +24,9 @@ BARS = TableSpec(
     partition_by=BY_BAR_MONTH,
 )
 
+# The price table as it last passed its checks and was snapshotted. It shares the files of ``bars``.
+CHECKED_BARS = replace(BARS, name="checked_bars")
+
 BAR_HISTORY = TableSpec(
     "bar_history",
     (
