@@ -70,6 +70,7 @@ EXPECTED_SQL = {
     dashboards.market_breadth: dashboards_sql.MARKET_BREADTH,
     quality.check_unique_symbol_date: quality_sql.REPEATED_BAR_KEYS,
     quality.check_null_counts: quality_sql.NULL_COUNTS,
+    quality.check_not_null: quality_sql.ROWS_WITH_NULLS,
     quality.missing_trading_days: quality_sql.MISSING_TRADING_DAYS,
     quality.price_source_reconciliation: quality_sql.DISAGREEING_CLOSES,
     quotes.job_recent_quotes: quotes_sql.RECENT_QUOTES,
@@ -78,6 +79,7 @@ EXPECTED_SQL = {
     forecasts.job_forecast: forecasts_sql.ACTUALS_AND_FORECASTS,
     forecasts.forecast_series_status: forecasts_sql.SERIES_STATUS,
     forecasts.forecast_fit: forecasts_sql.DRIFT_MODEL,
+    forecasts.forecast_predict: forecasts_sql.DRIFT_FORECASTS,
     forecasts.forecast_drift_baseline: forecasts_sql.DRIFT_FORECASTS,
     forecasts.forecast_evaluation: forecasts_sql.HOLDOUT_PREDICTIONS,
     forecasts.forecast_rolling_backtest: forecasts_sql.ROLLING_BACKTEST,
@@ -99,7 +101,9 @@ EXPECTED_SQL = {
     search.job_vector_search: search_sql.FORMATTED_HITS,
     search.catalog_tags: search_sql.CATALOG_TAGS,
     search.vector_store_build: search_sql.VECTOR_STORE,
+    search.vector_upsert: search_sql.VECTOR_STORE,
     search.vector_store_sync: search_sql.SYNC_ACTIONS,
+    search.vector_top_k: search_sql.TOP_HITS,
     search.similarity_join: search_sql.SIMILAR_PAIRS,
     search.filtered_search: search_sql.RECENT_MOVIE_HITS,
     price_streams.stream_bar_upsert: price_streams_sql.LIVE_BARS,

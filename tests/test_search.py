@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pytest import approx
 
-from tests.compare import assert_same_rows, run_sql
+from tests import odd_rows
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tickframe.operators import cells, genres, index, search
 from tickframe.operators.encoding import Encoder, word_hashing
 from tickframe.plans import search as jobs
@@ -75,6 +76,15 @@ def test_too_many_queries_to_broadcast_give_the_same_hits(spark):
     assert_same_rows(tiled, search.matches_above(documents, queries, 0.5))
 
 
+def test_an_upsert_writes_only_newer_vectors_and_equals_a_rebuild(spark, inputs, warehouse):
+    superseded, newer, *others = odd_rows.TABLES["movie_vectors"]
+    folder = inputs.land(movie_vectors=[superseded, *others])
+    jobs.vector_store_build(spark, folder, warehouse.root)
+    inputs.land(movie_vectors=[newer])
+    assert [row.vector_id for row in jobs.vector_upsert(spark, folder, warehouse.root).collect()] == [newer[0]]
+    assert_matches_sql(warehouse.read("vector_store"), folder, search_sql.VECTOR_STORE)
+
+
 def test_approximate_search_from_the_stored_index(spark, either_dir, warehouse):
     hits = jobs.approx_vector_search(spark, either_dir, warehouse.root)
     assert recall(hits, query_vectors(either_dir), stored_vectors(either_dir)) >= 0.9

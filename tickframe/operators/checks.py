@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tickframe.functions.labels import all_that_apply
+
 
 class CheckFailed(RuntimeError):
     """Data broke a rule that a job depends on."""
@@ -19,7 +23,7 @@ def key_counts(rows: DataFrame, key: Sequence[str], *details: Column) -> DataFra
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], *details: Column) -> DataFrame:
-    """The keys that occur more than once, with ``cnt`` and any further aggregates. None means a pass."""
+    """The keys that occur more than once, with ``cnt`` and any further aggregates. No rows means a pass."""
     return key_counts(rows, key, *details).where(F.col("cnt") > 1)
 
 
@@ -65,6 +69,12 @@ def audit_key(rows: DataFrame, key: Sequence[str]) -> KeyAudit:
     return KeyAudit(**key_report(rows, key).first().asDict())
 
 
+def rows_with_nulls(rows: DataFrame, required: Sequence[str]) -> DataFrame:
+    """The rows that lack a required value, with the names of their ``null_columns``. No rows means a pass."""
+    is_null = {name: F.col(name).isNull() for name in required}
+    return rows.where(reduce(operator.or_, is_null.values())).withColumn("null_columns", all_that_apply(is_null))
+
+
 def null_counts(rows: DataFrame, required: Collection[str] = ()) -> DataFrame:
     """One row per column with its number of nulls, from a single scan. Only required columns can fail."""
     per_column = (

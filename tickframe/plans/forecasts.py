@@ -74,6 +74,13 @@ def forecast_fit(spark: SparkSession, input_dir: str) -> DataFrame:
     return forecast.fit(forecast.trainable_points(frame_closes(spark, input_dir)))
 
 
+def forecast_predict(
+    spark: SparkSession, input_dir: str, horizon: int = forecast.HORIZON, level: float = forecast.LEVEL
+) -> DataFrame:
+    """Drift forecasts for any number of days and any interval level. Nothing is stored."""
+    return forecast.predict(forecast_fit(spark, input_dir), horizon, level)
+
+
 def forecast_drift_baseline(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the drift model and predict seven days with 95% bounds from it."""
     model = refresh(Warehouse(spark, warehouse_dir), TableSpec("drift_model"), forecast_fit(spark, input_dir))
@@ -119,4 +126,4 @@ def forecast_pooled_model(
 def forecast_vs_actuals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each symbol's seven drift forecasts beside the closes that were stored later."""
     closes = bars.latest_loads(read_input(spark, input_dir, "daily_bars"), ["close_price"])
-    return forecast.against_stored(forecast.predict(forecast_fit(spark, input_dir)), closes)
+    return forecast.against_stored(forecast_predict(spark, input_dir), closes)

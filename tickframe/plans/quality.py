@@ -30,6 +30,11 @@ def check_null_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return stack_named(reports, "table_name")
 
 
+def check_not_null(spark: SparkSession, input_dir: str, name: str = "session_channels") -> DataFrame:
+    """The rows of a stored table that have a null in a required column."""
+    return checks.rows_with_nulls(read_input(spark, input_dir, name), REQUIRED_COLUMNS[name])
+
+
 def missing_trading_days(spark: SparkSession, input_dir: str) -> DataFrame:
     """The holes in each symbol's series, which silently stretch frames that count rows."""
     return bars.gaps(bars.current(read_input(spark, input_dir, "daily_bars")))

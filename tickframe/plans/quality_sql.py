@@ -16,6 +16,10 @@ NULL_COUNTS = f"""SELECT *, column_name IN ('symbol', 'bar_date', 'user_id', 'se
     NOT (is_required AND null_count > 0) AS passed
 FROM ({_NULLS_PER_COLUMN})"""
 
+ROWS_WITH_NULLS = """SELECT *,
+    concat_ws(',', if(user_id IS NULL, 'user_id', NULL), if(session_id IS NULL, 'session_id', NULL)) AS null_columns
+FROM session_channels WHERE null_columns <> ''"""
+
 MISSING_TRADING_DAYS = f"""WITH {BARS}, neighbours AS (
     SELECT symbol, lag(bar_date) OVER (PARTITION BY symbol ORDER BY bar_date) AS last_before,
         bar_date AS first_after

@@ -13,9 +13,10 @@ from tickframe.functions.dates import iso_date
 from tickframe.functions.text import has_word, hit_line, strip
 from tickframe.operators import cells, collection, documents, genres, index, search
 from tickframe.operators.encoding import Encoder, word_hashing
+from tickframe.operators.keys import newer_than
 from tickframe.operators.unions import stack_named
 from tickframe.session import small_table
-from tickframe.sinks.loads import refresh, refresh_together
+from tickframe.sinks.loads import refresh, refresh_together, stage, upsert
 from tickframe.sinks.specs import TableSpec
 from tickframe.sinks.warehouse import Warehouse
 from tickframe.sources.inputs import read_for_parsing, read_input
@@ -90,6 +91,16 @@ def vector_store_build(spark: SparkSession, input_dir: str, warehouse_dir: str |
     return refresh(Warehouse(spark, warehouse_dir), tables.VECTOR_STORE, unit_vectors)
 
 
+def vector_upsert(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Add new documents and newer encodings to the store without a rebuild, and return the rows written."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    store = warehouse.open(tables.VECTOR_STORE)
+    newer = newer_than(_vectors(spark, input_dir), store.rows(), store.spec.key, "vector_id")
+    staged = stage(store, collection.with_unit_vector(newer), check_key=False)
+    warehouse.publish(upsert(store, staged))
+    return staged.rows()
+
+
 def vector_store_sync(spark: SparkSession, input_dir: str) -> DataFrame:
     """What it takes to bring the vectors in line with the catalog: documents to encode, vectors to delete."""
     docs = documents.documents(read_input(spark, input_dir, "movie_catalog"))
@@ -107,6 +118,11 @@ def job_vector_search(spark: SparkSession, input_dir: str, warehouse_dir: str |
     return hits.select(*HIT_COLUMNS, "title", line.alias("hit_line"))
 
 
+def vector_top_k(spark: SparkSession, input_dir: str, count: int = search.HITS) -> DataFrame:
+    """Each saved query's exact best documents, straight from the encoder's output. Nothing is stored."""
+    return search.top_matches(_vectors(spark, input_dir), saved_queries(spark, input_dir), count).select(*HIT_COLUMNS)
+
+
 def similarity_join(spark: SparkSession, input_dir: str, min_score: float = 0.5) -> DataFrame:
     """All pairs of a saved query and a document that are at least ``min_score`` alike.
 

@@ -62,6 +62,8 @@ SELECT query_id, hit_rank, doc_id, score, coalesce(title, '') AS title,
     printf('ID: %s, Score: %.4f, Title: %s...', doc_id, cosine, left(coalesce(title, ''), 70)) AS hit_line
 FROM hits LEFT JOIN last_rows USING (doc_id)"""
 
+TOP_HITS = f"WITH {STORE} SELECT query_id, {HIT_RANK}, doc_id, score FROM scores QUALIFY hit_rank <= 5"
+
 SIMILAR_PAIRS = f"WITH {STORE} SELECT query_id, doc_id, score FROM scores WHERE score >= 0.5"
 
 RECENT_MOVIE_HITS = f"""WITH {CATALOG}, {STORE},
