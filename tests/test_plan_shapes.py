@@ -21,8 +21,8 @@ from tickframe.sources.inputs import read_input
 
 @pytest.fixture
 def plan_of(spark, capsys):
-    def explain(rows):
-        rows.explain("formatted")
+    def explain(rows, mode="formatted"):
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -63,6 +63,16 @@ def test_a_filter_on_the_reject_reason_splits_each_line_once(spark, odd_dir, pla
     assert plan_of(sessions.session_line_rejects(spark, odd_dir)).count("regexp_extract_all") == 1
 
 
+@pytest.mark.parametrize("job", [price_load.merge_actions, sessions.session_line_rejects, price_models.price_metrics])
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, odd_dir, plan_of, job):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        code = plan_of(job(spark, odd_dir), "codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 @pytest.mark.parametrize(
     "job",
     [

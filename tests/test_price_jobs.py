@@ -56,7 +56,7 @@ def test_an_empty_batch_reports_zero_and_publishes_nothing(spark, inputs, wareho
 def test_catching_up_keeps_the_loads_before_a_faulty_one_and_resumes_there(spark, tmp_path, warehouse):
     good = [record(number, "A", number // 2, float(number), fetched=400 + number) for number in range(1, 5)]
     earlier = [stored_bar("A", 0, 7)]
-    faulty = InputFolder(tmp_path / "faulty").land(daily_bars=earlier, raw_bars=[*good, record(9, "A", 2, 1e15, 403)])
+    faulty = InputFolder(tmp_path / "faulty").land(daily_bars=earlier, raw_bars=[*good, record(9, "A", 1, 1e15, 403)])
     with pytest.raises(PySparkException, match="does not fit"):
         price_load.price_load_catch_up(spark, faulty, warehouse.root)
     assert sorted(row.load_date for row in warehouse.read("load_ledger").collect()) == [day(401), day(402)]

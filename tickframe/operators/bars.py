@@ -53,28 +53,6 @@ def merge_preview(batch: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def load_counts(batches: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per ``load_date``, the ``staged_rows`` and those that neither the table nor an earlier load holds.
-
-    ``batches`` has one row per key and day of ``load_ts``.
-    """
-    staged_keys = batches.select(*BAR_KEY, F.col("load_ts").cast("date").alias("load_date"))
-    keys = (
-        staged_keys.unionByName(stored.select(*BAR_KEY), allowMissingColumns=True)
-        .groupBy(*BAR_KEY)
-        .agg(F.collect_list("load_date").alias("loads"), F.bool_or(F.col("load_date").isNull()).alias("is_stored"))
-    )
-    inserted_on = F.when(~F.col("is_stored"), F.array_min("loads")).alias("inserted_on")
-    return (
-        keys.select(inserted_on, F.explode("loads").alias("load_date"))
-        .groupBy("load_date")
-        .agg(
-            F.count("*").alias("staged_rows"),
-            F.count_if(F.col("inserted_on") == F.col("load_date")).alias("inserted_rows"),
-        )
-    )
-
-
 def volume_by_month(bars: DataFrame) -> DataFrame:
     """Each symbol's trading days and total volume per calendar month."""
     return bars.groupBy("symbol", month_start(F.col("bar_date")).alias("month_start")).agg(

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep, whole, the one row of each key that is greatest in the ``order`` columns.
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
+    """Keep, whole, each key's row that is greatest in the ``order`` columns, beside any ``totals`` over all its rows.
 
     As an aggregate it runs before the shuffle too, so a key with any number of rows sends one row per task.
     """
     others = [name for name in rows.columns if name not in key]
-    winners = rows.groupBy(*key).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("winner"))
-    return winners.select(*key, "winner.*")
+    winners = rows.groupBy(*key).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("winner"), *totals)
+    return winners.select("*", "winner.*").drop("winner")
 
 
 def newer_than(rows: DataFrame, stored: DataFrame, key: Sequence[str], order: str) -> DataFrame:

@@ -50,7 +50,8 @@ def parse(lines: DataFrame) -> DataFrame:
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Each bad line once, with its ``reason``."""
-    return parse(data_lines(lines)).where(F.col("reason").isNotNull()).select(*lines.columns, "reason").distinct()
+    judged = parse(data_lines(lines)).select(*lines.columns, as_fixed_column(F.col("reason")).alias("reason"))
+    return judged.where(F.col("reason").isNotNull()).distinct()
 
 
 def judge_files(lines: DataFrame) -> DataFrame:

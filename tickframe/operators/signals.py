@@ -76,17 +76,18 @@ def risk_summary(bars: DataFrame) -> DataFrame:
 def interval_breaches(bars: DataFrame, rows: int = LONG_ROWS, level: float = 0.95) -> DataFrame:
     """The closes outside the one-step prediction interval that the ``rows`` changes before them give."""
     past = by_date().rowsBetween(-rows, -1)
-    change = F.col("change")
+    change, previous = F.col("change"), F.col("previous_close")
+    mean = (previous - F.lag(previous, rows).over(by_date())).cast("double") / rows
     fitted = (
         with_changes(bars)
         .withColumn("change", F.col("price_change").cast("double"))
-        .withColumns({"mean": F.avg(change).over(past), "spread": F.stddev_samp(change).over(past)})
+        .withColumns({"mean": mean, "spread": F.stddev_samp(change).over(past)})
         .where(F.col("bar_no") > rows + 1)
     )
     scored = fitted.select(
         *BAR_KEY,
         "close_price",
-        (F.col("previous_close") + F.col("mean")).alias("expected"),
+        (previous + F.col("mean")).alias("expected"),
         ratio(change - F.col("mean"), F.col("spread")).alias("z_score"),
     )
     return scored.where(F.abs("z_score") > normal_bound(level))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tickframe import tables
 from tickframe.functions.dates import moment_literal
-from tickframe.operators import bars, cleaning, extract
+from tickframe.operators import bars, catch_up, cleaning, extract
 from tickframe.operators.keys import latest_per_key, newer_than
-from tickframe.schemas import BAR_KEY, MEASURES, PRICES
+from tickframe.schemas import BAR_KEY, PRICES
 from tickframe.session import materialize, side_by_side, small_table
 from tickframe.sinks.loads import refresh, stage, upsert
 from tickframe.sinks.specs import TableSpec
@@ -109,8 +109,8 @@ def price_load_catch_up(
     A day in the ledger is never loaded again, so pass today as ``before`` while records are still landing.
 
     Several loads are applied in one step, which gives the same table and ledger as one at a time but
-    rewrites the table once. A step that meets a bad value is halved until the faulty load stands alone, so
-    all loads before it are kept and a restart begins with it.
+    rewrites the table once. A step that would store a bad value is halved until the faulty load stands alone,
+    so all loads before it are kept and a restart begins with it.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     records = read_input(spark, input_dir, "raw_bars").withColumn("load_date", F.col("fetched_at").cast("date"))
@@ -141,19 +141,12 @@ def _apply_loads(prices: Table, records: DataFrame, dates: Sequence[date], lande
     Loads that landed after later ones were applied leave the bars of those later ones alone.
     """
     warehouse = prices.warehouse
-    load_date = F.col("load_date")
-    valid = cleaning.clean(records.where(load_date.between(dates[0], dates[-1]) & load_date.isin(*dates)))
-    needed = valid.select(*BAR_KEY, "load_date", *MEASURES, *cleaning.FETCH_ORDER)
-    per_load = latest_per_key(needed, [*BAR_KEY, "load_date"], cleaning.FETCH_ORDER)
-    batches = materialize(prices.spec.conform(per_load.withColumnRenamed("fetched_at", "load_ts")))
-
-    winners = latest_per_key(batches, BAR_KEY, ["load_ts"])
-    if landed_late:
-        winners = newer_than(winners, prices.rows(), BAR_KEY, "load_ts")
+    backlog = materialize(catch_up.merged_loads(records, dates))
+    winners = newer_than(backlog, prices.rows(), BAR_KEY, "load_ts") if landed_late else backlog
+    staged = stage(prices, winners, check_key=False)
+    stored = prices.rows(None if landed_late else staged.partitions)
     merged, counts = side_by_side(
-        warehouse.spark,
-        lambda: upsert(prices, stage(prices, winners, check_key=False)),
-        bars.load_counts(batches, prices.rows()).collect,
+        warehouse.spark, lambda: upsert(prices, staged), catch_up.load_counts(backlog, stored, dates).collect
     )
     ledger = warehouse.open(tables.LOAD_LEDGER)
     entries = small_table(warehouse.spark, _ledger_rows(dates, counts, merged.rows().count()), ledger.spec.ddl)
