@@ -9,15 +9,23 @@ from tickframe.functions.once import given
 def whole_json(text: Column, data_type: str, single_quotes: bool = False) -> Column:
     """Parse text that is exactly one well-formed JSON value of the given type; anything else gives null.
 
-    ``from_json`` alone ignores whatever follows the first value and salvages parts of a cut-off one.
-    Placed inside an envelope, either fault keeps the parser from reaching the closing marker.
+    ``from_json`` alone ignores whatever follows the first value, and salvages what it can of a damaged one. So
+    the text is placed in an envelope, which must be read up to its closing marker without any error.
     """
     envelope = F.from_json(
         F.concat(F.lit('{"body":['), text, F.lit('],"complete":true}')),
-        f"body array<{data_type}>, complete boolean",
-        {"allowSingleQuotes": str(single_quotes), "allowNonNumericNumbers": "false"},
+        f"body array<{data_type}>, complete boolean, damaged string",
+        {
+            "allowSingleQuotes": str(single_quotes),
+            "allowNonNumericNumbers": "false",
+            "columnNameOfCorruptRecord": "damaged",
+        },
     )
-    return given(envelope, lambda parsed: F.when(parsed.complete & (F.size(parsed.body) == 1), parsed.body[0]))
+
+    def only_value(parsed: Column) -> Column:
+        return F.when(parsed.complete & parsed.damaged.isNull() & (F.size(parsed.body) == 1), parsed.body[0])
+
+    return given(envelope, only_value)
 
 
 def object_names(cell: Column) -> Column:

@@ -79,7 +79,9 @@ def with_finite_measures(records: DataFrame) -> DataFrame:
 
 def clean(records: DataFrame) -> DataFrame:
     """The valid records, with ``bar_date`` and without NaN. Copies and repeated fetches all stay."""
-    return with_finite_measures(with_bar_date(records.where(is_valid())))
+    # The filter has proved the date's form, so a plain cast is enough here.
+    dated = records.where(is_valid()).withColumn("bar_date", F.col("bar_time").substr(1, 10).try_cast("date"))
+    return with_finite_measures(dated)
 
 
 def rejected(records: DataFrame) -> DataFrame:
