@@ -56,6 +56,11 @@ _RAW_BARS = [
     record(202, "WALK", 100, 3.0, fetched=404),
     record(203, "WALK", 100, 3.0000001, fetched=406),
     record(204, "WALK", 100, 3.0000002, fetched=407, adj_close=9.0),
+    *(record(300 + number, "SPLIT", number, 10.0) for number in range(1, 6)),
+    *(record(310 + number, "SPLIT", number, 5.0, fetched=402, volume=200.0) for number in (1, 2)),
+    *(record(310 + number, "SPLIT", number, 100.0, fetched=402, volume=10.0) for number in (3, 4)),
+    record(320, "SPLIT", 5, 0.0, fetched=402, volume=0.0),
+    record(321, "SPLIT", 5, 10.0, fetched=403),
     record(-1, "NEW", 1, -0.0000005, volume=0.5, bar_time="2024-01-01T00:00:00+09:00"),
     record(2**63 - 1, "NEW", 2, 0.0, volume=0.0, low_price=2.0, fetched_at=SKIPPED_HOUR),
     record(210, "BAD", 1, nan, fetched=410),

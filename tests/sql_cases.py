@@ -49,6 +49,8 @@ EXPECTED_SQL = {
     bar_history.bar_snapshot: bar_history_sql.HISTORY_AFTER_SNAPSHOT,
     bar_history.snapshot_changes: bar_history_sql.SNAPSHOT_CHANGES,
     bar_history.bar_history_backfill: bar_history_sql.BACKFILLED_HISTORY,
+    bar_history.feed_glitches: bar_history_sql.GLITCHES,
+    bar_history.stock_splits: bar_history_sql.SPLITS,
     bar_history.bars_as_of: bar_history_sql.BARS_AS_OF,
     bar_history.bar_restatements: bar_history_sql.RESTATEMENTS,
     bar_history.history_integrity_audit: bar_history_sql.BROKEN_LINKS,

@@ -140,6 +140,17 @@ def test_an_incremental_refresh_covers_loads_that_had_none(spark, inputs, wareho
     assert_matches_sql(warehouse.read("stored_metrics"), folder, price_models_sql.PRICE_METRICS)
 
 
+def test_splits_and_glitches_are_told_apart(spark, odd_dir):
+    assert sorted(bar_history.stock_splits(spark, odd_dir).collect()) == [
+        ("SPLIT", 0.1, moment(402), day(3), day(4), 2),
+        ("SPLIT", 2.0, moment(402), day(1), day(2), 2),
+    ]
+    assert sorted(bar_history.feed_glitches(spark, odd_dir).collect()) == [
+        ("SPLIT", day(5), moment(402), moment(403), 0, 10),
+        ("WALK", day(100), moment(405), moment(406), 2, 3),
+    ]
+
+
 def test_sorted_metrics_are_in_key_order(spark, odd_dir):
     keys = [row[:2] for row in price_models.sorted_metrics(spark, odd_dir).collect()]
     assert keys == sorted(keys)

@@ -51,6 +51,13 @@ def test_late_files_are_joined_and_a_failed_audit_keeps_the_live_summary(spark,
     assert session_ids(warehouse.read("session_summary_candidate")) == ["s1", "s1", "s2"]
 
 
+def test_a_unique_candidate_becomes_the_live_summary(spark, inputs, warehouse):
+    folder = inputs.land(session_channels=[(1, "s1", "web"), (2, None, "ads")], session_times=[("s1", None)])
+    candidate = sessions.job_session_summary(spark, folder, warehouse.root)
+    assert_matches_sql(candidate, folder, sessions_sql.AUDITED_CANDIDATE)
+    assert session_ids(warehouse.read("session_summary")) == ["s1"]
+
+
 def test_the_repair_quarantines_conflicts_and_null_ids(spark, odd_dir, warehouse):
     sessions.session_summary_repair(spark, odd_dir, warehouse.root)
     set_aside = warehouse.read("session_quarantine").groupBy("session_id", "reason").sum("copies")

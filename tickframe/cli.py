@@ -27,7 +27,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, job in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
                 takes_input = list(inspect.signature(job).parameters)[:2] == ["spark", "input_dir"]
-                if takes_input and not name.startswith("_") and typing.get_type_hints(job)["return"] is DataFrame:
+                if takes_input and job.__module__ == module.name and not name.startswith("_"):
                     found[name] = job
     return found
 

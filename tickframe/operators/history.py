@@ -110,12 +110,23 @@ def versions_from_observations(
     return along_timelines(needed, key, seen_at, build, rows_per_window)
 
 
+def with_neighbours(
+    versions: DataFrame, key: Sequence[str], value: Column, rows_per_window: int = ROWS_PER_WINDOW
+) -> DataFrame:
+    """Add each version's ``position`` in its key, and ``value`` in the versions ``before`` and ``after`` it."""
+
+    def link(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.link(rows, value)
+
+    return along_timelines(versions, key, "valid_from", link, rows_per_window)
+
+
 def corrections(
     versions: DataFrame, key: Sequence[str], tracked: Sequence[str], rows_per_window: int = ROWS_PER_WINDOW
 ) -> DataFrame:
     """The versions that differ from the one before, with ``version_no``, ``changed_columns`` and ``before``."""
     values, before = F.struct(*tracked), F.col("before")
-    linked = along_timelines(versions, key, "valid_from", lambda rows, t: t.link(rows, values), rows_per_window)
+    linked = with_neighbours(versions, key, values, rows_per_window)
     return linked.where(before.isNotNull() & ~values.eqNullSafe(before)).select(
         *versions.columns,
         F.col("position").alias("version_no"),
@@ -136,6 +147,6 @@ def broken_links(versions: DataFrame, key: Sequence[str], rows_per_window: int =
             "last_closed": end.isNotNull() & next_start.isNull(),
         }
     )
-    linked = along_timelines(versions, key, "valid_from", lambda rows, t: t.link(rows, start), rows_per_window)
+    linked = with_neighbours(versions, key, start, rows_per_window)
     judged = linked.select(*key, start, end, next_start.alias("next_from"), problem.alias("problem"))
     return judged.where(F.col("problem").isNotNull())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from tickframe import tables
 from tickframe.functions.text import bar_key_text
 from tickframe.operators import bars, cleaning, history, restatements
 from tickframe.schemas import BAR_KEY, TRACKED
+from tickframe.session import materialize
 from tickframe.sinks.loads import refresh, snapshot
 from tickframe.sinks.warehouse import Table, Warehouse
 from tickframe.sources.inputs import read_input
@@ -55,13 +56,30 @@ def snapshot_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     return compared.select(*BAR_KEY, "status", *closes, "old.valid_from")
 
 
-def bar_history_backfill(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build, as a table of its own, the history that a snapshot after every landed fetch would have left."""
+def _fetched_versions(spark: SparkSession, input_dir: str, tracked: Sequence[str]) -> DataFrame:
     fetched = cleaning.clean(read_input(spark, input_dir, "raw_bars"))
-    versions = history.versions_from_observations(
-        fetched, BAR_KEY, TRACKED, *cleaning.FETCH_ORDER, as_stored=cleaning.with_stored_types
+    return history.versions_from_observations(
+        fetched, BAR_KEY, tracked, *cleaning.FETCH_ORDER, as_stored=cleaning.with_stored_types
     )
-    return refresh(Warehouse(spark, warehouse_dir), tables.FETCH_HISTORY, versions)
+
+
+def bar_history_backfill(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Build, as a table of its own, the history that a snapshot after every landed fetch would have left."""
+    return refresh(Warehouse(spark, warehouse_dir), tables.FETCH_HISTORY, _fetched_versions(spark, input_dir, TRACKED))
+
+
+def feed_glitches(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The closes that the feed reported for a while and then took back, and when a load would have stored them."""
+    return restatements.glitches(materialize(_fetched_versions(spark, input_dir, ["close_price"])))
+
+
+def stock_splits(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The stock splits that show in restated fetches, and how far back the feed has restated each symbol.
+
+    A load replaces only the bars within its lookback, so indicators jump at ``restated_from`` until the
+    symbol's older bars are fetched again.
+    """
+    return restatements.splits(materialize(_fetched_versions(spark, input_dir, ["close_price", "volume"])))
 
 
 def bars_as_of(spark: SparkSession, input_dir: str, at: datetime = DEFAULT_AS_OF_TIME) -> DataFrame:

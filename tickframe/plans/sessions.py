@@ -82,13 +82,12 @@ def job_session_summary(spark: SparkSession, input_dir: str, warehouse_dir: str
     Returns the candidate, with the number of rows that share each id and whether it was published.
     """
     swap = audited_swap(Warehouse(spark, warehouse_dir), SUMMARY, session_summary(spark, input_dir), SUMMARY_KEY)
-    # Against a written table the join can be broadcast or split by skew; against an aggregate it cannot.
-    repeats = materialize(checks.repeated_keys(swap.candidate, SUMMARY_KEY))
-    return swap.candidate.join(repeats, list(SUMMARY_KEY), "left").select(
-        *sessions.SUMMARY_COLUMNS,
-        F.coalesce("cnt", F.lit(1)).alias("key_rows"),
-        F.lit(swap.published).alias("published"),
-    )
+    counted = swap.candidate.withColumn("key_rows", F.lit(1).cast("bigint"))
+    if not swap.published:
+        # Against a written table the join can be broadcast or split by skew; against an aggregate it cannot.
+        repeats = materialize(checks.repeated_keys(swap.candidate, SUMMARY_KEY))
+        counted = counted.join(repeats, list(SUMMARY_KEY), "left").withColumn("key_rows", F.coalesce("cnt", "key_rows"))
+    return counted.select(*sessions.SUMMARY_COLUMNS, "key_rows", F.lit(swap.published).alias("published"))
 
 
 def publish_repaired_summary(warehouse: Warehouse, channels: DataFrame, times: DataFrame) -> DataFrame:
