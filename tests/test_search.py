@@ -38,6 +38,12 @@ def clustered(count, clusters=30, spread=0.3, dimension=24):
     return {f"d{number:05d}": point.tolist() for number, point in enumerate(points.astype(np.float32))}
 
 
+def with_copies(vectors, count):
+    """The vectors, and ``count`` copies of the first at various lengths."""
+    first = np.array(vectors["d00000"], np.float32)
+    return vectors | {f"copy{number}": (first * (1 + number // 2 / 7)).tolist() for number in range(count)}
+
+
 def as_table(spark, vectors, id_column="doc_id"):
     return small_table(spark, vectors.items(), f"{id_column} string, embedding array<float>").repartition(3)
 
@@ -98,8 +104,7 @@ def test_similar_movies(spark, either_dir):
 
 
 def test_a_deep_index_with_a_third_of_the_vectors_equal(spark):
-    vectors = clustered(1200)
-    vectors |= {f"copy{number}": vectors["d00000"] for number in range(600)}
+    vectors = with_copies(clustered(1200), 600)
     built = index.build_index(as_table(spark, vectors), max_leaf_size=20, fan_out=10)
     assert built.depth == 2 and built.beam < 15
     assert max(row["count"] for row in built.members.groupBy("cell").count().collect()) < 150
@@ -143,8 +148,7 @@ def test_cells_are_stable_stored_and_repeatable(spark, either_dir, warehouse):
 
 
 def test_cells_settle_beyond_the_seeding_sample_and_keep_copies_together(spark):
-    vectors = clustered(8000, spread=1)
-    vectors |= {f"copy{number}": vectors["d00000"] for number in range(4000)}
+    vectors = with_copies(clustered(8000, spread=1), 4000)
     _, assignment = cells.stable_cells(as_table(spark, vectors))
     assert_stable_cells(assignment, vectors)
     assert assignment.where("doc_id LIKE 'copy%'").select("cell_no").distinct().count() == 1

@@ -6,6 +6,7 @@ shuffles blocks of bounded size, and only the pairs worth keeping ever become ro
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -49,6 +50,16 @@ def as_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
+def as_packed(matrix: np.ndarray) -> list[bytes]:
+    """The rows of a matrix as a binary column; see ``packed``."""
+    return [row.tobytes() for row in matrix.astype(_PACKED_TYPE)]
+
+
+def directions(points: np.ndarray) -> list[bytes]:
+    """A short key for each unit vector, equal for those that agree to six places."""
+    return [hashlib.blake2b(row, digest_size=16).digest() for row in np.rint(points * 1e6).astype(np.int32)]
+
+
 def products(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """The dot products of all left and right rows, a few left rows at a time, with the first one's index."""
     step = max(64, _SCORES_AT_ONCE // len(right))
@@ -77,8 +88,7 @@ def packed(rows: DataFrame) -> DataFrame:
         return rows
 
     def pack(block: pa.Table) -> dict:
-        vectors = [vector.tobytes() for vector in as_matrix(block).astype(_PACKED_TYPE)]
-        return {name: block[name] for name in block.column_names} | {"embedding": vectors}
+        return {name: block[name] for name in block.column_names} | {"embedding": as_packed(as_matrix(block))}
 
     return map_blocks(rows, pack, rows.withColumn("embedding", F.lit(None).cast("binary")).schema)
 

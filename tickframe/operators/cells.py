@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickframe.operators.blocks import as_matrix, as_vectors, map_blocks, packed, products, unit_rows
+from tickframe.operators.blocks import as_matrix, as_vectors, directions, map_blocks, packed, products, unit_rows
 from tickframe.session import materialize, small_table
 
 CELLS = 16
@@ -57,7 +57,8 @@ def seed_centres(rows: DataFrame, samples_per_cell: int, attempts: int = 1, min_
 
 def _k_means(points: np.ndarray, count: int, seed: int) -> np.ndarray:
     """Up to ``count`` centres. Starting from random distinct points gives dense regions more of them."""
-    distinct = {point.tobytes(): point for point in np.random.default_rng(seed).permutation(points)}
+    shuffled = np.random.default_rng(seed).permutation(points)
+    distinct = dict(zip(directions(shuffled), shuffled, strict=True))
     centres = np.stack(list(distinct.values())[:count])
     for _ in range(_SEEDING_PASSES):
         centres = unit_rows(_sum_by(_nearest(points, centres), points)[2])

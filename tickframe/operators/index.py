@@ -18,7 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickframe.operators import search
-from tickframe.operators.blocks import as_matrix, as_vectors, meet_broadcast, meet_within, packed, products, unit_rows
+from tickframe.operators.blocks import (
+    as_matrix,
+    as_packed,
+    as_vectors,
+    directions,
+    map_blocks,
+    meet_broadcast,
+    meet_within,
+    packed,
+    products,
+    unit_rows,
+)
 from tickframe.operators.cells import MAX_CELLS_PER_SPLIT, is_sampled, seed_centres
 from tickframe.operators.keys import top_per_key
 from tickframe.operators.unions import stack
@@ -56,7 +67,7 @@ def build_index(
     fan_out: int = MAX_CELLS_PER_SPLIT,
 ) -> VectorIndex:
     """Index one usable ``embedding`` per ``doc_id``, aiming to find the share ``recall`` of the true hits."""
-    members = materialize(_without_surplus_copies(packed(vectors.select("doc_id", "embedding")), max_hits))
+    members = materialize(_without_surplus_copies(vectors, max_hits))
     total = members.count()
     # Around the square root, choosing leaves and scoring their members cost about the same.
     leaf_size = min(max(2 * math.sqrt(total), 8 * max_hits), max_leaf_size)
@@ -105,12 +116,19 @@ def nearest_neighbours(vectors: DataFrame, count: int = search.HITS, recall: flo
 
 
 def _without_surplus_copies(vectors: DataFrame, max_hits: int) -> DataFrame:
-    """Equal vectors tie for every query, so only those with the smallest ids can ever be hits.
+    """Pack the vectors, keeping only the smallest ids of those that point the same way.
 
-    Leaving the others out keeps a large group of copies from becoming one leaf that no split can reduce.
+    They tie for every query, so the others can never be hits. Leaving them out keeps a large group of copies
+    from becoming one leaf that no split can reduce.
     """
-    fingerprinted = vectors.withColumn("fingerprint", F.md5("embedding"))
-    return top_per_key(fingerprinted, ["fingerprint"], [F.col("doc_id")], max_hits, "copy_no").select(*vectors.columns)
+
+    def with_direction(block: pa.Table) -> dict:
+        matrix = as_matrix(block)
+        return {"doc_id": block["doc_id"], "embedding": as_packed(matrix), "direction": directions(unit_rows(matrix))}
+
+    schema = StructType.fromDDL("doc_id string, embedding binary, direction binary")
+    described = map_blocks(vectors.select("doc_id", "embedding"), with_direction, schema)
+    return top_per_key(described, ["direction"], [F.col("doc_id")], max_hits, "copy_no").select("doc_id", "embedding")
 
 
 def _visits(routes: DataFrame) -> DataFrame:
