@@ -98,12 +98,10 @@ def versions_from_observations(
     values = F.struct(*tracked)
 
     def build(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        def changes(moments: DataFrame) -> DataFrame:
-            linked = timeline.link(moments, values)
-            return linked.where(~values.eqNullSafe(F.col("before"))).select(*key, *tracked, seen_at)
-
-        starts = changes(timeline.one_per_moment(rows, tie_break))
-        versions = timeline.link(changes(as_stored(starts)) if as_stored else starts, F.col(seen_at))
+        moments = timeline.one_per_moment(rows, tie_break)
+        if as_stored:
+            moments = as_stored(timeline.thinned(moments, values))
+        versions = timeline.link(timeline.changes(moments, values), F.col(seen_at))
         return versions.select(*key, *tracked, F.col(seen_at).alias("valid_from"), F.col("after").alias("valid_to"))
 
     needed = observations.select(*key, *tracked, seen_at, tie_break)

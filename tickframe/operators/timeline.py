@@ -30,6 +30,14 @@ class Timeline:
         """Make ``order`` unique by keeping the greatest ``tie_break``, in the shuffle that ``link`` needs anyway."""
         return latest_per_key(rows.repartition(*self.key), [*self.key, self.order], [tie_break])
 
+    def changes(self, rows: DataFrame, value: Column) -> DataFrame:
+        """The rows whose ``value``, which is never null, differs from that of the row before."""
+        return self.link(rows, value).where(~value.eqNullSafe(F.col("before"))).drop("position", "before", "after")
+
+    def thinned(self, rows: DataFrame, value: Column) -> DataFrame:
+        """The rows without those repeats of ``value`` that can be found at no cost in shuffles."""
+        return self.changes(rows, value)
+
     def link(self, rows: DataFrame, value: Column) -> DataFrame:
         """Add ``position`` (from 1), and ``before`` and ``after``: ``value`` in the neighbouring rows."""
         window = Window.partitionBy(*self.key).orderBy(self.order)
@@ -43,15 +51,22 @@ class Timeline:
 
 
 class SlicedTimeline(Timeline):
-    """The same result as ``Timeline``, at the cost of more shuffles, with no key gathered in one task."""
+    """The same result as ``Timeline``, at the cost of more shuffles, with no key gathered in one task.
+
+    ``link`` leaves a column ``slice`` on the rows, and reuses it if they are linked again.
+    """
 
     def one_per_moment(self, rows: DataFrame, tie_break: str) -> DataFrame:
         return latest_per_key(rows, [*self.key, self.order], [tie_break])
 
+    def thinned(self, rows: DataFrame, value: Column) -> DataFrame:
+        return rows
+
     def link(self, rows: DataFrame, value: Column) -> DataFrame:
-        sliced = rows.repartitionByRange(*self.key, self.order).withColumn("slice", F.spark_partition_id())
+        if "slice" not in rows.columns:
+            rows = rows.repartitionByRange(*self.key, self.order).withColumn("slice", F.spark_partition_id())
         in_slice = Window.partitionBy(*self.key, "slice").orderBy(self.order)
-        linked = Timeline([*self.key, "slice"], self.order).link(sliced, value)
+        linked = Timeline([*self.key, "slice"], self.order).link(rows, value)
         linked = linked.withColumn("ends_slice", F.lead(self.order).over(in_slice).isNull())
 
         # The first and last rows of a key's slices share a window; all other rows stay in their slice.
@@ -67,7 +82,7 @@ class SlicedTimeline(Timeline):
         )
         offset = F.coalesce(F.first("rows_before").over(in_slice), F.lit(0))
         numbered = joined_up.withColumn("position", (offset + F.col("position")).cast("int"))
-        return numbered.drop("slice", "ends_slice", "rows_before")
+        return numbered.drop("ends_slice", "rows_before")
 
 
 def along_timelines(
@@ -82,4 +97,5 @@ def along_timelines(
     if hot is None:
         return work(rows, Timeline(key, order))
     ordinary = work(rows.join(hot, list(key), "left_anti"), Timeline(key, order))
-    return ordinary.unionByName(work(rows.join(hot, list(key), "left_semi"), SlicedTimeline(key, order)))
+    heavy = work(rows.join(hot, list(key), "left_semi"), SlicedTimeline(key, order))
+    return ordinary.unionByName(heavy.drop("slice"))
