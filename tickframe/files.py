@@ -13,7 +13,7 @@ class Files:
     def __init__(self, spark: SparkSession, root: str):
         self._jvm = spark._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._system = self._path(str(root)).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))

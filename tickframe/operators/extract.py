@@ -48,13 +48,17 @@ def _within_reach(runs: DataFrame, bars: DataFrame) -> DataFrame:
     return bars.where(F.col("bar_date") >= runs.agg(earliest).scalar())
 
 
+def _never_broadcast(asked: DataFrame) -> DataFrame:
+    """The optimizer sizes requests as if each run named one symbol, so its size check cannot be trusted."""
+    return asked.hint("merge")
+
+
 def requested_bars(runs: DataFrame, bars: DataFrame) -> DataFrame:
     """For each run, the bars of its symbols within its lookback. ``bars`` has one row per symbol and date.
 
     Nearly every run names the same index fund, so the requests for a hot symbol are spread over many tasks.
     """
-    # The optimizer sizes the requests as if each run named one symbol, so it must not choose to broadcast them.
-    matches = skew_join(requests(runs).hint("merge"), _within_reach(runs, bars), ["symbol"], right_is_even=True)
+    matches = skew_join(_never_broadcast(requests(runs)), _within_reach(runs, bars), ["symbol"], right_is_even=True)
     return matches.where(is_within(F.col("as_of"), F.col("lookback_days"))).select("run_id", *bars.columns)
 
 
@@ -62,7 +66,7 @@ def bars_in_demand(runs: DataFrame, bars: DataFrame) -> DataFrame:
     """The bars that any run asks for. A symbol's requests of one day are merged into the longest first."""
     longest = requests(runs).groupBy(F.col("symbol").alias("asked"), "as_of").agg(F.max("lookback_days").alias("days"))
     is_asked = (F.col("symbol") == F.col("asked")) & is_within(F.col("as_of"), F.col("days"))
-    return _within_reach(runs, bars).join(longest, is_asked, "left_semi")
+    return _within_reach(runs, bars).join(_never_broadcast(longest), is_asked, "left_semi")
 
 
 def coverage(runs: DataFrame, records: DataFrame) -> DataFrame:

@@ -18,7 +18,9 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *t
 
 def newer_than(rows: DataFrame, stored: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The rows whose key is not stored, or is stored only with a smaller value in the column ``order``."""
-    newest = stored.groupBy(*key).agg(F.max(order).alias("newest_stored"))
+    # For few rows the semi join is broadcast, and the stored table is scanned without being shuffled.
+    same_keys = stored.join(rows.select(*key), list(key), "left_semi")
+    newest = same_keys.groupBy(*key).agg(F.max(order).alias("newest_stored"))
     is_newer = F.col("newest_stored").isNull() | (F.col(order) > F.col("newest_stored"))
     return rows.join(newest, list(key), "left").where(is_newer).drop("newest_stored")
 

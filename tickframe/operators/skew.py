@@ -12,10 +12,13 @@ from tickframe.operators.unions import stack
 # The hot keys are broadcast, so only this many of the heaviest are split. Any other key holds less than
 # one part in this many of the rows, and is handled exactly in the ordinary way.
 MAX_HOT_KEYS = 50_000
-JOIN_ROWS_PER_TILE = 20_000
+# A tile of a join then gives at most 25 million rows.
+JOIN_ROWS_PER_TILE = 5_000
 TILE = ("left_piece", "right_piece")
 
 _SAMPLED_PER_PIECE = 64
+# Far more than any cluster has tasks, and few enough to be listed in one row.
+_MAX_PIECES = 2**22
 
 
 def hot_keys(tables: Sequence[DataFrame], key: Sequence[str], rows_per_piece: int) -> DataFrame | None:
@@ -60,7 +63,7 @@ def tile_hot_keys(
         return left, right, list(key)
 
     def pieces(side: int) -> Column:
-        return F.coalesce(F.get("pieces", side), F.lit(1))
+        return F.least(F.coalesce(F.get("pieces", side), F.lit(1)), F.lit(_MAX_PIECES))
 
     def spread(rows: DataFrame, side: int) -> DataFrame:
         # The input partition separates exact copies. Unlike a random number, it is the same after a retry.

@@ -17,6 +17,7 @@ from tickframe.sinks.loads import refresh, snapshot
 from tickframe.sinks.warehouse import Table, Warehouse
 from tickframe.sources.inputs import read_input
 
+# Fixed defaults make a run repeatable. Scheduled runs pass their own time as ``at``.
 DEFAULT_SNAPSHOT_TIME = datetime(2024, 12, 1, 3)
 DEFAULT_AS_OF_TIME = datetime(2024, 7, 2, 3)
 

@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL that the ``*_sql`` modules share. Upper-case names are common table expressions."""
+"""Pieces of DuckDB SQL that the ``*_sql`` modules share: expressions, column lists and WITH clauses."""
 
 FEED_HEADER = "['Date', 'Open', 'High', 'Low', 'Close', 'Adj Close', 'Volume']"
 TRACKED = "open_price, high_price, low_price, close_price, volume"

@@ -50,6 +50,7 @@ class Table:
 
     @property
     def partitions(self) -> frozenset[str]:
+        """The stored partitions. A table without ``partition_by`` has a single one, named by the empty string."""
         return frozenset(map(_partition_of, self.folders))
 
     def changed_since(self, earlier: Table) -> frozenset[str]:
@@ -133,7 +134,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/") if root else scratch_folder(spark, "warehouse")
+        self.root = str(root).rstrip("/") if root else scratch_folder(spark, "warehouse")
         self.files = Files(spark, self.root)
         self._listings = f"{self.root}/_published"
 
@@ -159,6 +160,7 @@ class Warehouse:
         return self.open(TableSpec(name)).rows()
 
     def table_names(self) -> list[str]:
+        """The names of all published tables."""
         return sorted(self._latest()[1])
 
     def retired_folders(self) -> list[str]:
