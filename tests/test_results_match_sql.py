@@ -1,14 +1,32 @@
+"""Every result that SQL can state, on the hand-made edge cases and on the sample tables."""
+
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_same_table, run_sql
 from tests.sql_cases import EXPECTED_SQL
 
 
-@pytest.mark.parametrize("job", EXPECTED_SQL)
-def test_on_edge_cases(spark, odd_dir, job):
-    assert_matches_sql(job(spark, odd_dir), odd_dir, EXPECTED_SQL[job])
+@pytest.fixture(scope="module", params=["odd_dir", "sample_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, folder, request):
+    """The selected jobs' results, computed a few at a time, because on small tables a job leaves most cores idle."""
+
+    def run(job):
+        return job(spark, folder).toArrow()
+
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(run, job) for job in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("job", EXPECTED_SQL)
-def test_on_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), sample_dir, EXPECTED_SQL[job])
+def test_result_matches_sql(results, folder, job):
+    assert_same_table(results[job].result(), run_sql(folder, EXPECTED_SQL[job]))
