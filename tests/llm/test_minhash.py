@@ -2,6 +2,7 @@ import random
 import re
 from itertools import combinations
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from tickframe.llm import queries
 from tickframe.llm.components import connected_components
 from tickframe.llm.corpus import read_table
 from tickframe.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
+from tickframe.llm.queries_sql import NEAR_DUPLICATE_GROUPS
 from tickframe.llm.tiles import in_tiles, pairs_to_compare
 from tickframe.session import small_table
 
@@ -47,9 +49,12 @@ def test_families_chains_and_boilerplate_equal_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == by_brute_force(rows, 85)
 
 
-def test_the_sample_equals_brute_force(spark, sample_dir):
-    rows = read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
-    assert sorted(map(tuple, queries.minhash_dedup(spark, sample_dir).collect())) == by_brute_force(rows, 85)
+def test_the_sample_equals_brute_force_and_its_sql(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents").select("doc_id", "text")
+    found = sorted(map(tuple, queries.minhash_dedup(spark, sample_dir).collect()))
+    assert found == by_brute_force(docs.collect(), 85)
+    with duckdb.connect() as database:
+        assert found == sorted(database.register("documents", docs.toArrow()).sql(NEAR_DUPLICATE_GROUPS).fetchall())
 
 
 def test_dropping_keeps_one_whole_row_per_group(spark):

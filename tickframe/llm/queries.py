@@ -5,24 +5,56 @@ Results are digests, one small row per document or piece, that can be compared b
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm import minhash, repeats, token_store
-from tickframe.llm.corpus import read_table
+from tickframe.functions.once import as_fixed_column
+from tickframe.llm import (
+    decontamination,
+    language_model,
+    minhash,
+    nn_descent,
+    packing,
+    pseudonyms,
+    quality,
+    quality_views,
+    repeats,
+    token_store,
+    toxicity,
+)
+from tickframe.llm.corpus import fold, one_text_per_id, read_table
 from tickframe.session import scratch_folder
 
+PSEUDONYM_KEY = "spark.tickframe.pseudonym.secret"
+
 
 def default_tokenizer() -> str:
     """The word-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The session's ``spark.tickframe.pseudonym.secret``. The fallback is public, so it is only fit for trials."""
+    return spark.conf.get(PSEUDONYM_KEY, "a public key for trials")
+
+
 def minhash_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's group of near duplicates: five-word shingles, and a Jaccard similarity of 0.85 or more."""
     return minhash.near_duplicates(read_table(spark, input_dir, "documents"), minhash.MinHash(percent=85))
 
 
+def embedding_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every vector's links and group among the vectors of its label, at a cosine of 0.93 or more."""
+    return nn_descent.near_duplicates(read_table(spark, input_dir, "embeddings"), nn_descent.Descent(threshold=0.93))
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's toxicity, by a lexicon learned without the labels of the fifth that is held out."""
+    docs, held_out = read_table(spark, input_dir, "documents"), fold(5) == 0
+    lexicon = toxicity.learn_lexicon(docs, read_table(spark, input_dir, "labels").where(~held_out))
+    return _classified(docs.select("doc_id", toxicity.toxicity("text", lexicon).alias("score")), held_out)
+
+
 def token_shards(spark: SparkSession, input_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Write all documents into a token store with end id 2, read it back, and give each one's place and checksum."""
     folder = scratch_folder(spark, "tokens")
@@ -42,3 +74,72 @@ def suffix_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document, whether it is contaminated, the benchmark items that it holds and its closest similarity."""
+    docs = read_table(spark, input_dir, "documents")
+    leaks = decontamination.find_leaks(docs, read_table(spark, input_dir, "benchmark"))
+    found = leaks.groupBy("doc_id").agg(
+        F.count_distinct("item_id").alias("n_items"), F.max(F.struct("similarity", "item_id")).alias("closest")
+    )
+    return (
+        docs.select("doc_id")
+        .join(found, "doc_id", "left")
+        .select(
+            "doc_id",
+            F.col("closest").isNotNull().alias("contaminated"),
+            F.coalesce("n_items", F.lit(0)).alias("n_items"),
+            F.coalesce("closest.similarity", F.lit(0.0)).alias("similarity"),
+            F.col("closest.item_id").alias("closest_item"),
+        )
+    )
+
+
+def pii_pseudonyms(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's text with pseudonyms for its personal data, and how many values were replaced."""
+    rewritten = as_fixed_column(pseudonyms.pseudonymized("text", pseudonym_key(spark)))
+    docs = read_table(spark, input_dir, "documents").select("doc_id", rewritten.alias("rewritten"))
+    return docs.select("doc_id", "rewritten.text", F.size("rewritten.kinds").cast("long").alias("n_replaced"))
+
+
+def sequence_packing(spark: SparkSession, input_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """The place of every piece of every document in sequences of 4,096 tokens, with end id 1."""
+    return packed_pieces(read_table(spark, input_dir, "documents"), tokenizer_path)
+
+
+def packed_pieces(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 4096) -> DataFrame:
+    """Pack documents, with a checksum in place of each piece's ids."""
+    pieces = packing.cut_pieces(docs, tokenizer_path or default_tokenizer(), capacity, end_id=1)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
+def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's quality, co-trained without the labels of the fifth that is held out.
+
+    A page belongs to the document whose id ends the path of its address.
+    """
+    docs, held_out = read_table(spark, input_dir, "documents"), fold(5) == 0
+    named_id = F.regexp_extract(F.try_parse_url("url", F.lit("PATH")), r"/(\d+)(?:\.\w+|/)?$", 1).try_cast("long")
+    metadata = quality_views.page_metadata(docs, read_table(spark, input_dir, "pages").withColumn("doc_id", named_id))
+    return _classified(quality.score_quality(docs, metadata, read_table(spark, input_dir, "labels").where(~held_out)), held_out)
+
+
+def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model trained without the seventh that is held out."""
+    docs, held_out = one_text_per_id(read_table(spark, input_dir, "documents")), fold(7) == 2
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def _classified(scores: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, *scores.drop("doc_id", "score").columns)
