@@ -4,6 +4,7 @@ import pytest
 
 from tests import odd_rows
 from tests.inputs import InputFolder
+from tickframe.schemas import INPUT_SCHEMAS
 from tickframe.session import build_session, single_machine
 from tickframe.sinks.warehouse import Warehouse
 
@@ -33,6 +34,12 @@ def odd_dir(spark, tmp_path_factory):
     return InputFolder(tmp_path_factory.mktemp("odd")).land(**odd_rows.TABLES)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    """All input tables, without rows."""
+    return InputFolder(tmp_path_factory.mktemp("empty")).land(**dict.fromkeys(INPUT_SCHEMAS, ()))
+
+
 @pytest.fixture(params=["odd_dir", "sample_dir"])
 def either_dir(request):
     return request.getfixturevalue(request.param)

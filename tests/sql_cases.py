@@ -42,6 +42,8 @@ EXPECTED_SQL = {
     price_load.merge_actions: price_load_sql.MERGE_ACTIONS,
     price_load.price_load_catch_up: price_load_sql.LOAD_LEDGER,
     price_models.job_price_indicators: price_models_sql.METRICS_AFTER_LOAD,
+    price_models.job_price_dashboard: price_models_sql.MONTHLY_OVERVIEW,
+    price_load.job_watchlist_load: price_load_sql.RUN_LEDGER,
     price_models.job_price_models: price_models_sql.MODEL_RUN_REPORT,
     price_models.price_metrics: price_models_sql.PRICE_METRICS,
     price_models.sorted_metrics: price_models_sql.SORTED_METRICS,
@@ -50,7 +52,6 @@ EXPECTED_SQL = {
     bar_history.snapshot_changes: bar_history_sql.SNAPSHOT_CHANGES,
     bar_history.bar_history_backfill: bar_history_sql.BACKFILLED_HISTORY,
     bar_history.feed_glitches: bar_history_sql.GLITCHES,
-    bar_history.stock_splits: bar_history_sql.SPLITS,
     bar_history.bars_as_of: bar_history_sql.BARS_AS_OF,
     bar_history.bar_restatements: bar_history_sql.RESTATEMENTS,
     bar_history.history_integrity_audit: bar_history_sql.BROKEN_LINKS,
@@ -87,6 +88,7 @@ EXPECTED_SQL = {
     forecasts.forecast_rolling_backtest: forecasts_sql.ROLLING_BACKTEST,
     forecasts.forecast_vs_actuals: forecasts_sql.FORECASTS_BESIDE_CLOSES,
     sessions.job_session_load: sessions_sql.TABLES_AFTER_LOAD,
+    sessions.job_session_reports: sessions_sql.WEEKLY_TRAFFIC_AFTER_LOAD,
     sessions.job_sessions: sessions_sql.SUMMARY_OF_DELIVERIES,
     sessions.job_session_summary: sessions_sql.AUDITED_CANDIDATE,
     sessions.session_summary: sessions_sql.JOINED_SESSIONS,

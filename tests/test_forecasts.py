@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pytest import approx
 
 from tests import odd_rows
@@ -79,3 +80,8 @@ def test_the_pooled_model_does_not_look_ahead(spark, inputs):
     before = predictions_up_to_day_80(inputs.land(daily_bars=odd_rows.TABLES["daily_bars"]))
     after = predictions_up_to_day_80(inputs.land(daily_bars=[stored_bar("WALK", 80, 999, loaded=500)]))
     assert before == after != []
+
+
+def test_a_horizon_below_one_is_refused(spark, odd_dir):
+    with pytest.raises(ValueError, match="horizon"):
+        forecasts.forecast_predict(spark, odd_dir, horizon=0)

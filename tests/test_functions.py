@@ -48,6 +48,7 @@ def test_hit_line_always_ends_in_dots(check):
 def test_object_names(check):
     with_a = ['[{"id":1,"name":"A"},{"id":2},{"name":""}]', "[{'id':1,'name':'A'}]", '[1,{"name":"A"},{"name":2}]']
     without = ['{"name":"A"}', "oops", "[]", None, "5", "[{'id':None,'name':'A'}]", '[{"name":"A"}]]']
+    without += ['[{"name":"A"}]' + rest for rest in ('],"x":[1', ',"x":[]', '},"body":{"value":[]', "}}")]
     repeated_key = ('[{"name":"A","name":"B"}]', ["B"])
     apostrophe = ("""[{'name': "it's"}]""", ["it's"])
     cases = [(cell, ["A"]) for cell in with_a] + [(cell, []) for cell in without]
@@ -60,7 +61,9 @@ def test_csv_fields(check):
         ('"a,""b""","",c', ['a,"b"', None, "c"]),
         ('"' + 'x""' * 50_000 + '"', ['x"' * 50_000]),
         ('"open', None),
-        ('a"b,c', None),
+        ('a,"open"",b', None),
+        ('1,s1,say "hi" now', ["1", "s1", 'say "hi" now']),
+        ('a"b,"c,"d"e', ['a"b', 'c,d"e']),
     ]
     check(lambda line: F.transform(csv_text.split_fields(line), csv_text.field_value), cases)
 

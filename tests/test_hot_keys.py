@@ -44,7 +44,10 @@ def test_a_key_that_is_hot_on_both_sides_is_joined_whole_in_small_tiles(spark):
         assert side.groupBy("k", *skew.TILE).count().agg(F.max("count")).first()[0] <= 40
 
 
-def test_exact_copies_are_spread_too(spark):
-    copies = spark.range(0, 640, numPartitions=32).select(F.lit(1).alias("k"))
-    spread, _, tile = skew.tile_hot_keys(copies, copies.limit(1), ["k"], 20)
-    assert spread.select(*tile).distinct().count() > 10
+@pytest.mark.parametrize("partitions", [1, 32])
+def test_exact_copies_on_both_sides_are_spread_evenly(spark, partitions):
+    left = spark.range(0, 300, numPartitions=partitions).selectExpr("if(id < 290, 0, id) AS k", "'left' AS a")
+    right = left.selectExpr("k", "CAST(NULL AS INT) AS b")
+    assert_same_rows(skew.skew_join(left, right, ["k"], rows_per_tile=20), left.join(right, "k"))
+    for side in skew.tile_hot_keys(left, right, ["k"], 20)[:2]:
+        assert side.groupBy("k", *skew.TILE).count().agg(F.max("count")).first()[0] == 20

@@ -20,7 +20,7 @@ def test_daily_runs_add_up_and_a_rerun_changes_nothing(spark, inputs, warehouse)
 
     history = warehouse.read("bar_history")
     price_models.job_price_indicators(spark, folder, warehouse.root, at=moment(422))
-    assert_matches_sql(warehouse.read("bars"), folder, price_load_sql.LOADED_PRICES)
+    assert_matches_sql(warehouse.read("bars").drop("record_id"), folder, price_load_sql.LOADED_PRICES)
     assert_same_rows(warehouse.read("bar_history"), history)
     staged = spark.table("staged_bars")
     assert staged.subtract(history.where("valid_to IS NULL").select(*staged.columns)).isEmpty()
@@ -65,7 +65,7 @@ def test_catching_up_keeps_the_loads_before_a_faulty_one_and_resumes_there(spark
     mended = InputFolder(tmp_path / "mended").land(daily_bars=earlier, raw_bars=good)
     ledger = price_load.price_load_catch_up(spark, mended, warehouse.root, loads_per_step=1)
     assert_matches_sql(ledger, mended, price_load_sql.LOAD_LEDGER)
-    assert_matches_sql(warehouse.read("bars"), mended, price_load_sql.LOADED_PRICES)
+    assert_matches_sql(warehouse.read("bars").drop("record_id"), mended, price_load_sql.LOADED_PRICES)
 
     done = warehouse.open(tables.BARS).version
     price_load.price_load_catch_up(spark, mended, warehouse.root)
@@ -115,8 +115,12 @@ def test_snapshots_version_changes_and_keep_vanished_bars_open(spark, inputs, wa
     ]
 
     inputs.land(daily_bars=[stored_bar("A", 4, 15, loaded=402)])
-    with pytest.raises(PySparkException, match="needs a later time"):
+    with pytest.raises(ValueError, match="needs a later time"):
         bar_history.bar_snapshot(spark, folder, warehouse.root, second)
+    bar_history.bar_snapshot(spark, folder, warehouse.root, moment(503))
+    inputs.land(daily_bars=[stored_bar("A", 4, 16, loaded=403)])
+    with pytest.raises(PySparkException, match="needs a later time"):
+        bar_history.bar_snapshot(spark, folder, warehouse.root, moment(503))
 
 
 def test_incremental_refreshes_keep_the_table_equal_to_a_full_rebuild(spark, inputs, warehouse):

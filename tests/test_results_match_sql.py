@@ -1,4 +1,4 @@
-"""Every result that SQL can state, on the hand-made edge cases and on the sample tables."""
+"""Every result that SQL can state, on empty tables, on the hand-made edge cases and on the sample tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -8,7 +8,7 @@ from tests.compare import assert_same_table, run_sql
 from tests.sql_cases import EXPECTED_SQL
 
 
-@pytest.fixture(scope="module", params=["odd_dir", "sample_dir"])
+@pytest.fixture(scope="module", params=["empty_dir", "odd_dir", "sample_dir"])
 def folder(request):
     return request.getfixturevalue(request.param)
 

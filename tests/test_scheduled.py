@@ -12,7 +12,7 @@ from tickframe.plans.scheduled import job_scheduled_run
 def test_a_scheduled_day_fills_one_warehouse(spark, odd_dir, warehouse):
     report = job_scheduled_run(spark, odd_dir, warehouse.root, retries=0).collect()
     assert len(report) == 6 and all(row.status == "done" and row.result_rows > 0 for row in report)
-    assert_matches_sql(warehouse.read("bars"), odd_dir, price_load_sql.LOADED_PRICES)
+    assert_matches_sql(warehouse.read("bars").drop("record_id"), odd_dir, price_load_sql.LOADED_PRICES)
     assert_matches_sql(warehouse.read("recent_quotes"), odd_dir, quotes_sql.RECENT_QUOTES)
     assert_matches_sql(warehouse.read("actuals_and_forecasts"), odd_dir, forecasts_sql.ACTUALS_AND_FORECASTS)
     assert {"a", "copied"} <= {row.session_id for row in warehouse.read("session_summary").collect()}
@@ -49,3 +49,9 @@ def test_the_command_line_passes_typed_options(spark, odd_dir, tmp_path, monkeyp
     cli.main(["bars_as_of", "--input-dir", odd_dir, "--at", "2024-01-02T00:00", "--output-dir", output])
     assert sorted(row.symbol for row in spark.read.parquet(output).collect()) == ["FLAT", "GONE", "WALK"]
     assert "job_scheduled_run" in cli.build_parser().format_help()
+
+
+def test_a_job_that_stores_tables_must_be_told_where(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["job_price_load", "--input-dir", "landed"])
+    assert "required: --warehouse-dir" in capsys.readouterr().err

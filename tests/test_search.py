@@ -14,6 +14,7 @@ from tickframe.operators.encoding import Encoder, word_hashing
 from tickframe.plans import search as jobs
 from tickframe.plans import search_sql, search_steps, search_steps_sql
 from tickframe.session import small_table
+from tickframe.tables import VECTOR_STORE
 
 
 def unit(matrix):
@@ -91,6 +92,21 @@ def test_an_upsert_writes_only_newer_vectors_and_equals_a_rebuild(spark, inputs,
     assert_matches_sql(warehouse.read("vector_store"), folder, search_sql.VECTOR_STORE)
 
 
+def test_a_small_upsert_leaves_the_store_s_files_alone_and_an_empty_one_publishes_nothing(spark, inputs, warehouse):
+    vectors = [(number, *pair) for number, pair in enumerate(clustered(300, dimension=384).items())]
+    folder = inputs.land(movie_vectors=vectors)
+    jobs.vector_upsert(spark, folder, warehouse.root)
+    built = warehouse.open(VECTOR_STORE)
+    assert jobs.vector_upsert(spark, folder, warehouse.root).isEmpty()
+    assert warehouse.open(VECTOR_STORE).version == built.version
+
+    inputs.land(movie_vectors=[(1000, "d00000", vectors[1][2])])
+    jobs.vector_upsert(spark, folder, warehouse.root)
+    store = warehouse.open(VECTOR_STORE)
+    assert store.folders == built.folders and store.patched_rows().count() == 1
+    assert_matches_sql(warehouse.read("vector_store"), folder, search_sql.VECTOR_STORE)
+
+
 def test_approximate_search_from_the_stored_index(spark, either_dir, warehouse):
     hits = jobs.approx_vector_search(spark, either_dir, warehouse.root)
     assert recall(hits, query_vectors(either_dir), stored_vectors(either_dir)) >= 0.9
@@ -107,17 +123,18 @@ def test_a_deep_index_with_a_third_of_the_vectors_equal(spark):
     vectors = with_copies(clustered(1200), 600)
     built = index.build_index(as_table(spark, vectors), max_leaf_size=20, fan_out=10)
     assert built.depth == 2 and built.beam < 15
-    assert max(row["count"] for row in built.members.groupBy("cell").count().collect()) < 150
+    assert sorted(row.doc_id for row in built.members.dropna(subset="cell").collect()) == sorted(vectors)
+    assert max(row["count"] for row in built.searched.groupBy("cell").count().collect()) < 150
     hits = index.search_index(built, as_table(spark, vectors, "query_id")).select(*jobs.HIT_COLUMNS)
     assert recall(hits, vectors, vectors) >= 0.9
 
 
-def test_vectors_without_structure_are_searched_exactly(spark):
+def test_vectors_without_structure_get_as_wide_a_beam_as_their_recall_needs(spark):
     vectors = clustered(2000, spread=100, dimension=200)
     built = index.build_index(as_table(spark, vectors), max_leaf_size=8)
-    assert built.beam is None
+    assert 64 < built.beam < built.leaves and built.recall >= 0.98
     hits = index.search_index(built, as_table(spark, vectors, "query_id")).select(*jobs.HIT_COLUMNS)
-    assert recall(hits, vectors, vectors) == 1
+    assert recall(hits, vectors, vectors) >= 0.97
 
 
 def test_a_single_leaf_is_enough_for_five_hits(spark):

@@ -3,6 +3,7 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import odd_rows
 from tests.compare import assert_matches_sql
-from tests.inputs import record
+from tests.inputs import moment, record
 from tests.sql_cases import EXPECTED_SQL
 from tickframe.sinks.warehouse import Warehouse
 from tickframe.streaming import prices, search, sessions
@@ -62,6 +63,32 @@ def test_a_stream_without_files_gives_an_empty_table(spark, inputs, job):
     assert job(spark, folder).collect() == []
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        prices.stream_bar_upsert,
+        prices.stream_price_metrics,
+        prices.stream_close_corrections,
+        sessions.stream_hourly_sessions,
+    ],
+)
+def test_a_small_batch_on_a_large_state_writes_few_rows(spark, inputs, warehouse, job):
+    def rows_written():
+        return sum(pq.read_metadata(path).num_rows for path in Path(warehouse.root).rglob("*.parquet"))
+
+    chance = random.Random(0)
+    folder = inputs.land(
+        raw_bars=[record(n * 64, f"S{n % 2000}", n // 4000 + 1, chance.random()) for n in range(20_000)],
+        session_times=[(f"s{n}", moment(n % 401, n % 24)) for n in range(20_000)],
+    )
+    job(spark, folder, warehouse.root)
+    before = rows_written()
+
+    inputs.land(raw_bars=[record(2**30, "S7", 3, 2.0)], session_times=[("late", moment(5, 5))])
+    assert_matches_sql(job(spark, folder, warehouse.root), folder, EXPECTED_SQL[job])
+    assert rows_written() - before <= 10
+
+
 def test_a_running_stream_picks_up_files_as_they_land(spark, inputs, warehouse):
     folder = inputs.land(raw_bars=[record(1, "A", 1, 1.0)])
     with ThreadPoolExecutor(1) as pool:

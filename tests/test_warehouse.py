@@ -143,3 +143,23 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "x")
+
+
+def test_patches_are_merged_and_in_the_end_folded_in(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(loads, "MAX_PATCHES", 2)
+    spec, expected = TableSpec("numbers", key=("id",), partition_by="id DIV 10000"), {}
+
+    def patches_after(start, end, value):
+        warehouse.publish(
+            loads.patch(warehouse.open(spec), spark.range(start, end).selectExpr("id", f"{value} AS value").coalesce(1))
+        )
+        expected.update(dict.fromkeys(range(start, end), value))
+        assert sorted(warehouse.read("numbers").collect()) == sorted(expected.items())
+        return len(warehouse.open(spec).patches)
+
+    assert [
+        patches_after(*change) for change in [(0, 30_000, 0), (5, 9, 1), (7, 11, 2), (29_999, 30_002, 3)]
+    ] == [0, 1, 2, 1]
+    table = warehouse.open(spec)
+    assert not {f"{warehouse.root}/{folder}" for folder in table.patches} & set(warehouse.retired_folders())
+    assert patches_after(20_000, 30_000, 4) == 0 and table.folders[1] in warehouse.open(spec).folders

@@ -14,6 +14,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from tickframe import plans, streaming
+from tickframe.catalog import ReadWarehouse
 from tickframe.session import build_session
 from tickframe.streaming.runner import Pace
 
@@ -33,8 +34,12 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    """Offer each of a job's plain parameters as an option. Options that are not given keep their default."""
+    """Offer each of a job's plain parameters as an option. Options that are not given keep their default.
+
+    A job that stores tables must be told where, or they would go to scratch space and be lost.
+    """
     hints = typing.get_type_hints(job)
+    only_reads = typing.get_type_hints(job, include_extras=True).get("warehouse_dir") == ReadWarehouse
     for name, parameter in inspect.signature(job).parameters.items():
         flag = f"--{name.replace('_', '-')}"
         is_optional = type(None) in typing.get_args(hints[name])
@@ -45,7 +50,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         elif kind is bool:
             command.add_argument(flag, action=argparse.BooleanOptionalAction)
         elif kind in _READERS:
-            command.add_argument(flag, type=_READERS[kind], required=parameter.default is parameter.empty)
+            is_required = parameter.default is parameter.empty or (name == "warehouse_dir" and not only_reads)
+            command.add_argument(flag, type=_READERS[kind], required=is_required)
 
 
 def build_parser() -> argparse.ArgumentParser:

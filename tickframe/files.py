@@ -18,9 +18,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def file_size(self, path: str) -> int:
-        """The bytes in a file; 0 if the path is anything else."""
-        return self._system.getLength(self._path(path)) if self._system.isFile(self._path(path)) else 0
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
 
     def names(self, folder: str) -> list[str]:
         """The names of a folder's entries."""

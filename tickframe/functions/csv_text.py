@@ -1,16 +1,17 @@
-"""Strict reading of single CSV lines, where Spark's CSV parser would forgive stray or open quotes."""
+"""Strict reading of single CSV lines, where Spark's CSV parser would forgive open quotes."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickframe.functions.text import or_null
 
-# One field as RFC 4180 defines it: in double quotes with inner quotes doubled, or free of quotes and commas.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+# A field may begin with a part in double quotes, with inner quotes doubled. Any quote after that is text.
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line as they are written, or null if a quote is misplaced or left open."""
+    """The fields of a line as they are written, or null if a quote is left open."""
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, with_quotes)
@@ -18,5 +19,6 @@ def split_fields(line: Column) -> Column:
 
 def field_value(field: Column) -> Column:
     """The text of a field from ``split_fields``: unquoted, untrimmed, and null if empty."""
-    unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_INSIDE_QUOTES})"(.*)', group) for group in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
     return or_null(F.when(field.startswith('"'), unquoted).otherwise(field))

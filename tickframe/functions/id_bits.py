@@ -7,6 +7,8 @@ bit twice changes nothing, and where ids are consecutive, 64 of them take one ro
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+IDS_PER_WORD = 64
+
 
 def word_of(row_id: Column) -> Column:
     """The number of the word that holds an id."""

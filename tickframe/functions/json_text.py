@@ -10,22 +10,29 @@ def whole_json(text: Column, data_type: str, single_quotes: bool = False) -> Col
     """Parse text that is exactly one well-formed JSON value of the given type; anything else gives null.
 
     ``from_json`` alone ignores whatever follows the first value, and salvages what it can of a damaged one. So
-    the text is placed in an envelope, which must be read up to its closing marker without any error.
+    the text is placed in an envelope, which must be read without any error and hold exactly its own two members.
+    Their names hold the text's hash, so the text cannot close the envelope and supply them itself.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"body":['), text, F.lit('],"complete":true}')),
-        f"body array<{data_type}>, complete boolean, damaged string",
-        {
-            "allowSingleQuotes": str(single_quotes),
-            "allowNonNumericNumbers": "false",
-            "columnNameOfCorruptRecord": "damaged",
-        },
-    )
-
-    def only_value(parsed: Column) -> Column:
-        return F.when(parsed.complete & parsed.damaged.isNull() & (F.size(parsed.body) == 1), parsed.body[0])
-
-    return given(envelope, only_value)
+
+    def unsealed(seal: Column) -> Column:
+        names = F.concat(F.lit("value"), seal), F.concat(F.lit("end"), seal)
+        envelope = F.from_json(
+            F.concat(F.lit('{"body":{"'), names[0], F.lit('":'), text, F.lit(',"'), names[1], F.lit('":null}}')),
+            f"body map<string, {data_type}>, damaged string",
+            {
+                "allowSingleQuotes": str(single_quotes),
+                "allowNonNumericNumbers": "false",
+                "columnNameOfCorruptRecord": "damaged",
+            },
+        )
+
+        def only_value(parsed: Column) -> Column:
+            is_intact = parsed.damaged.isNull() & (F.map_keys(parsed.body) == F.array(*names))
+            return F.when(is_intact, F.map_values(parsed.body)[0])
+
+        return given(envelope, only_value)
+
+    return given(F.xxhash64(text).cast("string"), unsealed)
 
 
 def object_names(cell: Column) -> Column:

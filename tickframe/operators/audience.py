@@ -33,6 +33,21 @@ def weekly_users(sessions: DataFrame) -> DataFrame:
     )
 
 
+def weekly_channel_traffic(sessions: DataFrame) -> DataFrame:
+    """Per week and channel: sessions, active users, and those of them who had no session on any channel before."""
+    visits = sessions.groupBy(week_start(F.col("ts")).alias("week_start"), "channel", "user_id").count()
+    first_weeks = visits.groupBy("user_id").agg(F.min("week_start").alias("first_week"))
+    return (
+        visits.join(first_weeks, "user_id")
+        .groupBy("week_start", "channel")
+        .agg(
+            F.sum("count").alias("session_count"),
+            F.count("*").alias("active_users"),
+            F.count_if(F.col("week_start") == F.col("first_week")).alias("new_users"),
+        )
+    )
+
+
 def monthly_channel_traffic(sessions: DataFrame) -> DataFrame:
     """Per month and channel: sessions, users and the channel's share of the month's sessions."""
     visits = sessions.groupBy(month_start(F.col("ts")).alias("month_start"), "channel", "user_id").count()

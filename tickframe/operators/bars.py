@@ -15,7 +15,9 @@ from tickframe.functions.dates import month_start, week_start
 from tickframe.functions.labels import changed_fields
 from tickframe.functions.numbers import relative_change
 from tickframe.operators.indicators import by_date
+from tickframe.operators.keys import top_per_key
 from tickframe.schemas import BAR_KEY, MEASURES, TRACKED
+from tickframe.session import materialize
 
 
 def staged(stored: DataFrame) -> DataFrame:
@@ -37,11 +39,36 @@ def current(stored: DataFrame) -> DataFrame:
     return staged(latest_loads(stored, TRACKED))
 
 
+def with_run_up(stored: DataFrame, starts: DataFrame, count: int) -> DataFrame:
+    """Each symbol's latest closes from its ``start_date`` on, after at least ``count`` earlier bars if it has so many.
+
+    Those nearly always lie within twice as many days, and the scan skips everything older. Only the symbols that
+    come up short there, such as halted ones, are looked up further back.
+    """
+    horizons = materialize(starts.withColumn("horizon", F.date_sub("start_date", 2 * count)))
+    recent = stored.where(F.col("bar_date") >= horizons.agg(F.min("horizon")).first()[0]).join(horizons, "symbol")
+    near = materialize(latest_loads(recent.where("bar_date >= horizon"), ["close_price", "start_date"]))
+
+    served = near.where("bar_date < start_date").groupBy("symbol").agg(F.count("close_price").alias("bars"))
+    short = materialize(horizons.join(served.where(F.col("bars") >= count), "symbol", "left_anti"))
+    older = latest_loads(stored.join(short, "symbol").where("bar_date < horizon"), ["close_price"]).dropna()
+    far = top_per_key(older, ["symbol"], [F.desc("bar_date")], count, "recency").drop("recency")
+    return near.drop("start_date").unionByName(far)
+
+
 def priced(stored: DataFrame) -> DataFrame:
     """The current bars with a positive close, which is what returns need."""
     return current(stored).where(F.col("close_price") > 0)
 
 
+def unless_stale(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The bars of a batch for which no later fetch is stored. A stored row without a ``record_id`` yields to any."""
+    loaded = stored.where(F.col("record_id").isNotNull())
+    fetch = F.struct("load_ts", "record_id")
+    compared = batch.join(loaded.select(*BAR_KEY, fetch.alias("stored_fetch")), list(BAR_KEY), "left")
+    return compared.where(F.col("stored_fetch").isNull() | (fetch > F.col("stored_fetch"))).drop("stored_fetch")
+
+
 def merge_preview(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Add to each bar of a batch the ``merge_action`` that an upsert takes, and the ``changed_columns``."""
     olds = latest_loads(stored).select(*BAR_KEY, F.struct(*MEASURES).alias("old"))
@@ -61,6 +88,12 @@ def volume_by_month(bars: DataFrame) -> DataFrame:
     )
 
 
+def at_month_end(series: DataFrame, *columns: str) -> DataFrame:
+    """The given columns at each symbol's last bar of every month."""
+    months = series.groupBy("symbol", month_start(F.col("bar_date")).alias("month_start"))
+    return months.agg(*(F.max_by(name, "bar_date").alias(name) for name in columns))
+
+
 def by_week(bars: DataFrame) -> DataFrame:
     """Weekly bars, Monday to Sunday, with the change from the previous week that has one."""
     # One shuffle by symbol serves both the roll-up and the window after it.

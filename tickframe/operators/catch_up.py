@@ -1,4 +1,4 @@
-"""Applying several daily loads in one pass while still accounting for each."""
+"""Finding what a load has not taken yet, and applying several daily loads in one pass while accounting for each."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.functions.id_bits import bit_of
+from tickframe.functions.id_bits import IDS_PER_WORD, bit_of, word_of
 from tickframe.operators import cleaning
 from tickframe.operators.keys import latest_per_key
 from tickframe.schemas import BAR_KEY, MEASURES
@@ -14,6 +14,20 @@ from tickframe.schemas import BAR_KEY, MEASURES
 MAX_LOADS = 63
 
 
+def unseen_ids(records: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The record ids that ``loaded`` lacks. Both hold them as bits ``seen`` of a ``word_no``, and only ids are read."""
+    landed = records.select(word_of(F.col("record_id")).alias("word_no"), bit_of(F.col("record_id")).alias("landed"))
+    words = landed.unionByName(loaded, allowMissingColumns=True).fillna(0).groupBy("word_no")
+    return words.agg(F.bit_or("landed").bitwiseAND(F.bitwise_not(F.bit_or("seen"))).alias("seen")).where("seen != 0")
+
+
+def with_ids(records: DataFrame, ids: DataFrame) -> DataFrame:
+    """The records that ``unseen_ids`` named. Ids follow the landing order, so the scan skips the older files."""
+    record_id, first_word = F.col("record_id"), ids.agg(F.min("word_no")).first()[0]
+    is_named = (word_of(record_id) == F.col("word_no")) & (bit_of(record_id).bitwiseAND(F.col("seen")) != 0)
+    return records.where(record_id >= F.lit(first_word).cast("bigint") * IDS_PER_WORD).join(ids, is_named, "left_semi")
+
+
 def merged_loads(records: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Each bar's last valid fetch on the ascending ``dates``. Bit n of ``loads`` is set if load n held the bar."""
     if len(dates) > MAX_LOADS:

@@ -107,6 +107,8 @@ def _prediction(days_ahead: Column, level: float) -> list[Column]:
 
 def predict(model: DataFrame, horizon: int = HORIZON, level: float = LEVEL) -> DataFrame:
     """A forecast with its prediction interval for each of the ``horizon`` days after a symbol's last point."""
+    if horizon < 1:
+        raise ValueError(f"The horizon must be at least 1, not {horizon}.")
     ahead = F.col("horizon")
     return model.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).select(
         "symbol", ahead, F.date_add("last_date", ahead).alias("forecast_date"), *_prediction(ahead, level)

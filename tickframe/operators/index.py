@@ -2,7 +2,8 @@
 
 The tree grows a level for every thousandfold growth of the collection, so its leaves stay bounded and the work
 per query stays nearly flat. A search visits a query's ``beam`` nearest leaves and scores their members exactly.
-The beam is not guessed but measured against exact search on a sample.
+The beam is not guessed: it is widened until trial queries reach the recall that is asked for, measured against exact
+search. Vectors with little structure need a wide beam and gain little from the index, but take the same path.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,33 +31,40 @@ from tickframe.operators.blocks import (
     products,
     unit_rows,
 )
-from tickframe.operators.cells import MAX_CELLS_PER_SPLIT, is_sampled, seed_centres
+from tickframe.operators.cells import MAX_CELLS_PER_SPLIT, is_sampled, seed_centres, unit_sums
 from tickframe.operators.keys import top_per_key
 from tickframe.operators.unions import stack
 from tickframe.session import materialize
 
 MAX_LEAF_SIZE = 1024
 
-# Vectors that need a wider beam than this have too little structure for an index, and are searched exactly.
-_MAX_BEAM = 64
-_TRIAL_QUERIES = 256
+_FIRST_TRIAL_BEAM = 64
 _SAMPLES_PER_CELL = 64
 _MAX_CELLS_IN_FILTER = 4096
+_MAX_LEAVES_PER_SHELF = 16
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """An index that can give up to ``max_hits`` hits per query.
+    """An index that can give up to ``max_hits`` hits per query, with the ``recall`` measured for its ``beam``.
 
-    ``centres`` has ``level``, ``parent``, ``cell`` and ``embedding``; ``members`` has ``doc_id``, the packed
-    ``embedding`` and the leaf ``cell``. A ``beam`` of None stands for exact search.
+    ``centres`` has ``level``, ``parent``, ``cell`` and ``embedding``. ``members`` has every document's ``doc_id``,
+    ``direction``, leaf ``cell`` and packed ``embedding``. Vectors of one direction tie for every query, so only its
+    ``max_hits`` smallest ids can be hits; the others are listed with a null ``embedding``.
     """
 
     centres: DataFrame
     members: DataFrame
     depth: int
+    leaves: int
     max_hits: int
-    beam: int | None
+    beam: int = 1
+    recall: float = 0.0
+
+    @property
+    def searched(self) -> DataFrame:
+        """The members that can be hits."""
+        return self.members.where(F.col("embedding").isNotNull()).drop("direction")
 
 
 def build_index(
@@ -65,9 +73,17 @@ def build_index(
     recall: float = 0.98,
     max_leaf_size: int = MAX_LEAF_SIZE,
     fan_out: int = MAX_CELLS_PER_SPLIT,
+    refinements: int = 1,
+    trial_queries: int = 256,
 ) -> VectorIndex:
-    """Index one usable ``embedding`` per ``doc_id``, aiming to find the share ``recall`` of the true hits."""
-    members = materialize(_without_surplus_copies(vectors, max_hits))
+    """Index one usable ``embedding`` per ``doc_id``, aiming to find the share ``recall`` of the true hits.
+
+    A sample only seeds a level's centres; ``refinements`` passes over all vectors move them. About ``trial_queries``
+    members are searched exactly to choose the beam.
+    """
+    described = materialize(_with_directions(vectors))
+    # Without its surplus, a large group of copies cannot become one leaf that no split reduces.
+    members = materialize(top_per_key(described, ["direction"], [F.col("doc_id")], max_hits, "copy_no"))
     total = members.count()
     # Around the square root, choosing leaves and scoring their members cost about the same.
     leaf_size = min(max(2 * math.sqrt(total), 8 * max_hits), max_leaf_size)
@@ -84,26 +100,34 @@ def build_index(
         cell_size = leaf_size * leaves ** ((depth - 1 - level) / depth)
         parents = parents.withColumn("wanted_cells", F.ceil(F.col("parent_size") / cell_size))
         centres = seed_centres(parents, _SAMPLES_PER_CELL, min_members=max_hits)
-        levels.append(materialize(centres.withColumn("level", F.lit(level))))
-        placed = _closest_children(members, levels[level], level, 1, keep=["doc_id", "embedding"])
-        members = materialize(placed.select("doc_id", "embedding", F.col("cells")[0].alias("cell")))
+        for _ in range(refinements):
+            centres = _refined(members, materialize(centres) if level else centres, level)
+        centres, members = _settled(members, materialize(centres.withColumn("level", F.lit(level))), level, max_hits)
+        levels.append(centres)
 
-    index = VectorIndex(stack(levels), members, depth, max_hits, beam=None)
-    return replace(index, beam=_narrowest_beam(index, total, recall))
+    firsts = members.where("copy_no = 1").select("direction", "cell")
+    surplus = described.select("doc_id", "direction").join(members, "doc_id", "left_anti").join(firsts, "direction")
+    index = VectorIndex(stack(levels), stack([members.drop("copy_no"), surplus]), depth, levels[-1].count(), max_hits)
+    return _with_narrowest_beam(index, members.where(is_sampled("doc_id", trial_queries, total, seed=2)), recall)
 
 
 def search_index(index: VectorIndex, queries: DataFrame, count: int = search.HITS) -> DataFrame:
-    """Each query's best documents among its nearest leaves, with their true scores and ``hit_rank``."""
+    """Each query's best documents among its nearest leaves, with their true scores and ``hit_rank``.
+
+    The larger the share of all leaves in the beam, the more of them are put on one shelf and visited together, so that
+    a query is not copied for each.
+    """
     if count > index.max_hits:
         raise ValueError(f"This index was built for at most {index.max_hits} hits per query.")
-    queries = queries.select("query_id", "embedding")
-    documents = index.members.drop("cell")
-    if index.beam is None:
-        return search.top_matches(documents, queries, count)
-    visits = _visits(materialize(_route(index, queries, index.beam)))
+    shelf_size = max(1, _MAX_LEAVES_PER_SHELF * index.beam // max(index.leaves, _FIRST_TRIAL_BEAM))
+    routes = materialize(_route(index, queries.select("query_id", "embedding"), index.beam))
+    shelves = F.array_distinct(F.expr(f"transform(cells, cell -> cell DIV {shelf_size})"))
+    visits = routes.select("query_id", "embedding", F.explode(shelves).alias("shelf"))
+    documents = _visited(index, _visits(routes)).selectExpr("doc_id", "embedding", f"cell DIV {shelf_size} AS shelf")
+
     compare = partial(search.best_in_block, count=count)
-    schema = search.hit_schema(documents, queries)
-    return search.ranked(meet_within(_visited(index, visits), visits, ["cell"], compare, schema), count)
+    schema = search.hit_schema(documents.drop("shelf"), visits.drop("shelf"))
+    return search.ranked(meet_within(documents, visits, ["shelf"], compare, schema), count)
 
 
 def nearest_neighbours(vectors: DataFrame, count: int = search.HITS, recall: float = 0.93) -> DataFrame:
@@ -115,20 +139,37 @@ def nearest_neighbours(vectors: DataFrame, count: int = search.HITS, recall: flo
     return others.select(F.col("query_id").alias("doc_id"), "hit_rank", F.col("doc_id").alias("neighbour_id"), "score")
 
 
-def _without_surplus_copies(vectors: DataFrame, max_hits: int) -> DataFrame:
-    """Pack the vectors, keeping only the smallest ids of those that point the same way.
-
-    They tie for every query, so the others can never be hits. Leaving them out keeps a large group of copies
-    from becoming one leaf that no split can reduce.
-    """
-
-    def with_direction(block: pa.Table) -> dict:
+def _with_directions(vectors: DataFrame) -> DataFrame:
+    def describe(block: pa.Table) -> dict:
         matrix = as_matrix(block)
         return {"doc_id": block["doc_id"], "embedding": as_packed(matrix), "direction": directions(unit_rows(matrix))}
 
     schema = StructType.fromDDL("doc_id string, embedding binary, direction binary")
-    described = map_blocks(vectors.select("doc_id", "embedding"), with_direction, schema)
-    return top_per_key(described, ["direction"], [F.col("doc_id")], max_hits, "copy_no").select("doc_id", "embedding")
+    return map_blocks(vectors.select("doc_id", "embedding"), describe, schema)
+
+
+def _placed(members: DataFrame, centres: DataFrame, level: int) -> DataFrame:
+    """The members with the closest child of their cell as their new ``cell``."""
+    columns = members.drop("cell").columns
+    return _closest_children(members, centres, level, 1, keep=columns).select(*columns, F.col("cells")[0].alias("cell"))
+
+
+def _refined(members: DataFrame, centres: DataFrame, level: int) -> DataFrame:
+    """One pass of k-means over all members."""
+    sums = unit_sums(_placed(members, centres, level), lambda block, _: block["cell"].to_numpy(), "bigint")
+    return sums.selectExpr(f"label DIV {MAX_CELLS_PER_SPLIT} AS parent", "label AS cell", "embedding")
+
+
+def _settled(members: DataFrame, centres: DataFrame, level: int, min_members: int) -> tuple[DataFrame, DataFrame]:
+    """The centres and their members, without cells that are too small to fill a query's hits on their own."""
+    placed = materialize(_placed(members, centres, level))
+    largest_sibling = F.max("count").over(Window.partitionBy("parent"))
+    sizes = centres.select("parent", "cell").join(placed.groupBy("cell").count(), "cell", "left").fillna(0)
+    small = sizes.withColumn("enough", F.least(largest_sibling, F.lit(min_members))).where("count < enough")
+    if small.isEmpty():
+        return centres, placed
+    centres = materialize(centres.join(small.select("cell"), "cell", "left_anti"))
+    return centres, materialize(_placed(members, centres, level))
 
 
 def _visits(routes: DataFrame) -> DataFrame:
@@ -140,8 +181,8 @@ def _visited(index: VectorIndex, visits: DataFrame) -> DataFrame:
     cells = visits.select("cell").distinct()
     head = cells.limit(_MAX_CELLS_IN_FILTER + 1).toArrow()["cell"].to_pylist()
     if len(head) > _MAX_CELLS_IN_FILTER:
-        return index.members.join(materialize(cells), "cell", "left_semi")
-    return index.members.where(f"cell IN ({', '.join(map(str, head)) or 'NULL'})")
+        return index.searched.join(materialize(cells), "cell", "left_semi")
+    return index.searched.where(f"cell IN ({', '.join(map(str, head)) or 'NULL'})")
 
 
 def _route(index: VectorIndex, queries: DataFrame, beam: int) -> DataFrame:
@@ -165,7 +206,7 @@ def _closest_children(rows: DataFrame, centres: DataFrame, level: int, count: in
     def closest(block: pa.Table, children: pa.Table) -> dict:
         children = children.sort_by("cell")
         cells, distances = [], []
-        for _, cosines in products(unit_rows(as_matrix(block)), as_matrix(children)):
+        for _, cosines in products(unit_rows(as_matrix(block)), unit_rows(as_matrix(children))):
             picks = cosines.argmax(axis=1)[:, None] if count == 1 else np.argsort(-cosines, axis=1)[:, :count]
             cells.append(children["cell"].to_numpy()[picks])
             distances.append(1 - np.take_along_axis(cosines, picks, axis=1))
@@ -178,13 +219,15 @@ def _closest_children(rows: DataFrame, centres: DataFrame, level: int, count: in
     return meet_within(rows.withColumnRenamed("cell", "parent"), centres, ["parent"], closest, schema)
 
 
-def _narrowest_beam(index: VectorIndex, total: int, recall: float) -> int | None:
-    """The fewest leaves to visit for sampled members to find the share ``recall`` of their true neighbours."""
-    sampled = index.members.where(is_sampled("doc_id", _TRIAL_QUERIES, total, seed=2))
-    trial = sampled.select(F.col("doc_id").alias("query_id"), "embedding")
-    routed = _route(index, trial, _MAX_BEAM)
-    truth = search.top_matches(index.members, routed, index.max_hits + 1).where(F.col("doc_id") != F.col("query_id"))
-    places = truth.select(F.expr("array_position(cells, cell)")).toArrow()[0].to_numpy()
-    needed = np.quantile(np.where(places > 0, places, _MAX_BEAM + 1), recall, method="higher") if len(places) else 1
-    # One leaf more than measured allows for queries that lie between the cells more often than members do.
-    return int(needed) + 1 if needed <= _MAX_BEAM else None
+def _with_narrowest_beam(index: VectorIndex, sampled: DataFrame, recall: float) -> VectorIndex:
+    """The index with the narrowest beam in which sampled members find the share ``recall`` of their neighbours."""
+    trial, beam = sampled.select(F.col("doc_id").alias("query_id"), "embedding"), _FIRST_TRIAL_BEAM
+    while True:
+        truth = search.top_matches(index.searched, _route(index, trial, beam), index.max_hits + 1)
+        found_at = truth.where("doc_id != query_id").selectExpr("array_position(cells, cell)").toArrow()[0].to_numpy()
+        places = np.where(found_at > 0, found_at, beam + 1) if len(found_at) else np.ones(1)
+        needed = int(np.quantile(places, recall, method="higher"))
+        if needed <= beam:
+            # One leaf more than measured allows for queries that lie between the cells more often than members do.
+            return replace(index, beam=needed + 1, recall=float(np.mean(places <= needed)))
+        beam *= 4

@@ -25,11 +25,15 @@ ENTRY_KEYS = {
 RECENT_DATES = 90
 
 _ENTRY_TYPE = "struct<" + ", ".join(f"`{key}`: string" for key in ENTRY_KEYS.values()) + ">"
+# The JSON parser would respell a bare 1e2 as the plain text 100.0, so such a value is taken out beforehand.
+_FIELD_WITH_EXPONENT = r'("\s*+:\s*+)-?(?:0|[1-9]\d*+)(?:\.\d++)?[eE][+-]?\d++'
 
 
 def _answer(series_type: str) -> Column:
     """The payload as a struct, or null if it is no well-formed JSON object."""
-    return whole_json(F.col("payload"), f"struct<`{SERIES_KEY}`: {series_type}>")
+    return whole_json(
+        F.regexp_replace("payload", _FIELD_WITH_EXPONENT, "$1null"), f"struct<`{SERIES_KEY}`: {series_type}>"
+    )
 
 
 def _newest_first() -> Column:

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.dates import month_start
-from tickframe.functions.numbers import ratio
 from tickframe.operators.history import is_valid_at, with_neighbours
 from tickframe.operators.indicators import LONG_ROWS, by_date, moving_average, so_far, trailing
 from tickframe.schemas import BAR_KEY
@@ -17,29 +16,6 @@ def glitches(versions: DataFrame) -> DataFrame:
     return linked.select(*BAR_KEY, "valid_from", "valid_to", close.alias("glitch_close"), before.alias("usual_close"))
 
 
-def splits(versions: DataFrame, min_factor: float = 1.2, tolerance: float = 0.02, min_bars: int = 2) -> DataFrame:
-    """Stock splits: several of a symbol's bars restated so that price and volume move by opposite factors.
-
-    ``shares_per_share`` is 2 for a two-for-one split and 0.1 for a one-for-ten reverse split.
-    """
-    price_factor = ratio(F.col("before.close_price"), F.col("close_price"))
-    volume_factor = ratio(F.col("volume"), F.col("before.volume"))
-    size = F.greatest(price_factor, ratio(F.lit(1), price_factor))
-    rounded = F.round(size, 1)
-    return (
-        with_neighbours(versions, BAR_KEY, F.struct("close_price", "volume"))
-        .where((size >= min_factor) & (F.abs(ratio(volume_factor, price_factor) - 1) <= tolerance))
-        .groupBy("symbol", F.when(price_factor > 1, rounded).otherwise(1 / rounded).alias("shares_per_share"))
-        .agg(
-            F.min("valid_from").alias("first_seen"),
-            F.min("bar_date").alias("restated_from"),
-            F.max("bar_date").alias("restated_to"),
-            F.count_distinct("bar_date").alias("restated_bars"),
-        )
-        .where(F.col("restated_bars") >= min_bars)
-    )
-
-
 def first_and_final_closes(versions: DataFrame) -> DataFrame:
     """Per bar, the close of its earliest and of its latest version."""
     return versions.groupBy(*BAR_KEY).agg(

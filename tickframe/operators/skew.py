@@ -66,19 +66,39 @@ def tile_hot_keys(
         return F.least(F.coalesce(F.get("pieces", side), F.lit(1)), F.lit(_MAX_PIECES))
 
     def spread(rows: DataFrame, side: int) -> DataFrame:
-        # The input partition separates exact copies. Unlike a random number, it is the same after a retry.
-        own_piece = F.pmod(F.xxhash64(*rows.columns, "origin"), pieces(side))
-        return (
-            rows.withColumn("origin", F.spark_partition_id())
-            .join(hot, list(key), "left")
-            .withColumn(TILE[side], own_piece)
-            .withColumn(TILE[1 - side], F.explode(F.sequence(F.lit(0), pieces(1 - side) - 1)))
-            .select(*rows.columns, *TILE)
-        )
+        marked = rows.join(hot, list(key), "left")
+        if side == 1 and right_is_even:
+            cut = marked.withColumn("piece", F.lit(0))
+        else:
+            is_cut = pieces(side) > 1
+            cut = (
+                marked.where(~is_cut)
+                .withColumn("piece", F.lit(0))
+                .unionByName(_dealt(marked.where(is_cut), pieces(side)))
+            )
+        other_piece = F.explode(F.sequence(F.lit(0), pieces(1 - side) - 1))
+        placed = cut.withColumns({TILE[side]: F.col("piece").cast("bigint"), TILE[1 - side]: other_piece})
+        return placed.select(*rows.columns, *TILE)
 
     return spread(left, 0), spread(right, 1), [*key, *TILE]
 
 
+def _dealt(rows: DataFrame, pieces: Column) -> DataFrame:
+    """Add each row's ``piece``, from its content alone, so that a retried task deals exactly as the first did.
+
+    Exact copies are counted, their number is shared out over the pieces, and each share is expanded where it lands.
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    shares = counted.withColumn("share", F.explode(F.sequence(F.lit(0), F.least(F.col("copies"), pieces) - 1)))
+    placed = shares.withColumn("piece", F.pmod(F.hash(*rows.columns) + F.col("share"), pieces))
+    # A share is one small row, so left to itself Spark would expand them all in one task.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share_size = F.ceil((F.col("copies") - F.col("share")) / pieces).cast("int")
+    return placed.repartition(tasks, *rows.columns, "piece").select(
+        *rows.columns, F.explode(F.array_repeat("piece", share_size)).alias("piece")
+    )
+
+
 def skew_join(
     left: DataFrame,
     right: DataFrame,

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe import tables
+from tickframe.catalog import Catalog, ReadWarehouse
 from tickframe.functions.text import bar_key_text
-from tickframe.operators import bars, cleaning, history, restatements
+from tickframe.operators import bars, cleaning, history, indicators, restatements, splits
 from tickframe.schemas import BAR_KEY, TRACKED
 from tickframe.session import materialize
 from tickframe.sinks.loads import refresh, snapshot
 from tickframe.sinks.warehouse import Table, Warehouse
 from tickframe.sources.inputs import read_input
 
-# Fixed defaults make a run repeatable. Scheduled runs pass their own time as ``at``.
+# Fixed defaults make a run repeatable. The daily price flow snapshots at the current time instead.
 DEFAULT_SNAPSHOT_TIME = datetime(2024, 12, 1, 3)
 DEFAULT_AS_OF_TIME = datetime(2024, 7, 2, 3)
 
@@ -41,18 +42,21 @@ def snapshot_bars(table: Table, current: DataFrame, at: datetime, months: Collec
 def bar_snapshot(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, at: datetime = DEFAULT_SNAPSHOT_TIME
 ) -> DataFrame:
-    """Take a snapshot of the stored bars at the time ``at``. A second one of the same bars adds nothing."""
+    """Take a snapshot of the stored bars at the time ``at``. A second one of the same bars adds nothing.
+
+    A time before the last snapshot raises and leaves the history as it was.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    current = bars.current(read_input(spark, input_dir, "daily_bars"))
+    current = bars.current(Catalog(spark, input_dir, warehouse_dir).read("daily_bars"))
     updated = snapshot_bars(open_history(warehouse, input_dir), current, at)
     warehouse.publish(updated)
     return updated.rows()
 
 
-def snapshot_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+def snapshot_changes(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """A dry run of the snapshot: which bars are new, changed, unchanged or gone."""
-    current = bars.current(read_input(spark, input_dir, "daily_bars"))
-    compared = history.compare(current, read_input(spark, input_dir, "bar_versions"), BAR_KEY, TRACKED)
+    current = bars.current(Catalog(spark, input_dir, warehouse_dir).read("daily_bars"))
+    compared = history.compare(current, Catalog(spark, input_dir, warehouse_dir).read("bar_versions"), BAR_KEY, TRACKED)
     closes = (F.col(f"{side}.close_price").alias(f"{side}_close") for side in ("old", "new"))
     return compared.select(*BAR_KEY, "status", *closes, "old.valid_from")
 
@@ -78,19 +82,31 @@ def stock_splits(spark: SparkSession, input_dir: str) -> DataFrame:
     """The stock splits that show in restated fetches, and how far back the feed has restated each symbol.
 
     A load replaces only the bars within its lookback, so indicators jump at ``restated_from`` until the
-    symbol's older bars are fetched again.
+    symbol's older bars are fetched again. ``split_adjusted_bars`` has no such jump.
     """
-    return restatements.splits(materialize(_fetched_versions(spark, input_dir, ["close_price", "volume"])))
+    return splits.splits(materialize(_fetched_versions(spark, input_dir, ["close_price", "volume"])))
+
+
+def split_adjusted_bars(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each symbol's whole series on its newest share basis. The stored price table stays unadjusted."""
+    return splits.adjusted(read_input(spark, input_dir, "raw_bars"), read_input(spark, input_dir, "daily_bars"))
 
 
-def bars_as_of(spark: SparkSession, input_dir: str, at: datetime = DEFAULT_AS_OF_TIME) -> DataFrame:
+def split_adjusted_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The indicator model over the split-adjusted bars, so that averages, returns and RSI do not jump at a split."""
+    return indicators.metrics(cleaning.with_stored_types(split_adjusted_bars(spark, input_dir)))
+
+
+def bars_as_of(
+    spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None, at: datetime = DEFAULT_AS_OF_TIME
+) -> DataFrame:
     """The price table as it was known at the time ``at``."""
-    return history.as_of(read_input(spark, input_dir, "bar_versions"), BAR_KEY, at)
+    return history.as_of(Catalog(spark, input_dir, warehouse_dir).read("bar_versions"), BAR_KEY, at)
 
 
-def bar_restatements(spark: SparkSession, input_dir: str) -> DataFrame:
+def bar_restatements(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """Every correction: what changed, how far the close moved, and how many days after the trading day."""
-    return history.corrections(read_input(spark, input_dir, "bar_versions"), BAR_KEY, TRACKED).select(
+    return history.corrections(Catalog(spark, input_dir, warehouse_dir).read("bar_versions"), BAR_KEY, TRACKED).select(
         *BAR_KEY,
         "valid_from",
         "version_no",
@@ -100,16 +116,16 @@ def bar_restatements(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def history_integrity_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+def history_integrity_audit(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The gaps, overlaps, empty intervals and wrongly open or closed versions in the history."""
-    return history.broken_links(read_input(spark, input_dir, "bar_versions"), BAR_KEY)
+    return history.broken_links(Catalog(spark, input_dir, warehouse_dir).read("bar_versions"), BAR_KEY)
 
 
-def point_in_time_closes(spark: SparkSession, input_dir: str) -> DataFrame:
+def point_in_time_closes(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """Each symbol's latest close as known at every month end, for backtests free of hindsight."""
-    return restatements.month_end_closes(read_input(spark, input_dir, "bar_versions"))
+    return restatements.month_end_closes(Catalog(spark, input_dir, warehouse_dir).read("bar_versions"))
 
 
-def restatement_impact(spark: SparkSession, input_dir: str) -> DataFrame:
+def restatement_impact(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The days whose 30-row moving average was changed by corrections of the closes."""
-    return restatements.average_impact(read_input(spark, input_dir, "bar_versions"))
+    return restatements.average_impact(Catalog(spark, input_dir, warehouse_dir).read("bar_versions"))

@@ -42,18 +42,6 @@ SELECT symbol, bar_date, valid_from, lead(valid_from) OVER bar AS valid_to, clos
     lag(close_price) OVER bar AS usual_close
 FROM closes {_BY_BAR} QUALIFY usual_close = lead(close_price) OVER bar"""
 
-SPLITS = f"""WITH factors AS (
-    SELECT *, (lag(close_price) OVER bar)::DOUBLE / nullif(close_price, 0)::DOUBLE AS price_factor,
-        volume::DOUBLE / nullif(lag(volume) OVER bar, 0)::DOUBLE AS volume_factor
-    FROM ({BACKFILLED_HISTORY}) {_BY_BAR})
-SELECT symbol, if(price_factor > 1, round(price_factor, 1), 1 / round(1 / price_factor, 1)) AS shares_per_share,
-    min(valid_from) AS first_seen, min(bar_date) AS restated_from, max(bar_date) AS restated_to,
-    count(DISTINCT bar_date) AS restated_bars
-FROM factors
-WHERE price_factor > 0 AND greatest(price_factor, 1 / price_factor) >= 1.2
-    AND abs(volume_factor / price_factor - 1) <= 0.02
-GROUP BY ALL HAVING restated_bars >= 2"""
-
 BARS_AS_OF = f"""SELECT symbol, bar_date, {TRACKED}, valid_from FROM bar_versions
 WHERE valid_from <= '2024-07-02 03:00:00' AND (valid_to IS NULL OR valid_to > '2024-07-02 03:00:00')
 QUALIFY valid_from = max(valid_from) OVER (PARTITION BY symbol, bar_date)"""

@@ -18,6 +18,7 @@ from tickframe.sources import csv_files
 log = logging.getLogger(__name__)
 
 LOADED_FILES = TableSpec("loaded_csv_files", (Field("table_name", "string"), Field("path", "string")))
+_FILES_PER_APPEND = 10_000
 _TARGETS = {spec.name: spec for spec in tables.SESSION_TABLES.values()}
 
 
@@ -33,10 +34,9 @@ def bulk_load(
     drafts = []
     for name, location in locations.items():
         table = warehouse.open(specs[name])
-        found = csv_files.read_by_position(spark, location, table.spec.ddl).inputFiles()
-        listed = small_table(spark, ((name, path) for path in found), LOADED_FILES.ddl)
-        new_files = listed.subtract(ledger.rows()).collect()
-        if new_files:
+        files = spark.read.format("binaryFile").load(location)
+        found = files.select(F.lit(name).alias("table_name"), F.col("_metadata.file_path").alias("path"))
+        while new_files := found.subtract(ledger.rows()).take(_FILES_PER_APPEND):
             paths = [csv_files.literal_path(file.path) for file in new_files]
             table = table.append(csv_files.read_by_position(spark, paths, table.spec.ddl))
             ledger = ledger.append(small_table(spark, new_files, LOADED_FILES.ddl))
@@ -50,6 +50,5 @@ def open_catalog(spark: SparkSession, path: str) -> DataFrame:
     catalog = csv_files.read_catalog(spark, path)
     if "row_no" in catalog.columns:
         catalog = catalog.withColumn("row_no", checked_cast(F.col("row_no"), "bigint", "row_no"))
-    if log.isEnabledFor(logging.INFO):
-        log.info("The catalog at %s has %d rows.", path, catalog.count())
+    log.info("The catalog at %s has %d rows.", path, catalog.count())
     return catalog

@@ -3,98 +3,100 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.catalog import Catalog, ReadWarehouse
 from tickframe.operators import bars, correlation, indicators, market, signals
 from tickframe.schemas import BAR_KEY
-from tickframe.sources.inputs import read_input
 
 
-def _current(spark: SparkSession, input_dir: str) -> DataFrame:
-    return bars.current(read_input(spark, input_dir, "daily_bars"))
+def _current(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse) -> DataFrame:
+    return Catalog(spark, input_dir, warehouse_dir).read("staged_bars")
 
 
-def _priced(spark: SparkSession, input_dir: str) -> DataFrame:
-    return bars.priced(read_input(spark, input_dir, "daily_bars"))
+def _priced(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse) -> DataFrame:
+    return _current(spark, input_dir, warehouse_dir).where(F.col("close_price") > 0)
 
 
-def gain_loss_averages(spark: SparkSession, input_dir: str) -> DataFrame:
+def gain_loss_averages(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The parts of RSI: each day's change, its split into gain and loss, and their 14-row means."""
-    parts = indicators.with_indicators(_current(spark, input_dir))
+    parts = indicators.with_indicators(_current(spark, input_dir, warehouse_dir))
     return parts.select(*BAR_KEY, "price_change", "gain", "loss", "avg_gain_14", "avg_loss_14")
 
 
-def monthly_volume(spark: SparkSession, input_dir: str) -> DataFrame:
+def monthly_volume(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """Each symbol's trading volume per month."""
-    return bars.volume_by_month(_current(spark, input_dir))
+    return bars.volume_by_month(_current(spark, input_dir, warehouse_dir))
 
 
-def chart_series(spark: SparkSession, input_dir: str) -> DataFrame:
+def chart_series(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """Close, daily return and both moving averages in the long form that charting tools take."""
-    return indicators.long_series(indicators.metrics(_current(spark, input_dir)))
+    return indicators.long_series(indicators.metrics(_current(spark, input_dir, warehouse_dir)))
 
 
-def rsi_bands(spark: SparkSession, input_dir: str) -> DataFrame:
+def rsi_bands(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """Each day's RSI, labelled oversold, neutral or overbought."""
     rsi = F.col("rsi_14")
-    return indicators.metrics(_current(spark, input_dir)).select(*BAR_KEY, rsi, indicators.band(rsi).alias("band"))
+    return indicators.metrics(_current(spark, input_dir, warehouse_dir)).select(
+        *BAR_KEY, rsi, indicators.band(rsi).alias("band")
+    )
 
 
-def weekly_bars(spark: SparkSession, input_dir: str) -> DataFrame:
+def weekly_bars(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """Daily bars rolled up to weeks, for long-range trends."""
-    return bars.by_week(_current(spark, input_dir))
+    return bars.by_week(_current(spark, input_dir, warehouse_dir))
 
 
-def latest_indicators(spark: SparkSession, input_dir: str) -> DataFrame:
+def latest_indicators(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """A screener: every symbol's newest indicators, and how many days they lag the newest bar of all."""
-    current = _current(spark, input_dir)
+    current = _current(spark, input_dir, warehouse_dir)
     newest_date = current.agg(F.max("bar_date")).scalar()
     return indicators.newest_metrics(current).withColumn("days_behind", F.datediff(newest_date, "bar_date"))
 
 
-def smoothed_rsi(spark: SparkSession, input_dir: str) -> DataFrame:
+def smoothed_rsi(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """RSI with recursive smoothing over each symbol's whole history, as charting tools show it."""
-    return indicators.smoothed_strength(_current(spark, input_dir))
+    return indicators.smoothed_strength(_current(spark, input_dir, warehouse_dir))
 
 
-def rsi_episodes(spark: SparkSession, input_dir: str) -> DataFrame:
+def rsi_episodes(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The stretches that symbols spent oversold or overbought, and their return five bars later."""
-    return signals.episodes(_current(spark, input_dir))
+    return signals.episodes(_current(spark, input_dir, warehouse_dir))
 
 
-def moving_average_crossovers(spark: SparkSession, input_dir: str) -> DataFrame:
+def moving_average_crossovers(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The days on which a symbol's 7-row average crosses its 30-row average."""
-    return signals.crossovers(_current(spark, input_dir))
+    return signals.crossovers(_current(spark, input_dir, warehouse_dir))
 
 
-def moving_average_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
+def moving_average_backtest(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """What trading on the two averages would have earned per symbol, against always holding."""
-    return signals.crossover_backtest(_priced(spark, input_dir))
+    return signals.crossover_backtest(_priced(spark, input_dir, warehouse_dir))
 
 
-def return_risk_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+def return_risk_summary(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """Each symbol's mean return, volatility, worst day and deepest drawdown."""
-    return signals.risk_summary(_priced(spark, input_dir))
+    return signals.risk_summary(_priced(spark, input_dir, warehouse_dir))
 
 
-def price_interval_breaches(spark: SparkSession, input_dir: str) -> DataFrame:
+def price_interval_breaches(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The closes that fall outside the 95% interval predicted from their own last 30 changes."""
-    return signals.interval_breaches(_current(spark, input_dir))
+    return signals.interval_breaches(_current(spark, input_dir, warehouse_dir))
 
 
-def daily_top_movers(spark: SparkSession, input_dir: str) -> DataFrame:
+def daily_top_movers(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """Each day's five biggest gainers and losers."""
-    return market.top_movers(_priced(spark, input_dir))
+    return market.top_movers(_priced(spark, input_dir, warehouse_dir))
 
 
-def market_breadth(spark: SparkSession, input_dir: str) -> DataFrame:
+def market_breadth(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """Per day, the symbols that rose, fell, closed above their average or were at an RSI extreme."""
-    return market.breadth(_current(spark, input_dir))
+    return market.breadth(_current(spark, input_dir, warehouse_dir))
 
 
-def approx_return_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_return_quantiles(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The estimated spread of daily returns across the market per month, tails included."""
-    return market.return_quantiles(_priced(spark, input_dir))
+    return market.return_quantiles(_priced(spark, input_dir, warehouse_dir))
 
 
-def correlated_symbol_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
+def correlated_symbol_pairs(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The pairs of symbols whose daily returns have a cosine of at least 0.9."""
-    return correlation.correlated_pairs(_priced(spark, input_dir))
+    return correlation.correlated_pairs(_priced(spark, input_dir, warehouse_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe import tables
+from tickframe.catalog import Catalog, ReadWarehouse
 from tickframe.operators import bars, forecast, frames, pooled_model, smoothing
 from tickframe.session import side_by_side
 from tickframe.sinks.loads import publish_view, refresh
@@ -116,14 +117,14 @@ def forecast_pooled_model(
     train_before: date = DEFAULT_TRAINING_END,
 ) -> DataFrame:
     """Train and store one next-day return model for all symbols, and score the bars it has not seen."""
-    priced = bars.priced(read_input(spark, input_dir, "daily_bars"))
+    priced = bars.priced(Catalog(spark, input_dir, warehouse_dir).read("daily_bars"))
     is_training = F.col("bar_date") < train_before
     trained = pooled_model.train(pooled_model.examples(priced.where(is_training)))
     model = refresh(Warehouse(spark, warehouse_dir), TableSpec(model_name), trained)
     return pooled_model.score(pooled_model.examples(priced).where(~is_training), model)
 
 
-def forecast_vs_actuals(spark: SparkSession, input_dir: str) -> DataFrame:
+def forecast_vs_actuals(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """Each symbol's seven drift forecasts beside the closes that were stored later."""
-    closes = bars.latest_loads(read_input(spark, input_dir, "daily_bars"), ["close_price"])
+    closes = bars.latest_loads(Catalog(spark, input_dir, warehouse_dir).read("daily_bars"), ["close_price"])
     return forecast.against_stored(forecast_predict(spark, input_dir), closes)

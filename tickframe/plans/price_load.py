@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator, Sequence
 from datetime import date, datetime
 
@@ -11,22 +10,24 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe import tables
+from tickframe.catalog import Catalog, ReadWarehouse
 from tickframe.functions.dates import moment_literal
-from tickframe.operators import bars, catch_up, cleaning, extract
-from tickframe.operators.keys import latest_per_key, newer_than
+from tickframe.operators import bars, catch_up, cleaning, extract, watchlists
+from tickframe.operators.keys import latest_per_key
 from tickframe.schemas import BAR_KEY, PRICES
 from tickframe.session import materialize, side_by_side, small_table
 from tickframe.sinks.loads import refresh, stage, upsert
+from tickframe.sinks.reports import report
 from tickframe.sinks.specs import TableSpec
 from tickframe.sinks.warehouse import Table, Warehouse
 from tickframe.sources.inputs import read_input
 
-log = logging.getLogger(__name__)
 
-
-def lookback_extract(spark: SparkSession, input_dir: str) -> DataFrame:
+def lookback_extract(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The stored bars that each extract run asks for with its symbol list and lookback."""
-    stored = bars.latest_loads(read_input(spark, input_dir, "daily_bars"), (*PRICES, "adj_close", "volume"))
+    stored = bars.latest_loads(
+        Catalog(spark, input_dir, warehouse_dir).read("daily_bars"), (*PRICES, "adj_close", "volume")
+    )
     return extract.requested_bars(read_input(spark, input_dir, "extract_runs"), stored)
 
 
@@ -53,48 +54,109 @@ def rejected_bars(spark: SparkSession, input_dir: str, warehouse_dir: str | None
     return stored.select("record_id", "run_id", "symbol", "bar_time", "reason")
 
 
-def merge_actions(spark: SparkSession, input_dir: str) -> DataFrame:
+def merge_actions(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """A dry run of the price load: which bars it would insert or update, and what would change."""
     batch = cleaning.latest_fetches(read_input(spark, input_dir, "raw_bars"))
-    preview = bars.merge_preview(batch, read_input(spark, input_dir, "daily_bars"))
+    preview = bars.merge_preview(batch, Catalog(spark, input_dir, warehouse_dir).read("daily_bars"))
     return preview.select(*BAR_KEY, "record_id", "merge_action", "changed_columns")
 
 
 def open_prices(warehouse: Warehouse, input_dir: str) -> Table:
     """The price table. Before its first load it holds the last loaded row of each key in ``daily_bars``."""
     earlier = read_input(warehouse.spark, input_dir, "daily_bars")
-    return warehouse.open(tables.BARS, starts_as=latest_per_key(earlier, BAR_KEY, ["load_ts"]))
+    seeds = latest_per_key(earlier, BAR_KEY, ["load_ts"]).withColumn("record_id", F.lit(None).cast("bigint"))
+    return warehouse.open(tables.BARS, starts_as=seeds)
 
 
-def stage_prices(prices: Table, records: DataFrame) -> Table:
-    """Stage the last valid fetch of each bar, with its fetch time as the load time."""
-    batch = cleaning.latest_fetches(records).withColumnRenamed("fetched_at", "load_ts")
+def stage_prices(prices: Table, fetches: DataFrame) -> Table:
+    """Stage one fetch per bar, with its fetch time as the load time, unless the table holds a later one."""
+    batch = fetches.withColumnRenamed("fetched_at", "load_ts")
+    if prices.exists:
+        batch = materialize(batch)
+        batch = bars.unless_stale(batch, prices.rows(prices.partitions_of(batch)))
     return stage(prices, batch, check_key=False)
 
 
 def load_prices(prices: Table, records: DataFrame) -> int:
-    """Clean landed records and upsert them into the price table, all or nothing. Returns the rows staged."""
-    staged = stage_prices(prices, records)
-    staged_rows = staged.rows().count()
-    if staged_rows or not prices.exists:
-        prices.warehouse.publish(upsert(prices, staged))
-    log.info("Loaded %d bars into %s.", staged_rows, prices.spec.name)
+    """Clean the records that no load has taken and upsert them, all or nothing. Returns the rows staged.
+
+    Which records are loaded is published together with the table. The staged rows and the months that were
+    rewritten go into the report ``price_load``.
+    """
+    warehouse, loaded = prices.warehouse, prices.warehouse.open(tables.LOADED_RECORDS)
+
+    def list_new_ids() -> Table:
+        return loaded.replace(catch_up.unseen_ids(records, loaded.rows()))
+
+    def upsert_records(new: DataFrame) -> tuple[Table, int]:
+        staged = stage_prices(prices, cleaning.latest_fetches(new))
+        return tuple(side_by_side(warehouse.spark, lambda: upsert(prices, staged), lambda: staged.rows().count()))
+
+    if loaded.exists:
+        new_ids = list_new_ids()
+        has_news = not new_ids.rows().isEmpty()
+        merged, staged_rows = upsert_records(catch_up.with_ids(records, new_ids.rows())) if has_news else (prices, 0)
+    else:
+        new_ids, (merged, staged_rows) = side_by_side(warehouse.spark, list_new_ids, lambda: upsert_records(records))
+    warehouse.publish(loaded.including(new_ids), *([merged] if staged_rows or not prices.exists else []))
+    report(warehouse, "price_load", staged_rows=staged_rows, rewritten_months=sorted(merged.changed_since(prices)))
     return staged_rows
 
 
+def landed_records(spark: SparkSession, input_dir: str, fetched_from: datetime | None = None) -> DataFrame:
+    """The feed as it landed. With ``fetched_from``, records fetched earlier are skipped in the scan."""
+    records = read_input(spark, input_dir, "raw_bars")
+    return records.where(F.col("fetched_at") >= moment_literal(fetched_from)) if fetched_from else records
+
+
 def job_price_load(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, fetched_from: datetime | None = None
 ) -> DataFrame:
-    """The daily price load. Returns the price table after it; running it again changes nothing.
+    """The daily price load of the newly landed records. Returns the price table; a rerun changes nothing."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    load_prices(open_prices(warehouse, input_dir), landed_records(spark, input_dir, fetched_from))
+    return Catalog(spark, input_dir, warehouse.root).read("daily_bars")
+
+
+def job_watchlist_load(
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None = None,
+    run_id: int | None = None,
+    symbol_list: str | None = None,
+    lookback_days: int | None = None,
+) -> DataFrame:
+    """Load each extract run's own bars, limited to its symbols and lookback, and return the ledger of all runs.
 
-    With ``fetched_from``, records fetched earlier are skipped in the scan.
+    All runs that the ledger lacks are loaded, or only ``run_id``. ``symbol_list`` and ``lookback_days`` replace those
+    of the runs. The table and the ledger change in one step, and an older fetch never replaces a later one.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    records = read_input(spark, input_dir, "raw_bars")
-    if fetched_from:
-        records = records.where(F.col("fetched_at") >= moment_literal(fetched_from))
-    load_prices(open_prices(warehouse, input_dir), records)
-    return warehouse.read(tables.BARS.name)
+    prices, ledger = open_prices(warehouse, input_dir), warehouse.open(tables.RUN_LEDGER)
+    replaced = {"symbol_list": symbol_list, "lookback_days": lookback_days}
+    runs = materialize(
+        read_input(spark, input_dir, "extract_runs")
+        .where(F.lit(run_id is None) | (F.col("run_id") == run_id))
+        .withColumns({name: F.lit(value) for name, value in replaced.items() if value is not None})
+        .join(ledger.rows(), "run_id", "left_anti")
+    )
+    first, last = runs.agg(F.min("run_id"), F.max("run_id")).first()
+    if first is None:
+        return ledger.rows()
+
+    records = read_input(spark, input_dir, "raw_bars").where(F.col("run_id").between(first, last))
+    fetches = materialize(watchlists.staged_by_run(runs, records))
+
+    def load() -> Table:
+        return upsert(prices, stage_prices(prices, latest_per_key(fetches, BAR_KEY, cleaning.FETCH_ORDER)))
+
+    def account() -> Table:
+        actions = watchlists.with_actions(fetches, prices.rows(prices.partitions_of(fetches)))
+        return ledger.append(watchlists.ledger(runs, records, actions))
+
+    loaded, accounted = side_by_side(spark, load, account)
+    warehouse.publish(loaded, accounted)
+    return accounted.rows()
 
 
 def price_load_catch_up(
@@ -119,7 +181,7 @@ def price_load_catch_up(
 
     def apply(step: Sequence[date]) -> None:
         try:
-            _apply_loads(open_prices(warehouse, input_dir), records, step, any(day > step[0] for day in done))
+            _apply_loads(open_prices(warehouse, input_dir), records, step)
         except PySparkException:
             if len(step) == 1:
                 raise
@@ -135,16 +197,14 @@ def _load_dates(rows: DataFrame) -> set[date]:
     return {row.load_date for row in rows.select("load_date").distinct().collect()}
 
 
-def _apply_loads(prices: Table, records: DataFrame, dates: Sequence[date], landed_late: bool) -> None:
+def _apply_loads(prices: Table, records: DataFrame, dates: Sequence[date]) -> None:
     """Upsert the loads of the given dates and publish the table together with their ledger rows.
 
     Loads that landed after later ones were applied leave the bars of those later ones alone.
     """
     warehouse = prices.warehouse
     backlog = materialize(catch_up.merged_loads(records, dates))
-    winners = newer_than(backlog, prices.rows(), BAR_KEY, "load_ts") if landed_late else backlog
-    staged = stage(prices, winners, check_key=False)
-    stored = prices.rows(None if landed_late else staged.partitions)
+    staged, stored = stage_prices(prices, backlog), prices.rows(prices.partitions_of(backlog))
     merged, counts = side_by_side(
         warehouse.spark, lambda: upsert(prices, staged), catch_up.load_counts(backlog, stored, dates).collect
     )

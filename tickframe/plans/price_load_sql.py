@@ -45,3 +45,18 @@ SELECT *, staged_rows - inserted_rows AS updated_rows,
     ((SELECT count(DISTINCT (symbol, bar_date)) FROM daily_bars)
         + sum(inserted_rows) OVER (ORDER BY load_date))::BIGINT AS table_rows
 FROM counted"""
+
+RUN_LEDGER = f"""WITH {RECORDS}, {REQUESTS}, staged AS (
+    FROM valid JOIN requests USING (run_id, symbol) WHERE as_of - bar_date BETWEEN 0 AND lookback_days::BIGINT - 1
+    QUALIFY row_number() OVER (PARTITION BY run_id, symbol, bar_date ORDER BY fetched_at DESC, record_id DESC) = 1),
+applied AS (
+    SELECT run_id, max(fetched_at) OVER earlier AS applied_fetch,
+        CASE WHEN applied_fetch IS NULL AND is_stored IS NULL THEN 'inserted'
+            WHEN applied_fetch > fetched_at THEN 'stale' ELSE 'updated' END AS taken
+    FROM staged LEFT JOIN (SELECT DISTINCT symbol, bar_date, true AS is_stored FROM daily_bars) USING (symbol, bar_date)
+    WINDOW earlier AS (
+        PARTITION BY symbol, bar_date ORDER BY record_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT run_id, (SELECT count(DISTINCT record_id) FROM raw_bars WHERE run_id = extract_runs.run_id) AS record_count,
+    count(taken) AS staged_rows, count(*) FILTER (taken = 'inserted') AS inserted_rows,
+    count(*) FILTER (taken = 'updated') AS updated_rows, count(*) FILTER (taken = 'stale') AS stale_rows
+FROM extract_runs LEFT JOIN applied USING (run_id) GROUP BY run_id"""

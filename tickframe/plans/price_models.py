@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from datetime import datetime, time
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe import tables
+from tickframe.catalog import MODELS, Catalog, ReadWarehouse
 from tickframe.functions.dates import moment_literal, utc_now
 from tickframe.operators import bars, indicators
 from tickframe.operators.checks import CheckFailed, NotNull, Unique, run_checks
 from tickframe.operators.unions import stack_named
 from tickframe.plans.bar_history import open_history, snapshot_bars
-from tickframe.plans.price_load import job_price_load
+from tickframe.plans.price_load import job_price_load, landed_records, load_prices, open_prices
 from tickframe.schemas import BAR_KEY
-from tickframe.session import small_table
+from tickframe.session import materialize, small_table
 from tickframe.sinks.loads import publish_view, stage, upsert
 from tickframe.sinks.warehouse import Warehouse
-from tickframe.sources.inputs import read_input, read_named_input
 
 log = logging.getLogger(__name__)
 
@@ -51,25 +52,25 @@ def _failures(results: list[Row]) -> list[str]:
     return [f"{row.check_name} on {row.relation_name} ({row.failures} times)" for row in results if row.failures]
 
 
-def price_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
+def price_metrics(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """Moving averages, daily return and RSI for every stored bar, also published as named views."""
-    return publish_models(bars.latest_loads(read_input(spark, input_dir, "daily_bars")))
+    return publish_models(Catalog(spark, input_dir, warehouse_dir).read("bars"))
 
 
-def sorted_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
+def sorted_metrics(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The indicator model by symbol and date. The global sort costs a shuffle, so it is only for presentation."""
-    return price_metrics(spark, input_dir).orderBy(*BAR_KEY)
+    return price_metrics(spark, input_dir, warehouse_dir).orderBy(*BAR_KEY)
 
 
 def job_price_models(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, at: datetime | None = None
 ) -> DataFrame:
-    """Build the models over ``daily_bars`` as stored, check them, and snapshot the bars if all is well.
+    """Build the models over the price table as stored, check them, and snapshot the bars if all is well.
 
     Returns the checks' results, with whether the snapshot was taken and the history's size afterwards.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    source = read_named_input(spark, input_dir, "daily_bars")
+    source = Catalog(spark, input_dir, warehouse_dir).publish("daily_bars")
     publish_models(source)
     results = check_models(source).collect()
     history = open_history(warehouse, input_dir)
@@ -87,6 +88,26 @@ def job_price_models(
     )
 
 
+def run_price_flow(warehouse: Warehouse, input_dir: str, records: DataFrame, at: datetime) -> DataFrame:
+    """Load the records that are new, build and check the models, and snapshot at ``at``. Returns the indicators.
+
+    Only the months that the load touches are rewritten, and only those written since the last snapshot are checked and
+    compared, so a daily run does not grow with the history. After a stop, the flow is simply run again.
+    """
+    load_prices(open_prices(warehouse, input_dir), records)
+    prices, checked = warehouse.open(tables.BARS), warehouse.open(tables.CHECKED_BARS)
+    metrics = publish_models(prices.rows())
+
+    months = prices.changed_since(checked)
+    if months or not checked.exists:
+        changed = prices.rows(months)
+        if failed := _failures(check_models(changed).collect()):
+            raise CheckFailed(f"No snapshot was taken, because checks failed: {failed}")
+        history = snapshot_bars(open_history(warehouse, input_dir), bars.staged(changed), at, months)
+        warehouse.publish(history, checked.holding(prices))
+    return metrics
+
+
 def job_price_indicators(
     spark: SparkSession,
     input_dir: str,
@@ -94,44 +115,51 @@ def job_price_indicators(
     at: datetime | None = None,
     fetched_from: datetime | None = None,
 ) -> DataFrame:
-    """The whole price flow: load the landed bars, build and check the models, and record the changes.
+    """The whole price flow: load the newly landed bars, build and check the models, and record the changes.
 
-    Returns the indicators. Only the months written since the last snapshot are checked and compared, so a
-    daily run does not grow with the history. After a stop, the job is simply run again.
+    Returns the indicators. The snapshot is taken at ``at``, or now.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    metrics = publish_models(job_price_load(spark, input_dir, warehouse.root, fetched_from))
+    records = landed_records(spark, input_dir, fetched_from)
+    return run_price_flow(Warehouse(spark, warehouse_dir), input_dir, records, at or utc_now())
 
-    prices, checked = warehouse.open(tables.BARS), warehouse.open(tables.CHECKED_BARS)
-    months = prices.changed_since(checked)
-    changed = prices.rows(months)
-    if failed := _failures(check_models(changed).collect()):
-        raise CheckFailed(f"No snapshot was taken, because checks failed: {failed}")
-    history = snapshot_bars(open_history(warehouse, input_dir), bars.staged(changed), at or utc_now(), months)
-    warehouse.publish(history, checked.holding(prices))
-    return metrics
+
+def job_price_dashboard(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """From feed to dashboard: load the bars, publish the models and chart datasets, and give a monthly overview."""
+    root = Warehouse(spark, warehouse_dir).root
+    job_price_load(spark, input_dir, root)
+    catalog = Catalog(spark, input_dir, root)
+    published = {name: catalog.publish(name) for name in MODELS}
+
+    month = ["symbol", "month_start"]
+    averages = bars.at_month_end(published["chart_moving_averages"], "close_price", "moving_avg_30d")
+    strength = bars.at_month_end(published["chart_rsi"], "rsi_14")
+    return published["chart_monthly_volume"].join(averages, month).join(strength, month)
 
 
 def metrics_incremental_refresh(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Bring the stored indicator table up to date with the latest day's loads, and return the rows rewritten.
 
-    Only symbols in those loads are computed, and only the months they reach are written. Loads that no refresh
-    followed are included. A table that does not exist yet starts from the earlier loads.
+    A symbol is read from 29 bars before its first touched date, and only the months reached are written. Loads that no
+    refresh followed are included, and so are old fetches that landed late. A table that does not exist yet starts from
+    the earlier loads.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    stored, load_ts = read_input(spark, input_dir, "daily_bars"), F.col("load_ts")
+    stored, load_ts = Catalog(spark, input_dir, warehouse_dir).read("daily_bars"), F.col("load_ts")
     newest = stored.agg(F.max(load_ts)).first()[0] or datetime.min
-    progress = warehouse.open(tables.METRICS_PROGRESS)
     is_new = load_ts >= moment_literal(datetime.combine(newest, time.min))
-    if progress.exists:
-        is_new |= load_ts > moment_literal(progress.rows().first().load_ts)
-
-    new_loads = stored.where(is_new)
-    series = bars.latest_loads(stored, ["close_price", "load_ts"]).join(new_loads.select("symbol").distinct(), "symbol")
-    lost = bars.latest_loads(new_loads, ["close_price"]).where(F.col("close_price").isNull())
-
     table = warehouse.open(tables.STORED_METRICS, starts_as=indicators.metrics(bars.current(stored.where(~is_new))))
-    staged = stage(table, indicators.metrics_within_reach(series, is_new), check_key=False)
-    reached = progress.replace(small_table(spark, [(newest,)], progress.spec.ddl))
-    warehouse.publish(upsert(table, staged, removed=lost), reached)
+    if table.as_of:
+        is_new |= load_ts > moment_literal(table.as_of)
+
+    prices, refreshed = warehouse.open(tables.BARS), warehouse.open(tables.REFRESHED_BARS)
+    months = prices.changed_since(refreshed) if table.exists else ()
+    loaded_since = prices.rows(months).dropna(subset="record_id").join(refreshed.rows(months), "record_id", "left_anti")
+    touched = materialize(stored.where(is_new).select(*BAR_KEY).union(loaded_since.select(*BAR_KEY)).distinct())
+
+    starts = touched.groupBy("symbol").agg(F.min("bar_date").alias("start_date"))
+    closes = bars.with_run_up(stored, starts, indicators.LONG_ROWS - 1)
+    series = closes.join(touched.withColumn("touched", F.lit(True)), list(BAR_KEY), "left")
+    staged = stage(table, indicators.metrics_within_reach(series, F.col("touched")), check_key=False)
+    updated = upsert(table, staged, removed=series.where("touched AND close_price IS NULL"))
+    warehouse.publish(replace(updated, as_of=newest), refreshed.holding(prices))
     return staged.rows()

@@ -36,3 +36,9 @@ REFRESHED_METRICS = f"""WITH {BARS}, {INDICATORS}, touched AS (
     WHERE load_ts::DATE = (SELECT max(load_ts)::DATE FROM daily_bars))
 SELECT DISTINCT {METRIC_COLUMNS} FROM touched JOIN indicators USING (symbol) WHERE bar_date >= touched_date
 QUALIFY row_number() OVER (PARTITION BY symbol, touched_date ORDER BY bar_date) <= 30"""
+
+MONTHLY_OVERVIEW = f"""WITH {LOADED}, bars AS (FROM loaded WHERE close_price IS NOT NULL), {INDICATORS}
+SELECT symbol, date_trunc('month', bar_date)::DATE AS month_start, count(*)::INT AS trading_days,
+    sum(volume) AS total_volume, arg_max(close_price, bar_date) AS close_price,
+    arg_max(moving_avg_30d, bar_date) AS moving_avg_30d, arg_max(rsi_14, bar_date) AS rsi_14
+FROM indicators GROUP BY ALL"""

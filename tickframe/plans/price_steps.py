@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.catalog import Catalog, ReadWarehouse
 from tickframe.functions.text import without_quotes
 from tickframe.operators import bars, cleaning, extract, forecast, frames, indicators, quotes
 from tickframe.plans import bar_history, forecasts
@@ -21,9 +22,9 @@ def parse_symbol_list(spark: SparkSession, input_dir: str) -> DataFrame:
     return extract.requests(read_input(spark, input_dir, "extract_runs"))
 
 
-def source_daily_bars(spark: SparkSession, input_dir: str) -> DataFrame:
+def source_daily_bars(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The bars that at least one run asks for, once each: what a single combined extract has to fetch."""
-    stored = bars.latest_loads(read_input(spark, input_dir, "daily_bars"))
+    stored = bars.latest_loads(Catalog(spark, input_dir, warehouse_dir).read("daily_bars"))
     return extract.bars_in_demand(read_input(spark, input_dir, "extract_runs"), stored)
 
 
@@ -53,49 +54,49 @@ def filter_valid_bars(spark: SparkSession, input_dir: str) -> DataFrame:
     return cleaning.passing(read_input(spark, input_dir, "raw_bars"), "bad_range", "bad_volume")
 
 
-def staged_bars(spark: SparkSession, input_dir: str) -> DataFrame:
+def staged_bars(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The staging model over the price table as stored."""
-    return bars.staged(read_input(spark, input_dir, "daily_bars"))
+    return bars.staged(Catalog(spark, input_dir, warehouse_dir).read("daily_bars"))
 
 
-def symbol_date_key(spark: SparkSession, input_dir: str) -> DataFrame:
+def symbol_date_key(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The current bars with the single-column key under which the history keeps them."""
-    return bar_history.with_key_text(bars.current(read_input(spark, input_dir, "daily_bars")))
+    return bar_history.with_key_text(bars.current(Catalog(spark, input_dir, warehouse_dir).read("daily_bars")))
 
 
-def _indicator(spark: SparkSession, input_dir: str, *columns: str) -> DataFrame:
-    computed = indicators.with_indicators(bars.current(read_input(spark, input_dir, "daily_bars")))
+def _indicator(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse, *columns: str) -> DataFrame:
+    computed = indicators.with_indicators(bars.current(Catalog(spark, input_dir, warehouse_dir).read("daily_bars")))
     return computed.select(*BAR_KEY, "close_price", *columns)
 
 
-def price_change(spark: SparkSession, input_dir: str) -> DataFrame:
+def price_change(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """Each close minus the one before."""
-    return _indicator(spark, input_dir, "price_change")
+    return _indicator(spark, input_dir, warehouse_dir, "price_change")
 
 
-def gain_loss_split(spark: SparkSession, input_dir: str) -> DataFrame:
+def gain_loss_split(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """Each day's change as a gain and a loss, neither of them negative."""
-    return _indicator(spark, input_dir, "gain", "loss")
+    return _indicator(spark, input_dir, warehouse_dir, "gain", "loss")
 
 
-def moving_avg_7d(spark: SparkSession, input_dir: str) -> DataFrame:
+def moving_avg_7d(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The mean of the last 7 closes."""
-    return _indicator(spark, input_dir, "moving_avg_7d")
+    return _indicator(spark, input_dir, warehouse_dir, "moving_avg_7d")
 
 
-def moving_avg_30d(spark: SparkSession, input_dir: str) -> DataFrame:
+def moving_avg_30d(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The mean of the last 30 closes."""
-    return _indicator(spark, input_dir, "moving_avg_30d")
+    return _indicator(spark, input_dir, warehouse_dir, "moving_avg_30d")
 
 
-def pct_change(spark: SparkSession, input_dir: str) -> DataFrame:
+def pct_change(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The daily return, as a fraction."""
-    return _indicator(spark, input_dir, "pct_change")
+    return _indicator(spark, input_dir, warehouse_dir, "pct_change")
 
 
-def rsi_14(spark: SparkSession, input_dir: str) -> DataFrame:
+def rsi_14(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The relative strength index over the last 14 bars."""
-    return _indicator(spark, input_dir, "rsi_14")
+    return _indicator(spark, input_dir, warehouse_dir, "rsi_14")
 
 
 def source_quote_json(spark: SparkSession, input_dir: str) -> DataFrame:

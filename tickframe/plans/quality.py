@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.catalog import Catalog, ReadWarehouse
 from tickframe.operators import bars, checks, reconciliation
 from tickframe.operators.unions import stack_named
 from tickframe.schemas import BAR_KEY
-from tickframe.sources.inputs import read_input
 
 REQUIRED_COLUMNS = {
     "daily_bars": BAR_KEY,
@@ -15,32 +15,36 @@ REQUIRED_COLUMNS = {
 }
 
 
-def check_unique_symbol_date(spark: SparkSession, input_dir: str) -> DataFrame:
+def check_unique_symbol_date(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The keys that repeat among the staged bars, and how many different closes they have."""
-    staged = bars.staged(read_input(spark, input_dir, "daily_bars"))
+    staged = bars.staged(Catalog(spark, input_dir, warehouse_dir).read("daily_bars"))
     return checks.repeated_keys(staged, BAR_KEY, F.count_distinct("close_price").alias("distinct_closes"))
 
 
-def check_null_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+def check_null_counts(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The nulls in every column of the stored tables, and whether the required columns are free of them."""
     reports = {
-        name: checks.null_counts(read_input(spark, input_dir, name), required)
+        name: checks.null_counts(Catalog(spark, input_dir, warehouse_dir).read(name), required)
         for name, required in REQUIRED_COLUMNS.items()
     }
     return stack_named(reports, "table_name")
 
 
-def check_not_null(spark: SparkSession, input_dir: str, name: str = "session_channels") -> DataFrame:
+def check_not_null(
+    spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None, name: str = "session_channels"
+) -> DataFrame:
     """The rows of a stored table that have a null in a required column."""
-    return checks.rows_with_nulls(read_input(spark, input_dir, name), REQUIRED_COLUMNS[name])
+    return checks.rows_with_nulls(Catalog(spark, input_dir, warehouse_dir).read(name), REQUIRED_COLUMNS[name])
 
 
-def missing_trading_days(spark: SparkSession, input_dir: str) -> DataFrame:
+def missing_trading_days(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The holes in each symbol's series, which silently stretch frames that count rows."""
-    return bars.gaps(bars.current(read_input(spark, input_dir, "daily_bars")))
+    return bars.gaps(bars.current(Catalog(spark, input_dir, warehouse_dir).read("daily_bars")))
 
 
-def price_source_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
+def price_source_reconciliation(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The days on which the stored bars, the history frames and the quote service disagree on a close."""
-    sources = (read_input(spark, input_dir, name) for name in ("daily_bars", "price_frames", "quote_payloads"))
+    sources = (
+        Catalog(spark, input_dir, warehouse_dir).read(name) for name in ("daily_bars", "price_frames", "quote_payloads")
+    )
     return reconciliation.disagreements(*sources)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +9,11 @@ from tickframe import tables
 from tickframe.operators import checks, quotes
 from tickframe.schemas import BAR_KEY
 from tickframe.session import materialize, side_by_side
+from tickframe.sinks.reports import report
 from tickframe.sinks.specs import TableSpec
 from tickframe.sinks.warehouse import Warehouse
 from tickframe.sources.inputs import read_for_parsing
 
-log = logging.getLogger(__name__)
-
 
 def quote_entries(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every entry of every answer as a typed row. Faulty values show as nulls instead of failing."""
@@ -26,7 +23,8 @@ def quote_entries(spark: SparkSession, input_dir: str) -> DataFrame:
 def job_recent_quotes(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the quote table with the newest 90 dates of each symbol's last sound answer, and return it.
 
-    Answers that cannot be loaded are listed, with their problem, in the table ``unloadable_quotes``.
+    Answers that cannot be loaded are listed, with their problem, in the table ``unloadable_quotes``. The report
+    ``recent_quotes`` has their number, the number of stored rows and the first five of those.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     answers = materialize(quotes.validate(read_for_parsing(spark, input_dir, "quote_payloads")))
@@ -38,7 +36,8 @@ def job_recent_quotes(spark: SparkSession, input_dir: str, warehouse_dir: str |
     )
     warehouse.publish(recent, refused)
     stored = recent.rows()
-    if log.isEnabledFor(logging.INFO):
-        log.info("Stored %d quotes; %d answers were unloadable.", stored.count(), refused.rows().count())
-        log.info("First quotes: %s", checks.preview(stored, BAR_KEY).collect())
+    row_count, refused_count, first_rows = side_by_side(
+        spark, stored.count, refused.rows().count, checks.preview(stored, BAR_KEY).collect
+    )
+    report(warehouse, "recent_quotes", row_count=row_count, unloadable_answers=refused_count, first_rows=first_rows)
     return stored

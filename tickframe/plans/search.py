@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,18 +14,19 @@ from tickframe.operators import cells, collection, documents, genres, index, sea
 from tickframe.operators.encoding import Encoder, word_hashing
 from tickframe.operators.keys import newer_than
 from tickframe.operators.unions import stack_named
-from tickframe.session import small_table
-from tickframe.sinks.loads import refresh, refresh_together, stage, upsert
+from tickframe.session import side_by_side, small_table
+from tickframe.sinks.loads import patch, refresh, refresh_together, stage
+from tickframe.sinks.reports import report
 from tickframe.sinks.specs import TableSpec
 from tickframe.sinks.warehouse import Warehouse
 from tickframe.sources.inputs import read_for_parsing, read_input
 
-log = logging.getLogger(__name__)
-
 DEFAULT_ENCODER = word_hashing()
 DEFAULT_RELEASED_FROM = date(2015, 1, 1)
 HIT_COLUMNS = ("query_id", "hit_rank", "doc_id", "score")
 
+_INDEX_SETTINGS = "depth int, leaves bigint, max_hits int, beam int, recall double"
+
 
 def _vectors(spark: SparkSession, input_dir: str) -> DataFrame:
     return collection.newest_usable(read_input(spark, input_dir, "movie_vectors"))
@@ -43,11 +43,13 @@ def export_documents(warehouse: Warehouse, docs: DataFrame) -> DataFrame:
 
 
 def job_search_documents(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Turn the catalog into labelled search texts with metadata, and export them as CSV."""
-    catalog = read_for_parsing(spark, input_dir, "movie_catalog")
-    if log.isEnabledFor(logging.INFO):
-        log.info("The catalog has %d rows.", catalog.count())
-    return export_documents(Warehouse(spark, warehouse_dir), documents.documents(catalog))
+    """Turn the catalog into labelled search texts with metadata, export them as CSV, and report the catalog's size."""
+    warehouse, catalog = Warehouse(spark, warehouse_dir), read_for_parsing(spark, input_dir, "movie_catalog")
+    exported, rows = side_by_side(
+        spark, lambda: export_documents(warehouse, documents.documents(catalog)), catalog.count
+    )
+    report(warehouse, "search_documents", catalog_rows=rows)
+    return exported
 
 
 def catalog_tags(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -97,7 +99,10 @@ def vector_upsert(spark: SparkSession, input_dir: str, warehouse_dir: str | None
     store = warehouse.open(tables.VECTOR_STORE)
     newer = newer_than(_vectors(spark, input_dir), store.rows(), store.spec.key, "vector_id")
     staged = stage(store, collection.with_unit_vector(newer), check_key=False)
-    warehouse.publish(upsert(store, staged))
+    if not store.exists:
+        warehouse.publish(staged)
+    elif not staged.rows().isEmpty():
+        warehouse.publish(patch(store, staged.rows()))
     return staged.rows()
 
 
@@ -146,9 +151,9 @@ def filtered_search(spark: SparkSession, input_dir: str, released_from: date = D
 
 def store_index(warehouse: Warehouse, built: index.VectorIndex, name: str = "vector_index") -> None:
     """Publish an index as three tables. Members are sorted by cell, so a search reads only the cells it visits."""
-    settings = [(built.depth, built.max_hits, built.beam)]
+    settings = [(built.depth, built.leaves, built.max_hits, built.beam, built.recall)]
     parts = {
-        f"{name}_settings": small_table(warehouse.spark, settings, "depth int, max_hits int, beam int"),
+        f"{name}_settings": small_table(warehouse.spark, settings, _INDEX_SETTINGS),
         f"{name}_centres": built.centres,
         f"{name}_members": built.members.hint("rebalance", "cell").sortWithinPartitions("cell"),
     }

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -10,23 +9,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe import tables
+from tickframe.catalog import Catalog, ReadWarehouse
 from tickframe.operators import audience, checks, session_files, sessions
 from tickframe.operators.session_files import FILE_KEY
 from tickframe.operators.unions import stack_named
+from tickframe.plans import table_steps
 from tickframe.session import materialize, side_by_side
 from tickframe.sinks.loads import audited_swap, refresh
+from tickframe.sinks.reports import report
 from tickframe.sinks.specs import TableSpec
 from tickframe.sinks.warehouse import Table, Warehouse
 from tickframe.sources.inputs import read_input
 
-log = logging.getLogger(__name__)
-
 SUMMARY = "session_summary"
 SUMMARY_KEY = ("session_id",)
 
+# The sessions whose rows, apart from exact copies, are single in both tables, and that have a start time.
+TIMED_SESSIONS = """
+WITH channels AS (
+    SELECT session_id, min(struct(user_id, channel)) AS visit FROM session_channels
+    GROUP BY session_id HAVING visit = max(struct(user_id, channel))
+), times AS (
+    SELECT session_id, min(ts) AS start FROM session_times
+    GROUP BY session_id HAVING start = max(ts) AND count(ts) = count(*)
+)
+SELECT visit.user_id, session_id, visit.channel, start AS ts FROM channels JOIN times USING (session_id)
+"""
+
 
-def _stored(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_input(spark, input_dir, "session_channels"), read_input(spark, input_dir, "session_times")
+def _stored(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse) -> tuple[DataFrame, DataFrame]:
+    catalog = Catalog(spark, input_dir, warehouse_dir)
+    return catalog.read("session_channels"), catalog.read("session_times")
 
 
 def load_deliveries(warehouse: Warehouse, lines: DataFrame, targets: Mapping[str, Table]) -> dict[str, DataFrame]:
@@ -34,7 +47,7 @@ def load_deliveries(warehouse: Warehouse, lines: DataFrame, targets: Mapping[str
 
     Both tables and the ledger ``session_files`` change in one step, so a delivery is loaded whole or not at
     all, and never twice. A rejected delivery stays in the ledger with its first fault, and is tried again
-    in the next run.
+    in the next run. The report ``session_load`` counts both kinds.
     """
     ledger = warehouse.open(tables.SESSION_FILES)
     loaded = ledger.rows().where("accepted")
@@ -44,11 +57,10 @@ def load_deliveries(warehouse: Warehouse, lines: DataFrame, targets: Mapping[str
     def append(kind: str) -> Table:
         return targets[kind].append(session_files.file_rows(lines, verdicts.where("accepted"), kind))
 
-    drafts = side_by_side(warehouse.spark, *(partial(append, kind) for kind in targets))
+    deliveries = verdicts.groupBy("accepted").agg(F.count_distinct("delivery_id"))
+    *drafts, counts = side_by_side(warehouse.spark, *(partial(append, kind) for kind in targets), deliveries.collect)
     warehouse.publish(*drafts, judged.append(loaded) if ledger.exists else judged)
-    if log.isEnabledFor(logging.INFO):
-        outcomes = verdicts.groupBy("accepted").agg(F.count_distinct("delivery_id").alias("deliveries"))
-        log.info("Session deliveries: %s", outcomes.collect())
+    report(warehouse, "session_load", accepted=dict(counts).get(True, 0), rejected=dict(counts).get(False, 0))
     return {kind: draft.rows() for kind, draft in zip(targets, drafts, strict=True)}
 
 
@@ -71,9 +83,17 @@ def job_sessions(spark: SparkSession, input_dir: str, warehouse_dir: str | None
     return audited_swap(warehouse, SUMMARY, sessions.summary(**stored), SUMMARY_KEY).live
 
 
-def session_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+def job_session_reports(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Append the new deliveries, rebuild the audited summary from them, and report weekly traffic per channel."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    job_session_load(spark, input_dir, warehouse.root)
+    table_steps.audited_swap(spark, input_dir, warehouse.root, SUMMARY, TIMED_SESSIONS, ",".join(SUMMARY_KEY))
+    return audience.weekly_channel_traffic(warehouse.read(SUMMARY))
+
+
+def session_summary(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """Each stored session's user, channel and start time: the plain join of the two tables."""
-    return sessions.summary(*_stored(spark, input_dir))
+    return sessions.summary(*_stored(spark, input_dir, warehouse_dir))
 
 
 def job_session_summary(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -81,7 +101,9 @@ def job_session_summary(spark: SparkSession, input_dir: str, warehouse_dir: str
 
     Returns the candidate, with the number of rows that share each id and whether it was published.
     """
-    swap = audited_swap(Warehouse(spark, warehouse_dir), SUMMARY, session_summary(spark, input_dir), SUMMARY_KEY)
+    swap = audited_swap(
+        Warehouse(spark, warehouse_dir), SUMMARY, session_summary(spark, input_dir, warehouse_dir), SUMMARY_KEY
+    )
     counted = swap.candidate.withColumn("key_rows", F.lit(1).cast("bigint"))
     if not swap.published:
         # Against a written table the join can be broadcast or split by skew; against an aggregate it cannot.
@@ -105,7 +127,7 @@ def publish_repaired_summary(warehouse: Warehouse, channels: DataFrame, times: D
 
 def session_summary_repair(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Get a refused summary published by collapsing copies and quarantining conflicts, and return it."""
-    return publish_repaired_summary(Warehouse(spark, warehouse_dir), *_stored(spark, input_dir))
+    return publish_repaired_summary(Warehouse(spark, warehouse_dir), *_stored(spark, input_dir, warehouse_dir))
 
 
 def session_line_rejects(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -113,41 +135,41 @@ def session_line_rejects(spark: SparkSession, input_dir: str) -> DataFrame:
     return session_files.bad_lines(read_input(spark, input_dir, "session_lines"))
 
 
-def session_key_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+def session_key_audit(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The most repeated session id and the number of repeated ids, in both tables and in their join."""
-    return sessions.key_audit(*_stored(spark, input_dir))
+    return sessions.key_audit(*_stored(spark, input_dir, warehouse_dir))
 
 
-def unmatched_sessions(spark: SparkSession, input_dir: str) -> DataFrame:
+def unmatched_sessions(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The sessions that the summary loses because one of the two tables lacks them."""
-    return sessions.unmatched(*_stored(spark, input_dir))
+    return sessions.unmatched(*_stored(spark, input_dir, warehouse_dir))
 
 
-def weekly_active_users(spark: SparkSession, input_dir: str) -> DataFrame:
+def weekly_active_users(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """Sessions and active, new and returning users per week."""
-    return audience.weekly_users(sessions.timed(*_stored(spark, input_dir)))
+    return audience.weekly_users(sessions.timed(*_stored(spark, input_dir, warehouse_dir)))
 
 
-def channel_monthly_traffic(spark: SparkSession, input_dir: str) -> DataFrame:
+def channel_monthly_traffic(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """Sessions, users and share of traffic per month and channel."""
-    return audience.monthly_channel_traffic(sessions.timed(*_stored(spark, input_dir)))
+    return audience.monthly_channel_traffic(sessions.timed(*_stored(spark, input_dir, warehouse_dir)))
 
 
-def first_last_channel(spark: SparkSession, input_dir: str) -> DataFrame:
+def first_last_channel(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The channels of each user's first and latest session."""
-    return audience.attribution(sessions.timed(*_stored(spark, input_dir)))
+    return audience.attribution(sessions.timed(*_stored(spark, input_dir, warehouse_dir)))
 
 
-def cohort_retention(spark: SparkSession, input_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """How many users come back in later months, by the month and channel of their first session."""
-    return audience.retention(sessions.timed(*_stored(spark, input_dir)))
+    return audience.retention(sessions.timed(*_stored(spark, input_dir, warehouse_dir)))
 
 
-def approx_rolling_active_users(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_rolling_active_users(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The estimated users of each day and of the 7 and 30 days up to it."""
-    return audience.rolling_users(sessions.timed(*_stored(spark, input_dir)))
+    return audience.rolling_users(sessions.timed(*_stored(spark, input_dir, warehouse_dir)))
 
 
-def approx_heavy_users(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_heavy_users(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The accounts with at least 0.5% of all session rows, such as shared logins and robots."""
-    return audience.heavy_users(read_input(spark, input_dir, "session_channels"))
+    return audience.heavy_users(Catalog(spark, input_dir, warehouse_dir).read("session_channels"))

@@ -1,11 +1,13 @@
 """The results of ``sessions`` in DuckDB SQL."""
 
-_FIELD = '("(?:[^"]|"")*"|[^",]*)'
+_FIELD = '((?:"(?:[^"]|"")*")?(?:[^",][^,]*)?)'
+_QUOTED = '(?s)^"((?:[^"]|"")*)"(.*)'
 _TIME = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?"
 
 PARSED_LINES = f"""split_lines AS (
     SELECT DISTINCT *, regexp_full_match(line_text || ',', '({_FIELD},)+') AS well_formed,
-        [nullif(if(f ^@ '"', replace(f[2:-2], '""', '"'), f), '')
+        [nullif(if(f ^@ '"', replace(regexp_extract(f, '{_QUOTED}', 1), '""', '"')
+                || regexp_extract(f, '{_QUOTED}', 2), f), '')
             FOR f IN regexp_extract_all(line_text || ',', '{_FIELD},', 1)] AS fields
     FROM session_lines WHERE line_no <> 1),
 parsed AS (
@@ -103,3 +105,15 @@ FROM members JOIN sessions USING (user_id) GROUP BY cohort_month, first_channel,
 
 HEAVY_USERS = """SELECT user_id, count(*) AS estimated_rows FROM session_channels
 GROUP BY user_id HAVING 200 * count(*) >= (SELECT count(*) FROM session_channels)"""
+
+WEEKLY_TRAFFIC_AFTER_LOAD = f"""WITH loaded AS (SELECT DISTINCT * FROM ({TABLES_AFTER_LOAD})),
+undisputed AS (
+    SELECT channels.user_id, channels.channel, date_trunc('week', times.ts)::DATE AS week_start
+    FROM loaded AS channels JOIN loaded AS times USING (session_id)
+    WHERE channels.file_kind = 'channels' AND times.file_kind = 'times'
+    QUALIFY count(*) OVER (PARTITION BY session_id) = 1),
+sessions AS (
+    SELECT *, min(week_start) OVER (PARTITION BY user_id) AS first_week FROM undisputed WHERE week_start IS NOT NULL)
+SELECT week_start, channel, count(*) AS session_count, count(DISTINCT user_id) AS active_users,
+    count(DISTINCT user_id) FILTER (week_start = first_week) AS new_users
+FROM sessions GROUP BY ALL"""

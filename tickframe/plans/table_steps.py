@@ -6,49 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe import tables
-from tickframe.operators import bars, checks
+from tickframe.catalog import Catalog, ReadWarehouse
+from tickframe.operators import bars, checks, cleaning
 from tickframe.operators.unions import stack_named
 from tickframe.plans import price_load, price_models
 from tickframe.schemas import BAR_KEY, INPUT_SCHEMAS, MEASURES
 from tickframe.sinks import loads
 from tickframe.sinks.specs import TableSpec
 from tickframe.sinks.warehouse import Warehouse
-from tickframe.sources.inputs import read_input, read_named_input
+from tickframe.sources.inputs import read_input
 
 LOADS_BY_SOURCE = """SELECT source_name, CAST(load_ts AS DATE) AS load_date, count(*) AS row_count,
     min(bar_date) AS first_date, max(bar_date) AS last_date
 FROM daily_bars GROUP BY ALL"""
 
 
-def scan_named_table(spark: SparkSession, input_dir: str, name: str = "daily_bars") -> DataFrame:
-    """An input table, registered and read under its name."""
-    return read_named_input(spark, input_dir, name)
+def scan_named_table(
+    spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None, name: str = "daily_bars"
+) -> DataFrame:
+    """An input table, stored table or model, registered and read under its name."""
+    return Catalog(spark, input_dir, warehouse_dir).publish(name)
 
 
-def table_row_count(spark: SparkSession, input_dir: str) -> DataFrame:
+def table_row_count(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The size of every input table, from file metadata alone."""
-    counts = {name: read_input(spark, input_dir, name).agg(F.count("*").alias("row_count")) for name in INPUT_SCHEMAS}
+    counts = {
+        name: Catalog(spark, input_dir, warehouse_dir).read(name).agg(F.count("*").alias("row_count"))
+        for name in INPUT_SCHEMAS
+    }
     return stack_named(counts, "table_name")
 
 
-def table_preview(spark: SparkSession, input_dir: str) -> DataFrame:
+def table_preview(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The first five rows of the price table."""
-    return checks.preview(read_input(spark, input_dir, "daily_bars"), (*BAR_KEY, "load_ts"))
+    return checks.preview(Catalog(spark, input_dir, warehouse_dir).read("daily_bars"), (*BAR_KEY, "load_ts"))
 
 
 def create_table_defaults(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Create the typed price table if it is absent, and upsert the earlier bars under its default source."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    prices = loads.create_if_absent(warehouse, tables.BARS)
+    """Create the typed price table, with the earlier bars under its default source, unless it exists."""
     earlier = bars.latest_loads(read_input(spark, input_dir, "daily_bars"), (*MEASURES, "load_ts"))
-    warehouse.publish(loads.upsert(prices, loads.stage(prices, earlier)))
-    return warehouse.read(tables.BARS.name)
+    return loads.create_if_absent(Warehouse(spark, warehouse_dir), tables.BARS, earlier).rows().drop("record_id")
 
 
 def stage_batch(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The landed bars as the price load stages them, in the price table's schema. Nothing is published."""
-    prices = Warehouse(spark, warehouse_dir).open(tables.BARS)
-    return price_load.stage_prices(prices, read_input(spark, input_dir, "raw_bars")).rows()
+    fetches = cleaning.latest_fetches(read_input(spark, input_dir, "raw_bars"))
+    return price_load.stage_prices(Warehouse(spark, warehouse_dir).open(tables.BARS), fetches).rows().drop("record_id")
 
 
 def ctas_replace(
@@ -58,33 +61,43 @@ def ctas_replace(
     name: str = "loads_by_source",
     query: str = LOADS_BY_SOURCE,
 ) -> DataFrame:
-    """Store the result of any Spark SQL query over the input tables, replacing the table of that name."""
-    for table in INPUT_SCHEMAS:
-        if table in query.lower():
-            read_named_input(spark, input_dir, table)
-    return loads.refresh(Warehouse(spark, warehouse_dir), TableSpec(name), spark.sql(query))
+    """Store the result of any Spark SQL query over tables and models by name, replacing the table ``name``."""
+    rows = Catalog(spark, input_dir, warehouse_dir).sql(query)
+    return loads.refresh(Warehouse(spark, warehouse_dir), TableSpec(name), rows)
+
 
+def audited_swap(
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None = None,
+    name: str = "current_bars",
+    query: str = "TABLE staged_bars",
+    key: str = "symbol,bar_date",
+) -> DataFrame:
+    """Store any Spark SQL query, swap it live as ``name`` if its key is unique, and return what is live.
 
-def audited_swap(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Publish the current bars as the table ``current_bars``, behind an audit of their two-column key."""
-    current = bars.current(read_input(spark, input_dir, "daily_bars"))
-    return loads.audited_swap(Warehouse(spark, warehouse_dir), "current_bars", current, BAR_KEY).live
+    ``key`` lists columns with commas between them; an empty one means no audit. The previous version is kept.
+    """
+    rows = Catalog(spark, input_dir, warehouse_dir).sql(query)
+    return loads.audited_swap(Warehouse(spark, warehouse_dir), name, rows, key.replace(",", " ").split()).live
 
 
-def _bar_key_audit(spark: SparkSession, input_dir: str) -> DataFrame:
-    return checks.key_report(read_input(spark, input_dir, "daily_bars"), BAR_KEY)
+def _bar_key_audit(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse) -> DataFrame:
+    return checks.key_report(Catalog(spark, input_dir, warehouse_dir).read("daily_bars"), BAR_KEY)
 
 
-def check_most_repeated_key(spark: SparkSession, input_dir: str) -> DataFrame:
+def check_most_repeated_key(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The symbol and date with the most rows in the price table."""
-    return _bar_key_audit(spark, input_dir).where(F.col("top_count") > 0).select("top_key.*", "top_count")
+    return _bar_key_audit(spark, input_dir, warehouse_dir).where(F.col("top_count") > 0).select(
+        "top_key.*", "top_count"
+    )
 
 
-def check_duplicate_key_count(spark: SparkSession, input_dir: str) -> DataFrame:
+def check_duplicate_key_count(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """How many keys of the price table occur more than once."""
-    return _bar_key_audit(spark, input_dir).select("row_count", "repeated_keys")
+    return _bar_key_audit(spark, input_dir, warehouse_dir).select("row_count", "repeated_keys")
 
 
-def check_suite(spark: SparkSession, input_dir: str) -> DataFrame:
+def check_suite(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """The eight checks of the model run, without the snapshot that follows them."""
-    return price_models.check_models(read_input(spark, input_dir, "daily_bars"))
+    return price_models.check_models(Catalog(spark, input_dir, warehouse_dir).read("daily_bars"))

@@ -1,10 +1,10 @@
-"""The ways a job changes a table: full refresh, staged upsert, audited swap and snapshot."""
+"""The ways a job changes a table: full refresh, staged upsert, patch, audited swap and snapshot."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -17,6 +17,9 @@ from tickframe.sinks.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+MAX_PATCHES = 8
+MAX_PATCHED_SHARE = 0.25
+
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Give a query a name that SQL in this session can use, and return it. No rows are stored."""
@@ -24,12 +27,12 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
     return rows
 
 
-def create_if_absent(warehouse: Warehouse, spec: TableSpec) -> Table:
-    """Publish an empty, typed table unless one of that name exists, and return the live table."""
+def create_if_absent(warehouse: Warehouse, spec: TableSpec, first_rows: DataFrame | None = None) -> Table:
+    """Publish a typed table, empty or with ``first_rows``, unless one of that name exists. Returns the live table."""
     table = warehouse.open(spec)
     if table.exists:
         return table
-    warehouse.publish(table)
+    warehouse.publish(table if first_rows is None else stage(table, first_rows))
     return warehouse.open(spec)
 
 
@@ -81,6 +84,20 @@ def upsert(table: Table, staged: Table, removed: DataFrame | None = None) -> Tab
     return table.rewrite(touched, lambda rows: rows.join(outgoing, key, "left_anti")).including(staged)
 
 
+def patch(table: Table, rows: DataFrame, trim: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Table:
+    """An upsert for rows that are scattered over a large table: a draft for which only they are written.
+
+    Many patches are merged into one. Once they are a sizeable share of the table they are folded into it, through
+    ``trim``, so that over time the rows written stay in proportion to the rows changed.
+    """
+    if not table.folders:
+        return table.replace(rows)
+    patched = table.patch(rows)
+    if table.warehouse.bytes_in(patched.patches) > MAX_PATCHED_SHARE * table.warehouse.bytes_in(patched.folders):
+        return patched.rewrite((), trim)
+    return replace(patched, patches=()).patch(patched.patched_rows()) if len(patched.patches) > MAX_PATCHES else patched
+
+
 def snapshot(
     table: Table,
     rows: DataFrame,
@@ -91,13 +108,17 @@ def snapshot(
 ) -> Table:
     """A draft of a history table with a new version, valid from ``at``, for each new or changed row.
 
-    If all rows fall into known ``partitions``, only those of the history are compared with them.
+    If all rows fall into known ``partitions``, only those of the history are compared with them. A time before the
+    last snapshot raises ``ValueError``, since versions would end before they begin.
     """
+    if table.as_of and at < table.as_of:
+        raise ValueError(
+            f"{table.spec.name} has a snapshot at {table.as_of}; the next one needs a later time than {at}."
+        )
     opened = table.replace(history.new_versions(rows, table.rows(partitions), key, tracked, at))
-    if not opened.folders:
-        return table.including(opened)
-    closed = table.rewrite(opened.partitions, lambda old: history.close_versions(old, opened.rows(), key))
-    return closed.including(opened)
+    if opened.folders:
+        table = table.rewrite(opened.partitions, lambda old: history.close_versions(old, opened.rows(), key))
+    return replace(table.including(opened), as_of=at)
 
 
 @dataclass(frozen=True)

@@ -15,12 +15,15 @@ import threading
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickframe.files import Files
+from tickframe.operators.keys import latest_per_key
+from tickframe.operators.unions import stack
 from tickframe.session import scratch_folder
 from tickframe.sinks.specs import FileFormat, TableSpec
 
@@ -34,7 +37,11 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """One state of a table. Methods that write return a new state and leave this one as it is."""
+    """One state of a table. Methods that write return a new state and leave this one as it is.
+
+    ``patches`` are folders, oldest first, whose rows replace all earlier rows of their keys. ``as_of`` is the time up
+    to which a job has brought the table, if the job needs to remember one.
+    """
 
     warehouse: Warehouse
     spec: TableSpec
@@ -42,6 +49,8 @@ class Table:
     folders: tuple[str, ...] = ()
     version: int = 0
     starts_as: DataFrame | None = None
+    patches: tuple[str, ...] = ()
+    as_of: datetime | None = None
 
     @property
     def exists(self) -> bool:
@@ -68,17 +77,25 @@ class Table:
             return self.starts_as
         if self.schema is None:
             raise LookupError(f"There is no table {self.spec.name} in {self.warehouse.root}.")
-        spark = self.warehouse.spark
-        wanted = [f for f in self.folders if partitions is None or _partition_of(f) in partitions]
-        if not wanted:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return spark.range(1).select(*nulls).limit(0)
-        paths = [f"{self.warehouse.root}/{folder}" for folder in wanted]
-        return spark.read.load(paths, self.spec.file_format.name, self.schema, **self.spec.file_format.options)
+        stored = self._load([f for f in self.folders if partitions is None or _partition_of(f) in partitions])
+        if not self.patches:
+            return stored
+        unpatched = stored.join(self._load(self.patches), list(self.spec.key), "left_anti")
+        return unpatched.unionByName(self.patched_rows()).select(*self.schema.names)
+
+    def patched_rows(self) -> DataFrame:
+        """The current rows of the keys that the patches hold."""
+        numbered = (self._load([folder]).withColumn("patch_no", F.lit(n)) for n, folder in enumerate(self.patches))
+        return latest_per_key(stack(numbered), self.spec.key, ["patch_no"]).drop("patch_no")
 
     def replace(self, rows: DataFrame) -> Table:
         """A draft that holds exactly these rows."""
-        return self._write(self.spec.conform(rows), keep=())
+        return self.like(self)._write(self.spec.conform(rows), keep=())
+
+    def patch(self, rows: DataFrame) -> Table:
+        """A draft in which these rows, one per key, replace the stored ones of their keys. Only they are written."""
+        unpartitioned = dataclasses.replace(self, spec=dataclasses.replace(self.spec, partition_by=None))
+        return dataclasses.replace(self, patches=self.patches + unpartitioned.replace(rows).folders)
 
     def append(self, rows: DataFrame) -> Table:
         """A draft with these rows added; the stored ones are not read."""
@@ -88,9 +105,13 @@ class Table:
         return self._write(rows, keep=self.folders)
 
     def rewrite(self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> Table:
-        """A draft in which the given partitions hold ``change`` of their rows; the others are not read."""
+        """A draft in which the given partitions hold ``change`` of their rows; the others are not read.
+
+        Patches are folded in, so the partitions that they fall into count as given.
+        """
+        partitions = {*partitions, *(self.partitions_of(self._load(self.patches)) if self.patches else ())}
         changed = change(self.rows(partitions)).select(*self.schema.names)
-        return self._write(changed, keep=self.without(partitions).folders)
+        return self.like(self)._write(changed, keep=self.without(partitions).folders)
 
     def without(self, partitions: Collection[str]) -> Table:
         """A draft that lacks the given stored partitions."""
@@ -108,7 +129,15 @@ class Table:
 
     def like(self, other: Table) -> Table:
         """An empty draft with the columns of another table."""
-        return dataclasses.replace(self, schema=other.schema, folders=(), starts_as=None)
+        return dataclasses.replace(self, schema=other.schema, folders=(), patches=(), starts_as=None)
+
+    def _load(self, folders: Collection[str]) -> DataFrame:
+        spark = self.warehouse.spark
+        if not folders:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return spark.range(1).select(*nulls).limit(0)
+        paths = [f"{self.warehouse.root}/{folder}" for folder in folders]
+        return spark.read.load(paths, self.spec.file_format.name, self.schema, **self.spec.file_format.options)
 
     def _write(self, rows: DataFrame, keep: tuple[str, ...]) -> Table:
         folder = f"{self.spec.name}/{uuid.uuid4().hex}"
@@ -149,7 +178,15 @@ class Warehouse:
             # The layout on disk counts, so that a changed declaration cannot make an upsert miss stored rows.
             file_format = FileFormat(**entry["file_format"])
             spec = dataclasses.replace(spec, partition_by=entry["partition_by"], file_format=file_format)
-            return Table(self, spec, StructType.fromJson(entry["schema"]), tuple(entry["folders"]), entry["version"])
+            return Table(
+                self,
+                dataclasses.replace(spec, key=spec.key or tuple(entry["key"])),
+                StructType.fromJson(entry["schema"]),
+                tuple(entry["folders"]),
+                entry["version"],
+                patches=tuple(entry["patches"]),
+                as_of=entry["as_of"] and datetime.fromisoformat(entry["as_of"]),
+            )
         if starts_as is not None:
             starts_as = starts_as.select(*([field.name for field in spec.fields] or ["*"]))
             return Table(self, spec, starts_as.schema, starts_as=starts_as)
@@ -166,13 +203,17 @@ class Warehouse:
     def retired_folders(self) -> list[str]:
         """The folders that no live table uses. They can be deleted once no job or reader is running."""
         tables = self._latest()[1]
-        live = {folder for entry in tables.values() for folder in entry["folders"]}
+        live = {folder for entry in tables.values() for folder in entry["folders"] + entry["patches"]}
         partly_live = {folder.rpartition("/")[0] for folder in live if _partition_of(folder)}
         names = (name for name in self.files.names(self.root) if name in tables)
         written = {f"{name}/{folder}" for name in names for folder in self.files.names(f"{self.root}/{name}")}
         parts = {part for folder in partly_live for part in self.partition_folders(folder)}
         return sorted(f"{self.root}/{folder}" for folder in (written | parts) - partly_live - live)
 
+    def bytes_in(self, folders: Collection[str]) -> int:
+        """The size of some of a table's folders."""
+        return sum(self.files.size(f"{self.root}/{folder}") for folder in folders)
+
     def partition_folders(self, folder: str) -> list[str]:
         """The partitions that one write left in a folder; all names are relative to the root."""
         names = self.files.names(f"{self.root}/{folder}")
@@ -192,7 +233,10 @@ class Warehouse:
                     "schema": draft.schema.jsonValue(),
                     "partition_by": draft.spec.partition_by,
                     "file_format": dataclasses.asdict(draft.spec.file_format),
+                    "key": draft.spec.key,
                     "folders": draft.folders,
+                    "patches": draft.patches,
+                    "as_of": draft.as_of and draft.as_of.isoformat(),
                 }
             self.files.create_text(self._listings, f"{version + 1}.json", json.dumps(tables))
 

@@ -19,7 +19,7 @@ DIALECT = {
 
 
 def literal_path(file_uri: str) -> str:
-    """A URI from ``DataFrame.inputFiles`` as a path that a reader takes for exactly that file."""
+    """A URI from ``_metadata.file_path`` as a path that a reader takes for exactly that file."""
     return re.sub(r"([][{}*?\\])", r"\\\1", unquote(file_uri))
 
 

@@ -6,7 +6,6 @@ from tickframe.files import Files
 from tickframe.schemas import INPUT_SCHEMAS
 
 _PARSED_BYTES_PER_TASK = 256 * 1024
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def input_path(input_dir: str, name: str) -> str:
@@ -19,22 +18,16 @@ def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(input_dir, name))
 
 
-def read_named_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Register an input table as a view, so that SQL can use it too, and read it by that name."""
-    read_input(spark, input_dir, name).createOrReplaceTempView(name)
-    return spark.table(name)
-
-
 def read_for_parsing(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read an input table whose rows are costly to process, such as JSON or long texts.
 
-    Text compresses so well that one modest file, which Spark reads in a single task, can hold minutes of
-    work. Such a file is spread over the cores. A larger table is split by the scan and is not shuffled.
+    Text compresses so well that a scan of a few partitions can hold minutes of work. If the scan would leave
+    cores idle, its rows are spread over them. A table that fills the cores by itself is not shuffled.
     """
     rows = read_input(spark, input_dir, name)
-    size = Files(spark, input_dir).file_size(input_path(input_dir, name))
+    size = Files(spark, input_dir).size(input_path(input_dir, name))
     tasks = min(size // _PARSED_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 1 and size <= _ROW_GROUP_BYTES else rows
+    return rows.repartition(tasks) if tasks > 1 and tasks > rows.rdd.getNumPartitions() else rows
 
 
 def stream_input(spark: SparkSession, input_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streaming jobs that keep tables current as files land.
 
 Corrections can be any amount late, so no watermark may drop them and Spark's state store could never be
-trimmed. The state lives in partitioned warehouse tables instead. Each micro-batch is reduced before it is
-shuffled, and merged into only the partitions it touches. Every merge gives the same result when it is
-repeated or reordered, which is what makes restarts and replays safe.
+trimmed. The state lives in warehouse tables instead. Each micro-batch is reduced before it is shuffled and
+merged with the stored rows of its own keys, and only those rows are written, as a patch. Every merge gives
+the same result when it is repeated or reordered, which is what makes restarts and replays safe.
 """

@@ -11,10 +11,11 @@ from tickframe.operators import cleaning, indicators
 from tickframe.operators.cleaning import FETCH_ORDER
 from tickframe.operators.keys import latest_per_key
 from tickframe.schemas import BAR_KEY, MEASURE_TYPES, MEASURES
+from tickframe.sinks.loads import patch
 from tickframe.sinks.specs import TableSpec, fields
 from tickframe.sinks.warehouse import Table, Warehouse
 from tickframe.sources.inputs import stream_input
-from tickframe.streaming.runner import CATCH_UP, Pace, absorb, derived, derived_rows, maintain, run_stream
+from tickframe.streaming.runner import CATCH_UP, Pace, absorb, derived_rows, maintain, run_stream
 from tickframe.tables import BY_BAR_MONTH
 
 _BAR = fields(symbol="string", bar_date="date")
@@ -46,6 +47,10 @@ JUDGED_RECORDS = TableSpec(
     "judged_records", _WORD + fields(valid="bigint", bar_date="date"), key=_WORD_KEY, partition_by=_BY_FETCH_WEEK
 )
 
+PRICE_BOARD = TableSpec("price_board", key=("symbol",))
+CLOSE_CORRECTIONS = TableSpec("close_corrections", key=BAR_KEY, partition_by=BY_BAR_MONTH)
+FEED_HEALTH = TableSpec("feed_health", key=("hour_start",))
+
 
 def _records(spark: SparkSession, input_dir: str, pace: Pace) -> DataFrame:
     return stream_input(spark, input_dir, "raw_bars", pace.files_per_batch)
@@ -90,7 +95,7 @@ def stream_price_metrics(
     """Keep a board of each symbol's newest indicators.
 
     Bars are corrected but never withdrawn, so one that has left a symbol's newest 30 cannot matter again.
-    The state is therefore 30 rows per symbol, however long the stream runs.
+    The state is therefore about 30 rows per symbol, however long the stream runs.
     """
 
     def newest_closes(rows: DataFrame) -> DataFrame:
@@ -100,7 +105,7 @@ def stream_price_metrics(
         return indicators.newest_metrics(cleaning.with_stored_types(closes)).drop("bar_count")
 
     fetches = _fetched_closes(spark, input_dir, pace)
-    return maintain(fetches, Warehouse(spark, warehouse_dir), RECENT_CLOSES, newest_closes, "price_board", board, pace)
+    return maintain(fetches, Warehouse(spark, warehouse_dir), RECENT_CLOSES, newest_closes, PRICE_BOARD, board, pace)
 
 
 def _merge_reports(reports: DataFrame) -> DataFrame:
@@ -131,24 +136,24 @@ def stream_close_corrections(
     The state has one row per bar and reported close, however often a bar is fetched. Its counts are published
     together with the records they include, so a record that comes again is not counted again.
     """
-    warehouse, name = Warehouse(spark, warehouse_dir), "close_corrections"
+    warehouse = Warehouse(spark, warehouse_dir)
 
     def merge_words(words: DataFrame) -> DataFrame:
         return words.groupBy(*_WORD_KEY).agg(F.bit_or("seen").alias("seen"))
 
     def apply(batch: DataFrame) -> list[Table]:
         counted_before = warehouse.open(COUNTED_RECORDS)
-        counted, weeks = absorb(counted_before, _with_bit(batch), merge_words)
-        known = counted_before.rows(weeks).withColumnRenamed("seen", "known")
+        counted, words = absorb(counted_before, _with_bit(batch), merge_words)
+        known = counted_before.rows(counted.partitions_of(words)).withColumnRenamed("seen", "known")
         is_new = F.col("known").isNull() | (F.col("known").bitwiseAND(F.col("seen")) == 0)
         new = _with_bit(batch.distinct()).join(known, list(_WORD_KEY), "left").where(is_new)
         fetch = F.struct(*FETCH_ORDER)
         reports = new.withColumns({"records": F.lit(1), "first": fetch, "latest": fetch})
-        reported, months = absorb(warehouse.open(REPORTED_CLOSES), reports, _merge_reports)
-        return [counted, reported, derived(reported, months, name, _corrections)]
+        reported, touched = absorb(warehouse.open(REPORTED_CLOSES), reports, _merge_reports, BAR_KEY)
+        return [counted, reported, patch(warehouse.open(CLOSE_CORRECTIONS), _corrections(touched))]
 
-    run_stream(_fetched_closes(spark, input_dir, pace), warehouse, name, apply, pace)
-    return derived_rows(warehouse, REPORTED_CLOSES, name, _corrections)
+    run_stream(_fetched_closes(spark, input_dir, pace), warehouse, CLOSE_CORRECTIONS.name, apply, pace)
+    return derived_rows(warehouse, REPORTED_CLOSES, CLOSE_CORRECTIONS, _corrections)
 
 
 def stream_feed_health(
@@ -176,4 +181,4 @@ def stream_feed_health(
         .withColumn("valid", F.when(F.col("bar_date").isNotNull(), F.col("seen")).otherwise(0))
         .select(*_WORD_KEY, "seen", "valid", "bar_date")
     )
-    return maintain(words, Warehouse(spark, warehouse_dir), JUDGED_RECORDS, merge_words, "feed_health", health, pace)
+    return maintain(words, Warehouse(spark, warehouse_dir), JUDGED_RECORDS, merge_words, FEED_HEALTH, health, pace)

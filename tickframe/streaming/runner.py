@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tickframe.session import materialize
+from tickframe.sinks.loads import patch
 from tickframe.sinks.specs import TableSpec
 from tickframe.sinks.warehouse import Table, Warehouse
 
@@ -36,30 +38,27 @@ def run_stream(
     writer.trigger(**trigger).start(checkpointLocation=f"{warehouse.root}/_streams/{name}").awaitTermination()
 
 
-def absorb(table: Table, batch: DataFrame, combine: Transform) -> tuple[Table, frozenset[str]]:
-    """Merge a batch into a table, and name the partitions that changed.
+def absorb(table: Table, batch: DataFrame, combine: Transform, group: Sequence[str] = ()) -> tuple[Table, DataFrame]:
+    """Merge a batch into a table. Returns the draft, and all its rows in the groups that the batch touched.
 
-    ``combine`` reduces rows to rows of the same columns, such as the latest or the distinct ones.
+    ``combine`` reduces rows to rows of the same columns, such as the latest or the distinct ones, and treats
+    every ``group`` on its own. Without a group that is the table's key.
     """
-    staged = table.replace(combine(batch))
-    touched = staged.partitions
-    if touched.isdisjoint(table.partitions):
-        return table.including(staged), touched
-    return table.rewrite(touched, lambda stored: combine(stored.unionByName(staged.rows()))), touched
+    if not table.folders:
+        first = table.replace(combine(batch))
+        return first, first.rows()
+    group = list(group or table.spec.key)
+    arrived = materialize(table.spec.conform(combine(batch)))
+    # For a small batch the semi join is broadcast, and the stored rows are scanned without being shuffled.
+    stored = table.rows(table.partitions_of(arrived)).join(arrived.select(group), group, "left_semi")
+    merged = materialize(combine(stored.unionByName(arrived)))
+    return patch(table, merged, trim=combine), merged
 
 
-def derived(state: Table, touched: frozenset[str], name: str, derive: Transform) -> Table:
-    """A draft of the table ``name`` in which the touched partitions are derived anew from a state table.
-
-    ``derive`` must treat the state's partitions independently and keep the columns they are made from.
-    """
-    table = state.warehouse.open(TableSpec(name, partition_by=state.spec.partition_by))
-    return table.without(touched).append(derive(state.rows(touched)))
-
-
-def derived_rows(warehouse: Warehouse, state: TableSpec, name: str, derive: Transform) -> DataFrame:
-    """The rows of a derived table; none, with the right columns, if no batch has come yet."""
-    return warehouse.read(name) if name in warehouse.table_names() else derive(warehouse.open(state).rows())
+def derived_rows(warehouse: Warehouse, state: TableSpec, result: TableSpec, derive: Transform) -> DataFrame:
+    """The rows of a table that is derived from a state; none, with the right columns, if no batch has come yet."""
+    table = warehouse.open(result)
+    return table.rows() if table.exists else derive(warehouse.open(state).rows())
 
 
 def maintain(
@@ -67,15 +66,15 @@ def maintain(
     warehouse: Warehouse,
     state: TableSpec,
     combine: Transform,
-    name: str,
+    result: TableSpec,
     derive: Transform,
     pace: Pace,
 ) -> DataFrame:
-    """Absorb a stream into a state table, keep the table ``name`` derived from it up to date, and return that."""
+    """Absorb a stream into a state table, derive the touched keys of ``result`` anew from it, and return that table."""
 
     def apply(batch: DataFrame) -> list[Table]:
-        merged, touched = absorb(warehouse.open(state), batch, combine)
-        return [merged, derived(merged, touched, name, derive)]
+        merged, touched = absorb(warehouse.open(state), batch, combine, result.key)
+        return [merged, patch(warehouse.open(result), derive(touched))]
 
-    run_stream(stream, warehouse, name, apply, pace)
-    return derived_rows(warehouse, state, name, derive)
+    run_stream(stream, warehouse, result.name, apply, pace)
+    return derived_rows(warehouse, state, result, derive)

@@ -34,6 +34,7 @@ SESSION_HOURS = TableSpec(
     key=("hour_start", "session_id"),
     partition_by="trunc(date(hour_start), 'month')",
 )
+HOURLY_SESSIONS = TableSpec("hourly_sessions", key=("hour_start",))
 
 
 def stream_session_load(
@@ -107,4 +108,4 @@ def stream_hourly_sessions(
     times = stream_input(spark, input_dir, "session_times", pace.files_per_batch).dropna()
     starts = times.select(hour_start(ts).alias("hour_start"), "session_id", ts.alias("first_ts"), ts.alias("last_ts"))
     warehouse = Warehouse(spark, warehouse_dir)
-    return maintain(starts, warehouse, SESSION_HOURS, per_session, "hourly_sessions", per_hour, pace)
+    return maintain(starts, warehouse, SESSION_HOURS, per_session, HOURLY_SESSIONS, per_hour, pace)

@@ -19,6 +19,8 @@ BARS = TableSpec(
         *(Field(name, MEASURE_TYPES[name]) for name in MEASURES),
         Field("source_name", "string", max_length=32, default="'feed'"),
         Field("load_ts", "timestamp_ntz", default="convert_timezone('UTC', localtimestamp())"),
+        # The landed record that a row came from; null for the rows that the table started with.
+        Field("record_id", "bigint"),
     ),
     key=BAR_KEY,
     partition_by=BY_BAR_MONTH,
@@ -26,6 +28,11 @@ BARS = TableSpec(
 
 # The price table as it last passed its checks and was snapshotted. It shares the files of ``bars``.
 CHECKED_BARS = replace(BARS, name="checked_bars")
+# Likewise, the price table as the stored indicators last saw it.
+REFRESHED_BARS = replace(BARS, name="refreshed_bars")
+
+# The ids of the records that the price load has taken, one bit each.
+LOADED_RECORDS = TableSpec("loaded_records", fields(word_no="bigint", seen="bigint"))
 
 BAR_HISTORY = TableSpec(
     "bar_history",
@@ -52,8 +59,19 @@ LOAD_LEDGER = TableSpec(
     key=("load_date",),
 )
 
+RUN_LEDGER = TableSpec(
+    "run_ledger",
+    (
+        Field("run_id", "bigint", required=True),
+        *(
+            Field(name, "bigint")
+            for name in ("record_count", "staged_rows", "inserted_rows", "updated_rows", "stale_rows")
+        ),
+    ),
+    key=("run_id",),
+)
+
 STORED_METRICS = TableSpec("stored_metrics", key=BAR_KEY, partition_by=BY_BAR_MONTH)
-METRICS_PROGRESS = TableSpec("stored_metrics_progress", fields(load_ts="timestamp_ntz"))
 
 PRICE_HISTORY = TableSpec("price_history", fields(symbol="string", bar_date="date", **dict.fromkeys(TRACKED, "double")))
 
