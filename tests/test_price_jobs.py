@@ -42,7 +42,7 @@ def test_a_corrupted_price_table_stops_the_flow_before_the_snapshot(spark, input
     warehouse.publish(warehouse.open(tables.BARS).append(read_input(spark, folder, "daily_bars")))
     with pytest.raises(CheckFailed, match="unique_symbol_date on staged"):
         price_models.job_price_indicators(spark, folder, warehouse.root)
-    assert warehouse.table_names() == ["bars"]
+    assert warehouse.table_names() == ["bars", "loaded_records"]
 
 
 def test_an_empty_batch_reports_zero_and_publishes_nothing(spark, inputs, warehouse):

@@ -42,9 +42,8 @@ def splits(versions: DataFrame, min_factor: float = 1.15, tolerance: float = 0.0
         return F.filter(factors, lambda one, place: (place == 0) | ~is_near(one, F.get(factors, place - 1)))
 
     def keep_if_new(kept: Column, fetch: Column) -> Column:
-        return F.when(
-            fetch["reported"] >= F.element_at(kept, -1)["valid_from"], F.array_append(kept, fetch)
-        ).otherwise(kept)
+        is_new = fetch["reported"] >= F.element_at(kept, -1)["valid_from"]
+        return F.when(is_new, F.array_append(kept, fetch)).otherwise(kept)
 
     fetches = restated.groupBy("symbol", "valid_from").agg(
         F.max("reported").alias("reported"), leading(F.sort_array(F.collect_set("factor"))).alias("factors")
@@ -102,26 +101,27 @@ def adjusted(records: DataFrame, stored: DataFrame, tolerance: float = 0.1) -> D
     )
 
     factor = F.col("split_factor")
-    return newest.join(factors, list(_FETCH)).select(
-        *BAR_KEY, *(
-            (F.col(name) / factor).alias(name) for name in PRICES
-        ), (F.col("volume") * factor).alias("volume"), factor
-    )
+    prices = ((F.col(name) / factor).alias(name) for name in PRICES)
+    volume = (F.col("volume") * factor).alias("volume")
+    return newest.join(factors, list(_FETCH)).select(*BAR_KEY, *prices, volume, factor)
 
 
 def _chain_factors(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
+    """The factors of the fetches that supply a bar, from each symbol's fetches, newest first."""
     current = None
     for batch in batches:
         overlap = batch["overlap"].values
         closes, supplied = overlap.field("close").to_pylist(), overlap.field("supplied").to_pylist()
-        suppliers, times = (
-            column.cast(pa.int64()).to_pylist() for column in (overlap.field("supplier"), batch["fetched_at"])
+        suppliers = overlap.field("supplier").cast(pa.int64()).to_pylist()
+        fetches = zip(
+            batch["symbol"].to_pylist(),
+            batch["fetched_at"].cast(pa.int64()).to_pylist(),
+            batch["supplies"].to_pylist(),
+            pairwise(batch["overlap"].offsets.to_pylist()),
+            strict=True,
         )
-        spans = pairwise(batch["overlap"].offsets.to_pylist())
         found = []
-        for symbol, time, supplies, span in zip(
-            batch["symbol"].to_pylist(), times, batch["supplies"].to_pylist(), spans, strict=True
-        ):
+        for symbol, time, supplies, span in fetches:
             if symbol != current:
                 current, factor, known = symbol, 1.0, {}
             ratios = [closes[day] / (supplied[day] / known[suppliers[day]]) for day in range(*span)]
@@ -130,6 +130,5 @@ def _chain_factors(batches: Iterator[pa.RecordBatch], tolerance: float) -> Itera
             if supplies:
                 known[time] = factor
                 found.append(factor)
-        yield batch.filter(batch["supplies"]).select(_FETCH).append_column(
-            "split_factor", pa.array(found, pa.float64())
-        )
+        supplying = batch.select(_FETCH).filter(batch["supplies"])
+        yield supplying.append_column("split_factor", pa.array(found, pa.float64()))

@@ -52,13 +52,9 @@ def with_actions(staged: DataFrame, stored: DataFrame, ids_per_slice: int = _IDS
 
 def ledger(runs: DataFrame, records: DataFrame, actions: DataFrame) -> DataFrame:
     """One row per run: its different records, its staged rows, and how many of those took each action."""
-    words = records.groupBy("run_id", word_of(F.col("record_id"))).agg(
-        F.bit_or(bit_of(F.col("record_id"))).alias("seen")
-    )
+    record_id = F.col("record_id")
+    words = records.groupBy("run_id", word_of(record_id)).agg(F.bit_or(bit_of(record_id)).alias("seen"))
     landed = words.groupBy("run_id").agg(F.sum(F.bit_count("seen")).alias("record_count"))
-    taken = actions.groupBy("run_id").agg(
-        F.count("*").alias("staged_rows"), *(
-            F.count_if(F.col("action") == name).alias(f"{name}_rows") for name in ACTIONS
-        )
-    )
+    by_action = (F.count_if(F.col("action") == name).alias(f"{name}_rows") for name in ACTIONS)
+    taken = actions.groupBy("run_id").agg(F.count("*").alias("staged_rows"), *by_action)
     return runs.select("run_id").join(landed, "run_id", "left").join(taken, "run_id", "left").fillna(0)
