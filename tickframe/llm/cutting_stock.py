@@ -38,9 +38,9 @@ def plan_patterns(histogram: dict[int, int], capacity: int, classes: int = 128)
         wanted, owed = int(owed), owed % 1
         longest = [size * grid + grid // 2 for size in configuration]
         while wanted and stock.has_between(longest[0] - grid, longest[0]):
-            wanted -= stock.take(longest[:-1] or longest, grid, wanted)
+            wanted -= stock.take(longest[:-1] or longest, wanted)
     while stock.has_between(1, capacity):
-        stock.take([capacity], grid, math.inf)
+        stock.take([capacity], math.inf)
     return stock.patterns
 
 
@@ -88,16 +88,15 @@ class _Stock:
     def has_between(self, shortest: int, longest: int) -> bool:
         return self._left[max(1, shortest) : longest + 1].any()
 
-    def take(self, longest: list[int], grid: int, most: float) -> int:
+    def take(self, longest: list[int], most: float) -> int:
         """Fill a sequence with a piece up to each of these lengths and then with best fits, at most ``most`` times.
 
-        Of the lengths within ``grid`` of the last limit, the one is taken whose best fit leaves the least room.
+        Under the last of several limits, the longest piece is taken among those whose best fit leaves the least room.
         """
         free, room = self._left.copy(), len(self._left) - 1
         for slot, limit in enumerate(longest, 1):
             lengths = np.flatnonzero(free[: room + 1])
-            choices = lengths[lengths <= limit][::-1]
-            choices = choices[choices > choices[0] - grid] if slot == len(longest) else choices[:1]
+            choices = lengths[lengths <= limit][::-1][: None if slot == len(longest) > 1 else 1]
             best_fits = lengths[np.searchsorted(lengths, room - choices, side="right") - 1]
             length = choices[(choices + best_fits).argmax()]
             free[length] -= length > 0
