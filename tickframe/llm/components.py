@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.llm.corpus import splittable
 from tickframe.session import materialize
 
 
@@ -17,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.toDF("one", "other").where("one != other")
     edges = materialize(ends.select(F.greatest(*ends.columns).alias("node"), F.least(*ends.columns).alias("component")))
     while not _all_stars(edges):
-        hooks = edges.groupBy("node").agg(F.min("component").alias("hook"))
+        hooks = splittable(edges.groupBy("node").agg(F.min("component").alias("hook")))
         handed_over = edges.join(hooks, "node").select(
             F.when(F.col("component") == F.col("hook"), F.col("node")).otherwise(F.col("component")).alias("node"),
             "hook",

@@ -44,3 +44,12 @@ def with_ids_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents that ``ids`` names. Up to two million ids are broadcast; more than that shuffle the texts."""
     wanted = ids.select("doc_id")
     return docs.join(F.broadcast(wanted) if wanted.count() <= _BROADCAST_IDS else wanted, "doc_id", "left_semi")
+
+
+def splittable(totals: DataFrame) -> DataFrame:
+    """An aggregate in the form that lets Spark split a hot key when the aggregated rows are joined with it.
+
+    Spark does that only if both sides come straight from a shuffle, and an aggregate already lies by its key. This
+    merges no partitions, but makes Spark forget how they lie.
+    """
+    return totals.coalesce(2**30)

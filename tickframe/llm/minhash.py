@@ -27,11 +27,13 @@ from pyspark.sql import functions as F
 from tickframe.llm.arrays import bounds_of, from_lists, ranges, scramble, to_lists
 from tickframe.llm.batches import map_groups, map_texts
 from tickframe.llm.components import connected_components, smallest_reachable
-from tickframe.llm.corpus import one_text_per_id, with_ids_in
+from tickframe.llm.corpus import one_text_per_id, splittable, with_ids_in
 from tickframe.llm.tiles import in_tiles, pairs_to_compare
 from tickframe.llm.words import Words
 from tickframe.session import materialize
 
+_SIGNED = "doc_id long, n_shingles long, set_hash binary, signature array<long>"
+_SHINGLED = "doc_id long, shingles array<long>"
 # In a tile, a document counts once more for every so many shingles.
 _SHINGLES_PER_LOAD = 4096
 
@@ -63,16 +65,14 @@ def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame
     blank text has an empty set and links with nothing. Null ids are left out and a repeated id counts once.
     """
     texts = one_text_per_id(docs)
-    signed = materialize(
-        map_texts(texts, partial(_sign, settings), "doc_id long, n_shingles long, set_hash binary, signature array<long>")
-    )
+    signed = materialize(map_texts(texts, partial(_sign, settings), _SIGNED))
     firsts = signed.groupBy("set_hash").agg(F.min("doc_id").alias("node"))
-    members = materialize(signed.join(firsts, "set_hash").select("doc_id", "n_shingles", "node"))
+    members = materialize(signed.join(splittable(firsts), "set_hash").select("doc_id", "n_shingles", "node"))
     distinct_sets = with_ids_in(signed, members.where("doc_id = node AND n_shingles > 0"))
 
     candidates = materialize(_with_prefixes(distinct_sets, settings))
-    shingles = map_texts(with_ids_in(texts, candidates), partial(_shingle, settings), "doc_id long, shingles array<long>")
-    merge = partial(_merge_lists, candidates=candidates, shingles=materialize(shingles), settings=settings)
+    shingles = materialize(map_texts(with_ids_in(texts, candidates), partial(_shingle, settings), _SHINGLED))
+    merge = partial(_merge_lists, candidates=candidates, shingles=shingles, settings=settings)
 
     posted = _posted(candidates)
     families = connected_components(merge(_around_centres(posted)))
@@ -91,7 +91,8 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> Data
     kept = with_ids_in(docs, near_duplicates(docs, settings).where("kept")).select(docs.columns)
     if kept.groupBy("doc_id").count().where("count > 1").isEmpty():
         return kept
-    return kept.groupBy("doc_id").agg(F.max_by(F.struct("*"), F.coalesce("text", F.lit(""))).alias("row")).select("row.*")
+    greatest = F.max_by(F.struct("*"), F.coalesce("text", F.lit("")))
+    return kept.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
 
 
 def _sign(settings: MinHash, batch: pa.RecordBatch) -> tuple:
@@ -121,7 +122,7 @@ def _with_prefixes(signed: DataFrame, settings: MinHash) -> DataFrame:
     """
     postings = signed.select("doc_id", F.posexplode("signature").alias("coordinate", "value"))
     lists = postings.groupBy("coordinate", "value").agg(F.count("*").alias("length")).where("length > 1")
-    colliding = postings.join(lists.hint("shuffle_hash"), ["coordinate", "value"]).groupBy("doc_id")
+    colliding = postings.join(splittable(lists).hint("shuffle_hash"), ["coordinate", "value"]).groupBy("doc_id")
     ordered = colliding.agg(
         F.sort_array(F.collect_list(F.struct("length", "coordinate"))).alias("lists"),
         F.sum(F.col("length") - 1).alias("centrality"),
@@ -149,7 +150,7 @@ def _posted(candidates: DataFrame) -> DataFrame:
 def _around_centres(posted: DataFrame) -> DataFrame:
     """Lists that hold a central document on one side, and on the other the documents that chose it."""
     rank = F.struct("centrality", "doc_id", "n_shingles")
-    centres = posted.groupBy("group").agg(F.max(rank).alias("centre"))
+    centres = splittable(posted.groupBy("group").agg(F.max(rank).alias("centre")))
     chosen = posted.join(centres, "group").groupBy("doc_id", "n_shingles").agg(F.max("centre").alias("centre"))
     followers = chosen.where("doc_id != centre.doc_id").withColumn("group", F.col("centre.doc_id"))
     both_sides = followers.select("group", "doc_id", "n_shingles", F.lit(0).alias("side")).union(
@@ -168,11 +169,14 @@ def _merge_lists(lists: DataFrame, candidates: DataFrame, shingles: DataFrame, s
         partial(_count_collisions, settings.percent, settings.min_matches),
         "tile long, doc_id long, partners array<long>",
     )
-    return map_groups(matching.join(shingles, "doc_id"), "tile", partial(_confirm, settings.percent), "one long, other long")
+    confirm = partial(_confirm, settings.percent)
+    return map_groups(matching.join(shingles, "doc_id"), "tile", confirm, "one long, other long")
 
 
 def _count_collisions(percent: int, min_matches: int, tile: pa.RecordBatch) -> tuple:
     """The documents of a tile that are in a pair with enough collisions, each pair listed under one of its two."""
+    # In a fixed order, a task that runs again lists every pair under the same document.
+    tile = tile.sort_by("doc_id")
     ids, sizes = tile["doc_id"].to_numpy(), tile["n_shingles"].to_numpy()
     signatures = tile["signature"].flatten().to_numpy().reshape(len(tile), -1)
     earlier, bounds = from_lists(tile["earlier"])

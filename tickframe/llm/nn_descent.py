@@ -18,16 +18,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm.arrays import bounds_of, to_lists
 from tickframe.llm.batches import map_batches, map_groups
 from tickframe.llm.components import connected_components, smallest_reachable
+from tickframe.llm.corpus import splittable
 from tickframe.llm.tiles import in_tiles, pairs_to_compare
 from tickframe.session import materialize
 
-_NEIGHBOURS = "array<struct<cosine: double, node: long, weight: long>>"
+_LISTS = "node long, roots array<long>, neighbours array<struct<cosine: double, node: long, weight: long>>"
 
 
 @dataclass(frozen=True)
@@ -62,11 +63,12 @@ def near_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -> Dat
     nodes = distinct.drop("fingerprint")
 
     graph, forest, recall = _descend(nodes, settings)
-    placed = graph.join(connected_components(forest), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    counted = _with_link_counts(materialize(placed), nodes, settings)
+    rooted = graph.join(connected_components(forest), "node", "left")
+    placed = materialize(rooted.withColumn("component", F.coalesce("component", "node")))
+    counted = distinct.select("fingerprint", "node", "weight").join(_with_link_counts(placed, nodes, settings), "node")
 
     component = F.coalesce("component", "vec_id")
-    return vectors.join(distinct.select("fingerprint", "node", "weight").join(counted, "node"), "fingerprint", "left").select(
+    return vectors.join(counted, "fingerprint", "left").select(
         "vec_id",
         F.coalesce(F.col("linked_weight") + F.col("weight") - 1, F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -77,14 +79,15 @@ def near_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -> Dat
 
 def _with_fingerprints(embeddings: DataFrame) -> DataFrame:
     """Only vectors of one ``block`` are compared. It is null for a vector that cannot link."""
-    rows = embeddings.where(F.col("vec_id").isNotNull()).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+    by_id = embeddings.dropna(subset="vec_id").groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+    rows = by_id.agg(F.max(F.struct("label", "embedding")).alias("row")).select("vec_id", "row.*")
     usable = (
         F.col("label").isNotNull()
         & F.forall("embedding", lambda value: F.abs(value) < math.inf)
         & F.exists("embedding", lambda value: value != 0)
     )
     identity = ("label", "embedding", F.when(usable, None).otherwise(F.col("vec_id")))
-    return rows.agg(F.max(F.struct("label", "embedding")).alias("row")).select("vec_id", "row.*").select(
+    return rows.select(
         "vec_id",
         "embedding",
         F.when(usable, F.xxhash64("label", F.size("embedding"))).alias("block"),
@@ -139,10 +142,12 @@ def _leaves(nodes: DataFrame, settings: Descent, seed: int) -> DataFrame:
             tries = max(1, math.ceil(math.log(settings.seed_miss_rate, parted))) if parted else 1
             normals = np.random.default_rng(seed).standard_normal((units.shape[1], tries * planes))
             cells = (units @ normals > 0).reshape(len(units), tries, planes) @ (1 << np.arange(planes))
-            placed.append([block ^ (cells * tries + np.arange(tries)).ravel(), members["node"].to_numpy().repeat(tries)])
+            leaves = block ^ (cells * tries + np.arange(tries))
+            placed.append([leaves.ravel(), members["node"].to_numpy().repeat(tries)])
         return list(np.hstack(placed))
 
-    return map_batches(nodes.join(nodes.groupBy("block").count(), "block"), place, "group long, node long")
+    sized = nodes.join(splittable(nodes.groupBy("block").count()), "block")
+    return map_batches(sized, place, "group long, node long")
 
 
 def _surroundings(graph: DataFrame) -> DataFrame:
@@ -158,21 +163,22 @@ def _refined(graph: DataFrame | None, groups: DataFrame, nodes: DataFrame, setti
     groups = materialize(groups)
     large = groups.groupBy("group").agg(F.ceil(F.count("*") / settings.chunk_size).alias("chunks")).where("chunks > 1")
     chunk = F.pmod(F.xxhash64("group", "node"), F.coalesce("chunks", F.lit(1)))
-    dealt = groups.join(large, "group", "left").select(F.xxhash64("group", chunk).alias("chunk"), "node")
-    found = map_groups(
-        dealt.join(nodes, "node"), "chunk", partial(_local_join, settings), f"node long, roots array<long>, neighbours {_NEIGHBOURS}"
-    )
+    dealt = groups.join(splittable(large), "group", "left").select(F.xxhash64("group", chunk).alias("chunk"), "node")
+    found = map_groups(dealt.join(nodes, "node"), "chunk", partial(_local_join, settings), _LISTS)
     merged = (found if graph is None else found.union(graph.select(found.columns))).groupBy("node")
     best_first = merged.agg(
         F.array_distinct(F.flatten(F.collect_list("roots"))).alias("roots"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))), asc=False).alias("neighbours"),
     )
-    links = F.least(F.size(F.filter("neighbours", lambda entry: entry.cosine >= settings.threshold)), F.lit(settings.max_neighbours))
     room = F.lit([int(size) for size in _room(np.arange(settings.max_neighbours + 1), settings)])
-    listed = best_first.withColumn("listed_links", links)
+    listed = best_first.withColumn("listed_links", F.least(F.size(_links(settings)), F.lit(settings.max_neighbours)))
     return materialize(listed.withColumn("neighbours", F.slice("neighbours", 1, F.get(room, "listed_links"))))
 
 
+def _links(settings: Descent) -> Column:
+    return F.filter("neighbours", lambda entry: entry.cosine >= settings.threshold)
+
+
 def _room(links: np.ndarray, settings: Descent) -> np.ndarray:
     """The size of a list with so many links: doubled for as long as they saturate it."""
     doublings = np.ceil(np.log2((links + 1) / settings.neighbours)).clip(0)
@@ -200,7 +206,9 @@ def _local_join(settings: Descent, group: pa.RecordBatch) -> tuple:
 def _audited_recall(graph: DataFrame, nodes: DataFrame, settings: Descent) -> float:
     """The share of a sample's true links that its lists hold, of as many as a list can hold."""
     sample = nodes.orderBy(F.xxhash64("node")).limit(settings.audited_nodes).toArrow().combine_chunks().to_batches()
-    audited = {block: (rows["node"].to_numpy(), _units(rows)) for batch in sample for block, rows in _by_block(batch).items()}
+    audited = {
+        block: (rows["node"].to_numpy(), _units(rows)) for batch in sample for block, rows in _by_block(batch).items()
+    }
 
     def true_links(batch: pa.RecordBatch) -> list[np.ndarray]:
         counts = [np.empty((2, 0), np.int64)]
@@ -208,24 +216,26 @@ def _audited_recall(graph: DataFrame, nodes: DataFrame, settings: Descent) -> fl
             if block in audited:
                 ids, units = audited[block]
                 others, other_units = members["node"].to_numpy(), _units(members)
-                is_link = ((other_units @ unit >= settings.threshold) & (others != own) for own, unit in zip(ids, units, strict=True))
+                is_link = (
+                    (other_units @ unit >= settings.threshold) & (others != own)
+                    for own, unit in zip(ids, units, strict=True)
+                )
                 counts.append([ids, list(map(np.count_nonzero, is_link))])
         return list(np.hstack(counts))
 
     exact = map_batches(nodes, true_links, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
-    expected = F.sum(F.least("links", F.lit(settings.max_neighbours)))
-    return exact.join(graph, "node").agg(F.coalesce(F.try_divide(F.sum("listed_links"), expected), F.lit(1.0))).first()[0]
+    share = F.try_divide(F.sum("listed_links"), F.sum(F.least("links", F.lit(settings.max_neighbours))))
+    return exact.join(graph, "node").agg(F.coalesce(share, F.lit(1.0))).first()[0]
 
 
 def _with_link_counts(graph: DataFrame, nodes: DataFrame, settings: Descent) -> DataFrame:
     """``node``, ``component`` and ``linked_weight``, the number of vectors in the other nodes that it links with."""
-    crowded = graph.where(F.col("listed_links") == settings.max_neighbours).select("component").distinct()
-    links = F.filter("neighbours", lambda entry: entry.cosine >= settings.threshold)
-    from_lists = graph.join(crowded, "component", "left_anti").select(
-        "node", "component", F.aggregate(links, F.lit(0).cast("long"), lambda total, entry: total + entry.weight)
-    )
+    saturated = graph.where(F.col("listed_links") == settings.max_neighbours)
+    crowded = splittable(saturated.select("component").distinct())
+    listed = F.aggregate(_links(settings), F.lit(0).cast("long"), lambda total, entry: total + entry.weight)
+    sparse = graph.join(crowded, "component", "left_anti").select("node", "component", listed.alias("linked_weight"))
     crowds = graph.select("node", "component").join(crowded, "component").join(nodes, "node")
-    return from_lists.toDF("node", "component", "linked_weight").union(_counted_in_tiles(crowds, nodes, settings))
+    return sparse.union(_counted_in_tiles(crowds, nodes, settings))
 
 
 def _counted_in_tiles(crowds: DataFrame, nodes: DataFrame, settings: Descent) -> DataFrame:
@@ -249,10 +259,12 @@ def _counted_in_tiles(crowds: DataFrame, nodes: DataFrame, settings: Descent) ->
         linked = pairs_to_compare(tile) & (units @ units.T >= settings.threshold)
         return tile["node"], tile["group"], (linked | linked.T) @ tile["weight"].to_numpy()
 
-    centred = crowds.join(nodes.select(F.col("node").alias("component"), F.col("embedding").alias("centre")), "component")
-    sides = map_batches(centred, take_sides, "node long, side long")
+    centres = nodes.select(F.col("node").alias("component"), F.col("embedding").alias("centre"))
+    sides = map_batches(crowds.join(centres, "component"), take_sides, "node long, side long")
     members = materialize(crowds.join(sides, "node").withColumnRenamed("component", "group"))
-    across_sides = map_groups(in_tiles(members, "node", F.lit(1), settings.chunk_size), "tile", count, "node long, group long, weight long")
-    side_weights = members.groupBy("side").agg(F.sum("weight").alias("side_weight"))
+
+    tiles = in_tiles(members, "node", F.lit(1), settings.chunk_size)
+    across_sides = map_groups(tiles, "tile", count, "node long, group long, weight long")
+    side_weights = splittable(members.groupBy("side").agg(F.sum("weight").alias("side_weight")))
     within_side = members.join(side_weights, "side").select("node", "group", F.col("side_weight") - F.col("weight"))
     return across_sides.union(within_side).groupBy("node", "group").agg(F.sum("weight"))

@@ -5,6 +5,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.llm.corpus import splittable
+
 
 def in_tiles(members: DataFrame, id_column: str, load: Column, chunk_load: int) -> DataFrame:
     """Copy members into tiles, so that any two of one ``group`` with different ``side`` meet in exactly one.
@@ -23,13 +25,15 @@ def in_tiles(members: DataFrame, id_column: str, load: Column, chunk_load: int)
     )
     is_cut = F.col("total_load") > chunk_load
     heavy_load = F.when(is_cut, F.col("heaviest.load")).otherwise(0)
-    light_chunks, heavy_chunks = F.ceil((F.col("total_load") - heavy_load) / chunk_load), F.ceil(heavy_load / chunk_load)
+    light_chunks, heavy_chunks = F.ceil((F.col("total_load") - heavy_load) / chunk_load), F.ceil(
+        heavy_load / chunk_load
+    )
     is_heavy = is_cut & (F.col("side") == F.col("heaviest.side"))
     salt = F.xxhash64(id_column)
     chunk = F.when(is_heavy, light_chunks + F.pmod(salt, heavy_chunks)).otherwise(F.pmod(salt, light_chunks))
     partners = F.when(is_heavy, light_chunks).otherwise(light_chunks + heavy_chunks)
 
-    paired = members.join(groups.where("sides > 1"), "group").select(
+    paired = members.join(splittable(groups.where("sides > 1")), "group").select(
         *members.columns, chunk.alias("chunk"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner")
     )
     return paired.select(
