@@ -64,6 +64,6 @@ ODD_ROWS = [
     (9007, "a first text of one id"),
     (9007, "a second text of one id"),
     (None, "a text without an id"),
-    (9008, "É é 漢字 🙂 \x00 <|endoftext|> é"),
+    (9008, "É\u00a0é 漢字 🙂 \x00 <|endoftext|> e\u0301"),
     (2**40, prose(99, 60_000)),
 ]

@@ -29,27 +29,36 @@ def test_sliding_fingerprints_are_bit_majorities(window, stride):
     features = np.random.default_rng(1).integers(2**64, size=2000, dtype=np.uint64)
     bits = np.unpackbits(features.view(np.uint8)).reshape(-1, 64)
     majorities = [bits[start : start + window].mean(axis=0) > 0.5 for start in range(0, 2001 - window, stride)]
-    assert np.array_equal(SlidingSimHash(features).fingerprints(window, stride), np.packbits(majorities).view(np.uint64))
+    assert np.array_equal(
+        SlidingSimHash(features).fingerprints(window, stride), np.packbits(majorities).view(np.uint64)
+    )
 
 
 @pytest.mark.parametrize("shard_words", [100_000, 200])
 def test_copies_are_found_at_every_offset_and_nothing_else(spark, shard_words):
     planted = [(item, before) for item in ITEMS for before in (*range(14), 32_760)]
-    rows = [(n, f"{prose(1000 + n, before)} {ITEMS[item]} {prose(n + 5000, n % 3)}") for n, (item, before) in enumerate(planted)]
+    rows = [
+        (n, f"{prose(1000 + n, before)} {ITEMS[item]} {prose(n + 5000, n % 3)}")
+        for n, (item, before) in enumerate(planted)
+    ]
     halves = ITEMS[60].split()
     clean = [(800, " ".join(halves[:30])), (801, " ".join(halves[30:])), (802, " ".join(halves[::-1])), *ODD_ROWS]
     items = benchmark(spark, [*ITEMS.items(), (60, ITEMS[60]), (1, "One"), (2, ""), (3, None)])
 
     leaks = find_leaks(documents(spark, rows + clean), items, Matching(shard_words=shard_words))
 
-    assert sorted(map(tuple, leaks.drop("text_hash").collect())) == [(n, *place, 1.0) for n, place in enumerate(planted)]
+    assert sorted(map(tuple, leaks.drop("text_hash").collect())) == [
+        (n, *place, 1.0) for n, place in enumerate(planted)
+    ]
 
 
 def test_restyled_and_edited_copies_go_and_all_other_rows_stay(spark):
     prompt = prose(7, 40)
     items = benchmark(spark, [(None, ITEMS[60]), *((n, f"{prompt} {prose(2000 + n, 8)}") for n in range(30))])
     leaked = [ITEMS[60].upper().replace(" ", ",\n"), *(edited(ITEMS[60], place) for place in range(0, 60, 4))]
-    docs = documents(spark, [*enumerate(leaked), (None, ITEMS[60]), (0, prompt), (99, edited(ITEMS[60], 10, 25, 40)), *ODD_ROWS])
+    docs = documents(
+        spark, [*enumerate(leaked), (None, ITEMS[60]), (0, prompt), (99, edited(ITEMS[60], 10, 25, 40)), *ODD_ROWS]
+    )
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns and kept.count() == 2 + len(ODD_ROWS)
 
@@ -61,5 +70,8 @@ def test_empty_tables_hold_no_leak(spark):
 
 def test_the_sample_equals_a_substring_search(spark, sample_dir):
     items = [row.text for row in read_table(spark, sample_dir, "benchmark").collect()]
-    holds = {row.doc_id: any(item in row.text for item in items) for row in read_table(spark, sample_dir, "documents").collect()}
+    holds = {
+        row.doc_id: any(item in row.text for item in items)
+        for row in read_table(spark, sample_dir, "documents").collect()
+    }
     assert {row.doc_id: row.contaminated for row in queries.benchmark_leaks(spark, sample_dir).collect()} == holds

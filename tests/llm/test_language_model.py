@@ -24,7 +24,9 @@ def assert_counts_are_exact(scored, texts, training):
     for row in scored:
         own = [counts[token] for token in tokens(texts[row.doc_id])]
         assert (row.n_tokens, row.n_known) == (len(own), np.count_nonzero(own))
-        assert row.base_score == pytest.approx(np.log10(np.add(own, 1) / (counts.total() + len(counts) + 1)).sum(), rel=1e-10)
+        assert row.base_score == pytest.approx(
+            np.log10(np.add(own, 1) / (counts.total() + len(counts) + 1)).sum(), rel=1e-10
+        )
         assert -math.inf < row.score < 0
 
 
@@ -44,7 +46,9 @@ def test_all_words_share_a_probability_of_one(spark):
     unseen = {zlib.crc32(word[:2].encode()) % 2: word for word in ("aax", "abx", "acx", "adx", "aex")}
     words = ["", *{word for text in training for word in text.split()}, *unseen.values()]
 
-    scores = dict(language_model.score(documents(spark, list(enumerate(words))), model).select("doc_id", "score").collect())
+    scores = dict(
+        language_model.score(documents(spark, list(enumerate(words))), model).select("doc_id", "score").collect()
+    )
 
     # An untrained network ignores context, so the end that follows each word is as likely as in the empty text.
     end = scores.pop(0)

@@ -11,7 +11,9 @@ UNUSABLE = [None, [], [0.0] * 16, [math.nan] * 16, [math.inf] * 16, [None, *[1.0
 
 def embeddings(spark, rows):
     padded = [(*row, "extra", "extra") for row in rows]
-    return small_table(spark, padded, "vec_id long, embedding array<float>, label int, node string, weight string").repartition(3)
+    return small_table(
+        spark, padded, "vec_id long, embedding array<float>, label int, node string, weight string"
+    ).repartition(3)
 
 
 def by_brute_force(vectors, labels):
@@ -40,7 +42,9 @@ def planted():
 def test_crowds_chains_copies_and_odd_rows_equal_brute_force(spark):
     vectors, labels = planted()
     rows = [(n, vector.tolist(), int(label)) for n, (vector, label) in enumerate(zip(vectors, labels, strict=True))]
-    alone = [(5000 + n, vector, 0) for n, vector in enumerate(UNUSABLE * 2)] + [(6000 + n, [1.0] * 16, None) for n in range(2)]
+    alone = [(5000 + n, vector, 0) for n, vector in enumerate(UNUSABLE * 2)] + [
+        (6000 + n, [1.0] * 16, None) for n in range(2)
+    ]
     alone.append((7000, rows[0][1][:8], 0))
 
     found = near_duplicates(embeddings(spark, [*rows, rows[3], *alone, (None, *rows[0][1:])]), Descent(chunk_size=128))

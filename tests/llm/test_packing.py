@@ -35,7 +35,9 @@ def count_gapless_sequences(packed, capacity):
 @given(st.lists(st.integers(0, 30), min_size=7, max_size=7).filter(any))
 def test_the_knapsack_equals_brute_force(prices):
     prices = np.array([0, *prices], float)
-    fitting = (sizes for count in range(1, 8) for sizes in combinations_with_replacement(range(1, 8), count) if sum(sizes) <= 7)
+    fitting = (
+        sizes for count in range(1, 8) for sizes in combinations_with_replacement(range(1, 8), count) if sum(sizes) <= 7
+    )
     found = dearest_configuration(prices)
     assert sum(found) <= 7 and prices[list(found)].sum() == max(prices[list(sizes)].sum() for sizes in fitting)
 
@@ -60,7 +62,9 @@ def test_patterns_hold_every_piece_and_fit(histogram):
 
 def test_sequences_give_back_every_piece(spark):
     rows = [*((n, prose(n, n % 50)) for n in range(300)), *((n, "same length") for n in range(300, 600)), *ODD_ROWS]
-    packed = pack(cut_pieces(documents(spark, rows), queries.default_tokenizer(), 128, end_id=1), 128, pieces_per_task=40)
+    packed = pack(
+        cut_pieces(documents(spark, rows), queries.default_tokenizer(), 128, end_id=1), 128, pieces_per_task=40
+    )
     placed, joined = packed.collect(), dict(sequences(packed).select("sequence_id", "ids").collect())
 
     read_back = [(*row[:4], joined[row.sequence_id][4 * row.offset :][: 4 * row.length]) for row in placed]
@@ -77,5 +81,7 @@ def test_no_documents_give_no_pieces_and_a_piece_that_cannot_fit_raises(spark):
 def test_the_sample_is_packed_whole_and_tightly(spark, sample_dir):
     rows = read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     placed = queries.sequence_packing(spark, sample_dir).collect()
-    assert sorted(row[:5] for row in placed) == [(*place, zlib.crc32(ids)) for *place, ids in expected_pieces(rows, 4096)]
+    assert sorted(row[:5] for row in placed) == [
+        (*place, zlib.crc32(ids)) for *place, ids in expected_pieces(rows, 4096)
+    ]
     assert count_gapless_sequences(placed, 4096) <= math.ceil(sum(row.length for row in placed) / 4096) + 1

@@ -31,7 +31,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         dropped[name], ids = ids - left, left
 
     # Document 2 stays, because the toxic document that it resembles is gone by then.
-    assert dropped == {"toxicity": {1}, "near_duplicates": {3, 9005, None}, "decontamination": {4}, "pii": set(), "packing": set()}
+    assert dropped == {
+        "toxicity": {1}, "near_duplicates": {3, 9005, None}, "decontamination": {4}, "pii": set(), "packing": set()
+    }
     assert ids == {2, 5, *one_per_id(ODD_ROWS)} - {9005}
     address = before.where("doc_id = 5").first().text.split()[-1]
     assert address.endswith("@mail.example.com") and not address.startswith("jo@")

@@ -21,7 +21,9 @@ VALUES = {
     "ip": ["192.0.2.77"],
     "phone": ["+1 (202) 555-0147", "202-555-0147", "+12025550147", "+44 20 2555 0147"],
 }
-NOT_PERSONAL = "4111111111111112 2023-02-29 1850-01-01 666-45-6789 300.1.2.3 1.2.3.4.5 GB83WEST12345698765432 a@b 4.0 x2024-01-02"
+NOT_PERSONAL = (
+    "4111111111111112 2023-02-29 1850-01-01 666-45-6789 300.1.2.3 1.2.3.4.5 GB83WEST12345698765432 a@b 4.0 x2024-01-02"
+)
 
 
 def rewritten(spark, texts, key=KEY, inverse=False):
@@ -60,12 +62,16 @@ def test_pseudonyms_are_valid_linked_and_reversible(spark):
     assert len({digits(one)[-10:] for one in new["phone"]}) == 1
 
     assert [result.text for result in rewritten(spark, [result.text for result in results], inverse=True)] == texts
-    assert {result.text for result in rewritten(spark, texts, "another key")}.isdisjoint(result.text for result in results)
+    assert {result.text for result in rewritten(spark, texts, "another key")}.isdisjoint(
+        result.text for result in results
+    )
 
 
 def test_the_network_is_a_permutation(spark):
     number = F.col("id")
-    symbols = F.array(symbol(number % 7 + 3, 3, 7), symbol(F.floor(number / 7) % 10, 0, 10), symbol(F.floor(number / 70), 0, 9))
+    symbols = F.array(
+        symbol(number % 7 + 3, 3, 7), symbol(F.floor(number / 7) % 10, 0, 10), symbol(F.floor(number / 70), 0, 9)
+    )
     moved = [tuple(values) for (values,) in spark.range(630).select(permuted(symbols, F.lit(KEY))).collect()]
     plain = [(n % 7 + 3, n // 7 % 10, n // 70) for n in range(630)]
     assert sorted(moved) == sorted(plain) and sum(map(tuple.__eq__, moved, plain)) < 10

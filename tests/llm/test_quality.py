@@ -9,7 +9,9 @@ from tickframe.session import small_table
 
 
 def tables(spark, rows, hosts, marks):
-    return documents(spark, rows), small_table(spark, hosts, "doc_id long, host string"), small_table(spark, marks, "doc_id long, quality int")
+    return documents(spark, rows), small_table(spark, hosts, "doc_id long, host string"), small_table(
+        spark, marks, "doc_id long, quality int"
+    )
 
 
 def test_the_text_view_teaches_the_metadata_view_hosts_that_have_no_labels(spark):
@@ -26,23 +28,41 @@ def test_the_text_view_teaches_the_metadata_view_hosts_that_have_no_labels(spark
 
 
 def test_odd_rows_get_one_score_each(spark):
-    hosts, marks = [(9001, None), (9004, "a"), (9004, "b"), (None, "c")], [(9004, 1), (9004, 0), (9005, None), (None, 0), (9001, 0)]
+    hosts, marks = [(9001, None), (9004, "a"), (9004, "b"), (None, "c")], [
+        (9004, 1), (9004, 0), (9005, None), (None, 0), (9001, 0)
+    ]
     scores = score_quality(*tables(spark, ODD_ROWS, hosts, marks), CoTraining(exchanges=1)).collect()
-    assert sorted(row.doc_id for row in scores) == list(one_per_id(ODD_ROWS)) and all(0 < row.score < 1 for row in scores)
+    assert sorted(row.doc_id for row in scores) == list(one_per_id(ODD_ROWS)) and all(
+        0 < row.score < 1 for row in scores
+    )
 
 
 def test_without_labels_nothing_is_known(spark):
-    assert {row.score for row in score_quality(*tables(spark, ODD_ROWS, [], []), CoTraining(exchanges=1)).collect()} == {0.5}
+    assert {
+        row.score for row in score_quality(*tables(spark, ODD_ROWS, [], []), CoTraining(exchanges=1)).collect()
+    } == {0.5}
     assert score_quality(*tables(spark, [], [], []), CoTraining(exchanges=1)).isEmpty()
 
 
 def test_a_document_takes_its_first_page_however_broken(spark):
-    docs = small_table(spark, [(n, None, None, None) for n in (1, 2, 3)], "doc_id long, source string, lang string, n_chars long")
-    pages = [(1, 5, "http://late.example/", ""), (1, 4, "https://Early.example/a/b?c", "<title>A b</title>"), (2, 6, "no address", None)]
+    docs = small_table(
+        spark, [(n, None, None, None) for n in (1, 2, 3)], "doc_id long, source string, lang string, n_chars long"
+    )
+    pages = [
+        (1, 5, "http://late.example/", ""),
+        (1, 4, "https://Early.example/a/b?c", "<title>A b</title>"),
+        (2, 6, "no address", None),
+    ]
     described = page_metadata(docs, small_table(spark, pages, "doc_id long, page_id long, url string, html string"))
-    assert sorted(described.select("doc_id", "host", "path_depth").collect()) == [(1, "early.example", 2), (2, None, None), (3, None, None)]
+    assert sorted(described.select("doc_id", "host", "path_depth").collect()) == [
+        (1, "early.example", 2), (2, None, None), (3, None, None)
+    ]
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
-    judged = queries.quality_scores(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id").where("held_out")
+    judged = (
+        queries.quality_scores(spark, sample_dir)
+        .join(read_table(spark, sample_dir, "labels"), "doc_id")
+        .where("held_out")
+    )
     assert judged.agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0] >= 0.96

@@ -46,7 +46,9 @@ def planted_rows():
 def test_planted_repeats_equal_brute_force(spark, length, hot_snippets):
     rows = planted_rows()
     found = remove_repeats(documents(spark, rows), length, hot_snippets).collect()
-    assert sorted((*row[:2], list(map(tuple, row.removed)), row.kept) for row in found) == list(by_brute_force(rows, length))
+    assert sorted((*row[:2], list(map(tuple, row.removed)), row.kept) for row in found) == list(
+        by_brute_force(rows, length)
+    )
 
 
 def test_the_sample_equals_brute_force(spark, sample_dir):
@@ -73,4 +75,6 @@ def test_suffixes_are_sorted_whatever_the_hashes_say(base, text, depth, buckets)
 
     keys = [f"{start % buckets}{text[start : start + depth]}" for start in order]
     assert sorted(order) == list(starts) and keys == sorted(keys)
-    assert list(common[1:]) == [max(0, len(os.path.commonprefix(pair)) - 1) for pair in zip(keys, keys[1:], strict=False)]
+    assert list(common[1:]) == [
+        max(0, len(os.path.commonprefix(pair)) - 1) for pair in zip(keys, keys[1:], strict=False)
+    ]

@@ -18,7 +18,7 @@ def scores(spark, texts, lexicon=ENGLISH):
     ("text", "folded"),
     [
         ("You 1d10t!", " you idiot "),
-        ("МОRОN ｍｏｒｏｎ mo​ron", " moron moron moron "),
+        ("МОRОN ｍｏｒｏｎ mo\u200bron", " moron moron moron "),
         ("@$$hole, id!ot$$$", " asshole idiot "),
         ("455 items in 2010", " 455 items in 2010 "),
         ("Chón_chon", " chón chon "),

@@ -94,7 +94,9 @@ def _weighted_items(benchmark: DataFrame, settings: Matching) -> DataFrame:
 
     uses = items.select("key", F.explode("shingles").alias("shingle"))
     weights = uses.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
-    weighted = uses.join(weights, "shingle").groupBy("key").agg(F.collect_list(F.struct("shingle", "weight")).alias("set"))
+    weighted = (
+        uses.join(weights, "shingle").groupBy("key").agg(F.collect_list(F.struct("shingle", "weight")).alias("set"))
+    )
     return items.join(weighted, "key").select("key", "item_id", "words", "set.shingle", "set.weight")
 
 
@@ -150,7 +152,7 @@ class _ItemIndex:
                 yield from zip(row.tolist(), item.tolist(), (position - offset).tolist(), strict=True)
 
     def _verified(self, item: int, text: np.ndarray, around: int) -> tuple[int, float]:
-        """Where the item's shingles begin in a passage, and their share of its weight. There is slack for added words."""
+        """Where the item's shingles begin in a passage with room for added words, and their share of its weight."""
         size = len(self._words[item])
         start = max(0, around - size // 2)
         passage = run_hashes(text[start : around + size + size // 2], self._settings.shingle_words).view(np.int64)

@@ -3,13 +3,13 @@
 import re
 import unicodedata
 
-# Cyrillic and Greek letters that look like Latin ones, each above the letter it imitates.
+# Cyrillic and Greek letters that look like Latin ones, and the letters that they imitate, in the same order.
 _LOOK_ALIKES = {
     "АВЕЅІЈКМНОРСТУХавеѕіјкмнорстухһԁԛԝ": "abesijkmhopctyxabesijkmhopctyxhdqw",
     "ΑΒΕΖΗΙΚΜΝΟΡΤΥΧαβεηικνορτυχω": "abezhikmnoptyxabenikvoptuxw",
 }
 # The soft hyphen, and the spaces and joiners without width.
-_INVISIBLE = "­​‌‍⁠﻿"
+_INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 # Digits and signs, and the letters that they stand in for.
 _STAND_INS = str.maketrans("01345789!$@", "oieastbgisa")
 

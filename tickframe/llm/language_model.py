@@ -40,7 +40,7 @@ _AVERAGED_PARTS = 16
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """The frequent words by falling count. Units below ``shared_units`` stand for beginnings, the rest for these words."""
+    """The frequent words by falling count. The first ``shared_units`` units are beginnings, and these words follow."""
 
     words: pa.Array
     counts: np.ndarray
@@ -107,8 +107,12 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
             _SLICE_BYTES,
         )
     )
-    rare = partial_sums.select("doc_id", F.explode("rare").alias("word")).join(model.counts.hint("shuffle_hash"), "word")
-    rare_sums = rare.groupBy("doc_id").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+    rare = partial_sums.select("doc_id", F.explode("rare").alias("word")).join(
+        model.counts.hint("shuffle_hash"), "word"
+    )
+    rare_sums = rare.groupBy("doc_id").agg(
+        F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")
+    )
 
     log_counts = F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0))
     return partial_sums.join(rare_sums, "doc_id", "left").select(
@@ -174,12 +178,17 @@ def _trained_on(texts: DataFrame, network: LogBilinear, vocabulary: Broadcast, t
         total, seen = 0, 0
         for batch in batches:
             tokens = batch["tokens"].to_numpy()
-            total, seen = total + tokens @ batch["values"].flatten().to_numpy().reshape(len(batch), -1), seen + tokens.sum()
-        yield pa.record_batch({"part": batch["part"][:1], "tokens": [seen], "values": [(total / seen).astype(np.float32)]})
+            total += tokens @ batch["values"].flatten().to_numpy().reshape(len(batch), -1)
+            seen += tokens.sum()
+        yield pa.record_batch(
+            {"part": batch["part"][:1], "tokens": [seen], "values": [(total / seen).astype(np.float32)]}
+        )
 
     schema = "part long, tokens long, values array<float>"
     averaged = texts.mapInArrow(learn, schema).groupBy("part").applyInArrow(average, schema).toArrow().sort_by("part")
-    return network.with_parameters(averaged["values"].combine_chunks().flatten().to_numpy()) if len(averaged) else network
+    return network.with_parameters(
+        averaged["values"].combine_chunks().flatten().to_numpy()
+    ) if len(averaged) else network
 
 
 def _score_slice(batch: pa.RecordBatch, vocabulary: _Vocabulary, network: LogBilinear) -> tuple:

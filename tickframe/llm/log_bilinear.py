@@ -45,7 +45,9 @@ class LogBilinear:
         self._first_rows = np.cumsum([0, shape.units + 1, shape.units, shape.classes, shape.context])
         if parameters is None:
             parameters = np.zeros((self._first_rows[-1], shape.dimensions), np.float32)
-            parameters[: shape.units + 1] = np.random.default_rng(0).normal(0, 0.05, (shape.units + 1, shape.dimensions))
+            parameters[: shape.units + 1] = np.random.default_rng(0).normal(
+                0, 0.05, (shape.units + 1, shape.dimensions)
+            )
             parameters[-shape.context :] = 1 / np.arange(1, shape.context + 1)[:, None]
         self.parameters = parameters
 
@@ -58,7 +60,9 @@ class LogBilinear:
         size, context = self.shape.class_size, self.shape.context
         stream = self._stream(units, bounds)
         steps = range(0, len(stream) - context, _STEP_TOKENS)
-        predictions = np.concatenate([self._predict(stream[first : first + _STEP_TOKENS + context])[0] for first in steps])
+        predictions = np.concatenate(
+            [self._predict(stream[first : first + _STEP_TOKENS + context])[0] for first in steps]
+        )
         predictions = predictions[stream[context:] < self.shape.units]
 
         unit_frequencies, classes = self.frequencies.reshape(-1, size), units // size
@@ -76,7 +80,9 @@ class LogBilinear:
         stream = self._stream(units, bounds)
         steps = -(-len(stream) // _STEP_TOKENS)
         stream = np.pad(stream, (0, steps * _STEP_TOKENS + shape.context - len(stream)), constant_values=shape.units)
-        noise = chance.choice(shape.units, (steps, _STEP_TOKENS // _TOKENS_SHARING_NOISE, shape.noise_samples), p=self.frequencies)
+        noise = chance.choice(
+            shape.units, (steps, _STEP_TOKENS // _TOKENS_SHARING_NOISE, shape.noise_samples), p=self.frequencies
+        )
         for step in range(steps):
             rows, gradients = self.gradients(stream[step * _STEP_TOKENS :][: _STEP_TOKENS + shape.context], noise[step])
             squares[rows] += np.einsum("ij,ij->i", gradients, gradients) / shape.dimensions
@@ -109,7 +115,9 @@ class LogBilinear:
         for distance, weights in enumerate(self.parameters[first_weight:], 1):
             to_inputs[shape.context - distance : -distance] += to_predictions * weights
             to_weights.append(np.einsum("ij,ij->j", to_predictions, inputs[shape.context - distance : -distance]))
-        return _summed_by_row([*updates, (stream, to_inputs), (np.arange(first_weight, end), np.array(to_weights))], end)
+        return _summed_by_row(
+            [*updates, (stream, to_inputs), (np.arange(first_weight, end), np.array(to_weights))], end
+        )
 
     def _stream(self, units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The texts in a row, each after a full context of start marks."""
@@ -126,7 +134,9 @@ class LogBilinear:
         return predictions, inputs
 
 
-def _log_softmax(predictions: np.ndarray, outputs: np.ndarray, frequencies: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+def _log_softmax(
+    predictions: np.ndarray, outputs: np.ndarray, frequencies: np.ndarray, chosen: np.ndarray
+) -> np.ndarray:
     logs, weights = np.log(frequencies[chosen]), frequencies.astype(np.float32)
     for first in range(0, len(chosen), _SCORED_TOKENS):
         some = slice(first, first + _SCORED_TOKENS)

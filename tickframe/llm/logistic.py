@@ -7,8 +7,10 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(logits / 2))
 
 
-def fit_indicators(features: np.ndarray, labels: np.ndarray, trust: np.ndarray, size: int, steps: int = 200) -> np.ndarray:
-    """Ridge-penalised weights of ``size`` indicator features, by Adagrad. A row of ``features`` names those that are on."""
+def fit_indicators(
+    features: np.ndarray, labels: np.ndarray, trust: np.ndarray, size: int, steps: int = 200
+) -> np.ndarray:
+    """Ridge-penalised weights of ``size`` indicators, by Adagrad. A row of ``features`` names those that are on."""
     weights, squares = np.zeros(size), np.ones(size)
     for _ in range(steps):
         errors = trust * (sigmoid(weights[features].sum(axis=1)) - labels)

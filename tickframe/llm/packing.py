@@ -35,7 +35,9 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
         piece_bounds = np.append(bounds[row] + piece * capacity, len(ids))
         return batch["doc_id"].take(row), piece, piece * capacity, np.diff(piece_bounds), to_binary(ids, piece_bounds)
 
-    return map_texts(one_text_per_id(docs), cut, "doc_id long, piece int, start long, length long, ids binary", SLICE_BYTES)
+    return map_texts(
+        one_text_per_id(docs), cut, "doc_id long, piece int, start long, length long, ids binary", SLICE_BYTES
+    )
 
 
 def pack(pieces: DataFrame, capacity: int, pieces_per_task: int = 100_000) -> DataFrame:
@@ -57,7 +59,8 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_task: int = 100_000) -> Da
         _slots(plan_patterns(histogram, capacity)),
         "length long, first_rank long, end_rank long, copies long, first_sequence long, first_offset long",
     )
-    parts = small_table(spark, [(size, -(-count // pieces_per_task)) for size, count in histogram.items()], "length long, parts long")
+    part_counts = [(length, -(-count // pieces_per_task)) for length, count in histogram.items()]
+    parts = small_table(spark, part_counts, "length long, parts long")
     ranked = _ranked_by_length(stored.select("length", F.struct("*").alias("row")).join(F.broadcast(parts), "length"))
     placed = ranked.join(F.broadcast(slots), "length").where("first_rank <= rank AND rank < end_rank")
     return placed.selectExpr(
@@ -102,4 +105,5 @@ def _ranked_by_length(pieces: DataFrame) -> DataFrame:
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
     parts = salted.groupBy("length", "part").count().withColumn("earlier", earlier)
     in_part = F.row_number().over(Window.partitionBy("length", "part").orderBy("row.doc_id", "row.piece"))
-    return salted.join(parts, ["length", "part"]).select("length", "row", (F.col("earlier") + in_part - 1).alias("rank"))
+    rank = F.col("earlier") + in_part - 1
+    return salted.join(parts, ["length", "part"]).select("length", "row", rank.alias("rank"))

@@ -54,7 +54,9 @@ def _numbers(text: Column, of: str = r"\d") -> Column:
 
 def _put_back(text: Column, of: str, replacements: Column) -> Column:
     """The text with the matches of the pattern ``of`` replaced one by one."""
-    pieces = F.zip_with(F.split(text, of), replacements.cast("array<string>"), lambda gap, new: F.concat_ws("", gap, new))
+    pieces = F.zip_with(
+        F.split(text, of), replacements.cast("array<string>"), lambda gap, new: F.concat_ws("", gap, new)
+    )
     return F.array_join(pieces, "")
 
 
@@ -67,7 +69,9 @@ def _permuted_alphanumerics(text: Column, permute: Permutation) -> Column:
     """Digits stay digits and letters stay letters. Case stays too, and does not affect the permutation."""
     old = _characters(text, "[A-Za-z0-9]")
     values = F.transform(old, lambda character: F.conv(character, 36, 10).cast("long"))
-    symbols = F.transform(values, lambda value: F.when(value < 10, symbol(value, 0, 10)).otherwise(symbol(value, 10, 26)))
+    symbols = F.transform(
+        values, lambda value: F.when(value < 10, symbol(value, 0, 10)).otherwise(symbol(value, 10, 26))
+    )
     new = F.transform(permute(symbols), lambda value: F.conv(value.cast("string"), 10, 36))
     cased = F.zip_with(old, new, lambda was, now: F.when(was >= "a", F.lower(now)).otherwise(now))
     return _put_back(text, "[A-Za-z0-9]", cased)
@@ -79,8 +83,12 @@ def _email(value: Column, permute: Permutation) -> Column:
 
 
 def _iban_remainder(country: Column, check: Column, account: Column) -> Column:
-    values = F.transform(_characters(F.concat(account, country, check), r"\w"), lambda one: F.conv(one, 36, 10).cast("int"))
-    return F.aggregate(values, F.lit(0), lambda rest, value: (rest * F.when(value < 10, 10).otherwise(100) + value) % 97)
+    values = F.transform(
+        _characters(F.concat(account, country, check), r"\w"), lambda one: F.conv(one, 36, 10).cast("int")
+    )
+    return F.aggregate(
+        values, F.lit(0), lambda rest, value: (rest * F.when(value < 10, 10).otherwise(100) + value) % 97
+    )
 
 
 def _iban(value: Column, permute: Permutation) -> Column:
@@ -94,10 +102,11 @@ def _iban(value: Column, permute: Permutation) -> Column:
 
 
 def _with_luhn_digit(digits: Column) -> Column:
-    weighted = F.transform(
-        F.reverse(digits), lambda digit, place: F.when(place % 2 == 0, digit * 2 % 10 + F.floor(digit / 5)).otherwise(digit)
-    )
-    return F.array_append(digits, F.pmod(F.aggregate(weighted, F.lit(0).cast("long"), lambda total, one: total - one), F.lit(10)))
+    def weighted(digit: Column, place: Column) -> Column:
+        return F.when(place % 2 == 0, digit * 2 % 10 + F.floor(digit / 5)).otherwise(digit)
+
+    total = F.aggregate(F.transform(F.reverse(digits), weighted), F.lit(0).cast("long"), lambda a, b: a + b)
+    return F.array_append(digits, F.pmod(-total, F.lit(10)))
 
 
 def _card(value: Column, permute: Permutation) -> Column:
@@ -117,7 +126,8 @@ def _date(value: Column, permute: Permutation) -> Column:
     def moved(day: Column) -> Column:
         new = permute(F.array(symbol(F.floor(day / days), 0, periods), symbol(day % days, 0, days)))
         date = given(new, lambda parts: F.date_add(first_day, (parts[0] * days + parts[1]).cast("int")))
-        return F.when(day.between(0, periods * days - 1), given(date, lambda date: in_spelling(partial(F.date_format, date))))
+        spelled = given(date, lambda date: in_spelling(partial(F.date_format, date)))
+        return F.when(day.between(0, periods * days - 1), spelled)
 
     return given(F.datediff(in_spelling(partial(F.try_to_date, value)), first_day), moved)
 
@@ -125,7 +135,9 @@ def _date(value: Column, permute: Permutation) -> Column:
 def _ssn(value: Column, permute: Permutation) -> Column:
     area, group, serial = (_numbers(value, r"\d+")[place] for place in range(3))
     # Area 666 is never issued, so 899 takes its place while the areas are permuted.
-    symbols = F.array(symbol(F.when(area == 899, 666).otherwise(area), 1, 898), symbol(group, 1, 99), symbol(serial, 1, 9999))
+    symbols = F.array(
+        symbol(F.when(area == 899, 666).otherwise(area), 1, 898), symbol(group, 1, 99), symbol(serial, 1, 9999)
+    )
     return given(
         permute(symbols),
         lambda new: F.format_string("%03d-%02d-%04d", F.when(new[0] == 666, 899).otherwise(new[0]), new[1], new[2]),
@@ -134,7 +146,11 @@ def _ssn(value: Column, permute: Permutation) -> Column:
 
 def _ip(value: Column, permute: Permutation) -> Column:
     def of_its_width(octet: Column) -> Column:
-        return F.when(octet < 10, symbol(octet, 0, 10)).when(octet < 100, symbol(octet, 10, 90)).otherwise(symbol(octet, 100, 156))
+        return (
+            F.when(octet < 10, symbol(octet, 0, 10))
+            .when(octet < 100, symbol(octet, 10, 90))
+            .otherwise(symbol(octet, 100, 156))
+        )
 
     return F.array_join(permute(F.transform(_numbers(value, r"\d+"), of_its_width)).cast("array<string>"), ".")
 
@@ -142,7 +158,8 @@ def _ip(value: Column, permute: Permutation) -> Column:
 def _phone(value: Column, permute: Permutation) -> Column:
     digits = _numbers(value)
     country_digits = F.greatest(F.size(digits) - 10, value.startswith("+").cast("int"))
-    return F.when(F.size(digits).between(8, 15), _put_back(value, r"\d", _permuted_digits(digits, permute, country_digits)))
+    new = _permuted_digits(digits, permute, country_digits)
+    return F.when(F.size(digits).between(8, 15), _put_back(value, r"\d", new))
 
 
 _EMAIL = _Kind("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,10}[A-Za-z]{2,24}", _email)
@@ -159,11 +176,12 @@ _NUMBERS = (
     ),
 )
 _KINDS = (_EMAIL, *_NUMBERS)
-# A value is not part of a longer word or number. The look-ahead spares ordinary words the trial of every pattern.
-_CANDIDATE = (
-    rf"(?<![A-Za-z0-9])(?:{_EMAIL.pattern}"
-    rf"|(?=[\d+(]|[A-Z][A-Z]\d)(?<!\d[.-])(?:{'|'.join(kind.pattern for kind in _NUMBERS)})(?!(?!T\d\d:)[A-Za-z0-9]|[.-]\d))"
-)
+# A value is not part of a longer word or number, but a date may be followed by a time. The look-ahead spares
+# ordinary words the trial of every pattern.
+_NUMBER_START = r"(?=[\d+(]|[A-Z][A-Z]\d)(?<!\d[.-])"
+_NUMBER_END = r"(?!(?!T\d\d:)[A-Za-z0-9]|[.-]\d)"
+_ANY_NUMBER = "|".join(kind.pattern for kind in _NUMBERS)
+_CANDIDATE = f"(?<![A-Za-z0-9])(?:{_EMAIL.pattern}|{_NUMBER_START}(?:{_ANY_NUMBER}){_NUMBER_END})"
 
 
 def pseudonymized(text: Column | str, key: str, inverse: bool = False) -> Column:
@@ -178,7 +196,9 @@ def pseudonymized(text: Column | str, key: str, inverse: bool = False) -> Column
     def replacement(value: Column) -> Column:
         def as_kind(kind: _Kind) -> Column:
             permute = partial(permuted, key=F.lit(f"{kind.name}:{key}"), inverse=inverse)
-            new = F.struct(F.lit(kind.name).alias("kind"), value.alias("old"), kind.pseudonym(value, permute).alias("new"))
+            new = F.struct(
+                F.lit(kind.name).alias("kind"), value.alias("old"), kind.pseudonym(value, permute).alias("new")
+            )
             return F.when(value.rlike(f"^(?:{kind.pattern})$"), new)
 
         return F.coalesce(*map(as_kind, _KINDS))

@@ -53,7 +53,9 @@ class _Classifier:
         return F.arrow_udf(of_batch, "double")(self.view)
 
 
-def score_quality(docs: DataFrame, metadata: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> DataFrame:
+def score_quality(
+    docs: DataFrame, metadata: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()
+) -> DataFrame:
     """One row per document: ``doc_id``, ``score``, and the ``text_score`` and ``metadata_score`` that it combines.
 
     Each is a probability that ``labels`` would give the document a ``quality`` of 1. ``metadata`` holds ``doc_id``
@@ -73,14 +75,20 @@ def score_quality(docs: DataFrame, metadata: DataFrame, labels: DataFrame, setti
     for exchange in range(1, settings.exchanges + 1):
         quotas = np.ceil(exchange * settings.growth * np.bincount(_labels(training), minlength=2)).astype(int)
         taught = [_surest(views.where(F.col("label").isNull()), teacher, quotas, settings) for teacher in classifiers]
-        classifiers = [_fit(view, training, rows, calibration, settings) for view, rows in zip(_VIEWS, taught[::-1], strict=True)]
+        classifiers = [
+            _fit(view, training, rows, calibration, settings) for view, rows in zip(_VIEWS, taught[::-1], strict=True)
+        ]
 
-    intercept, *slopes = fit_calibration(np.column_stack([one.logits(calibration) for one in classifiers]), _labels(calibration))
-    logits = views.select("doc_id", *(one.column().alias(one.view) for one in classifiers))
-    combined = float(intercept) + sum(float(slope) * F.col(view) for slope, view in zip(slopes, _VIEWS, strict=True))
-    return logits.select(
-        "doc_id", _probability(combined).alias("score"), *(_probability(F.col(view)).alias(f"{view}_score") for view in _VIEWS)
-    )
+    return _combined_scores(views, classifiers, calibration)
+
+
+def _combined_scores(views: DataFrame, classifiers: list[_Classifier], calibration: pa.Table) -> DataFrame:
+    known_logits = np.column_stack([one.logits(calibration) for one in classifiers])
+    intercept, *slopes = fit_calibration(known_logits, _labels(calibration)).tolist()
+    combined = intercept + sum(slope * F.col(view) for slope, view in zip(slopes, _VIEWS, strict=True))
+    logits = {"score": combined} | {f"{view}_score": F.col(view) for view in _VIEWS}
+    scored = views.select("doc_id", *(one.column().alias(one.view) for one in classifiers))
+    return scored.select("doc_id", *((1 / (1 + F.exp(-logit))).alias(name) for name, logit in logits.items()))
 
 
 def _fit(view: str, training: pa.Table, taught: pa.Table, calibration: pa.Table, settings: CoTraining) -> _Classifier:
@@ -110,7 +118,3 @@ def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
 
 def _labels(rows: pa.Table) -> np.ndarray:
     return rows["label"].to_numpy().astype(np.int64)
-
-
-def _probability(logit: Column) -> Column:
-    return 1 / (1 + F.exp(-logit))

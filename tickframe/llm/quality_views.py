@@ -80,7 +80,9 @@ def _text_features(texts: pa.Array) -> pa.Array:
         repeated_share(words.codes, words.bounds),
         repeated_share(lines.flatten().dictionary_encode().indices.to_numpy(), line_bounds),
     ]
-    sizes = [n_words, n_words / np.diff(line_bounds), mean(pc.utf8_length(words.vocabulary).to_numpy()[words.codes]) ** 2]
+    sizes = [
+        n_words, n_words / np.diff(line_bounds), mean(pc.utf8_length(words.vocabulary).to_numpy()[words.codes]) ** 2
+    ]
     levels = np.vstack([_LEVELS * np.sqrt(shares), np.log2(np.add(sizes, 1))]).T.astype(np.uint64)
     features = scramble(levels * levels.shape[1] + np.arange(levels.shape[1], dtype=np.uint64)) % FEATURES
     return to_lists(features.ravel().astype(np.int32), np.arange(len(texts) + 1) * levels.shape[1])

@@ -122,7 +122,8 @@ def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, input_dir, "documents"), fold(5) == 0
     named_id = F.regexp_extract(F.try_parse_url("url", F.lit("PATH")), r"/(\d+)(?:\.\w+|/)?$", 1).try_cast("long")
     metadata = quality_views.page_metadata(docs, read_table(spark, input_dir, "pages").withColumn("doc_id", named_id))
-    return _classified(quality.score_quality(docs, metadata, read_table(spark, input_dir, "labels").where(~held_out)), held_out)
+    scores = quality.score_quality(docs, metadata, read_table(spark, input_dir, "labels").where(~held_out))
+    return _classified(scores, held_out).withColumn("kept", F.col("predicted") == 1)
 
 
 def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -142,4 +143,6 @@ def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _classified(scores: DataFrame, held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, *scores.drop("doc_id", "score").columns)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, *scores.drop("doc_id", "score").columns
+    )

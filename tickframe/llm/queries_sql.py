@@ -1,4 +1,4 @@
-"""DuckDB SQL that restates the corpus queries that SQL can express. It compares everything, so it suits small tables."""
+"""The result of ``minhash_dedup`` in DuckDB SQL. It compares everything, so it suits only small tables."""
 
 NEAR_DUPLICATE_GROUPS = r"""
 WITH RECURSIVE

@@ -12,8 +12,8 @@ import numpy as np
 
 from tickframe.llm.arrays import changes, owners, run_bounds
 
-# Hashes are polynomials modulo 2^64 in an odd base; this one is the 64-bit FNV prime times the golden ratio's bits.
-BASE = 0x100000001B3 * 0x9E3779B97F4A7C15 % 2**64
+# Hashes are polynomials modulo 2^64 in an odd base; this one is 2^64 divided by the golden ratio.
+BASE = 0x9E3779B97F4A7C15
 
 _VERIFIED_BYTES = 4 * 1024 * 1024
 
@@ -108,7 +108,9 @@ def _mergesort(items: np.ndarray, bounds: np.ndarray, precedes: Extension) -> np
     return items
 
 
-def _ranks(items: np.ndarray, firsts: np.ndarray, width: int, right_sizes: np.ndarray, precedes: Extension) -> np.ndarray:
+def _ranks(
+    items: np.ndarray, firsts: np.ndarray, width: int, right_sizes: np.ndarray, precedes: Extension
+) -> np.ndarray:
     """For each item of each left run, how many items of the run after it come first.
 
     Items are ranked at ever finer strides, each between the ranks of two that are done. That keeps a merge at

@@ -72,7 +72,7 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFrame:
 
 
 def density(text: Column | str, lexicon: Lexicon) -> Column:
-    """The weight of a text's matches, normalised by its length. Of terms that begin at one word, the heaviest counts."""
+    """The weight of a text's matches, normalised by its length. Of the terms at one word, the heaviest counts."""
 
     def of_texts(texts: pa.Array) -> pa.Array:
         automaton = _automaton(lexicon)
@@ -131,13 +131,15 @@ def learn_lexicon(
     terms = materialize(totals.where((seen > 1) & (F.length("term") <= _LONGEST_TERM)))
 
     precision, evidence = F.col("toxic") / seen, F.col("uses") / (F.col("uses") + _USES_FOR_HALF_WEIGHT)
-    telling = terms.where((F.col("toxic") >= min_documents) & (F.col("uses") >= min_uses) & (precision >= min_precision))
+    is_common = (F.col("toxic") >= min_documents) & (F.col("uses") >= min_uses)
+    telling = terms.where(is_common & (precision >= min_precision))
     weighted = telling.select("term", (precision**2 * evidence).alias("weight"))
     weights = {**start.weights, **dict(weighted.orderBy(F.desc("weight"), "term").limit(max_terms).collect())}
 
     stems = [term.removesuffix("*") for term in weights if term.endswith("*")]
     beginnings = F.array(*(F.substring("term", 1, letters) for letters in _STEM_LETTERS))
-    innocent = terms.where("clean > toxic AND term NOT LIKE '%*'").where(F.exists(beginnings, lambda stem: stem.isin(stems)))
+    has_stem = F.exists(beginnings, lambda stem: stem.isin(stems))
+    innocent = terms.where("clean > toxic AND term NOT LIKE '%*'").where(has_stem)
     exceptions = {row.term for row in innocent.orderBy(F.desc("clean"), "term").limit(max_terms).collect()}
 
     lexicon = Lexicon(weights, start.exceptions | exceptions, start.cut)
@@ -165,8 +167,9 @@ def _count_terms(batch: pa.RecordBatch) -> list[pa.Array]:
 def _best_cut(labelled: DataFrame, lexicon: Lexicon) -> float:
     """The middle of the cuts with the fewest errors, from a histogram of densities in thousandths."""
     level = F.least(F.floor(density("text", lexicon) * 1000), F.lit(1000))
+    levels = labelled.select("label", level.alias("level")).groupBy("label", "level").count()
     histogram = np.zeros((2, 1001), np.int64)
-    for label, thousandths, texts in labelled.select("label", level.alias("level")).groupBy("label", "level").count().collect():
+    for label, thousandths, texts in levels.collect():
         histogram[int(label), thousandths] = texts
     clean, toxic = histogram
     if not (clean.any() and toxic[1:].any()):
