@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -71,7 +71,8 @@ def path_and_encoder(request):
 
 
 @settings(deadline=None)
-@given(texts=st.lists(st.text(st.sampled_from("aZ's 1\n\t\x1c\x85 ́Σİ.") | st.characters(codec="utf-8")), min_size=1))
+@example(texts=["J\u030c İ. \u0958, Été, A.B. ''s"])
+@given(texts=st.lists(st.text(st.sampled_from("aZ's 1\n\t\x1c\x85\u00a0\u0301Σİ.") | st.characters(codec="utf-8")), min_size=1))
 def test_the_word_cache_never_changes_the_ids(path_and_encoder, texts):
     path, encoder = path_and_encoder
     ids, bounds = encoder.encode(pa.array(texts), end_id=2)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.arrays import bounds_of, from_binary, run_bounds, to_binary
 from tickframe.llm.batches import map_texts
-from tickframe.llm.corpus import one_text_per_id
+from tickframe.llm.corpus import one_text_per_id, with_ids_in
 from tickframe.llm.tokenizing import SLICE_BYTES, TextEncoder
 from tickframe.session import materialize
 
@@ -61,10 +61,10 @@ def write_tokens(
     id_type = "<u2" if max(end_id, *encoder.value.tokenizer.get_vocab().values()) < 2**16 else "<u4"
     serialize = partial(_serialize, encoder, end_id, id_type)
 
-    short = texts.where(F.octet_length("text") <= _SAMPLED_TEXT_BYTES)
-    sample = short.orderBy(F.xxhash64("doc_id")).limit(dictionary_documents)
+    drawn = materialize(texts.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(dictionary_documents))
+    sample = with_ids_in(texts, drawn).where(F.octet_length("text") <= _SAMPLED_TEXT_BYTES)
     examples = map_texts(sample, lambda batch: [serialize(batch)[0]], "ids binary").toArrow()["ids"].to_pylist()
-    dictionary = _train_dictionary(examples, dictionary_bytes)
+    dictionary = _train_dictionary(sorted(examples), dictionary_bytes)
 
     def compress(batch: pa.RecordBatch) -> tuple:
         compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
@@ -155,17 +155,25 @@ def _counted_across_shards(entries: DataFrame) -> DataFrame:
     shards = entries.groupBy("shard").agg(F.min("doc_id").alias("first_id"), F.sum("n_tokens").alias("tokens"))
     earlier = F.sum("tokens").over(Window.orderBy("first_id")) - F.col("tokens")
     counted = entries.join(shards.select("shard", earlier.alias("earlier")), "shard")
-    return counted.withColumn("start", F.col("start") + F.col("earlier")).select(entries.columns).sortWithinPartitions("doc_id")
+    return (
+        counted.withColumn("start", F.col("start") + F.col("earlier"))
+        .select(entries.columns)
+        .sortWithinPartitions("doc_id")
+    )
 
 
-def _read_frames(folder: str, dictionary: bytes, id_type: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_frames(
+    folder: str, dictionary: bytes, id_type: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     files, root = FileSystem.from_uri(folder)
     decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
     for entries in chain.from_iterable(map(_adjacent_frames, batches)):
         frame_bounds = bounds_of(entries["size"].to_numpy())
         with files.open_input_file(f"{root}/shards/{entries['shard'][0]}") as file:
             data = file.read_at(frame_bounds[-1], entries["offset"][0].as_py())
-        ids = [np.frombuffer(decompressor.decompress(data[start:end]), id_type) for start, end in pairwise(frame_bounds)]
+        ids = [
+            np.frombuffer(decompressor.decompress(data[start:end]), id_type) for start, end in pairwise(frame_bounds)
+        ]
         n_tokens = np.array([len(document) for document in ids])
         yield pa.record_batch(
             {

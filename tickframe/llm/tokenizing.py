@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,19 +14,25 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tickframe.llm.arrays import bounds_of, from_lists, to_lists
+from tickframe.llm.arrays import from_lists, to_lists
 from tickframe.llm.batches import broadcast
 from tickframe.llm.words import Words
 
-SLICE_BYTES = 8 * 1024 * 1024
+SLICE_BYTES = 3 * 1024 * 1024
 
-_CACHE_BYTES = 48 * 1024 * 1024
-_STRINGS_PER_CALL = 256
-_WHITE_SPACE_PROBE = " One  two,\tthree's\n4 \r\n(five)\x0b\x0cé . "
+_CACHE_BYTES = 32 * 1024 * 1024
+_WORDS_PER_CALL = 1024
+_PROBE = " One  TWO,\tthree's\n4.5, \r\n(five).\x0b\x0cé. e.g., it'll. U.S. . "
+
+
+def _bare_words(words: pa.Array) -> Words:
+    """Plain Latin words in lower case and apart from a period or comma after them: far fewer spellings."""
+    bare = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ".", " ."), ",", " ,")
+    return Words.of(pc.if_else(pc.match_substring_regex(words, "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"), bare, words))
 
 
 class TextEncoder:
-    """A tokenizer that encodes each distinct word once, if white space means nothing to it but the end of a word.
+    """A tokenizer that encodes each distinct word once, if a probe shows that white space only ends words for it.
 
     Other tokenizers get whole texts. The ids are the same either way. The strings of special tokens are
     ordinary text. As a broadcast value, an encoder keeps its bounded cache of words from task to task.
@@ -43,6 +50,8 @@ class TextEncoder:
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
+        # A task has one core, and the library's own threads would only compete for it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -51,26 +60,37 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and their bounds."""
-        if self._encodes_word_by_word:
+        if self._splitter:
             words = Words.of(texts)
-            ids, word_bounds = from_lists(self._look_up(words.vocabulary.cast(pa.string())).take(words.codes))
-            bounds = word_bounds[words.bounds]
+            parts = self._splitter(words.vocabulary.cast(pa.string()))
+            lists = _joined(_joined(self._look_up(parts.vocabulary), parts), words)
         else:
-            ids, bounds = from_lists(self._encode_each(texts))
+            lists = pa.array(map(self._encode_whole, texts.to_pylist()), self._ids.type)
+        ids, bounds = from_lists(lists)
         return np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), bounds + np.arange(len(bounds))
 
     @cached_property
-    def _encodes_word_by_word(self) -> bool:
-        whole, apart = (pa.array(parts) for parts in ([_WHITE_SPACE_PROBE], _WHITE_SPACE_PROBE.split()))
-        return self._encode_each(whole).flatten() == self._encode_each(apart).flatten()
-
-    def _encode_each(self, strings: pa.Array) -> pa.ListArray:
-        parts = [self._ids[:0]]
-        for first in range(0, len(strings), _STRINGS_PER_CALL):
-            some = strings[first : first + _STRINGS_PER_CALL].to_pylist()
-            ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            parts.append(to_lists(np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(list(map(len, ids)))))
-        return pa.concat_arrays(parts)
+    def _splitter(self) -> Callable[[pa.Array], Words] | None:
+        """The most thorough way of cutting a text that leaves its ids as they are."""
+        for split in (_bare_words, Words.of):
+            parts = split(pa.array(_PROBE.split()))
+            if np.array_equal(
+                _joined(self._encode_each(parts.vocabulary), parts).flatten(), self._encode_whole(_PROBE)
+            ):
+                return split
+        return None
+
+    def _encode_whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _encode_each(self, words: pa.Array) -> pa.ListArray:
+        lists = [self._ids[:0]]
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
+            lists.append(to_lists(np.array(encoding.ids, np.uint32), bounds))
+        return pa.concat_arrays(lists)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         wanted = pc.index_in(self._words, words)
@@ -83,3 +103,9 @@ class TextEncoder:
         if self._words.nbytes + new_words.nbytes + ids.nbytes <= _CACHE_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
         return ids.take(places)
+
+
+def _joined(lists: pa.ListArray, words: Words) -> pa.ListArray:
+    """For each text, the lists of its words in a row."""
+    ids, bounds = from_lists(lists.take(words.codes))
+    return to_lists(ids, bounds[words.bounds])
