@@ -18,6 +18,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """A path as the full URI that Spark takes it for."""
+        return self._system.makeQualified(self._path(path)).toUri().toString()
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()

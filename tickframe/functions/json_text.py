@@ -14,7 +14,7 @@ def whole_json(text: Column, data_type: str, single_quotes: bool = False) -> Col
     Their names hold the text's hash, so the text cannot close the envelope and supply them itself.
     """
 
-    def unsealed(seal: Column) -> Column:
+    def unsealed(text: Column, seal: Column) -> Column:
         names = F.concat(F.lit("value"), seal), F.concat(F.lit("end"), seal)
         envelope = F.from_json(
             F.concat(F.lit('{"body":{"'), names[0], F.lit('":'), text, F.lit(',"'), names[1], F.lit('":null}}')),
@@ -32,7 +32,7 @@ def whole_json(text: Column, data_type: str, single_quotes: bool = False) -> Col
 
         return given(envelope, only_value)
 
-    return given(F.xxhash64(text).cast("string"), unsealed)
+    return given(text, lambda text: given(F.xxhash64(text).cast("string"), lambda seal: unsealed(text, seal)))
 
 
 def object_names(cell: Column) -> Column:

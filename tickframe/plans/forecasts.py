@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +16,6 @@ from tickframe.sinks.specs import TableSpec
 from tickframe.sinks.warehouse import Table, Warehouse
 from tickframe.sources.inputs import read_input
 
-log = logging.getLogger(__name__)
-
 TRAINING_VIEW = "forecast_training"
 DEFAULT_TRAINING_END = date(2024, 9, 1)
 
@@ -60,8 +57,6 @@ def job_forecast(
         spark, train_and_predict, lambda: warehouse.open(TableSpec(f"{model_name}_metrics")).replace(errors)
     )
     warehouse.publish(*drafts, metrics)
-    if log.isEnabledFor(logging.INFO):
-        log.info("Held-out errors of %s: %s", model_name, metrics.rows().groupBy().avg("mape", "coverage").first())
     return drafts[-1].rows()
 
 

@@ -11,7 +11,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe import tables
 from tickframe.plans import forecasts, price_models, quotes, search, sessions
 from tickframe.session import side_by_side, small_table
 from tickframe.sinks.warehouse import Warehouse
@@ -20,19 +19,12 @@ log = logging.getLogger(__name__)
 
 Job = Callable[[SparkSession, str, str], DataFrame]
 
-
-def _summarise_loaded_sessions(spark: SparkSession, _: str, warehouse_dir: str) -> DataFrame:
-    warehouse = Warehouse(spark, warehouse_dir)
-    loaded = {kind: warehouse.read(spec.name) for kind, spec in tables.SESSION_TABLES.items()}
-    return sessions.publish_repaired_summary(warehouse, **loaded)
-
-
 # Each flow's jobs in the order they depend on each other. Flows share no table and run at the same time.
 DAILY_FLOWS: Mapping[str, Mapping[str, Job]] = {
     "prices": {"price_indicators": price_models.job_price_indicators},
     "forecast": {"forecast": forecasts.job_forecast},
     "quotes": {"recent_quotes": quotes.job_recent_quotes},
-    "sessions": {"session_load": sessions.job_session_load, "session_summary": _summarise_loaded_sessions},
+    "sessions": {"session_load": sessions.job_session_load, "session_summary": sessions.session_summary_repair},
     "search": {"semantic_search": search.job_semantic_search},
 }
 
