@@ -11,6 +11,7 @@ from tickframe.session import small_table
 
 # Names that the operators use for their own columns.
 CLASHING = ("score", "kept", "count", "label", "group", "start", "length", "spans", "signature", "word", "row")
+CLASHING += ("wanted_id", "text_hash", "n_shingles", "component_id", "with.dot")
 
 
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:

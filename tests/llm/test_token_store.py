@@ -37,7 +37,7 @@ def test_a_store_gives_back_every_id(spark, tmp_path, many_shards, rows):
 
 
 def test_shards_are_plain_frames_in_order_and_need_their_dictionary(spark, tmp_path, many_shards):
-    rows, store = [(n, prose(n, 30, vocabulary=300)) for n in range(600)], tmp_path / "store"
+    rows, store = [(n, prose(n, 30, vocabulary=300)) for n in range(600)], tmp_path / "a store"
     expected = expected_store(rows)
     write_tokens(documents(spark, rows), str(store), queries.default_tokenizer(), end_id=2, dictionary_bytes=8192)
 

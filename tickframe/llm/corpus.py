@@ -42,8 +42,9 @@ def label_sample(labels: DataFrame, column: str, limit: int) -> DataFrame:
 
 def with_ids_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents that ``ids`` names. Up to two million ids are broadcast; more than that shuffle the texts."""
-    wanted = ids.select("doc_id")
-    return docs.join(F.broadcast(wanted) if wanted.count() <= _BROADCAST_IDS else wanted, "doc_id", "left_semi")
+    wanted = ids.select(F.col("doc_id").alias("wanted_id"))
+    hinted = F.broadcast(wanted) if wanted.count() <= _BROADCAST_IDS else wanted
+    return docs.join(hinted, docs["doc_id"] == wanted["wanted_id"], "left_semi")
 
 
 def splittable(totals: DataFrame) -> DataFrame:

@@ -88,7 +88,7 @@ def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame
 
 def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """The first document of every group of near duplicates, with all its columns, once per id."""
-    kept = with_ids_in(docs, near_duplicates(docs, settings).where("kept")).select(docs.columns)
+    kept = with_ids_in(docs, near_duplicates(docs, settings).where("kept"))
     if kept.groupBy("doc_id").count().where("count > 1").isEmpty():
         return kept
     greatest = F.max_by(F.struct("*"), F.coalesce("text", F.lit("")))

@@ -29,6 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickframe.files import Files
 from tickframe.llm.arrays import bounds_of, from_binary, run_bounds, to_binary
 from tickframe.llm.batches import map_texts
 from tickframe.llm.corpus import one_text_per_id, with_ids_in
@@ -53,7 +54,8 @@ def write_tokens(
     The dictionary is trained on at most ``dictionary_documents`` short documents. A null or empty text is
     stored as the end id alone. Null ids are left out and a repeated id counts once.
     """
-    files, root = FileSystem.from_uri(folder)
+    uri = Files(docs.sparkSession, folder).uri(folder)
+    files, root = FileSystem.from_uri(uri)
     if files.get_file_info(root).type != FileType.NotFound:
         raise FileExistsError(folder)
     texts = one_text_per_id(docs)
@@ -75,7 +77,7 @@ def write_tokens(
     frames = materialize(map_texts(texts, compress, "doc_id long, n_tokens long, frame binary", SLICE_BYTES))
     files.create_dir(f"{root}/shards")
     in_order = frames.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    entries = materialize(in_order.mapInArrow(partial(_write_shard, folder), _INDEX))
+    entries = materialize(in_order.mapInArrow(partial(_write_shard, uri), _INDEX))
     _counted_across_shards(entries).write.parquet(f"{folder}/index")
 
     manifest = {"id_type": id_type, "end_id": end_id, "dictionary_sha256": hashlib.sha256(dictionary).hexdigest()}
@@ -90,7 +92,8 @@ def read_tokens(spark: SparkSession, folder: str, condition: Column | None = Non
     ``condition`` selects rows of the index, and only their frames are read. A dictionary that is not the one
     the frames were written with raises ``ValueError``.
     """
-    files, root = FileSystem.from_uri(folder)
+    uri = Files(spark, folder).uri(folder)
+    files, root = FileSystem.from_uri(uri)
     with files.open_input_stream(f"{root}/manifest.json") as file:
         manifest = json.loads(file.read())
     with files.open_input_stream(f"{root}/dictionary.bin") as file:
@@ -106,7 +109,7 @@ def read_tokens(spark: SparkSession, folder: str, condition: Column | None = Non
         wanted.repartition(tasks, "shard")
         .sortWithinPartitions("shard", "offset")
         .mapInArrow(
-            partial(_read_frames, folder, dictionary, manifest["id_type"]),
+            partial(_read_frames, uri, dictionary, manifest["id_type"]),
             "doc_id long, start long, n_tokens long, ids binary",
         )
     )
@@ -125,12 +128,12 @@ def _train_dictionary(examples: list[bytes], size: int) -> bytes:
         return b"".join(examples)[:size]
 
 
-def _write_shard(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_shard(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write a partition's frames as one shard, and give their index rows with ``start`` counted in the shard."""
     first = next(batches, None)
     if first is None:
         return
-    files, root = FileSystem.from_uri(folder)
+    files, root = FileSystem.from_uri(uri)
     shard = f"{first['doc_id'][0].as_py():020d}-{uuid.uuid4().hex[:12]}.zst"
     tokens = 0
     with files.open_output_stream(f"{root}/shards/{shard}", compression=None) as file:
@@ -163,9 +166,9 @@ def _counted_across_shards(entries: DataFrame) -> DataFrame:
 
 
 def _read_frames(
-    folder: str, dictionary: bytes, id_type: str, batches: Iterator[pa.RecordBatch]
+    uri: str, dictionary: bytes, id_type: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    files, root = FileSystem.from_uri(folder)
+    files, root = FileSystem.from_uri(uri)
     decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
     for entries in chain.from_iterable(map(_adjacent_frames, batches)):
         frame_bounds = bounds_of(entries["size"].to_numpy())
