@@ -13,7 +13,7 @@ from tickframe.llm.pseudonyms import pseudonymize, pseudonymized
 # The key and all personal data in this file are made up for the tests.
 KEY = "made-up key"
 VALUES = {
-    "email": ["Jo.Doe-7@mail.example.com", "jo.doe-7@mail.example.com"],
+    "email": ["JØ.Doé-7@mail.example.com", "jø.doé-7@mail.example.com"],
     "iban": ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32"],
     "card": ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"],
     "date": ["2024-02-29", "02/29/2024", "29.02.2024"],
@@ -32,7 +32,7 @@ def rewritten(spark, texts, key=KEY, inverse=False):
 
 
 def shape(text):
-    return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "9", text)))
+    return re.sub("[A-ZÀ-Þ]", "A", re.sub("[a-zà-þ]", "a", re.sub(r"\d", "9", text)))
 
 
 def digits(text):

@@ -32,6 +32,10 @@ _FIRST_DAY = "1900-01-01"
 _DAY_RADIXES = (17, 4297)
 # The spellings of a date, by their separator.
 _DATE_FORMATS = {"-": "yyyy-MM-dd", "/": "MM/dd/yyyy", ".": "dd.MM.yyyy"}
+# The first and last characters of the runs of digits and of lower-case letters in Latin-1.
+_ALPHABETS = ("09", "az", "àö", "øþ")
+_PERMUTED_CHARACTER = "[0-9A-Za-zÀ-Öà-öØ-Þø-þ]"
+_WORD_CHARACTERS = "0-9A-Za-zÀ-ÖØ-öø-ÿ"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 
@@ -67,14 +71,16 @@ def _permuted_digits(digits: Column, permute: Permutation, fixed: Column | int)
 
 def _permuted_alphanumerics(text: Column, permute: Permutation) -> Column:
     """Digits stay digits and letters stay letters. Case stays too, and does not affect the permutation."""
-    old = _characters(text, "[A-Za-z0-9]")
-    values = F.transform(old, lambda character: F.conv(character, 36, 10).cast("long"))
-    symbols = F.transform(
-        values, lambda value: F.when(value < 10, symbol(value, 0, 10)).otherwise(symbol(value, 10, 26))
-    )
-    new = F.transform(permute(symbols), lambda value: F.conv(value.cast("string"), 10, 36))
-    cased = F.zip_with(old, new, lambda was, now: F.when(was >= "a", F.lower(now)).otherwise(now))
-    return _put_back(text, "[A-Za-z0-9]", cased)
+
+    def in_its_alphabet(character: Column) -> Column:
+        code = F.ascii(F.lower(character))
+        bounds = ((ord(first), ord(last)) for first, last in _ALPHABETS)
+        return F.coalesce(*(F.when(code <= last, symbol(code, first, last - first + 1)) for first, last in bounds))
+
+    old = _characters(text, _PERMUTED_CHARACTER)
+    new = F.transform(permute(F.transform(old, in_its_alphabet)), lambda code: F.char(code))
+    cased = F.zip_with(old, new, lambda was, now: F.when(was == F.lower(was), now).otherwise(F.upper(now)))
+    return _put_back(text, _PERMUTED_CHARACTER, cased)
 
 
 def _email(value: Column, permute: Permutation) -> Column:
@@ -162,7 +168,8 @@ def _phone(value: Column, permute: Permutation) -> Column:
     return F.when(F.size(digits).between(8, 15), _put_back(value, r"\d", new))
 
 
-_EMAIL = _Kind("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,10}[A-Za-z]{2,24}", _email)
+_MAILBOX = f"[{_WORD_CHARACTERS}][{_WORD_CHARACTERS}._%+-]{{0,63}}+"
+_EMAIL = _Kind("email", _MAILBOX + r"@(?:[A-Za-z0-9-]{1,63}+\.){1,10}[A-Za-z]{2,24}", _email)
 _NUMBERS = (
     _Kind("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)", _iban),
     _Kind("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
@@ -181,7 +188,7 @@ _KINDS = (_EMAIL, *_NUMBERS)
 _NUMBER_START = r"(?=[\d+(]|[A-Z][A-Z]\d)(?<!\d[.-])"
 _NUMBER_END = r"(?!(?!T\d\d:)[A-Za-z0-9]|[.-]\d)"
 _ANY_NUMBER = "|".join(kind.pattern for kind in _NUMBERS)
-_CANDIDATE = f"(?<![A-Za-z0-9])(?:{_EMAIL.pattern}|{_NUMBER_START}(?:{_ANY_NUMBER}){_NUMBER_END})"
+_CANDIDATE = f"(?<![{_WORD_CHARACTERS}])(?:{_EMAIL.pattern}|{_NUMBER_START}(?:{_ANY_NUMBER}){_NUMBER_END})"
 
 
 def pseudonymized(text: Column | str, key: str, inverse: bool = False) -> Column:
