@@ -180,12 +180,12 @@ class Warehouse:
             spec = dataclasses.replace(spec, partition_by=entry["partition_by"], file_format=file_format)
             return Table(
                 self,
-                dataclasses.replace(spec, key=spec.key or tuple(entry["key"])),
+                dataclasses.replace(spec, key=spec.key or tuple(entry.get("key", ()))),
                 StructType.fromJson(entry["schema"]),
                 tuple(entry["folders"]),
                 entry["version"],
-                patches=tuple(entry["patches"]),
-                as_of=entry["as_of"] and datetime.fromisoformat(entry["as_of"]),
+                patches=tuple(entry.get("patches", ())),
+                as_of=entry.get("as_of") and datetime.fromisoformat(entry["as_of"]),
             )
         if starts_as is not None:
             starts_as = starts_as.select(*([field.name for field in spec.fields] or ["*"]))
@@ -203,7 +203,7 @@ class Warehouse:
     def retired_folders(self) -> list[str]:
         """The folders that no live table uses. They can be deleted once no job or reader is running."""
         tables = self._latest()[1]
-        live = {folder for entry in tables.values() for folder in entry["folders"] + entry["patches"]}
+        live = {folder for entry in tables.values() for folder in entry["folders"] + entry.get("patches", [])}
         partly_live = {folder.rpartition("/")[0] for folder in live if _partition_of(folder)}
         names = (name for name in self.files.names(self.root) if name in tables)
         written = {f"{name}/{folder}" for name in names for folder in self.files.names(f"{self.root}/{name}")}
