@@ -36,7 +36,7 @@ from tickframe.llm.arrays import (
     to_lists,
 )
 from tickframe.llm.batches import map_texts, map_whole_groups
-from tickframe.llm.corpus import one_text_per_id
+from tickframe.llm.corpus import one_text_per_id, splittable
 from tickframe.llm.suffix_sort import PrefixHashes, sort_suffixes
 from tickframe.session import materialize
 
@@ -80,9 +80,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, hot_snippets: int = 50_
     changes the layout and not the result.
     """
     texts = one_text_per_id(docs)
-    digests = materialize(texts.select("doc_id", F.octet_length("text").alias("size"), F.sha2("text", 256).alias("sha")))
+    digests = materialize(
+        texts.select("doc_id", F.octet_length("text").alias("size"), F.sha2("text", 256).alias("sha"))
+    )
     originals = digests.where(F.col("size") >= min_bytes).groupBy("sha").agg(F.min("doc_id").alias("original"))
-    copies = digests.join(originals, "sha").where("doc_id > original").select("doc_id", "original")
+    copies = digests.join(splittable(originals), "sha").where("doc_id > original").select("doc_id", "original")
 
     # The texts are read three times below. Placed by id, they are shuffled only once for all three.
     placed = texts.repartition("doc_id").join(copies.hint("shuffle_hash"), "doc_id", "left")
@@ -93,21 +95,26 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, hot_snippets: int = 50_
         hot_anchors=docs.sparkSession.sparkContext.broadcast(_hot_anchors(texts, min_bytes, hot_snippets)),
     )
 
+    keyed = searched.join(_shared_anchors(searched, search).hint("shuffle_hash"), "doc_id", "left")
     snippets = map_texts(
-        searched.join(_shared_anchors(searched, search).hint("shuffle_hash"), "doc_id", "left"),
+        # In a fixed order, a task that runs again routes every snippet as it did before.
+        keyed.sortWithinPartitions("doc_id"),
         partial(_shared_snippets, search),
         "route long, doc_id long, start int, windows int, snippet binary",
         _SLICE_BYTES,
     )
-    repeated = map_whole_groups(snippets, "route", partial(_repeated_spans, min_bytes), "doc_id long, spans array<int>")
-    spans = repeated.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    repeated = map_whole_groups(snippets, "route", partial(_repeated_spans, min_bytes), "doc_id long, span long")
+    spans = repeated.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
 
-    whole_text = F.array(F.lit(0), F.octet_length("text"))
+    whole_text = F.array(F.octet_length("text").cast("long"))
     marked = placed.join(spans.hint("shuffle_hash"), "doc_id", "left").select(
         "doc_id", "text", F.when(F.col("original").isNull(), F.col("spans")).otherwise(whole_text).alias("spans")
     )
     return map_texts(
-        marked, _cut, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary", _SLICE_BYTES
+        marked,
+        _cut,
+        "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary",
+        _SLICE_BYTES,
     )
 
 
@@ -184,18 +191,11 @@ def _shared_anchors(texts: DataFrame, search: _Search) -> DataFrame:
         bounds = run_bounds(keys)
         in_several = np.minimum.reduceat(ids, bounds[:-1]) < np.maximum.reduceat(ids, bounds[:-1])
         shared = np.repeat(in_several, np.diff(bounds))
-        return pa.table(_per_document(ids[shared], keys[shared, None]), ["doc_id", "keys"])
+        return pa.table({"doc_id": ids[shared], "key": keys[shared]})
 
     posted = map_texts(texts, post, "bucket long, keys array<int>, ids array<long>", _SLICE_BYTES)
-    answers = posted.groupBy("bucket").applyInArrow(answer, "doc_id long, keys array<int>")
-    return answers.groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
-
-
-def _per_document(ids: np.ndarray, records: np.ndarray) -> list:
-    """The distinct ids, and for each a flat list of its rows of ``records``."""
-    order = np.argsort(ids)
-    bounds = run_bounds(ids[order])
-    return [ids[order[bounds[:-1]]], to_lists(records[order].ravel().astype(np.int32), bounds * records.shape[1])]
+    answers = posted.groupBy("bucket").applyInArrow(answer, "doc_id long, key int")
+    return answers.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
 
 
 def _shared_snippets(search: _Search, batch: pa.RecordBatch) -> tuple:
@@ -215,7 +215,7 @@ def _shared_snippets(search: _Search, batch: pa.RecordBatch) -> tuple:
         chosen = _Snippets(*map(np.concatenate, zip(chosen, single, strict=True)))
 
     ids, sizes = batch["doc_id"].to_numpy()[chosen.row], chosen.windows + search.min_bytes - 1
-    distinct, codes, first_ids = _first_holders(to_binary(data[ranges(chosen.start, sizes)], bounds_of(sizes)), ids)
+    distinct, codes, first_ids = _first_holders(_substrings(data, chosen.start, sizes), ids)
     settled = first_ids[codes] < ids
     return (
         np.where(settled, ids, chosen.anchor),
@@ -233,6 +233,12 @@ def _single_windows(snippets: _Snippets, data: np.ndarray, min_bytes: int) -> _S
     return _Snippets(anchor, np.repeat(snippets.row, snippets.windows), start, np.ones_like(start))
 
 
+def _substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bytes from each start on, gathered a few at a time because an index takes eight times their room."""
+    portions = (np.array_split(column, 1 + sizes.sum() // _SLICE_BYTES) for column in (starts, sizes))
+    return to_binary(np.concatenate([data[ranges(*some)] for some in zip(*portions, strict=True)]), bounds_of(sizes))
+
+
 def _first_holders(snippets: pa.Array, ids: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct snippets, which of them each row holds, and for each of them the smallest id that holds it."""
     encoded = snippets.dictionary_encode()
@@ -242,8 +248,8 @@ def _first_holders(snippets: pa.Array, ids: np.ndarray) -> tuple[pa.Array, np.nd
     return encoded.dictionary, codes, first_ids
 
 
-def _repeated_spans(min_bytes: int, batch: pa.RecordBatch) -> list:
-    """Per document, the starts and ends of the bytes that its repeated windows in this batch cover."""
+def _repeated_spans(min_bytes: int, batch: pa.RecordBatch) -> tuple:
+    """The bytes that each run of repeated windows covers, as one number with its start above and its end below."""
     ids, starts, windows = (batch[name].to_numpy() for name in ("doc_id", "start", "windows"))
     is_open = batch["snippet"].is_valid().to_numpy(zero_copy_only=False)
     row, position = owners(bounds_of(windows)), ranges(starts, windows)
@@ -252,7 +258,7 @@ def _repeated_spans(min_bytes: int, batch: pa.RecordBatch) -> list:
 
     bounds = run_bounds(row, repeated)
     first, last = bounds[:-1][repeated[bounds[:-1]]], bounds[1:][repeated[bounds[:-1]]] - 1
-    return _per_document(ids[row[first]], np.column_stack([position[first], position[last] + min_bytes]))
+    return ids[row[first]], position[first] << 32 | position[last] + min_bytes
 
 
 def _first_ids_of_windows(batch: pa.RecordBatch, min_bytes: int) -> np.ndarray:
@@ -274,8 +280,8 @@ def _first_ids_of_windows(batch: pa.RecordBatch, min_bytes: int) -> np.ndarray:
 
 def _cut(batch: pa.RecordBatch) -> tuple:
     data, bounds = from_binary(batch["text"])
-    edges, edge_bounds = from_lists(batch["spans"])
-    starts, ends = (edges + bounds[owners(edge_bounds)]).reshape(-1, 2).T
+    spans, span_bounds = from_lists(batch["spans"])
+    starts, ends = np.divmod(spans, 1 << 32) + bounds[owners(span_bounds)]
     opened = np.zeros(len(data) + 1, np.int32)
     np.add.at(opened, starts, np.int32(1))
     np.add.at(opened, ends, np.int32(-1))
