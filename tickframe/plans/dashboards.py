@@ -34,10 +34,7 @@ def chart_series(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehou
 
 def rsi_bands(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
     """Each day's RSI, labelled oversold, neutral or overbought."""
-    rsi = F.col("rsi_14")
-    return indicators.metrics(_current(spark, input_dir, warehouse_dir)).select(
-        *BAR_KEY, rsi, indicators.band(rsi).alias("band")
-    )
+    return Catalog(spark, input_dir, warehouse_dir).read("chart_rsi").select(*BAR_KEY, "rsi_14", "band")
 
 
 def weekly_bars(spark: SparkSession, input_dir: str, warehouse_dir: ReadWarehouse = None) -> DataFrame:
