@@ -16,12 +16,16 @@ from tickframe.llm.arrays import run_bounds
 
 SLICE_BYTES = 2 * 1024 * 1024
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 12_000_000
+
 # Takes a batch and returns the columns of the result, in the order of its schema.
 Step = Callable[[pa.RecordBatch], Iterable]
 
 
 def map_texts(docs: DataFrame, step: Step, schema: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Apply ``step`` to slices of whole documents that hold about ``slice_bytes`` of text each."""
+    _limit_batches(docs.sparkSession)
     return _map(docs, lambda batches: text_slices(batches, slice_bytes), step, schema)
 
 
@@ -53,6 +57,7 @@ def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) ->
         texts = texts.fill_null("")
         return pa.concat_arrays([compute(texts[start:end]) for start, end in _cuts(texts, SLICE_BYTES)])
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(in_slices, result_type)
 
 
@@ -74,15 +79,26 @@ def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTE
         yield from (batch[start:end] for start, end in _cuts(batch["text"], slice_bytes))
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Make the session's Arrow batches smaller, unless it sets their size. Each is held several times off the heap."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _cuts(texts: pa.Array, slice_bytes: int) -> Iterator[tuple[int, int]]:
     return pairwise(run_bounds(np.cumsum(pc.binary_length(texts).to_numpy()) // slice_bytes))
 
 
 def _map(rows: DataFrame, rebatch: Callable, step: Step, schema: str) -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(
-        lambda batches: (pa.record_batch(list(step(batch)), arrow_schema) for batch in rebatch(batches)), schema
-    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (pa.record_batch(list(step(batch)), arrow_schema) for batch in rebatch(batches))
+        # A worker outlives its task, and its allocators would keep the most that any step has ever needed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def _rejoined(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
