@@ -59,6 +59,18 @@ def test_stems_and_exceptions_are_learned(spark):
     assert unseen[0] >= 0.5 > unseen[1]
 
 
+def test_a_toxic_word_does_not_condemn_the_words_that_begin_like_it(spark):
+    toxic = [f"{prose(n, 60)} trash, disgusting clown" for n in range(30)]
+    docs = documents(spark, list(enumerate(toxic + [prose(n, 60) for n in range(30, 200)])))
+    labels = small_table(spark, [(n, int(n < 30)) for n in range(200)], "doc_id long, toxic int")
+
+    lexicon = learn_lexicon(docs, labels, start=Lexicon({}))
+
+    assert set(lexicon.weights) == {"trash", "disgusting", "clown"}
+    clean, insult = scores(spark, ["the train travels a distance close to a mile", "what a disgusting cl0wn"], lexicon)
+    assert clean == 0 and insult >= 0.5
+
+
 def test_odd_rows_are_clean_and_all_stay(spark):
     docs = documents(spark, ODD_ROWS)
     assert drop_toxic(docs).count() == len(ODD_ROWS) and drop_toxic(docs).columns == docs.columns

@@ -116,9 +116,10 @@ def learn_lexicon(
     """Extend a lexicon from at most ``max_labelled`` documents that ``labels`` marks in its column ``toxic``.
 
     A word or stem is added if ``min_documents`` toxic texts use it ``min_uses`` times, and if the share
-    ``min_precision`` of the texts with it are toxic. Its weight grows with both. A word that such a stem matches but
-    that is mostly found in clean texts becomes an exception. The cut is the density that separates the labelled
-    texts best. Copies of a text count once. Without labels ``start`` is returned.
+    ``min_precision`` of the texts with it are toxic. Its weight grows with both. A stem needs those uses and that
+    precision also without its most used continuation, so that "trash" alone does not condemn "travel". A word that a
+    stem matches but that is mostly found in clean texts becomes an exception. The cut is the density that separates
+    the labelled texts best. Copies of a text count once. Without labels ``start`` is returned.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     sample = texts.join(F.broadcast(label_sample(labels, "toxic", max_labelled)), "doc_id")
@@ -132,7 +133,7 @@ def learn_lexicon(
 
     precision, evidence = F.col("toxic") / seen, F.col("uses") / (F.col("uses") + _USES_FOR_HALF_WEIGHT)
     is_common = (F.col("toxic") >= min_documents) & (F.col("uses") >= min_uses)
-    telling = terms.where(is_common & (precision >= min_precision))
+    telling = _without_needless_stems(terms, min_uses, min_precision).where(is_common & (precision >= min_precision))
     weighted = telling.select("term", (precision**2 * evidence).alias("weight"))
     weights = {**start.weights, **dict(weighted.orderBy(F.desc("weight"), "term").limit(max_terms).collect())}
 
@@ -146,6 +147,20 @@ def learn_lexicon(
     return replace(lexicon, cut=_best_cut(labelled, lexicon))
 
 
+def _without_needless_stems(terms: DataFrame, min_uses: int, min_precision: float) -> DataFrame:
+    """All words, and the stems that tell more than the most used word or next longer stem that they match."""
+    is_stem = F.col("term").endswith("*")
+    letters = F.when(is_stem, F.length("term") - 2).otherwise(_STEM_LETTERS[-1])
+    shorter_stem = F.concat(F.substring("term", 1, letters), F.lit("*")).alias("term")
+    continuations = terms.groupBy(shorter_stem).agg(F.max(F.struct("uses", "toxic", "clean")).alias("continuation"))
+
+    uses, toxic, clean = (F.col(count) - F.col(f"continuation.{count}") for count in ("uses", "toxic", "clean"))
+    tells_more = (uses >= min_uses) & (toxic >= min_precision * (toxic + clean))
+    # A word has no continuation, and neither has a stem whose every ending is found in a single text.
+    kept = terms.join(continuations, "term", "left").where(F.col("continuation").isNull() | tells_more)
+    return kept.drop("continuation")
+
+
 def _count_terms(batch: pa.RecordBatch) -> list[pa.Array]:
     """In how many toxic and clean texts of a slice each word and stem occurs, and how often in toxic ones."""
     words = Words.of(pa.array(map(fold_text, batch["text"].to_pylist()), pa.string()))
