@@ -62,5 +62,17 @@ def test_the_descent_makes_up_for_poor_first_neighbours(spark):
     assert sum(row.n_links for row in found) == pytest.approx(true_links, rel=0.002)
 
 
+def test_a_hub_that_every_vector_lists_equals_brute_force(spark):
+    chance = np.random.default_rng(1)
+    hub = chance.normal(size=128)
+    vectors = np.vstack([hub + 0.39 * chance.normal(size=(900, 128)), hub]).astype(np.float32).astype(float)
+    expected = by_brute_force(vectors, np.zeros(len(vectors)))
+    assert Descent.max_neighbours < expected[-1][1] < 900
+
+    found = near_duplicates(embeddings(spark, [(n, vector.tolist(), 0) for n, vector in enumerate(vectors)]))
+
+    assert sorted(tuple(row)[:4] for row in found.collect()) == expected
+
+
 def test_an_empty_table_has_no_links(spark):
     assert near_duplicates(embeddings(spark, [])).isEmpty()

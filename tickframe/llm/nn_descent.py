@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.llm.arrays import bounds_of, to_lists
@@ -28,7 +28,7 @@ from tickframe.llm.corpus import splittable
 from tickframe.llm.tiles import in_tiles, pairs_to_compare
 from tickframe.session import materialize
 
-_LISTS = "node long, roots array<long>, neighbours array<struct<cosine: double, node: long, weight: long>>"
+_LISTS = "node long, root long, neighbours array<struct<cosine: double, node: long, weight: long>>"
 
 
 @dataclass(frozen=True)
@@ -97,11 +97,13 @@ def _with_fingerprints(embeddings: DataFrame) -> DataFrame:
 
 def _descend(nodes: DataFrame, settings: Descent) -> tuple[DataFrame, DataFrame, float]:
     """The neighbour lists, links that span every cluster that any comparison saw, and the audited recall."""
-    graph = _refined(None, _leaves(nodes, settings, seed=0), nodes, settings)
+    found = _compared(_leaves(nodes, settings, seed=0), nodes, settings)
+    graph, forest = _best_lists(found, settings), found.drop("entry")
     links, reseeded = _link_total(graph), None
     for step in range(1, settings.max_steps + 1):
         groups = _surroundings(graph)
-        graph = _refined(graph, groups if reseeded is None else groups.union(reseeded), nodes, settings)
+        found = _compared(groups if reseeded is None else groups.union(reseeded), nodes, settings)
+        graph, forest = _best_lists(found.union(_entries(graph)), settings), forest.union(found.drop("entry"))
         known, links, reseeded = links, _link_total(graph), None
         if links == known:
             recall = _audited_recall(graph, nodes, settings)
@@ -110,7 +112,7 @@ def _descend(nodes: DataFrame, settings: Descent) -> tuple[DataFrame, DataFrame,
             reseeded = _leaves(nodes, settings, seed=step)
     else:
         recall = _audited_recall(graph, nodes, settings)
-    return graph, graph.select("node", F.explode("roots")), recall
+    return graph, forest.distinct(), recall
 
 
 def _link_total(graph: DataFrame) -> int:
@@ -154,22 +156,34 @@ def _surroundings(graph: DataFrame) -> DataFrame:
     """Every node, its neighbours and the nodes that list it, in the group of the smallest node it is linked to."""
     listed = graph.select("node", F.explode("neighbours.node").alias("member"))
     around = listed.union(listed.select("member", "node")).union(graph.select("node", "node"))
-    hubs = graph.select("node", F.array_min("roots").alias("group"))
+    hubs = graph.select("node", F.col("root").alias("group"))
     return around.join(hubs, "node").select("group", F.col("member").alias("node")).distinct()
 
 
-def _refined(graph: DataFrame | None, groups: DataFrame, nodes: DataFrame, settings: Descent) -> DataFrame:
-    """Compare the nodes of every group and merge what they find into their lists. Large groups are dealt out."""
+def _compared(groups: DataFrame, nodes: DataFrame, settings: Descent) -> DataFrame:
+    """The list entries that the nodes of every group find among each other. Large groups are dealt out."""
     groups = materialize(groups)
     large = groups.groupBy("group").agg(F.ceil(F.count("*") / settings.chunk_size).alias("chunks")).where("chunks > 1")
     chunk = F.pmod(F.xxhash64("group", "node"), F.coalesce("chunks", F.lit(1)))
     dealt = groups.join(splittable(large), "group", "left").select(F.xxhash64("group", chunk).alias("chunk"), "node")
     found = map_groups(dealt.join(nodes, "node"), "chunk", partial(_local_join, settings), _LISTS)
-    merged = (found if graph is None else found.union(graph.select(found.columns))).groupBy("node")
-    best_first = merged.agg(
-        F.array_distinct(F.flatten(F.collect_list("roots"))).alias("roots"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))), asc=False).alias("neighbours"),
-    )
+    return materialize(_entries(found).distinct())
+
+
+def _entries(lists: DataFrame) -> DataFrame:
+    return lists.select("node", "root", F.explode_outer("neighbours").alias("entry"))
+
+
+def _best_lists(entries: DataFrame, settings: Descent) -> DataFrame:
+    """Every node's best entries as its list, and its smallest root.
+
+    A node that a third of all others list is compared in as many groups. Spark applies the limit on the rank before
+    the shuffle too, so no task gathers all that such a node has found.
+    """
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("entry")))
+    best = entries.drop("root").distinct().withColumn("rank", rank).where(F.col("rank") <= settings.max_neighbours)
+    lists = best.groupBy("node").agg(F.sort_array(F.collect_list("entry"), asc=False).alias("neighbours"))
+    best_first = lists.join(entries.groupBy("node").agg(F.min("root").alias("root")), "node")
     room = F.lit([int(size) for size in _room(np.arange(settings.max_neighbours + 1), settings)])
     listed = best_first.withColumn("listed_links", F.least(F.size(_links(settings)), F.lit(settings.max_neighbours)))
     return materialize(listed.withColumn("neighbours", F.slice("neighbours", 1, F.get(room, "listed_links"))))
@@ -198,7 +212,7 @@ def _local_join(settings: Descent, group: pa.RecordBatch) -> tuple:
     listed = [(units[rows] * units[best]).sum(axis=1), ids[best], group["weight"].to_numpy()[best]]
     return (
         ids,
-        to_lists(smallest_reachable(ids, *linked.nonzero()), np.arange(len(ids) + 1)),
+        smallest_reachable(ids, *linked.nonzero()),
         to_lists(pa.StructArray.from_arrays(listed, ["cosine", "node", "weight"]), bounds_of(sizes)),
     )
 
