@@ -16,7 +16,7 @@ VALUES = {
     "email": ["JØ.Doé-7@mail.example.com", "jø.doé-7@mail.example.com"],
     "iban": ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32"],
     "card": ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"],
-    "date": ["2024-02-29", "02/29/2024", "29.02.2024"],
+    "date": ["2024-02-29", "2024/02/29", "02/29/2024", "29.02.2024", "29-02-2024", "29 Feb 2024", "29-Feb-2024"],
     "ssn": ["899-45-6789"],
     "ip": ["192.0.2.77"],
     "phone": ["+1 (202) 555-0147", "202-555-0147", "+12025550147", "+44 20 2555 0147"],
@@ -58,7 +58,8 @@ def test_pseudonyms_are_valid_linked_and_reversible(spark):
     assert mail.endswith("@mail.example.com") and ipaddress.ip_address(new["ip"][0])
     assert int("".join(str(int(one, 36)) for one in iban[4:] + iban[:4])) % 97 == 1
     assert passes_luhn(card)
-    assert len(set(map(datetime.strptime, new["date"], ["%Y-%m-%d", "%m/%d/%Y", "%d.%m.%Y"]))) == 1
+    spellings = ["%Y-%m-%d", "%Y/%m/%d", "%m/%d/%Y", "%d.%m.%Y", "%d-%m-%Y", "%d %b %Y", "%d-%b-%Y"]
+    assert len(set(map(datetime.strptime, new["date"], spellings))) == 1
     assert len({digits(one)[-10:] for one in new["phone"]}) == 1
 
     assert [result.text for result in rewritten(spark, [result.text for result in results], inverse=True)] == texts

@@ -30,8 +30,17 @@ Permutation = Callable[[Column], Column]
 _FIRST_DAY = "1900-01-01"
 # The days from 1900 to 2099 are 17 times 4,297.
 _DAY_RADIXES = (17, 4297)
-# The spellings of a date, by their separator.
-_DATE_FORMATS = {"-": "yyyy-MM-dd", "/": "MM/dd/yyyy", ".": "dd.MM.yyyy"}
+_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+# The spellings of a date, by the pattern that finds them. Each has one length for all dates.
+_DATE_FORMATS = {
+    r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",
+    r"\d{4}/\d\d/\d\d": "yyyy/MM/dd",
+    r"\d\d/\d\d/\d{4}": "MM/dd/yyyy",
+    r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy",
+    r"\d\d-\d\d-\d{4}": "dd-MM-yyyy",
+    rf"\d\d {_MONTH} \d{{4}}": "dd MMM yyyy",
+    rf"\d\d-{_MONTH}-\d{{4}}": "dd-MMM-yyyy",
+}
 # The first and last characters of the runs of digits and of lower-case letters in Latin-1.
 _ALPHABETS = ("09", "az", "àö", "øþ")
 _PERMUTED_CHARACTER = "[0-9A-Za-zÀ-Öà-öØ-Þø-þ]"
@@ -127,7 +136,7 @@ def _date(value: Column, permute: Permutation) -> Column:
     first_day = F.lit(_FIRST_DAY).cast("date")
 
     def in_spelling(use: Callable[[str], Column]) -> Column:
-        return F.coalesce(*(F.when(value.contains(sign), use(spelling)) for sign, spelling in _DATE_FORMATS.items()))
+        return F.coalesce(*(F.when(value.rlike(shape), use(spelling)) for shape, spelling in _DATE_FORMATS.items()))
 
     def moved(day: Column) -> Column:
         new = permute(F.array(symbol(F.floor(day / days), 0, periods), symbol(day % days, 0, days)))
@@ -173,7 +182,7 @@ _EMAIL = _Kind("email", _MAILBOX + r"@(?:[A-Za-z0-9-]{1,63}+\.){1,10}[A-Za-z]{2,
 _NUMBERS = (
     _Kind("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)", _iban),
     _Kind("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
-    _Kind("date", r"\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4}", _date),
+    _Kind("date", "|".join(_DATE_FORMATS), _date),
     _Kind("ssn", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _ssn),
     _Kind("ip", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip),
     _Kind(
