@@ -74,5 +74,23 @@ def test_a_hub_that_every_vector_lists_equals_brute_force(spark):
     assert sorted(tuple(row)[:4] for row in found.collect()) == expected
 
 
+def test_two_crowds_and_a_fringe_vector_are_joined_by_single_links(spark):
+    # Links reach 21.57 degrees: only 0.4 and 21.8 join the crowds, and only -0.4 holds the vector at -21.8.
+    angles = np.radians([*[0] * 2000, *[22.2] * 2000, 0.4, 21.8, -0.4, -21.8])
+    noise = 0.001 * np.random.default_rng(2).normal(size=(len(angles), 14))
+    vectors = np.column_stack([np.cos(angles), np.sin(angles), noise]).astype(np.float32).astype(float)
+    expected = by_brute_force(vectors, np.zeros(len(vectors)))
+    assert {component for _, _, component, _ in expected} == {0} and expected[-1][1] == 1
+    firsts = range(0, 20_000, 5000)
+    rows = [(first + n, vector.tolist(), first) for first in firsts for n, vector in enumerate(vectors)]
+
+    found = near_duplicates(embeddings(spark, rows)).collect()
+
+    assert sum(row.kept for row in found) == len(firsts)
+    assert sorted(tuple(row)[:4] for row in found) == [
+        (first + n, links, first, kept) for first in firsts for n, links, _, kept in expected
+    ]
+
+
 def test_an_empty_table_has_no_links(spark):
     assert near_duplicates(embeddings(spark, [])).isEmpty()

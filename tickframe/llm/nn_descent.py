@@ -1,15 +1,17 @@
 """Near-duplicate vectors, from a neighbour graph that NN-descent refines.
 
 1. Equal vectors collapse into one node, whose ``weight`` is their number.
-2. Random hyperplanes give every node its first neighbours.
+2. Random hyperplanes give every node its first neighbours. A large leaf is first compared in chunks, which shows
+   its crowds at a linear cost, and as a whole in the first step.
 3. Each step joins neighbours of neighbours: the nodes around a node, in both directions, are compared with each
-   other. Nodes that are already linked pool their surroundings, so a cluster is compared once and not once for
-   each of its members.
-4. A list that is saturated, all its entries being links, is doubled until it has room again.
+   other, in tiles. Nodes that are already linked pool their surroundings, so a cluster is compared once and not
+   once for each of its members.
+4. A list that is saturated, all its entries being links, is doubled until it has room again. A component in which
+   even the largest list is saturated is a crowd. The only pairs that a step skips are those inside one crowd.
 5. When a step finds no new link, a sample of nodes is audited against all nodes. If recall is too low, new
    hyperplanes add neighbours and the descent goes on.
-6. Edges at or above the threshold are the links. Where even the largest list is saturated, the links of that
-   component are counted exactly, in tiles, without ever being listed.
+6. Edges at or above the threshold are the links. Those of a crowd are counted exactly, in tiles, without ever
+   being listed.
 """
 
 import math
@@ -28,7 +30,7 @@ from tickframe.llm.corpus import splittable
 from tickframe.llm.tiles import in_tiles, pairs_to_compare
 from tickframe.session import materialize
 
-_LISTS = "node long, roots array<long>, neighbours array<struct<cosine: double, node: long, weight: long>>"
+_LISTS = "node long, hub long, roots array<long>, neighbours array<struct<cosine: double, node: long, weight: long>>"
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,15 @@ class Descent:
     chunk_size: int = 512
 
 
+@dataclass(frozen=True)
+class _Graph:
+    """``lists`` has every node's ``neighbours``. ``places`` has its ``hub``, ``listed_links`` and ``component``,
+    whether that is ``crowded``, and its ``side``: the component in a crowd, and elsewhere the node itself."""
+
+    lists: DataFrame
+    places: DataFrame
+
+
 def near_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links``, ``component_id``, ``kept`` and the graph's ``audited_recall``.
 
@@ -62,10 +73,8 @@ def near_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -> Dat
     )
     nodes = distinct.drop("fingerprint")
 
-    graph, forest, recall = _descend(nodes, settings)
-    rooted = graph.join(connected_components(forest), "node", "left")
-    placed = materialize(rooted.withColumn("component", F.coalesce("component", "node")))
-    counted = distinct.select("fingerprint", "node", "weight").join(_with_link_counts(placed, nodes, settings), "node")
+    graph, recall = _descend(nodes, settings)
+    counted = distinct.select("fingerprint", "node", "weight").join(_with_link_counts(graph, nodes, settings), "node")
 
     component = F.coalesce("component", "vec_id")
     return vectors.join(counted, "fingerprint", "left").select(
@@ -95,26 +104,28 @@ def _with_fingerprints(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _descend(nodes: DataFrame, settings: Descent) -> tuple[DataFrame, DataFrame, float]:
-    """The neighbour lists, links that span every cluster that any comparison saw, and the audited recall."""
-    graph = _refined(None, _leaves(nodes, settings, seed=0), nodes, settings)
-    links, reseeded = _link_total(graph), None
+def _descend(nodes: DataFrame, settings: Descent) -> tuple[_Graph, float]:
+    """The refined graph and its audited recall."""
+    graph, leaves = _seeded(nodes, settings)
+    progress = _progress(graph)
     for step in range(1, settings.max_steps + 1):
         groups = _surroundings(graph)
-        graph = _refined(graph, groups if reseeded is None else groups.union(reseeded), nodes, settings)
-        known, links, reseeded = links, _link_total(graph), None
-        if links == known:
-            recall = _audited_recall(graph, nodes, settings)
+        graph = _refined(graph, groups if leaves is None else groups.union(leaves), nodes, settings)
+        known, progress, leaves = progress, _progress(graph), None
+        if progress == known:
+            recall = _audited_recall(graph.lists, nodes, settings)
             if recall >= settings.target_recall:
                 break
-            reseeded = _leaves(nodes, settings, seed=step)
+            leaves = _leaves(nodes, settings, seed=step)
     else:
-        recall = _audited_recall(graph, nodes, settings)
-    return graph, graph.select("node", F.explode("roots")), recall
+        recall = _audited_recall(graph.lists, nodes, settings)
+    return graph, recall
 
 
-def _link_total(graph: DataFrame) -> int:
-    return graph.agg(F.sum("listed_links")).first()[0]
+def _progress(graph: _Graph) -> tuple:
+    """Totals that change with every new link outside a crowd, also with one that no list has room for."""
+    listed = F.sum(F.when(~F.col("crowded"), F.col("listed_links")))
+    return tuple(graph.places.agg(listed, F.count_if("crowded"), F.count_if(F.expr("node = component"))).first())
 
 
 def _units(batch: pa.RecordBatch) -> np.ndarray:
@@ -150,29 +161,64 @@ def _leaves(nodes: DataFrame, settings: Descent, seed: int) -> DataFrame:
     return map_batches(sized, place, "group long, node long")
 
 
-def _surroundings(graph: DataFrame) -> DataFrame:
-    """Every node, its neighbours and the nodes that list it, in the group of the smallest node it is linked to."""
-    listed = graph.select("node", F.explode("neighbours.node").alias("member"))
-    around = listed.union(listed.select("member", "node")).union(graph.select("node", "node"))
-    hubs = graph.select("node", F.array_min("roots").alias("group"))
+def _surroundings(graph: _Graph) -> DataFrame:
+    """Every node, its neighbours and the nodes that list it, in the group of its crowd or else of its hub."""
+    listed = graph.lists.select("node", F.explode("neighbours.node").alias("member"))
+    around = listed.union(listed.select("member", "node")).union(graph.lists.select("node", "node"))
+    hubs = graph.places.select("node", F.expr("if(crowded, component, hub)").alias("group"))
     return around.join(hubs, "node").select("group", F.col("member").alias("node")).distinct()
 
 
-def _refined(graph: DataFrame | None, groups: DataFrame, nodes: DataFrame, settings: Descent) -> DataFrame:
-    """Compare the nodes of every group and merge what they find into their lists. Large groups are dealt out."""
-    groups = materialize(groups)
-    large = groups.groupBy("group").agg(F.ceil(F.count("*") / settings.chunk_size).alias("chunks")).where("chunks > 1")
+def _seeded(nodes: DataFrame, settings: Descent) -> tuple[_Graph, DataFrame]:
+    """A first graph, and the leaves that were dealt into chunks for it and are still to be compared as a whole."""
+    leaves = materialize(_leaves(nodes, settings, seed=0))
+    sizes = leaves.groupBy("group").agg(F.ceil(F.count("*") / settings.chunk_size).alias("chunks"))
+    large = splittable(sizes.where("chunks > 1"))
     chunk = F.pmod(F.xxhash64("group", "node"), F.coalesce("chunks", F.lit(1)))
-    dealt = groups.join(splittable(large), "group", "left").select(F.xxhash64("group", chunk).alias("chunk"), "node")
-    found = map_groups(dealt.join(nodes, "node"), "chunk", partial(_local_join, settings), _LISTS)
-    merged = (found if graph is None else found.union(graph.select(found.columns))).groupBy("node")
-    best_first = merged.agg(
+    dealt = leaves.join(large, "group", "left").select(F.xxhash64("group", chunk).alias("tile"), "node")
+    alone = {"component": F.col("node"), "side": F.col("node"), "on_left": F.lit(True), "on_right": F.lit(True)}
+    graph = _merged(_compared(dealt.withColumns(alone), nodes, settings), settings)
+    return graph, leaves.join(large, "group", "left_semi")
+
+
+def _refined(graph: _Graph, groups: DataFrame, nodes: DataFrame, settings: Descent) -> _Graph:
+    """Compare any two nodes of a group that are not in one crowd, and merge what they find into the graph."""
+    members = materialize(groups.join(graph.places.select("node", "component", "side"), "node"))
+    found = _compared(in_tiles(members, "node", F.lit(1), settings.chunk_size).drop("group"), nodes, settings)
+    placed = graph.places.select("node", "hub", F.array("component").alias("roots"))
+    for known in (placed, graph.lists.select("node", "neighbours")):
+        found = found.unionByName(known, allowMissingColumns=True)
+    return _merged(found, settings)
+
+
+def _compared(tiles: DataFrame, nodes: DataFrame, settings: Descent) -> DataFrame:
+    return map_groups(tiles.join(nodes, "node"), "tile", partial(_local_join, settings), _LISTS)
+
+
+def _merged(found: DataFrame, settings: Descent) -> _Graph:
+    """The graph in which every node has the best entries of all the lists that were found for it."""
+    best_first = found.groupBy("node").agg(
+        F.min("hub").alias("hub"),
         F.array_distinct(F.flatten(F.collect_list("roots"))).alias("roots"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))), asc=False).alias("neighbours"),
     )
     room = F.lit([int(size) for size in _room(np.arange(settings.max_neighbours + 1), settings)])
     listed = best_first.withColumn("listed_links", F.least(F.size(_links(settings)), F.lit(settings.max_neighbours)))
-    return materialize(listed.withColumn("neighbours", F.slice("neighbours", 1, F.get(room, "listed_links"))))
+    lists = materialize(listed.withColumn("neighbours", F.slice("neighbours", 1, F.get(room, "listed_links"))))
+    return _Graph(lists, materialize(_places(lists, settings)))
+
+
+def _places(lists: DataFrame, settings: Descent) -> DataFrame:
+    """All ``roots`` of a node are connected through it, so only they are merged, and the nodes follow them."""
+    rooted = lists.withColumn("root", F.array_max("roots"))
+    joined = connected_components(rooted.select("root", F.explode("roots"))).toDF("root", "component")
+    placed = rooted.join(splittable(joined), "root", "left").select(
+        "node", "hub", "listed_links", F.coalesce("component", "root").alias("component")
+    )
+    saturated = placed.where(F.col("listed_links") == settings.max_neighbours)
+    crowds = splittable(saturated.select("component", F.lit(True).alias("crowded")).distinct())
+    marked = placed.join(crowds, "component", "left").fillna(False, "crowded")
+    return marked.withColumn("side", F.expr("if(crowded, component, node)"))
 
 
 def _links(settings: Descent) -> Column:
@@ -185,20 +231,24 @@ def _room(links: np.ndarray, settings: Descent) -> np.ndarray:
     return np.minimum(settings.neighbours * 2**doublings, settings.max_neighbours).astype(np.int64)
 
 
-def _local_join(settings: Descent, group: pa.RecordBatch) -> tuple:
-    """Each node's best neighbours in the group, and the smallest node that it is connected with there."""
-    ids, units = group["node"].to_numpy(), _units(group)
-    cosines = units @ units.T
-    np.fill_diagonal(cosines, -np.inf)
+def _local_join(settings: Descent, tile: pa.RecordBatch) -> tuple:
+    """The smallest node and the smallest component that each node is connected with in a tile, and its best
+    neighbours there."""
+    ids, units = tile["node"].to_numpy(), _units(tile)
+    pairs = pairs_to_compare(tile)
+    compared = pairs | pairs.T
+    cosines = np.where(compared, units @ units.T, -np.inf)
     linked = cosines >= settings.threshold
-    sizes = np.minimum(_room(linked.sum(axis=1), settings), len(ids) - 1)
+    sizes = np.minimum(_room(linked.sum(axis=1), settings), compared.sum(axis=1))
     rows, ranks = (np.arange(sizes.max()) < sizes[:, None]).nonzero()
     best = np.argsort(-cosines, axis=1)[rows, ranks]
     # A matrix product's last bit depends on its shape. This sum is the same in every group, so repeats merge.
-    listed = [(units[rows] * units[best]).sum(axis=1), ids[best], group["weight"].to_numpy()[best]]
+    listed = [(units[rows] * units[best]).sum(axis=1), ids[best], tile["weight"].to_numpy()[best]]
+    ends = linked.nonzero()
     return (
         ids,
-        to_lists(smallest_reachable(ids, *linked.nonzero()), np.arange(len(ids) + 1)),
+        smallest_reachable(ids, *ends),
+        to_lists(smallest_reachable(tile["component"].to_numpy(), *ends), np.arange(len(ids) + 1)),
         to_lists(pa.StructArray.from_arrays(listed, ["cosine", "node", "weight"]), bounds_of(sizes)),
     )
 
@@ -228,14 +278,12 @@ def _audited_recall(graph: DataFrame, nodes: DataFrame, settings: Descent) -> fl
     return exact.join(graph, "node").agg(F.coalesce(share, F.lit(1.0))).first()[0]
 
 
-def _with_link_counts(graph: DataFrame, nodes: DataFrame, settings: Descent) -> DataFrame:
+def _with_link_counts(graph: _Graph, nodes: DataFrame, settings: Descent) -> DataFrame:
     """``node``, ``component`` and ``linked_weight``, the number of vectors in the other nodes that it links with."""
-    saturated = graph.where(F.col("listed_links") == settings.max_neighbours)
-    crowded = splittable(saturated.select("component").distinct())
     listed = F.aggregate(_links(settings), F.lit(0).cast("long"), lambda total, entry: total + entry.weight)
-    sparse = graph.join(crowded, "component", "left_anti").select("node", "component", listed.alias("linked_weight"))
-    crowds = graph.select("node", "component").join(crowded, "component").join(nodes, "node")
-    return sparse.union(_counted_in_tiles(crowds, nodes, settings))
+    sparse = graph.places.where("NOT crowded").join(graph.lists.select("node", listed.alias("linked_weight")), "node")
+    crowds = graph.places.where("crowded").select("node", "component").join(nodes, "node")
+    return sparse.select("node", "component", "linked_weight").union(_counted_in_tiles(crowds, nodes, settings))
 
 
 def _counted_in_tiles(crowds: DataFrame, nodes: DataFrame, settings: Descent) -> DataFrame:
