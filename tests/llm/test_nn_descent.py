@@ -92,5 +92,19 @@ def test_two_crowds_and_a_fringe_vector_are_joined_by_single_links(spark):
     ]
 
 
+def test_a_crowd_does_not_hide_missed_links_from_the_audit(spark):
+    chance = np.random.default_rng(3)
+    crowd, singles = chance.normal(size=64) + 0.03 * chance.normal(size=(1000, 64)), chance.normal(size=(150, 64))
+    twins = singles + 0.35 * chance.normal(size=singles.shape)
+    vectors = np.vstack([crowd, singles, twins]).astype(np.float32).astype(float)
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(vectors)]
+    true_links = sum(links for _, links, *_ in by_brute_force(vectors, np.zeros(len(vectors)))[len(crowd) :])
+
+    found = near_duplicates(embeddings(spark, rows), Descent(neighbours=1, leaf_size=16, seed_miss_rate=0.3)).collect()
+
+    recall = sum(row.n_links for row in found if row.vec_id >= len(crowd)) / true_links
+    assert found[0].audited_recall == pytest.approx(recall) and recall >= Descent.target_recall
+
+
 def test_an_empty_table_has_no_links(spark):
     assert near_duplicates(embeddings(spark, [])).isEmpty()

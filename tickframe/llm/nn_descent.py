@@ -8,8 +8,8 @@
    once for each of its members.
 4. A list that is saturated, all its entries being links, is doubled until it has room again. A component in which
    even the largest list is saturated is a crowd. The only pairs that a step skips are those inside one crowd.
-5. When a step finds no new link, a sample of nodes is audited against all nodes. If recall is too low, new
-   hyperplanes add neighbours and the descent goes on.
+5. When a step finds no new link, samples of the nodes in and outside crowds are audited against all nodes. If recall
+   is too low or a link crosses components, new hyperplanes add neighbours and the descent goes on.
 6. Edges at or above the threshold are the links. Those of a crowd are counted exactly, in tiles, without ever
    being listed.
 """
@@ -20,6 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +66,9 @@ def near_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -> Dat
     precision, reaches the threshold. A vector without a label, and one that is null, empty or zero or holds a
     null or non-finite value, links with nothing. ``component_id`` is the smallest id reachable over links, and
     that vector is ``kept``. Null ids are left out, and a repeated id counts once, with its greatest row.
+
+    ``audited_recall`` is the share of a sample's true links that were found. Links inside a crowd are all counted,
+    and are left out of it so that they cannot hide the missed ones.
     """
     vectors = materialize(_with_fingerprints(embeddings))
     copies = vectors.where(F.col("block").isNotNull()).groupBy("fingerprint", "block")
@@ -113,12 +117,12 @@ def _descend(nodes: DataFrame, settings: Descent) -> tuple[_Graph, float]:
         graph = _refined(graph, groups if leaves is None else groups.union(leaves), nodes, settings)
         known, progress, leaves = progress, _progress(graph), None
         if progress == known:
-            recall = _audited_recall(graph.lists, nodes, settings)
-            if recall >= settings.target_recall:
+            recall, crossing = _audit(graph, nodes, settings)
+            if recall >= settings.target_recall and not crossing:
                 break
             leaves = _leaves(nodes, settings, seed=step)
     else:
-        recall = _audited_recall(graph.lists, nodes, settings)
+        recall, _ = _audit(graph, nodes, settings)
     return graph, recall
 
 
@@ -253,29 +257,33 @@ def _local_join(settings: Descent, tile: pa.RecordBatch) -> tuple:
     )
 
 
-def _audited_recall(graph: DataFrame, nodes: DataFrame, settings: Descent) -> float:
-    """The share of a sample's true links that its lists hold, of as many as a list can hold."""
-    sample = nodes.orderBy(F.xxhash64("node")).limit(settings.audited_nodes).toArrow().combine_chunks().to_batches()
+def _audit(graph: _Graph, nodes: DataFrame, settings: Descent) -> tuple[float, int]:
+    """Of a sample's true links that are not inside a crowd: the share found, and how many cross components."""
+    placed = nodes.join(graph.places, "node")
+    strata = (graph.places.where(F.col("crowded") == crowded) for crowded in (False, True))
+    chosen = DataFrame.union(*(rows.orderBy(F.xxhash64("node")).limit(settings.audited_nodes) for rows in strata))
+    sample = nodes.join(F.broadcast(chosen), "node").toArrow().combine_chunks()
     audited = {
-        block: (rows["node"].to_numpy(), _units(rows)) for batch in sample for block, rows in _by_block(batch).items()
+        block: (_units(rows), rows["side"].to_numpy(), rows["component"].to_numpy())
+        for batch in sample.to_batches()
+        for block, rows in _by_block(batch).items()
     }
 
-    def true_links(batch: pa.RecordBatch) -> list[np.ndarray]:
-        counts = [np.empty((2, 0), np.int64)]
+    def true_links(batch: pa.RecordBatch) -> tuple:
+        links = crossing = 0
         for block, members in _by_block(batch).items():
             if block in audited:
-                ids, units = audited[block]
-                others, other_units = members["node"].to_numpy(), _units(members)
-                is_link = (
-                    (other_units @ unit >= settings.threshold) & (others != own)
-                    for own, unit in zip(ids, units, strict=True)
-                )
-                counts.append([ids, list(map(np.count_nonzero, is_link))])
-        return list(np.hstack(counts))
-
-    exact = map_batches(nodes, true_links, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
-    share = F.try_divide(F.sum("listed_links"), F.sum(F.least("links", F.lit(settings.max_neighbours))))
-    return exact.join(graph, "node").agg(F.coalesce(share, F.lit(1.0))).first()[0]
+                units, sides, components = _units(members), members["side"].to_numpy(), members["component"].to_numpy()
+                for unit, side, component in zip(*audited[block], strict=True):
+                    linked = (units @ unit >= settings.threshold) & (sides != side)
+                    links += np.count_nonzero(linked)
+                    crossing += np.count_nonzero(components[linked] != component)
+        return [links], [crossing]
+
+    links, crossing = map_batches(placed, true_links, "links long, crossing long").groupBy().sum().first()
+    # No list outside a crowd is saturated, and a link that leaves a crowd was not found.
+    found = int(sample.filter(~pc.field("crowded"))["listed_links"].to_numpy().sum())
+    return (found / links, crossing) if links else (1.0, 0)
 
 
 def _with_link_counts(graph: _Graph, nodes: DataFrame, settings: Descent) -> DataFrame:
