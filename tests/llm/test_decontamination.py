@@ -1,3 +1,6 @@
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -15,6 +18,23 @@ def benchmark(spark, rows):
     return small_table(spark, rows, "item_id long, text string")
 
 
+def by_brute_force(texts, items):
+    def shingles(words):
+        return [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+
+    uses, found = Counter(shingle for item in items for shingle in set(shingles(item))), {}
+    runs = [shingles(text) for text in texts]
+    for item_id, item in enumerate(items):
+        weights = {shingle: math.log1p(len(items) / uses[shingle]) for shingle in shingles(item)}
+        length = len(item) + 2 * (len(item) // 2) - 4
+        for doc_id, run in enumerate(runs):
+            if weights.keys() & run:
+                passages = (weights.keys() & run[start : start + length] for start in range(len(run)))
+                held = max(math.fsum(map(weights.get, passage)) for passage in passages)
+                found[doc_id, item_id] = held / math.fsum(weights.values())
+    return {pair: similarity for pair, similarity in found.items() if similarity >= 0.8}
+
+
 @pytest.mark.parametrize(("radius", "blocks"), [(3, 4), (11, 4), (8, 3)])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius, blocks):
     chance = np.random.default_rng(0)
@@ -63,6 +83,32 @@ def test_restyled_and_edited_copies_go_and_all_other_rows_stay(spark):
     assert kept.columns == docs.columns and kept.count() == 2 + len(ODD_ROWS)
 
 
+def test_copies_with_inserted_moved_and_repeated_words_equal_brute_force(spark):
+    chance = np.random.default_rng(2)
+    items = [prose(3000 + size, size).split() for size in (5, 12, 25, 33, 42, 60, 130)]
+    items += [f"{prose(7, 30)} {prose(4000 + n, 12)}".split() for n in range(3)]
+    texts = []
+    for item in items:
+        middle = len(item) // 2
+        copies = [item[middle:] + item[:middle], item[:middle] * 4, item[:middle] * 5 + item]
+        for added in (1, 3, 5, 10, 20, len(item), len(item) + 3, 2 * len(item)):
+            for cuts in ([middle], *(chance.integers(len(item), size=count) for count in (1, 1, 2, 3, 5))):
+                copy = list(item)
+                for cut in sorted(cuts, reverse=True):
+                    copy[cut:cut] = prose(int(chance.integers(10_000, 20_000)), added).split()
+                copies.append(copy)
+        for n, copy in enumerate(copies):
+            texts.append(prose(500 + n, n % 13).split() + copy + prose(700 + n, n % 3).split())
+    expected = by_brute_force(texts, items)
+
+    leaks = find_leaks(
+        documents(spark, list(enumerate(map(" ".join, texts)))), benchmark(spark, enumerate(map(" ".join, items)))
+    ).collect()
+
+    assert len(leaks) == len(expected) and 0 < len(expected) < len(texts)
+    assert {(row.doc_id, row.item_id): row.similarity for row in leaks} == pytest.approx(expected)
+
+
 def test_empty_tables_hold_no_leak(spark):
     assert drop_contaminated(documents(spark, ODD_ROWS), benchmark(spark, [])).count() == len(ODD_ROWS)
     assert find_leaks(documents(spark, []), benchmark(spark, ITEMS.items())).isEmpty()

@@ -1,9 +1,8 @@
-"""Finding benchmark items inside documents, with SimHash over item-sized windows.
+"""Finding benchmark items inside documents, by their weighted shingles.
 
-Items fall into size classes. A class's window is a little shorter than its items, and every window of an item is
-indexed, so a document's windows can be taken at a stride and one still lines up with any copy. Fingerprints are made
-of word pairs, which an edit disturbs less than long shingles. Every window within the Hamming radius is found, and the
-passage around it is then compared with the item exactly, on weighted shingles.
+An item's anchors are its heaviest shingles, so many that all the others together weigh less than a leak must hold.
+Every leak therefore holds an anchor, however the copy was edited. Each shingle of a document is looked up, and all
+passages around an anchor are compared with its item exactly.
 
 The corpus is never shuffled. The benchmark is broadcast in shards of a bounded size, with one scan per shard.
 """
@@ -11,10 +10,10 @@ The corpus is never shuffled. The benchmark is broadcast in shards of a bounded
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import cached_property, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,27 +21,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.llm.arrays import from_lists, to_lists
+from tickframe.llm.arrays import bounds_of, from_lists, owners, ranges, run_bounds, to_lists
 from tickframe.llm.batches import broadcast, map_texts
-from tickframe.llm.simhash import MAX_WINDOW, HammingIndex, SlidingSimHash
 from tickframe.llm.words import Words, run_hashes
 from tickframe.session import materialize
 
 _LEAKS = "doc_id long, text_hash long, item_id long, first_word long, similarity double"
-_WINDOWS = (1, 3, 5, 7, 9, 13, 17, 25, 33, 49, 65, 97, 129, 193, MAX_WINDOW)
-_WORDS_AT_ONCE = 32_768
+_SLOT_MASK = 2**22 - 1
 _BROADCAST_LEAKS = 1_000_000
 
 
 @dataclass(frozen=True)
 class Matching:
-    """``similarity`` is the least share of an item's shingle weight that a passage must hold. ``radius`` is in bits
-    of 64. ``blocks`` and ``shard_words`` only size the index."""
+    """``similarity`` is the least share of an item's shingle weight that a passage must hold. A passage is up to
+    twice as long as the item, which leaves room for added words. ``shard_words`` only sizes the index."""
 
     similarity: float = 0.8
     shingle_words: int = 5
-    radius: int = 11
-    blocks: int = 4
     shard_words: int = 100_000
 
 
@@ -56,7 +51,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Matching = Match
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").fillna("", "text")
     items = materialize(_weighted_items(benchmark, settings))
-    shards = 1 + (items.agg(F.sum(F.size("words"))).first()[0] or 0) // settings.shard_words
+    shards = 1 + (items.agg(F.sum("n_words")).first()[0] or 0) // settings.shard_words
 
     def scan(shard: int) -> DataFrame:
         own = items.where(F.pmod("key", F.lit(shards)) == shard).toArrow()
@@ -79,29 +74,40 @@ def _plain_words(texts: pa.Array) -> Words:
 
 
 def _weighted_items(benchmark: DataFrame, settings: Matching) -> DataFrame:
-    """Each item's word hashes, and its shingles with their inverse frequency over the whole benchmark."""
+    """Each item's number of words, and its sorted shingles with their inverse frequency over the whole benchmark."""
 
     def hashed(batch: pa.RecordBatch) -> tuple:
         words = _plain_words(batch["text"])
         shingles, bounds = words.shingle_sets(settings.shingle_words)
-        word_lists = to_lists(words.hashes().view(np.int64), words.bounds)
-        return batch["key"], batch["item_id"], word_lists, to_lists(shingles.view(np.int64), bounds)
+        n_words = np.diff(words.bounds).astype(np.int64)
+        return batch["key"], batch["item_id"], n_words, to_lists(shingles.view(np.int64), bounds)
 
     rows = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
     keyed = rows.withColumn("key", F.xxhash64("item_id", "text"))
-    all_items = map_texts(keyed, hashed, "key long, item_id long, words array<long>, shingles array<long>")
-    items = materialize(all_items.where(F.size("words") >= max(2, settings.shingle_words)))
+    all_items = map_texts(keyed, hashed, "key long, item_id long, n_words long, shingles array<long>")
+    items = materialize(all_items.where(F.col("n_words") >= max(2, settings.shingle_words)))
 
     uses = items.select("key", F.explode("shingles").alias("shingle"))
     weights = uses.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
-    weighted = (
-        uses.join(weights, "shingle").groupBy("key").agg(F.collect_list(F.struct("shingle", "weight")).alias("set"))
-    )
-    return items.join(weighted, "key").select("key", "item_id", "words", "set.shingle", "set.weight")
+    in_order = F.sort_array(F.collect_list(F.struct("shingle", "weight")))
+    weighted = uses.join(weights, "shingle").groupBy("key").agg(in_order.alias("set"))
+    return items.join(weighted, "key").select("key", "item_id", "n_words", "set.shingle", "set.weight")
 
 
-def _stride(window: int) -> int:
-    return max(1, window // 4)
+def _anchors_of(shingles: np.ndarray, weights: np.ndarray, similarity: float) -> np.ndarray:
+    """The heaviest shingles, without which the rest stays below ``similarity``. Rounding can only add one."""
+    order = np.argsort(weights)
+    return shingles[order[np.cumsum(weights[order]) >= (similarity - 1e-9) * weights.sum()]]
+
+
+def _passage_weights(places: np.ndarray, shingles: np.ndarray, weights: np.ndarray, reach: int) -> np.ndarray:
+    """For each of the ascending ``places``, the weight of the distinct shingles from there to ``reach`` words on."""
+    order = np.argsort(shingles, kind="stable")
+    repeats = np.flatnonzero(np.diff(shingles[order]) == 0)
+    # A shingle counts for the passages that reach it and begin after its previous occurrence.
+    first = np.searchsorted(places, places - reach)
+    np.maximum.at(first, order[repeats + 1], order[repeats] + 1)
+    return np.cumsum(np.bincount(first, weights, len(places)) - weights) + weights
 
 
 class _ItemIndex:
@@ -113,48 +119,59 @@ class _ItemIndex:
             return np.split(values, bounds[1:])[:-1]
 
         self._settings, self._ids = settings, items["item_id"].to_pylist()
-        self._words, self._shingles, self._weights = map(split, ("words", "shingle", "weight"))
+        self._shingles, self._weights = map(split, ("shingle", "weight"))
+        sizes = items["n_words"].to_numpy()
+        self._reaches = sizes + 2 * (sizes // 2) - settings.shingle_words
 
     @cached_property
-    def _classes(self) -> list[tuple[int, HammingIndex, np.ndarray]]:
-        """Each size class's window, its index, and the item and offset behind every fingerprint in that."""
-        prints, origins = defaultdict(list), defaultdict(list)
-        for item, words in enumerate(self._words):
-            pairs = run_hashes(words.view(np.uint64), 2)[:-1]
-            window = max(size for size in _WINDOWS if size + _stride(size) - 1 <= len(pairs))
-            prints[window].append(SlidingSimHash(pairs).fingerprints(window))
-            origins[window] += [(item, offset) for offset in range(len(pairs) - window + 1)]
-        build = partial(HammingIndex, radius=self._settings.radius, blocks=self._settings.blocks)
-        return [(window, build(np.concatenate(prints[window])), np.array(origins[window])) for window in prints]
+    def _anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All anchors in order, the item of each, and a table of their last bits, which spares most searches."""
+        similarity = self._settings.similarity
+        by_item = [_anchors_of(*item, similarity) for item in zip(self._shingles, self._weights, strict=True)]
+        anchors = np.concatenate([np.empty(0, np.int64), *by_item])
+        order, taken = np.argsort(anchors), np.zeros(_SLOT_MASK + 1, bool)
+        taken[anchors & _SLOT_MASK] = True
+        return anchors[order], owners(bounds_of(list(map(len, by_item))))[order], taken
 
     def leaks(self, batch: pa.RecordBatch) -> list:
         words = _plain_words(batch["text"])
-        hashes, best = words.hashes(), {}
-        for row, item, start in sorted(set(self._candidates(hashes, words.bounds))):
-            text = hashes[words.bounds[row] : words.bounds[row + 1]]
-            first_word, similarity = self._verified(item, text, start - words.bounds[row])
-            if similarity >= self._settings.similarity and similarity > best.get((row, item), (0, 0))[1]:
-                best[row, item] = first_word, similarity
+        shingles, best = run_hashes(words.hashes(), self._settings.shingle_words).view(np.int64), {}
+        for row, item, start, end in self._candidates(shingles, words.bounds):
+            place, similarity = self._verified(item, shingles[start:end])
+            if similarity >= self._settings.similarity:
+                best[row, item] = start + place - words.bounds[row], similarity
         rows = pa.array([row for row, _ in best], pa.int64())
         first_words, similarities = zip(*best.values(), strict=True) if best else ((), ())
         item_ids = [self._ids[item] for _, item in best]
         return [batch["doc_id"].take(rows), batch["text_hash"].take(rows), item_ids, first_words, similarities]
 
-    def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Row, item and the word where the item would begin, for every window near one of an item's."""
-        pairs = run_hashes(hashes, 2)
-        for first in range(0, len(pairs), _WORDS_AT_ONCE):
-            sliding = SlidingSimHash(pairs[first : first + _WORDS_AT_ONCE + 2 * MAX_WINDOW])
-            for window, index, origins in self._classes:
-                query, entry = index.within_radius(sliding.fingerprints(window, _stride(window)))
-                position, (item, offset) = first + query * _stride(window), origins[entry].T
-                row = np.searchsorted(bounds, position + window // 2, side="right") - 1
-                yield from zip(row.tolist(), item.tolist(), (position - offset).tolist(), strict=True)
-
-    def _verified(self, item: int, text: np.ndarray, around: int) -> tuple[int, float]:
-        """Where the item's shingles begin in a passage with room for added words, and their share of its weight."""
-        size = len(self._words[item])
-        start = max(0, around - size // 2)
-        passage = run_hashes(text[start : around + size + size // 2], self._settings.shingle_words).view(np.int64)
-        _, places, present = np.intersect1d(passage, self._shingles[item], return_indices=True)
-        return start + min(places, default=0), math.fsum(self._weights[item][present]) / math.fsum(self._weights[item])
+    def _candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Every row and item that share an anchor, with the start and end of all passages that hold one."""
+        anchors, anchor_items, taken = self._anchors
+        ends = bounds[1:] - self._settings.shingle_words + 1
+        places = np.flatnonzero(taken[shingles & _SLOT_MASK])
+        rows = np.searchsorted(bounds, places, side="right") - 1
+        low, high = (np.searchsorted(anchors, shingles[places], side=side) for side in ("left", "right"))
+        hits = np.flatnonzero((low < high) & (places < ends[rows]))
+        for first, last in pairwise(run_bounds(rows[hits])):
+            own, row = hits[first:last], int(rows[hits[first]])
+            # However often a text repeats an anchor, only the first and the last time matter here.
+            outer = np.union1d(*(some[np.unique(low[some], return_index=True)[1]] for some in (own, own[::-1])))
+            uses = high[outer] - low[outer]
+            items, found = anchor_items[ranges(low[outer], uses)], places[outer].repeat(uses)
+            order = np.argsort(items, kind="stable")
+            items, found = items[order], found[order]
+            for start, end in pairwise(run_bounds(items)):
+                item, reach = int(items[start]), self._reaches[items[start]]
+                yield row, item, max(bounds[row], found[start] - reach), min(ends[row], found[end - 1] + reach + 1)
+
+    def _verified(self, item: int, text: np.ndarray) -> tuple[int, float]:
+        """Where the item's shingles begin in the first best passage of ``text``, and their share of its weight."""
+        shingles, weights, reach = self._shingles[item], self._weights[item], self._reaches[item]
+        nearest = np.searchsorted(shingles, text).clip(max=len(shingles) - 1)
+        places = np.flatnonzero(shingles[nearest] == text)
+        present = nearest[places]
+        held = _passage_weights(places, present, weights[present], reach)
+        start = places[np.argmax(held >= held.max() - 1e-9)]
+        passage = np.unique(present[(places >= start) & (places <= start + reach)])
+        return start, math.fsum(weights[passage]) / math.fsum(weights)
