@@ -73,3 +73,55 @@ def test_adjusted_bars_equal_a_walk_through_the_fetches(spark, either_dir):
 
     found = bar_history.split_adjusted_bars(spark, either_dir).collect()
     assert len(found) == len(expected) and {row[:2]: row[-3:] for row in found} == expected
+
+
+def test_closes_reach_the_chain_in_two_shuffles_without_a_join_by_bar(spark, folder, capsys):
+    bar_history.split_adjusted_bars(spark, folder).explain()
+    below_chain = capsys.readouterr().out.partition("MapInArrow")[2]
+    assert below_chain.count("Exchange hashpartitioning") == 2 and "Join" not in below_chain
+
+
+def test_odd_rows_neither_change_a_factor_nor_add_a_bar(spark, inputs):
+    # These rows are made up for the test: copies, a day given twice, null keys and a placeholder time.
+    folder = inputs.land(
+        raw_bars=[
+            *[record(1, "A", 2, 5.0, 403)] * 2,
+            record(2, "A", 3, 0.0, 403),
+            record(3, "A", 2, 99.0, 402),
+            *[record(4, "A", 2, 10.0, 402)] * 2,
+            record(5, "A", 3, 7.0, 402),
+            record(6, "A", 4, -8.0, 402),
+            record(7, None, 2, 1.0),
+            *(record(7 + number, "A", number, 1.0, fetched_at=None) for number in (1, 9)),
+            record(20, "REPLACED", 1, 1.0),
+            record(21, "TIMELESS", 1, 2.0),
+            record(22, "TIMELESS", 2, 12.0, fetched_at=datetime.min),
+        ],
+        daily_bars=[
+            *[stored_bar("A", 1, 12)] * 2,
+            stored_bar("A", 4, 3),
+            stored_bar("A", 5, 3, loaded=399),
+            stored_bar("A", 5, None),
+            stored_bar(None, 1, 3),
+            *(stored_bar(symbol, 1, 3) for symbol in ("REPLACED", "UNFETCHED")),
+            *(stored_bar(symbol, 1, 4, bar_date=None) for symbol in ("REPLACED", "UNFETCHED", "UNDATED")),
+            *(stored_bar("TIMELESS", number, 8) for number in (1, 3)),
+        ],
+    )
+    found = bar_history.split_adjusted_bars(spark, folder).select("symbol", "bar_date", "close_price", "split_factor")
+    assert found.orderBy("symbol", "bar_date").collect() == [
+        ("A", day(1), 6, 2),
+        ("A", day(2), 5, 1),
+        ("A", day(3), 0, 1),
+        ("A", day(4), -4, 2),
+        ("REPLACED", day(1), 1, 1),
+        ("TIMELESS", day(1), 2, 1),
+        ("TIMELESS", day(2), 3, 4),
+        ("TIMELESS", day(3), 2, 4),
+        ("UNFETCHED", None, 4, 1),
+        ("UNFETCHED", day(1), 3, 1),
+    ]
+
+
+def test_empty_tables_have_no_adjusted_bars(spark, empty_dir):
+    assert bar_history.split_adjusted_bars(spark, empty_dir).collect() == []

split_adjusted_bars: stop reshuffling closes by bar

Symptom: split_adjusted_bars shuffled more than seven times the bytes it read.
Evidence: On 0.055 GB it wrote and read 416 MB in 10 shuffles; every close moved four times to be paired with its bar's newest close, and the stored bars were deduplicated twice and then shuffled again with the feed.
Fix: The walk over a symbol's fetches now remembers each date's adjusted close, so closes move only by fetch and by symbol, and the stored bars are deduplicated once and meet just the keys of the fetched ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 906 -> 743 s, shuffle 4.83 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.24 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 3612 -> 2604 s, shuffle 31.39 -> 16.48 GB, spill 0.00 -> 0.00 GB, read 6.97 -> 7.56 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 705 -> 570 MB; with hot keys, at 1 GB of input CPU 798 -> 600 s, shuffle 4.65 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.27 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -73,28 +73,20 @@ def adjusted(records: DataFrame, stored: DataFrame, tolerance: float = 0.1) -> D
     The ``stored`` bars are a symbol's oldest fetch. The newest fetch has factor 1. Going back in time, a fetch keeps
     the factor of the one after it, unless the median of its closes over the adjusted ones differs from that by more
     than ``tolerance``; then the median is its factor. That chain is the only sequential part. It gets one row per
-    fetch, and remembers only the fetches that supply a bar, which the calendar bounds.
+    fetch, and remembers one adjusted close per date, which the calendar bounds.
     """
     seeds = bars.current(stored).select(
         *BAR_KEY, moment_literal(datetime.min).alias("fetched_at"), *(F.col(name).cast("double") for name in TRACKED)
     )
-    fetched = cleaning.clean(records).select(*seeds.columns, "record_id").unionByName(seeds, allowMissingColumns=True)
-    newest = materialize(latest_per_key(fetched, BAR_KEY, cleaning.FETCH_ORDER))
-
-    closes = fetched.groupBy(*_FETCH, "bar_date").agg(
-        F.max_by("close_price", F.coalesce("record_id", F.lit(0))).alias("close")
-    )
-    suppliers = newest.select(*BAR_KEY, F.col("fetched_at").alias("supplier"), F.col("close_price").alias("supplied"))
-    is_comparable = (F.col("supplier") > F.col("fetched_at")) & (F.least("close", "supplied") > 0)
-    overlaps = (
-        closes.join(suppliers, list(BAR_KEY))
-        .groupBy(*_FETCH)
-        .agg(
-            F.bool_or(F.col("supplier") == F.col("fetched_at")).alias("supplies"),
-            F.collect_list(F.when(is_comparable, F.struct("close", "supplied", "supplier"))).alias("overlap"),
-        )
-    )
-    newest_first = overlaps.repartition("symbol").sortWithinPartitions("symbol", F.desc("fetched_at"))
+    fetched = cleaning.clean(records).select(*seeds.columns, "record_id").dropna(subset=_FETCH)
+    latest = materialize(latest_per_key(fetched, BAR_KEY, cleaning.FETCH_ORDER).select(seeds.columns))
+    oldest = materialize(seeds.join(latest.select(*BAR_KEY, F.lit(True).alias("refetched")), list(BAR_KEY), "left"))
+    newest = latest.unionByName(oldest.where(F.col("refetched").isNull()).drop("refetched"))
+
+    # A stored bar that was never fetched again is compared with nothing, so its close need not travel.
+    compared = oldest.dropna(subset=BAR_KEY).withColumn("close_price", F.when(F.col("refetched"), F.col("close_price")))
+    fetches = _closes_by_fetch(fetched.unionByName(compared, allowMissingColumns=True))
+    newest_first = fetches.repartition("symbol").sortWithinPartitions("symbol", F.desc("fetched_at"))
     factors = newest_first.mapInArrow(
         lambda batches: _chain_factors(batches, tolerance),
         "symbol string, fetched_at timestamp_ntz, split_factor double",
@@ -106,29 +98,42 @@ def adjusted(records: DataFrame, stored: DataFrame, tolerance: float = 0.1) -> D
     return newest.join(factors, list(_FETCH)).select(*BAR_KEY, *prices, volume, factor)
 
 
+def _closes_by_fetch(fetched: DataFrame) -> DataFrame:
+    """Per fetch, the ``closes`` of each date's highest record. A bar without a close is one that it ``supplies``."""
+    rows = fetched.select(*_FETCH, "bar_date", F.col("close_price").alias("close"), "record_id").fillna(0, "record_id")
+    # One shuffle by fetch serves both aggregates, and spreads a symbol that every run fetches over all tasks. These
+    # rows compress so well that, left to itself, Spark would merge the tasks and sort many more of them in each.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    closes = latest_per_key(rows.repartition(tasks, *_FETCH), (*_FETCH, "bar_date"), ["record_id"])
+    has_close = F.col("close").isNotNull()
+    return closes.groupBy(*_FETCH).agg(
+        F.bool_or(~has_close).alias("supplies"),
+        F.collect_list(F.when(has_close, F.struct("bar_date", "close"))).alias("closes"),
+    )
+
+
 def _chain_factors(batches: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
     """The factors of the fetches that supply a bar, from each symbol's fetches, newest first."""
     current = None
     for batch in batches:
-        overlap = batch["overlap"].values
-        closes, supplied = overlap.field("close").to_pylist(), overlap.field("supplied").to_pylist()
-        suppliers = overlap.field("supplier").cast(pa.int64()).to_pylist()
+        held = batch["closes"].values
+        days, closes = held.field("bar_date").cast(pa.int32()).to_pylist(), held.field("close").to_pylist()
         fetches = zip(
             batch["symbol"].to_pylist(),
-            batch["fetched_at"].cast(pa.int64()).to_pylist(),
             batch["supplies"].to_pylist(),
-            pairwise(batch["overlap"].offsets.to_pylist()),
+            pairwise(batch["closes"].offsets.to_pylist()),
             strict=True,
         )
         found = []
-        for symbol, time, supplies, span in fetches:
+        for symbol, supplies, (start, end) in fetches:
             if symbol != current:
                 current, factor, known = symbol, 1.0, {}
-            ratios = [closes[day] / (supplied[day] / known[suppliers[day]]) for day in range(*span)]
+            fetch = list(zip(days[start:end], closes[start:end], strict=True))
+            ratios = [close / known[day] for day, close in fetch if close > 0 and known.get(day, 0) > 0]
             if ratios and abs((measured := median(ratios)) / factor - 1) > tolerance:
                 factor = measured
-            if supplies:
-                known[time] = factor
-                found.append(factor)
-        supplying = batch.select(_FETCH).filter(batch["supplies"])
-        yield supplying.append_column("split_factor", pa.array(found, pa.float64()))
+            supplied = {day: close / factor for day, close in fetch if day not in known}
+            known |= supplied
+            found.append(factor if supplies or supplied else None)
+        factors = pa.array(found, pa.float64())
+        yield batch.select(_FETCH).append_column("split_factor", factors).filter(factors.is_valid())
