@@ -4,8 +4,9 @@ from statistics import median
 
 import pytest
 
-from tests.compare import run_sql
+from tests.compare import assert_same_rows, run_sql
 from tests.inputs import InputFolder, day, moment, record, stored_bar
+from tickframe.operators import splits
 from tickframe.plans import bar_history
 from tickframe.plans.shared_sql import BARS, RECORDS
 
@@ -81,6 +82,15 @@ def test_closes_reach_the_chain_in_two_shuffles_without_a_join_by_bar(spark, fol
     assert below_chain.count("Exchange hashpartitioning") == 2 and "Join" not in below_chain
 
 
+def test_a_hot_fetch_is_reduced_before_it_is_gathered(spark, folder, capsys, monkeypatch):
+    plain = bar_history.split_adjusted_bars(spark, folder)
+    monkeypatch.setattr(splits, "ROWS_PER_WINDOW", 5)
+    reduced = bar_history.split_adjusted_bars(spark, folder)
+    reduced.explain()
+    assert "partial_max_by" in capsys.readouterr().out.rpartition("Exchange hashpartitioning")[2]
+    assert_same_rows(reduced, plain)
+
+
 def test_odd_rows_neither_change_a_factor_nor_add_a_bar(spark, inputs):
     # These rows are made up for the test: copies, a day given twice, null keys and a placeholder time.
     folder = inputs.land(

split_adjusted_bars: keep task memory down on uneven input

Symptom: With fewer shuffles, single tasks of split_adjusted_bars could need more memory than they used to.
Evidence: On 0.005 GB the task that marks refetched bars sorted both of its sides and peaked at 53 MB where the query had needed 42, and all copies within one fetch were sorted in a single task.
Fix: That task now hashes an even share of the fetched keys and sorts nothing, and when a sample finds a huge fetch, repeats are reduced before the closes are gathered.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 906 -> 743 s, shuffle 4.83 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.24 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 3612 -> 2604 s, shuffle 31.39 -> 16.48 GB, spill 0.00 -> 0.00 GB, read 6.97 -> 7.56 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 705 -> 570 MB; with hot keys, at 1 GB of input CPU 798 -> 600 s, shuffle 4.65 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.27 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -14,6 +14,8 @@ from tickframe.functions.numbers import ratio
 from tickframe.operators import bars, cleaning
 from tickframe.operators.history import with_neighbours
 from tickframe.operators.keys import latest_per_key
+from tickframe.operators.skew import hot_keys
+from tickframe.operators.timeline import ROWS_PER_WINDOW
 from tickframe.schemas import BAR_KEY, PRICES, TRACKED
 from tickframe.session import materialize
 
@@ -80,12 +82,13 @@ def adjusted(records: DataFrame, stored: DataFrame, tolerance: float = 0.1) -> D
     )
     fetched = cleaning.clean(records).select(*seeds.columns, "record_id").dropna(subset=_FETCH)
     latest = materialize(latest_per_key(fetched, BAR_KEY, cleaning.FETCH_ORDER).select(seeds.columns))
-    oldest = materialize(seeds.join(latest.select(*BAR_KEY, F.lit(True).alias("refetched")), list(BAR_KEY), "left"))
+    oldest = materialize(_with_refetched(seeds, latest))
     newest = latest.unionByName(oldest.where(F.col("refetched").isNull()).drop("refetched"))
 
     # A stored bar that was never fetched again is compared with nothing, so its close need not travel.
     compared = oldest.dropna(subset=BAR_KEY).withColumn("close_price", F.when(F.col("refetched"), F.col("close_price")))
-    fetches = _closes_by_fetch(fetched.unionByName(compared, allowMissingColumns=True))
+    has_hot_fetch = hot_keys([records], _FETCH, ROWS_PER_WINDOW) is not None
+    fetches = _closes_by_fetch(fetched.unionByName(compared, allowMissingColumns=True), has_hot_fetch)
     newest_first = fetches.repartition("symbol").sortWithinPartitions("symbol", F.desc("fetched_at"))
     factors = newest_first.mapInArrow(
         lambda batches: _chain_factors(batches, tolerance),
@@ -98,13 +101,28 @@ def adjusted(records: DataFrame, stored: DataFrame, tolerance: float = 0.1) -> D
     return newest.join(factors, list(_FETCH)).select(*BAR_KEY, *prices, volume, factor)
 
 
-def _closes_by_fetch(fetched: DataFrame) -> DataFrame:
-    """Per fetch, the ``closes`` of each date's highest record. A bar without a close is one that it ``supplies``."""
+def _over_all_tasks(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle narrow rows by a key. They compress so well that Spark would merge the tasks into far larger ones."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
+def _with_refetched(seeds: DataFrame, latest: DataFrame) -> DataFrame:
+    """Add ``refetched``: true for the stored bars that a fetch holds too, and null for the others."""
+    # The keys are unique, so each task gets an even share, and hashing that takes less memory than sorting its bars.
+    keys = _over_all_tasks(latest.select(*BAR_KEY, F.lit(True).alias("refetched")), *BAR_KEY)
+    return seeds.join(keys.hint("shuffle_hash"), list(BAR_KEY), "left")
+
+
+def _closes_by_fetch(fetched: DataFrame, has_hot_fetch: bool) -> DataFrame:
+    """Per fetch, the ``closes`` of each date's highest record. A bar without a close is one that it ``supplies``.
+
+    One shuffle by fetch serves both aggregates, and spreads a symbol that every run fetches over all tasks. If a
+    single fetch has too many records for that, each aggregate shuffles on its own, so that repeats collapse first.
+    """
     rows = fetched.select(*_FETCH, "bar_date", F.col("close_price").alias("close"), "record_id").fillna(0, "record_id")
-    # One shuffle by fetch serves both aggregates, and spreads a symbol that every run fetches over all tasks. These
-    # rows compress so well that, left to itself, Spark would merge the tasks and sort many more of them in each.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    closes = latest_per_key(rows.repartition(tasks, *_FETCH), (*_FETCH, "bar_date"), ["record_id"])
+    if not has_hot_fetch:
+        rows = _over_all_tasks(rows, *_FETCH)
+    closes = latest_per_key(rows, (*_FETCH, "bar_date"), ["record_id"])
     has_close = F.col("close").isNotNull()
     return closes.groupBy(*_FETCH).agg(
         F.bool_or(~has_close).alias("supplies"),
